@@ -1,0 +1,100 @@
+"""Training on a small table: Spark spreads the fits over the cluster instead of the merchants.
+
+Boosting and searches take thousands of tree levels, one after the other. While the binned merchants are
+small enough to broadcast, a level is over in milliseconds and a Spark job for each would be all overhead.
+The steps and the trees are the same as in `partitioned`, which takes over beyond the size limit.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from holdfast.models.binning import bins_of, fitted_block
+from holdfast.models.growth import Block, Fit, Saplings, best_splits, histogram
+from holdfast.models.settings import UNLIMITED
+from holdfast.models.trees import WORKING_SET
+from holdfast.operators.features import FEATURES
+from holdfast.sources.scratch import materialize
+from holdfast.sources.tables import NODES
+
+# With bins for five folds a merchant takes about 170 bytes, so the broadcast stays under 50 MB.
+MAX_BROADCAST_MERCHANTS = 250_000
+
+_TASKS_PER_CORE = 5
+_TYPICAL_FULL_DEPTH = 14
+
+
+class BroadcastTraining:
+    """Trains `fits` side by side on a broadcast copy of `merchants` binned rows."""
+
+    def __init__(self, rows: DataFrame, merchants: int, fits: Sequence[Fit]):
+        if merchants > MAX_BROADCAST_MERCHANTS:
+            raise ValueError(f"{merchants} merchants are too many to broadcast")
+        self._rows = rows
+        self._fits = sorted(fits, key=_effort, reverse=True)
+
+    def nodes(self) -> DataFrame:
+        """The node table of all fits."""
+
+        def train(fit: Fit, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            block, _ = fitted_block(rows, fit.held_out)
+            return (saplings.to_nodes(FEATURES) for saplings in _grow(fit, block))
+
+        return self._per_fit(train, ", ".join(f"{name} {kind}" for name, kind in NODES.items()))
+
+    def held_out_outputs(self) -> DataFrame:
+        """`fit_number`, `lctn_id`, `label`, `fold` and `raw_output` of the merchants that each fit left out."""
+
+        def train_and_score(fit: Fit, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            block, is_fitted = fitted_block(rows, fit.held_out)
+            left_out = rows.filter(~is_fitted)
+            bins, output = bins_of(left_out, fit.held_out), np.zeros(len(left_out))
+            for saplings in _grow(fit, block):
+                saplings.add_output(bins, output)
+            scored = left_out.select(["lctn_id", "label", "fold"]).append_column("raw_output", [output])
+            yield from scored.add_column(0, "fit_number", [np.full(len(output), fit.number, np.int32)]).to_batches()
+
+        key_type = self._rows.schema["lctn_id"].dataType.simpleString()
+        schema = f"fit_number int, lctn_id {key_type}, label int, fold int, raw_output double"
+        return self._per_fit(train_and_score, schema)
+
+    def _per_fit(self, work: Callable[[Fit, pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        spark, fits = self._rows.sparkSession, self._fits
+        tasks = min(len(fits), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        shared = spark.sparkContext.broadcast(self._rows.toArrow().combine_chunks())
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for task in batch["id"].to_pylist():
+                    for fit in fits[task::tasks]:
+                        yield from work(fit, shared.value)
+
+        try:
+            return materialize(spark.range(tasks, numPartitions=tasks).mapInArrow(run, schema))
+        finally:
+            shared.unpersist()
+
+
+def _grow(fit: Fit, block: Block) -> Iterator[Saplings]:
+    total, output = fit.setting.tree_count, np.zeros(len(block.label))
+    width = 1 if fit.setting.sequential else 1 + WORKING_SET // (1 + len(output))
+    for first in range(0, total, width):
+        saplings = Saplings(fit, range(first, min(first + width, total)))
+        draws = saplings.draw(block, output)
+        while saplings.open.size:
+            if saplings.depth:
+                draws = saplings.advance(block, draws)
+            saplings.split(best_splits(fit.setting, len(saplings.open), histogram(saplings, block, draws)))
+        if fit.setting.sequential:
+            saplings.add_output(block.bins, output)
+        yield saplings
+
+
+def _effort(fit: Fit) -> int:
+    setting = fit.setting
+    depth = _TYPICAL_FULL_DEPTH if setting.max_depth == UNLIMITED else setting.max_depth
+    return setting.tree_count * depth * setting.features_tried(len(FEATURES))

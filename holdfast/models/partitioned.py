@@ -1,0 +1,208 @@
+"""Training with the merchants spread over the cluster: one Spark job per tree level.
+
+Tasks reduce their merchants to histograms, a shuffle adds those up and picks the splits, and only the splits
+come back. All models of a search advance in the same job, so a hundred fits read the data as often as one.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from holdfast.models.binning import bins_of, fitted_block
+from holdfast.models.growth import Fit, Histogram, Saplings, Splits, add_histograms, best_splits, histogram
+from holdfast.models.settings import UNLIMITED
+from holdfast.operators.features import FEATURES
+from holdfast.sources.files import Folder
+from holdfast.sources.scratch import materialize, shared_folder
+
+BLOCK_ROWS = 100_000
+TREES_PER_GROUP = 25
+
+# No task adds up more than about this many histograms of one group of trees.
+FAN_IN = 64
+
+# The trees being grown are sent with every job. A wave is planned to stay under this many nodes.
+WAVE_NODES = 2_000_000
+
+# Boosting needs each merchant's output so far. Tasks replay this many waves before it is stored again.
+REPLAYED_WAVES = 8
+
+
+def node_bound(fit: Fit, merchants: int) -> int:
+    """The most nodes that one tree of a fit can have."""
+    setting = fit.setting
+    leaves = merchants // max(setting.min_leaf_size, 1) if setting.size_is_rows else merchants
+    return 2 * max(1, leaves if setting.max_depth == UNLIMITED else min(leaves, 2**setting.max_depth))
+
+
+def plan_waves(fits: Sequence[Fit], merchants: int) -> Iterator[list[tuple[Fit, range]]]:
+    """Groups of trees that can grow in the same jobs: one round per boosted fit, and any forest trees."""
+    queues = []
+    for fit in fits:
+        bound, total = node_bound(fit, merchants), fit.setting.tree_count
+        width = 1 if fit.setting.sequential else min(max(WAVE_NODES // bound, 1), TREES_PER_GROUP)
+        groups = deque(range(first, min(first + width, total)) for first in range(0, total, width))
+        queues.append((fit, width * bound, groups))
+    while any(groups for _, _, groups in queues):
+        wave, room = [], WAVE_NODES
+        for fit, size, groups in queues:
+            while groups and (size <= room or not wave):
+                wave.append((fit, groups.popleft()))
+                room -= size
+                if fit.setting.sequential:
+                    break
+        yield wave
+
+
+class PartitionedTraining:
+    """Trains `fits` on `merchants` binned rows, of which no task ever holds more than a block."""
+
+    def __init__(self, rows: DataFrame, merchants: int, fits: Sequence[Fit]):
+        self._spark = rows.sparkSession
+        self._rows = materialize(rows.selectExpr("*", *[f"0D AS output_{fit.number}" for fit in fits]))
+        self._merchants = merchants
+        self._fits = fits
+        self._unstored: list[Saplings] = []
+        self._scratch = Folder(self._spark, shared_folder(self._spark))
+        self._stored_at: str | None = None
+
+    def nodes(self) -> DataFrame:
+        """The node table of all fits."""
+        tables, finished = [], []
+        for wave in self._grow(track_all_outputs=False):
+            if sum(map(len, finished)) > WAVE_NODES:
+                tables.append(self._to_table(finished))
+                finished = []
+            finished += [saplings.to_nodes(FEATURES) for saplings in wave]
+        return reduce(DataFrame.union, tables, self._to_table(finished))
+
+    def held_out_outputs(self) -> DataFrame:
+        """`fit_number`, `lctn_id`, `label`, `fold` and `raw_output` of the merchants that each fit left out."""
+        for _ in self._grow(track_all_outputs=True):
+            pass
+        self._store_outputs()
+        triples = ", ".join(f"{fit.number}, {fit.held_out}, output_{fit.number}" for fit in self._fits)
+        stacked = f"stack({len(self._fits)}, {triples}) AS (fit_number, held_out, raw_output)"
+        return (
+            self._rows.selectExpr("lctn_id", "label", "fold", stacked)
+            .where("fold = held_out")
+            .select("fit_number", "lctn_id", "label", "fold", "raw_output")
+        )
+
+    def _grow(self, track_all_outputs: bool) -> Iterator[list[Saplings]]:
+        replayed = 0
+        for groups in plan_waves(self._fits, self._merchants):
+            if self._unstored and (replayed >= REPLAYED_WAVES or _node_count(self._unstored) > WAVE_NODES):
+                self._store_outputs()
+                replayed = 0
+            wave = [Saplings(fit, numbers) for fit, numbers in groups]
+            while growing := [saplings for saplings in wave if saplings.open.size]:
+                if _node_count(wave) > WAVE_NODES:
+                    raise ValueError(f"A tree outgrew {WAVE_NODES} nodes: limit its depth or enlarge its leaves")
+                for row in self._next_splits(growing).collect():
+                    growing[row.group].split(Splits(*pickle.loads(row.payload)))
+            self._unstored += [s for s in wave if track_all_outputs or s.fit.setting.sequential]
+            replayed += 1
+            yield wave
+
+    def _next_splits(self, growing: list[Saplings]) -> DataFrame:
+        """One row per group of trees, holding the splits of its open nodes."""
+        fits = {saplings.fit.number: saplings.fit for saplings in growing}
+        earlier = [saplings for saplings in self._unstored if saplings.fit.number in fits]
+        rules = [(saplings.fit.setting, len(saplings.open)) for saplings in growing]
+        folds = sorted({fit.held_out for fit in fits.values()})
+
+        def block_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lane, rows in enumerate(_blocks(batches), TaskContext.get().partitionId()):
+                outputs = _outputs_after(earlier, rows, fits)
+                blocks = {fold: fitted_block(rows, fold) for fold in folds}
+                for group, saplings in enumerate(growing):
+                    block, is_fitted = blocks[saplings.fit.held_out]
+                    draws = saplings.draw(block, outputs[saplings.fit.number][is_fitted])
+                    for _ in range(saplings.depth):
+                        draws = saplings.advance(block, draws)
+                    yield _message(group, lane, histogram(saplings, block, draws))
+
+        def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _message(key[0].as_py(), key[1].as_py(), _total(batches))
+
+        def choose(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            group = key[0].as_py()
+            yield _message(group, 0, best_splits(*rules[group], _total(batches)))
+
+        needed = ["label", "fold", "entropy", *[f"bins_{n}" for n in folds], *[f"output_{n}" for n in fits]]
+        partial = self._rows.select(*needed).mapInArrow(block_histograms, _MESSAGE)
+        lanes = self._rows.rdd.getNumPartitions() + self._merchants / BLOCK_ROWS
+        while (lanes := math.ceil(lanes / FAN_IN)) > 1:
+            narrowed = partial.selectExpr("group", f"pmod(hash(lane), {lanes}) AS lane", "payload")
+            partial = narrowed.groupBy("group", "lane").applyInArrow(add_up, _MESSAGE)
+        return partial.groupBy("group").applyInArrow(choose, _MESSAGE)
+
+    def _store_outputs(self) -> None:
+        """Fold the finished trees into the merchants' outputs, in a new table that replaces the last."""
+        finished = self._unstored
+        numbers = {saplings.fit.number for saplings in finished}
+
+        def add_finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _blocks(batches):
+                columns = dict(zip(rows.column_names, rows.columns))
+                for number, output in _outputs_after(finished, rows, numbers).items():
+                    columns[f"output_{number}"] = output
+                yield from pa.table(columns, schema=rows.schema).to_batches()
+
+        previous, self._stored_at = self._stored_at, self._scratch.reserve("training")
+        path = f"{self._scratch.path}/{self._stored_at}"
+        self._rows.mapInArrow(add_finished, self._rows.schema).write.parquet(path)
+        self._rows, self._unstored = self._spark.read.schema(self._rows.schema).parquet(path), []
+        if previous:
+            self._scratch.release(previous)
+
+    def _to_table(self, nodes: list[pa.RecordBatch]) -> DataFrame:
+        return materialize(self._spark.createDataFrame(pa.Table.from_batches(nodes).combine_chunks()))
+
+
+_MESSAGE = "group int, lane int, payload binary"
+
+
+def _message(group: int, lane: int, arrays: Histogram | Splits) -> pa.RecordBatch:
+    numbers = [pa.array([number], pa.int32()) for number in (group, lane)]
+    return pa.record_batch([*numbers, pa.array([pickle.dumps(tuple(arrays))])], ["group", "lane", "payload"])
+
+
+def _total(messages: Iterator[pa.RecordBatch]) -> Histogram:
+    total: list[Histogram] = []
+    for batch in messages:
+        total = [add_histograms(total + [pickle.loads(payload.as_buffer()) for payload in batch["payload"]])]
+    return total[0]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= BLOCK_ROWS:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _outputs_after(finished: list[Saplings], rows: pa.Table, numbers: Iterable[int]) -> dict[int, np.ndarray]:
+    outputs = {number: rows[f"output_{number}"].to_numpy().copy() for number in numbers}
+    bins = {fold: bins_of(rows, fold) for fold in {saplings.fit.held_out for saplings in finished}}
+    for saplings in finished:
+        saplings.add_output(bins[saplings.fit.held_out], outputs[saplings.fit.number])
+    return outputs
+
+
+def _node_count(groups: list[Saplings]) -> int:
+    return sum(len(saplings.left) for saplings in groups)
