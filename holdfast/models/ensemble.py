@@ -6,12 +6,13 @@ applied a slice of its trees at a time, which is exact because outputs and Shapl
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named
@@ -22,8 +23,16 @@ from holdfast.operators.features import FEATURE_NAMES, FEATURE_VECTOR, FEATURES
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import SchemaError
 
-# About 70 MB of arrays in each Python worker.
-MAX_NODES_SENT = 1_000_000
+log = logging.getLogger(__name__)
+
+# At most about 150 MB of arrays in each Python worker.
+MAX_NODES_SENT = 2_000_000
+
+# An aggregate over one tree's nodes. Children share their parent's cover, so the greatest is the root's.
+TREE_EXPECTATION = "coalesce(sum(tree_weight * leaf_value * cover) / max(cover), 0D)"
+
+_IS_COMPLETE = """leaf_value IS NOT NULL
+    OR feature IS NOT NULL AND threshold IS NOT NULL AND left_id IS NOT NULL AND right_id IS NOT NULL"""
 
 _PROBABILITY = {FOREST: "least(greatest({0}, 0D), 1D)", BOOSTED: "1 / (1 + exp(-{0}))"}
 
@@ -40,6 +49,7 @@ class Model:
     name: str
     nodes: DataFrame
     tree_ranges: list[tuple[int, int]]
+    base_value: float
 
     def slices(self) -> Iterator[Trees]:
         yield self._first_slice
@@ -56,23 +66,39 @@ class Model:
 
 def load_models(nodes: DataFrame, max_nodes: int = MAX_NODES_SENT) -> list[Model]:
     """Every model of a node table, after checking its size and that the features it tests exist."""
-    unknown = f"max(feature) FILTER (WHERE NOT array_contains({FEATURE_NAMES}, feature))"
-    trees = nodes.groupBy("model_name", "tree_id").agg(*named(size="count(*)", unknown=unknown))
-    ranges: dict[str, list[tuple[int, int]]] = {}
-    room = 0
-    for name, tree_id, size, unknown_feature in sorted(trees.collect(), key=lambda tree: tree[:2]):
-        if name not in _PROBABILITY:
-            raise SchemaError(f"Model {name!r} is neither {FOREST!r} nor {BOOSTED!r}")
-        if unknown_feature is not None:
-            raise SchemaError(f"Model {name!r} tests {unknown_feature!r}, which is not a feature")
-        if size > max_nodes:
-            raise ValueError(f"Tree {tree_id} of model {name!r} has {size} nodes; the limit is {max_nodes}")
-        if name not in ranges or size > room:
-            ranges.setdefault(name, []).append((tree_id, tree_id))
+    checks = named(
+        size="count(*)",
+        expected=TREE_EXPECTATION,
+        unknown=f"max(feature) FILTER (WHERE NOT array_contains({FEATURE_NAMES}, feature))",
+        damaged=f"count_if(NOT ({_IS_COMPLETE}))",
+    )
+    by_model: dict[str, list[Row]] = {}
+    for tree in sorted(nodes.groupBy("model_name", "tree_id").agg(*checks).collect()):
+        if tree.model_name not in _PROBABILITY:
+            raise SchemaError(f"Model {tree.model_name!r} is neither {FOREST!r} nor {BOOSTED!r}")
+        if tree.unknown is not None:
+            raise SchemaError(f"Model {tree.model_name!r} tests {tree.unknown!r}, which is not a feature")
+        by_model.setdefault(tree.model_name, []).append(tree)
+    for name, trees in by_model.items():
+        if damaged := sum(tree.damaged for tree in trees):
+            log.warning("Model %r has %d incomplete nodes, so its scores are not to be trusted", name, damaged)
+    return [
+        Model(name, nodes.where(f"model_name = '{name}'"), _tree_ranges(trees, max_nodes), sum(t.expected for t in trees))
+        for name, trees in by_model.items()
+    ]
+
+
+def _tree_ranges(trees: list[Row], max_nodes: int) -> list[tuple[int, int]]:
+    ranges, room = [], 0
+    for tree in trees:
+        if tree.size > max_nodes:
+            raise ValueError(f"Tree {tree.tree_id} has {tree.size} nodes; at most {max_nodes} can be sent")
+        if tree.size > room:
+            ranges.append((tree.tree_id, tree.tree_id))
             room = max_nodes
-        ranges[name][-1] = (ranges[name][-1][0], tree_id)
-        room -= size
-    return [Model(name, nodes.where(f"model_name = '{name}'"), found) for name, found in ranges.items()]
+        ranges[-1] = (ranges[-1][0], tree.tree_id)
+        room -= tree.size
+    return ranges
 
 
 def load_model(nodes: DataFrame, name: str, max_nodes: int = MAX_NODES_SENT) -> Model:

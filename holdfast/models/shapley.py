@@ -75,10 +75,12 @@ def _earnings(paths: _Paths, passed: np.ndarray) -> np.ndarray:
 
 def _leaf_paths(trees: Trees, feature_count: int) -> Iterator[_Paths]:
     """Walk from every leaf up to its root, joining repeated tests of a feature into one."""
-    all_leaves = np.flatnonzero((trees.left == np.arange(len(trees.left))) & (trees.parent >= 0))
+    is_leaf = trees.left == np.arange(len(trees.left))
+    all_leaves = np.flatnonzero(is_leaf & (trees.parent >= 0) & (trees.value != 0))
     for start in range(0, len(all_leaves), _LEAVES_TRACED):
         leaves = all_leaves[start : start + _LEAVES_TRACED]
         lower, upper, share = (np.full((len(leaves), feature_count), x) for x in (-np.inf, np.inf, 1.0))
+        is_tested = np.zeros(share.shape, bool)
         path, node = np.arange(len(leaves)), leaves
         while node.size:
             parent = trees.parent[node]
@@ -87,10 +89,10 @@ def _leaf_paths(trees: Trees, feature_count: int) -> Iterator[_Paths]:
             upper[test] = np.minimum(upper[test], np.where(went_left, trees.threshold[parent], np.inf))
             lower[test] = np.maximum(lower[test], np.where(went_left, -np.inf, trees.threshold[parent]))
             share[test] *= trees.cover[node] / trees.cover[parent]
+            is_tested[test] = True
             climbing = trees.parent[parent] >= 0
             path, node = path[climbing], parent[climbing]
 
-        is_tested = np.isfinite(lower) | np.isfinite(upper)
         lengths = is_tested.sum(axis=1)
         for length in np.unique(lengths):
             alike = np.flatnonzero(lengths == length)

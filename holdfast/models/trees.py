@@ -21,8 +21,9 @@ WORKING_SET = 65_536
 class Trees(NamedTuple):
     """Whole trees of one model, by rising tree id. `value` includes the tree's weight."""
 
-    node_id: np.ndarray
-    tree: np.ndarray
+    node_id: pa.Array
+    root_tree_id: np.ndarray
+    root: np.ndarray
     depth: np.ndarray
     parent: np.ndarray
     left: np.ndarray
@@ -31,43 +32,50 @@ class Trees(NamedTuple):
     cover: np.ndarray
     value: np.ndarray
 
-    @property
-    def count(self) -> int:
-        return int(self.tree.max()) + 1
-
 
 def from_nodes(nodes: pa.Table, features: Sequence[str]) -> Trees:
-    """Lay out the rows of a node table, which may come in any order."""
-    nodes = nodes.sort_by("node_id")
-    ids = nodes["node_id"].to_numpy()
-    is_inner = nodes["left_id"].is_valid().to_numpy()
-    child_ids = np.column_stack([nodes[side].fill_null(0).to_numpy() for side in ("left_id", "right_id")])
-    children = np.searchsorted(ids, child_ids)
-    roots = np.setdiff1d(np.arange(len(ids)), children[is_inner])
-    if not np.isin(child_ids[is_inner], ids).all() or len(roots) + 2 * is_inner.sum() != len(ids):
-        raise ValueError("The node table holds a tree that is not whole")
-
-    levels = [roots[np.argsort(nodes["tree_id"].to_numpy()[roots])]]
-    while (splitting := levels[-1][is_inner[levels[-1]]]).size:
-        levels.append(children[splitting].ravel())
-    nodes = nodes.take(np.concatenate(levels))
-
-    inner = np.flatnonzero(nodes["left_id"].is_valid().to_numpy())
-    left = np.arange(len(nodes))
-    left[inner] = len(roots) + 2 * np.arange(len(inner))
+    """Lay out the rows of a node table, which may come in any order. A root is a node that is nobody's child.
+
+    Damage does not stop a walk: without a threshold everyone goes right, and a missing feature, child or
+    leaf value ends the walk with nothing added.
+    """
+    ids = nodes["node_id"].combine_chunks()
+    child_ids = pa.concat_arrays([nodes[side].combine_chunks() for side in ("left_id", "right_id")])
+    levels = [nodes.filter(pc.invert(pc.is_in(ids, child_ids))).sort_by("node_id").sort_by("tree_id")]
+    while len(parents := levels[-1].filter(_has_children(levels[-1]))):
+        if sum(map(len, levels)) > 2 * len(nodes):
+            raise ValueError("The node table holds a cycle or a shared subtree")
+        children = pa.concat_tables(nodes.take(pc.index_in(parents[side], ids)) for side in ("left_id", "right_id"))
+        levels.append(children.take(np.arange(len(children)).reshape(2, -1).T.ravel()))
+    nodes, roots = pa.concat_tables(levels), levels[0]
+
+    inner = np.flatnonzero(_has_children(nodes))
+    depth = np.repeat(np.arange(len(levels)), [len(level) for level in levels])
+    parent = np.concatenate([np.full(len(roots), -1), np.repeat(inner, 2)])
+    tests = _has_children(nodes) & nodes["feature"].is_valid().to_numpy()
+    root, left, reachable = np.arange(len(nodes)), np.arange(len(nodes)), depth == 0
+    left[inner] = np.where(tests[inner], len(roots) + 2 * np.arange(len(inner)), inner)
+    for level in range(1, len(levels)):
+        here = np.flatnonzero(depth == level)
+        root[here], reachable[here] = root[parent[here]], (reachable & tests)[parent[here]]
     return Trees(
-        node_id=nodes["node_id"].to_numpy(),
-        tree=np.unique(nodes["tree_id"].to_numpy(), return_inverse=True)[1],
-        depth=np.repeat(np.arange(len(levels)), [len(level) for level in levels]),
-        parent=np.concatenate([np.full(len(roots), -1), np.repeat(inner, 2)]),
+        node_id=nodes["node_id"].combine_chunks(),
+        root_tree_id=roots["tree_id"].to_numpy(),
+        root=root,
+        depth=depth,
+        parent=parent,
         left=left,
         feature=pc.index_in(nodes["feature"], pa.array(features)).fill_null(0).to_numpy().astype(np.intp),
-        threshold=nodes["threshold"].fill_null(np.inf).to_numpy(),
+        threshold=np.where(tests, nodes["threshold"].fill_null(-np.inf).to_numpy(), np.inf),
         cover=nodes["cover"].to_numpy(),
-        value=nodes["tree_weight"].to_numpy() * nodes["leaf_value"].fill_null(0).to_numpy(),
+        value=pc.multiply(nodes["tree_weight"], nodes["leaf_value"]).fill_null(0).to_numpy() * reachable,
     )
 
 
+def _has_children(nodes: pa.Table) -> np.ndarray:
+    return pc.coalesce(nodes["left_id"], nodes["right_id"]).is_valid().to_numpy()
+
+
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
     """An Arrow column of equally long arrays, with one matrix column per row."""
     return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T)
@@ -87,8 +95,8 @@ def descend(trees, values: np.ndarray, merchant: np.ndarray, node: np.ndarray) -
 
 def reached_leaves(trees: Trees, values: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """For successive slices of the merchants, their leaf in every tree."""
-    deeper_trees = [np.unique(trees.tree[trees.depth == level]) for level in range(1, trees.depth[-1] + 1)]
-    roots = np.arange(trees.count)[:, None]
+    deeper_trees = [np.unique(trees.root[trees.depth == level]) for level in range(1, trees.depth[-1] + 1)]
+    roots = np.arange(len(trees.root_tree_id))[:, None]
     step = max(WORKING_SET // len(roots), 16)
     for start in range(0, values.shape[1], step):
         merchant = np.arange(start, min(start + step, values.shape[1]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.models.ensemble import explain, score
+from holdfast.models.ensemble import Model, explain, score
 from holdfast.models.inspection import base_values
 from holdfast.models.settings import BOOSTED, FOREST
 from holdfast.operators import explanations
@@ -27,9 +27,8 @@ def _under_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain(open_features(spark, data_dir), open_model(spark, data_dir))
 
 
-def _riskiest_explained(spark: SparkSession, data_dir: str, model_name: str, count: int) -> DataFrame:
+def _riskiest_explained(spark: SparkSession, data_dir: str, model: Model, count: int) -> DataFrame:
     """Everyone active is scored, but only the few at the top pay for an explanation."""
-    model = open_model(spark, data_dir, model_name)
     active = named_features(open_ledger(spark, data_dir)).where(IS_ACTIVE)
     return explain(most_at_risk(score(active, model), count), model)
 
@@ -73,13 +72,15 @@ def top_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_at_risk_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call list: the 20 active merchants that the boosted model fears most for, with their drivers."""
-    riskiest = _riskiest_explained(spark, data_dir, BOOSTED, CALL_LIST_SIZE)
+    riskiest = _riskiest_explained(spark, data_dir, open_model(spark, data_dir, BOOSTED), CALL_LIST_SIZE)
     return explanations.with_drivers(riskiest).select(*AT_RISK_COLUMNS)
 
 
 def shapley_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps from the forest's base value to the score for the five active merchants most at risk."""
-    return explanations.waterfalls(_riskiest_explained(spark, data_dir, FOREST, explanations.WATERFALLS))
+    model = open_model(spark, data_dir, FOREST)
+    riskiest = _riskiest_explained(spark, data_dir, model, explanations.WATERFALLS)
+    return explanations.waterfalls(riskiest, model.base_value)
 
 
 def driver_mix_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
