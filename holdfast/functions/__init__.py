@@ -1 +1 @@
-"""Scalar building blocks. Each takes and returns Spark SQL text, for use in `selectExpr` or `F.expr`."""
+"""Column expressions that the operators share. All of them stay inside the JVM."""

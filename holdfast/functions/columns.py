@@ -1,11 +1,38 @@
-"""Named columns from SQL text."""
+"""Small helpers for building columns."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, for `agg`, which has no counterpart of `selectExpr`."""
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+def named(**columns: Column) -> list[Column]:
+    """Each column under its keyword, for `agg`, `select` and `struct`."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def or_zero(value: Column | str) -> Column:
+    """The value, or 0 where it is null."""
+    return F.coalesce(value, F.lit(0))
+
+
+def total(value: Column | str) -> Column:
+    """A sum that is 0 when there is nothing to add."""
+    return or_zero(F.sum(value))
+
+
+def share(part: Column, whole: Column) -> Column:
+    """A ratio in which 0/0 is 0."""
+    return or_zero(F.try_divide(part, whole))
+
+
+def first_match(rules: Mapping[str, str], otherwise: str | None = None) -> Column:
+    """The name of the first rule whose SQL condition holds."""
+    return F.coalesce(*[F.when(F.expr(condition), name) for name, condition in rules.items()], F.lit(otherwise))
+
+
+def as_rows(*rows: Mapping[str, Column]) -> Column:
+    """For `select`: turns each input row into the given rows, which must have the same fields."""
+    return F.inline(F.array(*[F.struct(*named(**row)) for row in rows]))

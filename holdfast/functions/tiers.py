@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Display names of the tiers, each with the highest churn probability that it includes.
 TIERS = {"🟢 Low": 0.15, "🟡 Medium": 0.35, "🔴 High": 1.0}
 
 DECISION_THRESHOLD = 0.5
 
 
-def risk_tier(probability: str, at_zero: str | None = None) -> str:
+def risk_tier(probability: Column, at_zero: str | None = None) -> Column:
     """The tier of a probability. Tiers are open at the bottom, so exactly 0 gets `at_zero` instead."""
-    untiered = "NULL" if at_zero is None else f"'{at_zero}'"
-    branches = " ".join(f"WHEN {probability} <= {top}D THEN '{name}'" for name, top in TIERS.items())
-    return f"CASE WHEN {probability} <= 0 THEN {untiered} {branches} END"
+    tier = F.when(probability <= 0, F.lit(at_zero))
+    for name, top in TIERS.items():
+        tier = tier.when(probability <= top, name)
+    return tier
 
 
-def predicted_class(probability: str) -> str:
+def predicted_class(probability: Column) -> Column:
     """1 where churn is more likely than not, else 0."""
-    return f"CAST({probability} > {DECISION_THRESHOLD}D AS INT)"
+    return (probability > DECISION_THRESHOLD).cast("int")

@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def time_literal(text: str | None) -> str:
-    """A timestamp constant from the text that Spark prints for one."""
-    return "CAST(NULL AS TIMESTAMP_NTZ)" if text is None else f"CAST('{text}' AS TIMESTAMP_NTZ)"
 
+def latest_as_text(time: Column | str) -> Column:
+    """An aggregate for collecting the latest time. A Python datetime would come back with a time zone."""
+    return F.max(time).cast("string")
 
-def midnight(date: str) -> str:
-    """00:00 of a date."""
-    return f"CAST({date} AS TIMESTAMP_NTZ)"
 
+def time_constant(text: str | None) -> Column:
+    """The constant for a collected `latest_as_text`."""
+    return F.lit(text).cast("timestamp_ntz")
 
-def whole_days(start: str, end: str) -> str:
-    """Completed 24-hour periods from `start` to a later `end`: 23:00 to 01:00 is 0 days."""
-    return f"CAST(extract(DAY FROM ({end}) - ({start})) AS BIGINT)"
 
+def midnight(date: Column) -> Column:
+    """00:00 of a date."""
+    return date.cast("timestamp_ntz")
 
-def days_before(time: str, days: int) -> str:
-    """The time `days` 24-hour periods earlier."""
-    return f"({time} - INTERVAL {days} DAYS)"
 
+def whole_days(start: Column, end: Column) -> Column:
+    """Completed 24-hour periods from `start` to a later `end`: 23:00 to 01:00 is 0 days."""
+    return F.extract(F.lit("DAY"), end - start).cast("bigint")
 
-def closing_day(time: str) -> str:
-    """The date of the first midnight at or after `time`.
 
-    Times that share it are less than 24 hours apart and on the same side of any inclusive midnight cut-off.
-    """
-    return f"date_add(CAST({time} - INTERVAL 1 MICROSECOND AS DATE), 1)"
+def days_before(time: Column, days: int) -> Column:
+    """The time `days` 24-hour periods earlier."""
+    return time - F.expr(f"INTERVAL {days} DAYS")
 
 
-def month_start(time: str) -> str:
+def month_start(time: Column) -> Column:
     """The first day of the calendar month."""
-    return f"trunc(CAST({time} AS DATE), 'MONTH')"
+    return F.trunc(time.cast("date"), "month")

@@ -1,0 +1,241 @@
+"""Training with the merchants spread over the cluster: one Spark job per tree level (Panda et al., 2009).
+
+Tasks reduce their merchants to histograms, a shuffle adds those up and picks the splits, and only the splits
+are collected. All models of a search advance in the same job, so a hundred fits take as few jobs as one.
+A deep forest stops here at nodes that are small enough for one task; their merchants are shuffled to it.
+"""
+
+from __future__ import annotations
+
+import io
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.functions.columns import as_rows
+from holdfast.models.binning import is_fitted, to_block
+from holdfast.models.by_task import SCORED_COLUMNS, Piece, TaskTraining
+from holdfast.models.growth import Fit, Grove, Splits, best_splits
+from holdfast.models.settings import FOREST, UNLIMITED, Setting
+from holdfast.operators.features import FEATURES
+from holdfast.session import TASK_MERCHANTS, core_count
+from holdfast.sources.scratch import materialize, new_folder
+from holdfast.sources.stored import StoredTable
+
+PARTITION_MERCHANTS = 500_000
+
+# Forests deeper than this hand their small nodes over to single tasks.
+SHARED_LEVELS = 10
+
+# A level has at most about this many open nodes in one grove, whose histogram then takes about 25 MB ...
+GROVE_NODES = 1024
+GROVE_TREES = 32
+
+# ... and in all the groves of one job, which are sent with it.
+WAVE_NODES = 128 * GROVE_NODES
+
+# No task adds up more than about this many histograms of one grove.
+FAN_IN = 64
+
+_MESSAGE = "grove int, sender int, arrays binary"
+
+
+def is_deep(setting: Setting) -> bool:
+    return setting.kind == FOREST and (setting.max_depth == UNLIMITED or setting.max_depth > SHARED_LEVELS)
+
+
+class LevelTraining:
+    """Trains `fits` of one learner on the binned `rows` of that many `merchants`."""
+
+    def __init__(self, rows: DataFrame, merchants: int, fits: Sequence[Fit]):
+        self._spark, self._fits, self._merchants = rows.sparkSession, fits, merchants
+        self._is_forest = fits[0].setting().kind == FOREST
+        # A node's size counts drawn merchants, which are about half of those that reach it.
+        self._small_node = TASK_MERCHANTS.of(self._spark) // 2
+        names = dict.fromkeys(name for fit in fits for name in fit.settings)
+        self._outputs = {name: f"output_{number}" for number, name in enumerate(names)}
+
+        folds = len({fit.held_out for fit in fits})
+        per_fold = math.ceil(max(merchants / PARTITION_MERCHANTS, core_count(self._spark) / folds))
+        self._partitions, self._binned_columns = folds * per_fold, rows.columns
+        spread = rows.repartitionById(self._partitions, (rows.held_out * per_fold + F.pmod("lot", per_fold)).cast("int"))
+        self._rows = materialize(spread.withColumns(dict.fromkeys(self._outputs.values(), F.lit(0.0))))
+        self._table = StoredTable(self._spark, new_folder(self._spark, "training"))
+
+    def nodes(self) -> DataFrame:
+        """The node table of all fits."""
+        tables, grown = [], []
+        for wave in self._waves():
+            handed_over = self._grow(wave)
+            for grove, nodes in zip(wave, handed_over):
+                grown.append(grove.to_nodes(FEATURES).take(np.delete(np.arange(len(grove.left)), nodes)))
+            if any(map(len, handed_over)):
+                tables.append(self._subtrees(wave, handed_over).nodes())
+            if sum(map(len, grown)) > WAVE_NODES:
+                tables, grown = [*tables, self._to_table(grown)], []
+            if not self._is_forest:
+                self._add_outputs(wave)
+        return reduce(DataFrame.union, [*tables, self._to_table(grown)] if grown else tables)
+
+    def held_out_outputs(self) -> DataFrame:
+        """Parts of the `raw_output` of the held-out merchants, per `model_name`."""
+        parts = []
+        for wave in self._waves():
+            handed_over = self._grow(wave)
+            if any(map(len, handed_over)):
+                parts.append(self._subtrees(wave, handed_over).held_out_outputs())
+            self._add_outputs(wave)
+        outputs = [{"model_name": F.lit(name), "raw_output": F.col(kept)} for name, kept in self._outputs.items()]
+        shared = self._rows.where("fold = held_out").select(*SCORED_COLUMNS, as_rows(*outputs))
+        return reduce(DataFrame.union, parts, shared)
+
+    def _waves(self) -> Iterator[list[Grove]]:
+        """Groves that can grow in the same jobs: the next step of every boosted fit, or any forest trees."""
+        if not self._is_forest:
+            for number in range(max(fit.setting().trees for fit in self._fits)):
+                yield [Grove(fit, [number]) for fit in self._fits if number < fit.setting().trees]
+            return
+        wave, room = [], WAVE_NODES
+        for fit in self._fits:
+            waiting = range(fit.setting().trees)
+            while waiting:
+                per_tree = self._widest_level(fit.setting(waiting[0]))
+                numbers = waiting[: min(max(GROVE_NODES // per_tree, 1), GROVE_TREES)]
+                if room <= 0:
+                    yield wave
+                    wave, room = [], WAVE_NODES
+                wave.append(Grove(fit, numbers))
+                waiting, room = waiting[len(numbers) :], room - per_tree * len(numbers)
+        yield wave
+
+    def _widest_level(self, setting: Setting) -> int:
+        if is_deep(setting):
+            return SHARED_LEVELS * (1 + self._merchants // max(self._small_node, 1))
+        return 2 ** (setting.max_depth - 1)
+
+    def _grow(self, wave: list[Grove]) -> list[np.ndarray]:
+        """Grow the groves level by level. Returns, for each, the small nodes that are left unfinished."""
+        handed_over = [np.empty(0, np.int64) for _ in wave]
+        while growing := {number: grove for number, grove in enumerate(wave) if grove.open.size}:
+            for message in self._next_splits(growing).collect():
+                grove = growing[message.grove]
+                grove.split(Splits(*_unpack(message.arrays)))
+                if is_deep(grove.setting):
+                    is_small = grove.sums[-1, grove.open] <= self._small_node
+                    handed_over[message.grove] = np.append(handed_over[message.grove], grove.open[is_small])
+                    grove.open = grove.open[~is_small]
+        return handed_over
+
+    def _next_splits(self, growing: dict[int, Grove]) -> DataFrame:
+        """One message per grove, holding the splits of its open nodes."""
+        outputs = self._outputs
+        shapes = {number: grove.histogram_shape(grove.open) for number, grove in growing.items()}
+        settings = {number: grove.setting for number, grove in growing.items()}
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for fold, rows in _by_fold(batches):
+                fitted = rows.filter(is_fitted(rows))
+                block = to_block(fitted, [fold])
+                for number, grove in _serving(fold, growing.items()):
+                    output = fitted[outputs[next(iter(grove.fit.settings))]].to_numpy()
+                    draws = grove.advance(block, grove.draw(block, output), grove.levels)
+                    histogram = grove.histogram(grove.open, block, grove.standing_at(grove.open, draws))
+                    yield _pack(number, TaskContext.get().partitionId(), _filled_cells(histogram))
+
+        def add_up(key: tuple, messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number, sender = (part.as_py() for part in key)
+            yield _pack(number, sender, _filled_cells(_total(messages, shapes[number])))
+
+        def choose(key: tuple, messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number = key[0].as_py()
+            yield _pack(number, 0, best_splits(settings[number], _total(messages, shapes[number])))
+
+        histograms, senders = self._rows.drop("lctn_id").mapInArrow(count, _MESSAGE), self._partitions
+        while (senders := math.ceil(senders / FAN_IN)) > 1:
+            narrowed = histograms.withColumn("sender", histograms.sender % senders)
+            histograms = narrowed.groupBy("grove", "sender").applyInArrow(add_up, _MESSAGE)
+        return histograms.groupBy("grove").applyInArrow(choose, _MESSAGE)
+
+    def _add_outputs(self, wave: list[Grove]) -> None:
+        """Add finished groves to the merchants' raw outputs, in a written table that replaces the last."""
+        outputs = self._outputs
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for fold, rows in _by_fold(batches):
+                block, columns = to_block(rows, [fold]), dict(zip(rows.column_names, rows.columns))
+                for _, grove in _serving(fold, enumerate(wave)):
+                    for name, added in zip(grove.fit.settings, grove.outputs(block)):
+                        columns[outputs[name]] = np.add(columns[outputs[name]], added)
+                yield from pa.table(columns, schema=rows.schema).to_batches()
+
+        self._rows = self._table.replace(self._rows.mapInArrow(add, self._rows.schema)).read()
+
+    def _subtrees(self, wave: list[Grove], handed_over: list[np.ndarray]) -> TaskTraining:
+        """Send every merchant to each unfinished node that it reaches."""
+        pieces = [
+            Piece(grove.fit, range(grove.tree[node], grove.tree[node] + 1), grove.place[node], grove.depth[node])
+            for grove, nodes in zip(wave, handed_over)
+            for node in nodes
+        ]
+        first_piece = np.cumsum([0, *map(len, handed_over)])
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for fold, rows in _by_fold(batches):
+                block = to_block(rows, [fold])
+                for number, grove in _serving(fold, enumerate(wave)):
+                    piece_of = np.full(len(grove.left), -1, np.int32)
+                    piece_of[handed_over[number]] = np.arange(first_piece[number], first_piece[number + 1])
+                    for piece in piece_of.take(grove.leaves(block)):
+                        yield from rows.append_column("piece", [piece]).filter(piece >= 0).to_batches()
+
+        rows = self._rows.select(self._binned_columns)
+        return TaskTraining(rows.mapInArrow(route, f"{rows.schema.toDDL()}, piece int"), pieces)
+
+    def _to_table(self, nodes: list[pa.RecordBatch]) -> DataFrame:
+        return materialize(self._spark.createDataFrame(pa.Table.from_batches(nodes).combine_chunks()))
+
+
+def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """A task's rows in tables of bounded size, each for one held-out fold."""
+    for batch in batches:
+        held = [batch]
+        while sum(map(len, held)) < PARTITION_MERCHANTS and (more := next(batches, None)) is not None:
+            held.append(more)
+        rows = pa.Table.from_batches(held)
+        folds = rows["held_out"].to_numpy()
+        yield from ((fold, rows.filter(folds == fold)) for fold in np.unique(folds))
+
+
+def _serving(fold: int, groves: Iterable[tuple[int, Grove]]) -> list[tuple[int, Grove]]:
+    return [(number, grove) for number, grove in groves if grove.fit.held_out == fold]
+
+
+def _filled_cells(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    cells = np.flatnonzero(histogram[-1] > 0)
+    return cells, histogram.reshape(len(histogram), -1).take(cells, axis=1)
+
+
+def _total(messages: Iterator[pa.RecordBatch], shape: tuple[int, ...]) -> np.ndarray:
+    histogram = np.zeros(shape)
+    for batch in messages:
+        for cells, sums in map(_unpack, batch["arrays"].to_pylist()):
+            for kind, addends in zip(histogram.reshape(len(histogram), -1), sums):
+                np.add.at(kind, cells, addends)
+    return histogram
+
+
+def _pack(grove: int, sender: int, arrays: Iterable[np.ndarray]) -> pa.RecordBatch:
+    buffer = io.BytesIO()
+    np.savez(buffer, *arrays)
+    numbers = [pa.array([number], pa.int32()) for number in (grove, sender)]
+    return pa.record_batch([*numbers, pa.array([buffer.getvalue()])], ["grove", "sender", "arrays"])
+
+
+def _unpack(arrays: bytes) -> list[np.ndarray]:
+    return list(np.load(io.BytesIO(arrays)).values())

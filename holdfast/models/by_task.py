@@ -1,0 +1,160 @@
+"""Trees that one task can grow to the end, because the merchants that reach them are known to be few.
+
+Boosting and searches take thousands of tree levels, one after the other. On few merchants a level is over in
+milliseconds, and a Spark job for each would be all overhead. Spark then spreads the fits and trees over the
+cluster and shuffles the merchants to them. `by_level` finishes the small subtrees of a large table that way.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.models.binning import is_fitted, to_block
+from holdfast.models.growth import Block, Draws, Fit, Grove, best_splits
+from holdfast.models.settings import FOREST, UNLIMITED
+from holdfast.models.trees import WORKING_SET
+from holdfast.operators.features import FEATURES
+from holdfast.session import TASK_MERCHANTS, core_count, shuffle_width
+from holdfast.sources.scratch import materialize
+from holdfast.sources.tables import NODES
+
+NODE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in NODES.items())
+SCORED_COLUMNS = ["lctn_id", "label", "fold"]
+
+_TASKS_PER_SLOT = 8
+_TYPICAL_FULL_DEPTH = 14
+
+
+class Piece(NamedTuple):
+    """The trees of a fit with these `numbers`, from their roots or from the node at `place` on."""
+
+    fit: Fit
+    numbers: range
+    place: int = 0
+    depth: int = 0
+
+    def effort(self) -> int:
+        setting = self.fit.setting(self.numbers[0])
+        levels = _TYPICAL_FULL_DEPTH if setting.max_depth == UNLIMITED else setting.max_depth
+        return len(self.numbers) * levels * setting.features_tried(len(FEATURES))
+
+
+class TaskTraining:
+    """Grows each of the `pieces` on the binned `rows` whose `piece` column holds its position."""
+
+    def __init__(self, rows: DataFrame, pieces: Sequence[Piece]):
+        self._rows = rows
+        self._pieces = pieces
+
+    @classmethod
+    def of_whole_trees(cls, rows: DataFrame, merchants: int, fits: Sequence[Fit]) -> TaskTraining:
+        """Divide fits of one learner so that every core has work, and start with the longest pieces."""
+        cores, limit = core_count(rows.sparkSession), TASK_MERCHANTS.of(rows.sparkSession)
+        if merchants > limit:
+            raise ValueError(f"{merchants} merchants are too many for one task")
+        folds = sorted({fit.held_out for fit in fits})
+        if fits[0].setting().kind == FOREST:
+            shares = math.ceil(cores / len(fits))
+            planned = [(piece, [fit.held_out]) for fit in fits for piece in _divide(fit, shares)]
+        elif len(fits) >= 2 * cores * len(folds) and merchants * len(folds) <= limit:
+            planned = [(*_divide(fit, 1), folds) for fit in fits if fit.held_out == folds[0]]
+        else:
+            planned = [(*_divide(fit, 1), [fit.held_out]) for fit in fits]
+        planned.sort(key=lambda pair: -pair[0].effort())
+
+        def pieces_serving(fold: int) -> list[int]:
+            return [number for number, (_, served) in enumerate(planned) if fold in served]
+
+        wanted_by = F.coalesce(*[F.when(rows.held_out == fold, F.lit(pieces_serving(fold))) for fold in folds])
+        return cls(rows.withColumn("piece", F.explode(wanted_by)), [piece for piece, _ in planned])
+
+    def nodes(self) -> DataFrame:
+        """The node table of all pieces."""
+
+        def grow_nodes(piece: Piece, rows: pa.Table, lanes: np.ndarray) -> pa.Table:
+            groves = _grow(piece, to_block(rows.filter(is_fitted(rows)), lanes), len(lanes))
+            return pa.Table.from_batches([grove.to_nodes(FEATURES) for grove in groves]).combine_chunks()
+
+        return self._run(grow_nodes, NODE_SCHEMA)
+
+    def held_out_outputs(self) -> DataFrame:
+        """What each piece adds to the `raw_output` of its held-out merchants, per `model_name`."""
+
+        def grow_and_score(piece: Piece, rows: pa.Table, lanes: np.ndarray) -> pa.Table:
+            left_out = rows.filter(~is_fitted(rows))
+            groves = _grow(piece, to_block(rows.filter(is_fitted(rows)), lanes), len(lanes))
+            block, scored = to_block(left_out, lanes), left_out.select(SCORED_COLUMNS)
+            outputs = sum(grove.outputs(block) for grove in groves)
+            return pa.concat_tables(
+                scored.append_column("model_name", pa.repeat(name, len(output))).append_column(
+                    "raw_output", pa.array(output)
+                )
+                for name, output in zip(piece.fit.settings, outputs)
+            )
+
+        scored_schema = self._rows.select(SCORED_COLUMNS).schema.toNullable().toDDL()
+        return self._run(grow_and_score, f"{scored_schema}, model_name string, raw_output double")
+
+    def _run(self, work: Callable[[Piece, pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+        pieces = self._pieces
+
+        def run_piece(key: tuple, rows: pa.Table) -> pa.Table:
+            return work(pieces[key[0].as_py()], rows, np.unique(rows["held_out"]))
+
+        tasks = min(len(pieces), _TASKS_PER_SLOT * shuffle_width(self._rows.sparkSession))
+        by_piece = self._rows.repartitionById(tasks, "piece").groupBy("piece")
+        return materialize(by_piece.applyInArrow(run_piece, schema))
+
+
+def _divide(fit: Fit, shares: int) -> list[Piece]:
+    trees = range(fit.setting().trees)
+    width = math.ceil(len(trees) / shares)
+    return [Piece(fit, trees[first : first + width]) for first in trees[::width]]
+
+
+def _grow(piece: Piece, block: Block, lanes: int) -> Iterator[Grove]:
+    output = np.zeros(len(block.label))
+    if piece.fit.setting().kind == FOREST:
+        width = 1 + WORKING_SET // (1 + len(output))
+        for first in range(0, len(piece.numbers), width):
+            grove = Grove(piece.fit, piece.numbers[first : first + width], piece.place, piece.depth)
+            yield _finish(grove, block, output)
+    else:
+        for number in piece.numbers:
+            grove = _finish(Grove(piece.fit, [number] * lanes), block, output)
+            output += grove.outputs(block)[0]
+            yield grove
+
+
+def _finish(grove: Grove, block: Block, output: np.ndarray) -> Grove:
+    draws = grove.draw(block, output)
+    histogram = grove.histogram(grove.open, block, draws)
+    while True:
+        splits = best_splits(grove.setting, histogram)
+        grove.split(splits)
+        if not grove.open.size:
+            return grove
+        draws = grove.advance(block, draws, 1)
+        if grove.is_forest:
+            draws = grove.standing_at(grove.open, draws)
+            histogram = grove.histogram(grove.open, block, draws)
+        else:
+            histogram = _from_parents(grove, block, draws, histogram.take(splits.slot, axis=1))
+
+
+def _from_parents(grove: Grove, block: Block, draws: Draws, parents: np.ndarray) -> np.ndarray:
+    """Children that try their parent's features share its histogram, so only the lighter one is counted."""
+    first_child = len(grove.left) - 2 * parents.shape[1]
+    left = np.arange(first_child, len(grove.left), 2)
+    lighter = left + (grove.sums[-1, left + 1] < grove.sums[-1, left])
+    counted = grove.histogram(lighter, block, grove.standing_at(lighter, draws))
+    pair = (grove.open - first_child) // 2
+    both = np.concatenate([counted, parents - counted], axis=1)
+    return both.take(pair + len(lighter) * (grove.open != lighter[pair]), axis=1)

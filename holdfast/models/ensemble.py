@@ -8,102 +8,94 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.functions.columns import as_rows, named
 from holdfast.models import shapley
 from holdfast.models.settings import BOOSTED, FOREST
 from holdfast.models.trees import Trees, from_nodes, raw_outputs, to_matrix, to_vectors
-from holdfast.operators.features import FEATURE_NAMES, FEATURE_VECTOR, FEATURES
+from holdfast.operators.features import FEATURES, feature_vector
+from holdfast.session import SLICE_NODES, side_by_side
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import SchemaError
 
 log = logging.getLogger(__name__)
 
-# At most about 150 MB of arrays in each Python worker.
-MAX_NODES_SENT = 2_000_000
+PROBABILITY_DECIMALS = 9
 
 # An aggregate over one tree's nodes. Children share their parent's cover, so the greatest is the root's.
 TREE_EXPECTATION = "coalesce(sum(tree_weight * leaf_value * cover) / max(cover), 0D)"
 
-_IS_COMPLETE = """leaf_value IS NOT NULL
-    OR feature IS NOT NULL AND threshold IS NOT NULL AND left_id IS NOT NULL AND right_id IS NOT NULL"""
+_IS_INCOMPLETE = """leaf_value IS NULL
+    AND (feature IS NULL OR threshold IS NULL OR left_id IS NULL OR right_id IS NULL)"""
 
-_PROBABILITY = {FOREST: "least(greatest({0}, 0D), 1D)", BOOSTED: "1 / (1 + exp(-{0}))"}
 
-
-def probability(kind: str, raw_output: str) -> str:
+def probability(raw_output: Column, is_forest: Column | bool) -> Column:
     """A forest's raw output is a probability already; a boosted model's is log-odds."""
-    return _PROBABILITY[kind].format(raw_output)
+    mean_vote = F.least(F.greatest(raw_output, F.lit(0.0)), F.lit(1.0))
+    return F.when(F.lit(is_forest), mean_vote).otherwise(1 / (1 + F.exp(-raw_output)))
 
 
-@dataclass(frozen=True)
 class Model:
     """One model's rows of a node table, divided into ranges of tree ids that are small enough to send."""
 
-    name: str
-    nodes: DataFrame
-    tree_ranges: list[tuple[int, int]]
-    base_value: float
+    def __init__(self, name: str, nodes: DataFrame, trees: Sequence[Row]):
+        self.name = name
+        self.nodes = nodes.where(nodes.model_name == name)
+        self.base_value = sum(tree.expected for tree in trees)
+        self._tree_ranges = _tree_ranges(trees, SLICE_NODES.of(nodes.sparkSession))
+        self._first_slice = self._load(self._tree_ranges[0])
 
     def slices(self) -> Iterator[Trees]:
         yield self._first_slice
-        yield from map(self._load, self.tree_ranges[1:])
-
-    @cached_property
-    def _first_slice(self) -> Trees:
-        return self._load(self.tree_ranges[0])
+        yield from map(self._load, self._tree_ranges[1:])
 
     def _load(self, tree_range: tuple[int, int]) -> Trees:
-        first, last = tree_range
-        return from_nodes(self.nodes.where(f"tree_id BETWEEN {first} AND {last}").toArrow(), FEATURES)
+        return from_nodes(self.nodes.where(self.nodes.tree_id.between(*tree_range)).toArrow())
+
+
+def _tree_ranges(trees: Sequence[Row], limit: int) -> list[tuple[int, int]]:
+    ranges, room = [], 0
+    for tree in trees:
+        if tree.size > limit:
+            raise ValueError(f"Tree {tree.tree_id} has {tree.size} nodes, more than {SLICE_NODES.key} allows")
+        if tree.size > room:
+            ranges.append((tree.tree_id, tree.tree_id))
+            room = limit
+        ranges[-1] = (ranges[-1][0], tree.tree_id)
+        room -= tree.size
+    return ranges
 
 
-def load_models(nodes: DataFrame, max_nodes: int = MAX_NODES_SENT) -> list[Model]:
+def load_models(nodes: DataFrame) -> list[Model]:
     """Every model of a node table, after checking its size and that the features it tests exist."""
     checks = named(
-        size="count(*)",
-        expected=TREE_EXPECTATION,
-        unknown=f"max(feature) FILTER (WHERE NOT array_contains({FEATURE_NAMES}, feature))",
-        damaged=f"count_if(NOT ({_IS_COMPLETE}))",
+        size=F.count("*"),
+        expected=F.expr(TREE_EXPECTATION),
+        unknown=F.max(F.when(~nodes.feature.isin(*FEATURES), nodes.feature)),
+        incomplete=F.count_if(F.expr(_IS_INCOMPLETE)),
     )
     by_model: dict[str, list[Row]] = {}
     for tree in sorted(nodes.groupBy("model_name", "tree_id").agg(*checks).collect()):
-        if tree.model_name not in _PROBABILITY:
+        if tree.model_name not in (FOREST, BOOSTED):
             raise SchemaError(f"Model {tree.model_name!r} is neither {FOREST!r} nor {BOOSTED!r}")
         if tree.unknown is not None:
             raise SchemaError(f"Model {tree.model_name!r} tests {tree.unknown!r}, which is not a feature")
         by_model.setdefault(tree.model_name, []).append(tree)
     for name, trees in by_model.items():
-        if damaged := sum(tree.damaged for tree in trees):
-            log.warning("Model %r has %d incomplete nodes, so its scores are not to be trusted", name, damaged)
-    return [
-        Model(name, nodes.where(f"model_name = '{name}'"), _tree_ranges(trees, max_nodes), sum(t.expected for t in trees))
-        for name, trees in by_model.items()
-    ]
+        if incomplete := sum(tree.incomplete for tree in trees):
+            log.warning("Model %r has %d incomplete nodes; do not trust its scores", name, incomplete)
+    loads = [partial(Model, name, nodes, trees) for name, trees in by_model.items()]
+    return list(side_by_side(nodes.sparkSession, *loads))
 
 
-def _tree_ranges(trees: list[Row], max_nodes: int) -> list[tuple[int, int]]:
-    ranges, room = [], 0
-    for tree in trees:
-        if tree.size > max_nodes:
-            raise ValueError(f"Tree {tree.tree_id} has {tree.size} nodes; at most {max_nodes} can be sent")
-        if tree.size > room:
-            ranges.append((tree.tree_id, tree.tree_id))
-            room = max_nodes
-        ranges[-1] = (ranges[-1][0], tree.tree_id)
-        room -= tree.size
-    return ranges
-
-
-def load_model(nodes: DataFrame, name: str, max_nodes: int = MAX_NODES_SENT) -> Model:
+def load_model(nodes: DataFrame, name: str) -> Model:
     """One model of a node table."""
-    models = load_models(nodes.where(F.col("model_name") == name), max_nodes)
+    models = load_models(nodes.where(nodes.model_name == name))
     if not models:
         raise SchemaError(f"The node table has no model {name!r}")
     return models[0]
@@ -115,7 +107,10 @@ def score(features: DataFrame, *models: Model) -> DataFrame:
 
 
 def explain(features: DataFrame, *models: Model) -> DataFrame:
-    """As `score`, plus `contributions`: the Shapley values in feature order and in the unit of `raw_output`."""
+    """As `score`, plus `base_value` and `contributions`, the Shapley values in feature order.
+
+    Together they add up to `raw_output`.
+    """
     return _apply(features, models, explained=True)
 
 
@@ -137,32 +132,25 @@ def _contributions_of(trees: Trees) -> Column:
 
 def _per_merchant(function: Callable, result_type: str) -> Column:
     # Marked nondeterministic only so that Spark never copies the call into a filter and runs it twice.
-    return F.arrow_udf(function, result_type).asNondeterministic()(F.expr(FEATURE_VECTOR))
+    return F.arrow_udf(function, result_type).asNondeterministic()(feature_vector())
 
 
 def _apply(features: DataFrame, models: Sequence[Model], explained: bool) -> DataFrame:
-    kept = [name for name in features.columns if name not in ("model_name", "raw_output", "churn_probability")]
     rows, results = features, []
-    for model in models:
-        output, shares = f"{model.name}_output", f"{model.name}_contributions"
-        for number, trees in enumerate(model.slices()):
-            added = {output: output_of(trees)}
-            if explained:
-                added[shares] = _contributions_of(trees)
-            if number:
+    for number, model in enumerate(models):
+        output, shares = f"output_{number}", f"contributions_{number}"
+        for slice_number, trees in enumerate(model.slices()):
+            added = {output: output_of(trees)} | ({shares: _contributions_of(trees)} if explained else {})
+            if slice_number:
                 rows = materialize(rows)
-                added[output] += F.col(output)
+                added[output] += rows[output]
                 if explained:
                     added[shares] = F.zip_with(shares, added[shares], lambda earlier, more: earlier + more)
             rows = rows.withColumns(added)
-        fields = [
-            f"'{model.name}' AS model_name",
-            f"{output} AS raw_output",
-            f"round({probability(model.name, output)}, 9) AS churn_probability",
-            *([f"{shares} AS contributions"] if explained else []),
-        ]
-        results.append(fields)
-    if len(results) == 1:
-        return rows.selectExpr(*kept, *results[0])
-    structs = ", ".join(f"struct({', '.join(fields)})" for fields in results)
-    return rows.selectExpr(*kept, f"inline(array({structs}))")
+        rounded = F.round(probability(F.col(output), model.name == FOREST), PROBABILITY_DECIMALS)
+        result = {"model_name": F.lit(model.name), "raw_output": F.col(output), "churn_probability": rounded}
+        if explained:
+            result |= {"base_value": F.lit(model.base_value), "contributions": F.col(shares)}
+        results.append(result)
+    kept = [name for name in features.columns if name not in results[0]]
+    return rows.select(*kept, *(named(**results[0]) if len(results) == 1 else [as_rows(*results)]))

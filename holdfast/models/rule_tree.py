@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named
 from holdfast.operators.features import FEATURES, by_feature
 from holdfast.operators.ordering import with_earlier
+from holdfast.operators.sampling import count_classes
 from holdfast.sources.scratch import materialize, small_table
 
 _CLOSEST_VALUES = 1e-7
@@ -23,7 +24,7 @@ _NEGLIGIBLE = 1e-12
 @dataclass
 class _Node:
     node_no: int
-    merchants: int
+    retained: int
     churned: int
     feature: str | None = None
     threshold: float | None = None
@@ -32,75 +33,67 @@ class _Node:
 def grow_rule_tree(features: DataFrame, max_depth: int = 4, min_leaf: int = 10) -> DataFrame:
     """The nodes of a class-balanced Gini tree. Node 1 is the root, and node k has children 2k and 2k + 1."""
     merchants = materialize(features.select("label", *FEATURES))
-    root = _Node(1, *merchants.selectExpr("count(*)", "count_if(label = 1)").first())
+    root = _Node(1, *count_classes(merchants).first())
     nodes, level = {1: root}, [root]
     for _ in range(max_depth):
-        mixed = [n.node_no for n in level if 0 < n.churned < n.merchants and n.merchants >= 2 * min_leaf]
+        mixed = [node.node_no for node in level if node.retained and node.churned]
         if not mixed:
             break
-        placed = merchants.selectExpr("*", f"{_route(nodes, 1)} AS node_no").where(F.col("node_no").isin(mixed))
+        placed = merchants.withColumn("node_no", _route(nodes, 1)).where(F.col("node_no").isin(mixed))
         level = []
         for split in _best_splits(placed, root, min_leaf).collect():
             parent = nodes[split.node_no]
             parent.feature, parent.threshold = split.feature, split.threshold
-            left = _Node(2 * parent.node_no, split.left_merchants, split.left_churned)
-            right = _Node(left.node_no + 1, parent.merchants - left.merchants, parent.churned - left.churned)
+            left = _Node(2 * parent.node_no, split.earlier_retained, split.earlier_churned)
+            right = _Node(left.node_no + 1, parent.retained - left.retained, parent.churned - left.churned)
             level += [left, right]
         nodes.update({node.node_no: node for node in level})
-    schema = "node_no int, feature string, threshold double, merchants bigint, churned bigint"
-    return small_table(features.sparkSession, map(asdict, nodes.values()), schema)
+    schema = "node_no int, feature string, threshold double, retained bigint, churned bigint"
+    return small_table(features.sparkSession, map(asdict, nodes.values()), schema).selectExpr(
+        "node_no", "feature", "threshold", "retained + churned AS merchants", "churned"
+    )
 
 
-def _route(nodes: dict[int, _Node], number: int) -> str:
+def _route(nodes: dict[int, _Node], number: int) -> Column:
     node = nodes[number]
     if node.feature is None:
-        return str(number)
-    left, right = _route(nodes, 2 * number), _route(nodes, 2 * number + 1)
-    return f"if({node.feature} <= {node.threshold!r}D, {left}, {right})"
+        return F.lit(number)
+    goes_left = F.col(node.feature) <= node.threshold
+    return F.when(goes_left, _route(nodes, 2 * number)).otherwise(_route(nodes, 2 * number + 1))
 
 
 def _best_splits(placed: DataFrame, root: _Node, min_leaf: int) -> DataFrame:
-    def weights(merchants: str, churned: str) -> tuple[str, str]:
-        kept_weight, churn_weight = (root.merchants / (2 * n) for n in (root.merchants - root.churned, root.churned))
-        return f"{kept_weight!r}D * (({merchants}) - ({churned}))", f"{churn_weight!r}D * ({churned})"
-
-    def impurity(merchants: str, churned: str) -> str:
-        kept, gone = weights(merchants, churned)
-        return f"try_divide(2 * {kept} * {gone}, {kept} + {gone})"
-
-    decrease = f"""(
-        {impurity("all_merchants", "all_churned")}
-        - {impurity("left_merchants", "left_churned")}
-        - {impurity("all_merchants - left_merchants", "all_churned - left_churned")}
-    ) / ({" + ".join(weights("all_merchants", "all_churned"))})"""
     values = (
         by_feature(placed, "node_no", "label")
         .groupBy("node_no", "feature", "feature_value")
-        .agg(*named(merchants="count(*)", churned="sum(label)"))
+        .agg(*named(retained=F.sum(1 - F.col("label")), churned=F.sum("label")))
+    )
+    cuts = with_earlier(
+        values, ["node_no", "feature"], ["feature_value"], sums=["retained", "churned"], maxima=["feature_value"]
     )
-    candidates = (
-        with_earlier(
-            values,
-            ["node_no", "feature"],
-            ["feature_value"],
-            left_merchants=("sum", "merchants"),
-            left_churned=("sum", "churned"),
-            lower_value=("max", "feature_value"),
-        )
-        .where(f"feature_value - lower_value > {_CLOSEST_VALUES}D")
-        .where(f"left_merchants BETWEEN {min_leaf} AND all_merchants - {min_leaf}")
-        .selectExpr(
-            "node_no",
-            f"{decrease} AS decrease",
-            "struct(feature, (lower_value + feature_value) / 2 AS threshold, left_merchants, left_churned) AS rule",
-        )
+    whole, left = (cuts.all_retained, cuts.all_churned), (cuts.earlier_retained, cuts.earlier_churned)
+    right = (whole[0] - left[0], whole[1] - left[1])
+
+    def weight(retained: Column, churned: Column) -> Column:
+        return retained / root.retained + churned / root.churned
+
+    def weighted_gini(retained: Column, churned: Column) -> Column:
+        return F.try_divide(2 * (retained / root.retained) * (churned / root.churned), weight(retained, churned))
+
+    decrease = (weighted_gini(*whole) - weighted_gini(*left) - weighted_gini(*right)) / weight(*whole)
+    threshold = (cuts.earlier_feature_value + cuts.feature_value) / 2
+    rule = F.struct("feature", threshold.alias("threshold"), "earlier_retained", "earlier_churned")
+    candidates = materialize(
+        cuts.where(cuts.feature_value - cuts.earlier_feature_value > _CLOSEST_VALUES)
+        .where(F.least(sum(left), sum(right)) >= min_leaf)
+        .select("node_no", *named(decrease=decrease, rule=rule))
     )
     # The broadcast has one row per node of the level.
-    greatest = candidates.groupBy("node_no").agg(*named(greatest="max(decrease)"))
+    best = candidates.groupBy("node_no").agg(F.max("decrease").alias("best"))
     return (
-        candidates.join(F.broadcast(greatest), "node_no")
-        .where(f"greatest > {_NEGLIGIBLE}D AND decrease >= greatest - {_NEGLIGIBLE}D")
+        candidates.join(F.broadcast(best.where(best.best > _NEGLIGIBLE)), "node_no")
+        .where(F.col("decrease") >= F.col("best") - _NEGLIGIBLE)
         .groupBy("node_no")
-        .agg(*named(rule="min(rule)"))
+        .agg(F.min("rule").alias("rule"))
         .select("node_no", "rule.*")
     )

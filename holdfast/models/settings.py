@@ -1,9 +1,9 @@
 """The two learners: their settings, the spaces searched, and what each asks of the shared tree growth.
 
-Both grow trees from two sums per node, a target and a weight, carried as the real and the imaginary part
-of one complex number so that a single array operation adds both. For a forest they are the weight of the
-churned rows and of all rows; for boosting, the negative gradient and the curvature of the logistic loss
-(Chen and Guestrin, 2016).
+Both grow trees from a few `sums` per node: a target, a weight, and last the size that a leaf must reach.
+For a forest these are the weight of the churned rows, the weight of all rows, and the number of rows. For
+boosting they are the negative gradient and the curvature of the logistic loss (Chen and Guestrin, 2016),
+and the curvature is the size as well.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
@@ -43,6 +43,7 @@ BOOSTING_SPACE = {
 }
 
 L2_PENALTY = 1.0
+DEEPEST_BOOSTED_TREE = 16
 
 # How often a row is drawn in a bootstrap sample follows a Poisson distribution with mean 1.
 _BOOTSTRAP_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
@@ -59,15 +60,22 @@ class ForestSetting:
     split_features: int = 5
 
     kind: ClassVar[str] = FOREST
-    columns: ClassVar[str] = "trees int, max_depth int, min_leaf_rows int, min_split_rows int, split_features int"
-    sequential: ClassVar[bool] = False
-    features_per_node: ClassVar[bool] = True
-    size_is_rows: ClassVar[bool] = True
     min_gain: ClassVar[float] = 0.0
 
     @property
-    def tree_count(self) -> int:
-        return self.trees
+    def family(self) -> tuple:
+        """Forests of one family make the same splits and differ only in where they stop."""
+        return self.min_leaf_rows, self.split_features
+
+    def covering(self, other: ForestSetting) -> ForestSetting:
+        """The forest of this family that contains both."""
+        depths = (self.max_depth, other.max_depth)
+        return replace(
+            self,
+            trees=max(self.trees, other.trees),
+            max_depth=UNLIMITED if UNLIMITED in depths else max(depths),
+            min_split_rows=min(self.min_split_rows, other.min_split_rows),
+        )
 
     @property
     def tree_weight(self) -> float:
@@ -87,19 +95,25 @@ class ForestSetting:
     def times_drawn(self, chance: np.ndarray) -> np.ndarray:
         return np.searchsorted(_BOOTSTRAP_STEPS, chance)
 
-    def row_sums(self, label: np.ndarray, output: np.ndarray) -> np.ndarray:
-        return label + 1j
+    def target_and_weight(self, label: np.ndarray, output: np.ndarray) -> np.ndarray:
+        return np.array([label, np.ones(len(label))])
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
         """A split's gain is its children's merit less its own: here the fall in weighted Gini impurity."""
-        return 2 * sums.real * sums.real / sums.imag
-
-    def may_split(self, sums: np.ndarray, size: np.ndarray) -> np.ndarray:
-        is_mixed = (sums.real > 0) & (sums.real < sums.imag)
-        return is_mixed & (size >= max(self.min_split_rows, 2 * self.min_leaf_rows))
+        return 2 * sums[0] * self.leaf_value(sums)
 
     def leaf_value(self, sums: np.ndarray) -> np.ndarray:
-        return np.divide(sums.real, sums.imag, out=np.full(len(sums), 0.5), where=sums.imag > 0).clip(0, 1)
+        return sums[0] / np.maximum(sums[1], np.finfo(float).tiny)
+
+    def may_split(self, sums: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
+        churned, weight, rows = sums
+        is_large = rows >= max(self.min_split_rows, 2 * self.min_leaf_rows)
+        is_shallow = self.max_depth == UNLIMITED or depth < self.max_depth
+        return (churned > 0) & (churned < weight) & is_large & is_shallow
+
+    def most_nodes(self, sums: np.ndarray, depth: int) -> np.ndarray:
+        """How many nodes a subtree can come to have."""
+        return 2 * sums[-1].astype(np.int64) - 1
 
 
 @dataclass(frozen=True)
@@ -116,16 +130,21 @@ class BoostingSetting:
     min_gain: float = 0.0
 
     kind: ClassVar[str] = BOOSTED
-    columns: ClassVar[str] = (
-        "rounds int, max_depth int, learning_rate double, row_share double, feature_share double,"
-        " min_leaf_weight double, l1_penalty double, min_gain double"
-    )
-    sequential: ClassVar[bool] = True
-    features_per_node: ClassVar[bool] = False
-    size_is_rows: ClassVar[bool] = False
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_depth <= DEEPEST_BOOSTED_TREE:
+            raise ValueError(f"Boosted trees need a max_depth from 1 to {DEEPEST_BOOSTED_TREE}")
+
+    @property
+    def family(self) -> BoostingSetting:
+        """Every tree depends on all earlier ones, so different settings share nothing."""
+        return self
+
+    def covering(self, other: BoostingSetting) -> BoostingSetting:
+        return self
 
     @property
-    def tree_count(self) -> int:
+    def trees(self) -> int:
         return self.rounds
 
     @property
@@ -146,23 +165,26 @@ class BoostingSetting:
     def times_drawn(self, chance: np.ndarray) -> np.ndarray:
         return chance < self.row_share
 
-    def row_sums(self, label: np.ndarray, output: np.ndarray) -> np.ndarray:
+    def target_and_weight(self, label: np.ndarray, output: np.ndarray) -> np.ndarray:
         expected = 1 / (1 + np.exp(-output))
-        return (label - expected) + 1j * (expected * (1 - expected))
+        return np.array([label - expected, expected * (1 - expected)])
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
         """A split's gain is its children's merit less its own: here twice the fall in penalized loss."""
-        pull = self._pull(sums)
-        return pull * pull / (sums.imag + L2_PENALTY)
-
-    def may_split(self, sums: np.ndarray, size: np.ndarray) -> np.ndarray:
-        return size >= 2 * self.min_leaf_weight
+        return np.square(self._pull(sums[0])) / (sums[1] + L2_PENALTY)
 
     def leaf_value(self, sums: np.ndarray) -> np.ndarray:
-        return np.copysign(self._pull(sums), sums.real) / (sums.imag + L2_PENALTY)
+        return self._pull(sums[0]) / (sums[1] + L2_PENALTY)
+
+    def may_split(self, sums: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
+        return (sums[1] >= 2 * self.min_leaf_weight) & (depth < self.max_depth)
+
+    def most_nodes(self, sums: np.ndarray, depth: int) -> int:
+        """How many nodes a subtree can come to have."""
+        return 2 ** (self.max_depth - depth + 1) - 1
 
-    def _pull(self, sums: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(sums.real) - self.l1_penalty, 0)
+    def _pull(self, target: np.ndarray) -> np.ndarray:
+        return target - target.clip(-self.l1_penalty, self.l1_penalty) if self.l1_penalty else target
 
 
 Setting = ForestSetting | BoostingSetting

@@ -37,6 +37,7 @@ class _Paths(NamedTuple):
 
 def contributions(trees: Trees, values: np.ndarray) -> np.ndarray:
     """The Shapley value of every feature for every merchant, in the shape of `values`."""
+    values = np.ascontiguousarray(values.T)
     total = np.zeros(values.shape)
     for paths in _leaf_paths(trees, len(values)):
         leaves, tests = paths.feature.shape
@@ -58,7 +59,7 @@ def contributions(trees: Trees, values: np.ndarray) -> np.ndarray:
             earned = earned.reshape(leaves * tests, -1)
             for feature, rows in owners.items():
                 total[feature, some] += add_rows(earned[rows])
-    return total
+    return total.T
 
 
 def _earnings(paths: _Paths, passed: np.ndarray) -> np.ndarray:

@@ -2,20 +2,32 @@
 
 Nodes are listed level by level, so the roots come first and a right child follows its sibling. A leaf is
 its own left child and has an infinite threshold, which lets merchants that have arrived stay put.
-Feature values are matrices with one row per feature and one column per merchant.
+Feature values are matrices with one row per merchant and one column per feature.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from holdfast.operators.features import FEATURES
+
 # Arrays of about this many elements stay in the processor's cache.
-WORKING_SET = 65_536
+WORKING_SET = 40_000
+
+_SIDES = ("left_id", "right_id")
+
+
+class Tests(Protocol):
+    """What it takes to walk down trees."""
+
+    left: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
 
 
 class Trees(NamedTuple):
@@ -33,22 +45,14 @@ class Trees(NamedTuple):
     value: np.ndarray
 
 
-def from_nodes(nodes: pa.Table, features: Sequence[str]) -> Trees:
-    """Lay out the rows of a node table, which may come in any order. A root is a node that is nobody's child.
+def from_nodes(nodes: pa.Table) -> Trees:
+    """Lay out the rows of a node table, which may come in any order.
 
     Damage does not stop a walk: without a threshold everyone goes right, and a missing feature, child or
     leaf value ends the walk with nothing added.
     """
-    ids = nodes["node_id"].combine_chunks()
-    child_ids = pa.concat_arrays([nodes[side].combine_chunks() for side in ("left_id", "right_id")])
-    levels = [nodes.filter(pc.invert(pc.is_in(ids, child_ids))).sort_by("node_id").sort_by("tree_id")]
-    while len(parents := levels[-1].filter(_has_children(levels[-1]))):
-        if sum(map(len, levels)) > 2 * len(nodes):
-            raise ValueError("The node table holds a cycle or a shared subtree")
-        children = pa.concat_tables(nodes.take(pc.index_in(parents[side], ids)) for side in ("left_id", "right_id"))
-        levels.append(children.take(np.arange(len(children)).reshape(2, -1).T.ravel()))
+    levels = list(_levels(nodes))
     nodes, roots = pa.concat_tables(levels), levels[0]
-
     inner = np.flatnonzero(_has_children(nodes))
     depth = np.repeat(np.arange(len(levels)), [len(level) for level in levels])
     parent = np.concatenate([np.full(len(roots), -1), np.repeat(inner, 2)])
@@ -57,7 +61,7 @@ def from_nodes(nodes: pa.Table, features: Sequence[str]) -> Trees:
     left[inner] = np.where(tests[inner], len(roots) + 2 * np.arange(len(inner)), inner)
     for level in range(1, len(levels)):
         here = np.flatnonzero(depth == level)
-        root[here], reachable[here] = root[parent[here]], (reachable & tests)[parent[here]]
+        root[here], reachable[here] = root[parent[here]], reachable[parent[here]] & tests[parent[here]]
     return Trees(
         node_id=nodes["node_id"].combine_chunks(),
         root_tree_id=roots["tree_id"].to_numpy(),
@@ -65,50 +69,70 @@ def from_nodes(nodes: pa.Table, features: Sequence[str]) -> Trees:
         depth=depth,
         parent=parent,
         left=left,
-        feature=pc.index_in(nodes["feature"], pa.array(features)).fill_null(0).to_numpy().astype(np.intp),
+        feature=pc.index_in(nodes["feature"], pa.array(FEATURES)).fill_null(0).to_numpy().astype(np.intp),
         threshold=np.where(tests, nodes["threshold"].fill_null(-np.inf).to_numpy(), np.inf),
         cover=nodes["cover"].to_numpy(),
         value=pc.multiply(nodes["tree_weight"], nodes["leaf_value"]).fill_null(0).to_numpy() * reachable,
     )
 
 
+def _levels(nodes: pa.Table) -> Iterator[pa.Table]:
+    """The roots, which are nobody's children, and then each level's children in pairs."""
+    ids = nodes["node_id"].combine_chunks()
+    child_ids = pa.concat_arrays([nodes[side].combine_chunks() for side in _SIDES])
+    level = nodes.filter(pc.invert(pc.is_in(ids, child_ids))).sort_by("node_id").sort_by("tree_id")
+    room = 3 * len(nodes)
+    while len(level):
+        yield level
+        if (room := room - len(level)) < 0:
+            raise ValueError("The node table holds a cycle")
+        parents = level.filter(_has_children(level))
+        children = pa.concat_tables(nodes.take(pc.index_in(parents[side], ids)) for side in _SIDES)
+        level = children.take(np.arange(len(children)).reshape(2, len(parents)).T.ravel())
+
+
 def _has_children(nodes: pa.Table) -> np.ndarray:
     return pc.coalesce(nodes["left_id"], nodes["right_id"]).is_valid().to_numpy()
 
 
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """An Arrow column of equally long arrays, with one matrix column per row."""
-    return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T)
+    """An Arrow column that holds one value per feature in each row."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), len(FEATURES))
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """The inverse of `to_matrix`."""
-    offsets = np.arange(0, matrix.size + 1, len(matrix), dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.T.ravel())
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, len(FEATURES), np.int32), matrix.ravel())
 
 
-def descend(trees, values: np.ndarray, merchant: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """Move each `merchant` one level down from its `node`."""
-    tested = values.take(trees.feature.take(node) * values.shape[1] + merchant)
-    return trees.left.take(node) + (tested > trees.threshold.take(node))
+def descend(trees: Tests, values: np.ndarray, merchant: np.ndarray, node: np.ndarray, levels: int) -> np.ndarray:
+    """Move each `merchant` down from its `node`."""
+    row_start = merchant * values.shape[1]
+    for _ in range(levels):
+        tested = values.take(row_start + trees.feature.take(node))
+        node = trees.left.take(node) + (tested > trees.threshold.take(node))
+    return node
 
 
 def reached_leaves(trees: Trees, values: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """For successive slices of the merchants, their leaf in every tree."""
+    """For successive slices of the merchants, their leaf in every tree, one row per tree."""
     deeper_trees = [np.unique(trees.root[trees.depth == level]) for level in range(1, trees.depth[-1] + 1)]
     roots = np.arange(len(trees.root_tree_id))[:, None]
     step = max(WORKING_SET // len(roots), 16)
-    for start in range(0, values.shape[1], step):
-        merchant = np.arange(start, min(start + step, values.shape[1]))
+    for start in range(0, len(values), step):
+        merchant = np.arange(start, min(start + step, len(values)))
         node = np.repeat(roots, len(merchant), axis=1)
         for moving in deeper_trees:
-            node[moving] = descend(trees, values, merchant, node[moving])
+            node[moving] = descend(trees, values, merchant, node[moving], 1)
         yield slice(start, start + step), node
 
 
 def raw_outputs(trees: Trees, values: np.ndarray) -> np.ndarray:
     """Each merchant's sum of weighted leaf values."""
-    return np.concatenate([add_rows(trees.value.take(leaves)) for _, leaves in reached_leaves(trees, values)])
+    outputs = np.empty(len(values))
+    for some, leaves in reached_leaves(trees, values):
+        outputs[some] = add_rows(trees.value.take(leaves))
+    return outputs
 
 
 def add_rows(terms: np.ndarray) -> np.ndarray:

@@ -2,61 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from holdfast.functions.columns import named
-from holdfast.functions.times import closing_day, month_start, whole_days
-from holdfast.operators.ledger import Ledger, within_cutoff
-from holdfast.operators.ordering import EARLIER_ROWS, with_earlier
-from holdfast.operators.skew import is_hot, salted_join
-from holdfast.operators.status import LABEL
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from holdfast.functions.columns import named, or_zero, total
+from holdfast.functions.times import month_start, whole_days
+from holdfast.operators.ordering import earlier_rows, with_earlier
+from holdfast.operators.skew import Separated
+from holdfast.operators.spans import MERCHANT
+from holdfast.operators.status import churn_label
 from holdfast.operators.windows import WINDOWS, TrailingWindow
 
-_IN_TIME_ORDER = "PARTITION BY lctn_id ORDER BY first_tx"
 
-
-def sum_lifetimes(eligible: DataFrame) -> DataFrame:
+def sum_lifetimes(transactions: DataFrame) -> DataFrame:
     """The part of each merchant's profile that needs no order. Works on streams."""
-    return eligible.groupBy("lctn_id").agg(
-        *named(amount="sum(tran_am)", tx_count="count(tran_am)", first_tx="min(tran_dt)", last_tx="max(tran_dt)")
+    return transactions.groupBy("lctn_id").agg(
+        F.sum("tran_am").alias("amount"),
+        F.count("tran_am").alias("tx_count"),
+        F.min("tran_dt").alias("first_tx"),
+        F.max("tran_dt").alias("last_tx"),
     )
 
 
-def pauses(ledger: Ledger) -> DataFrame:
-    """Every dated eligible transaction but a merchant's first, with `previous_dt` and `gap_days`.
+def pauses(histories: Separated) -> DataFrame:
+    """Every dated transaction but a merchant's first, with `previous_dt` and `gap_days`.
 
     Ordinary merchants are sorted one per task. Hot ones are cut into time ranges, and their rows at one
     instant are told apart by the partition they were read from.
     """
-    dated = ledger.transactions.where("tran_dt IS NOT NULL").select("lctn_id", "tran_dt")
-    hot = is_hot("lctn_id", ledger.hot_merchants)
-    paired = (
-        dated.where(~hot)
-        .join(ledger.merchants, "lctn_id")
-        .where(within_cutoff("tran_dt"))
-        .selectExpr(*dated.columns, "lag(tran_dt) OVER (PARTITION BY lctn_id ORDER BY tran_dt) AS previous_dt")
-    )
-    if ledger.hot_merchants:
-        busy = dated.where(hot).selectExpr("*", "spark_partition_id() AS origin")
-        eligible = (
-            salted_join(busy, ledger.merchants.where(hot), ["lctn_id"], ledger.hot_merchants)
-            .where(within_cutoff("tran_dt"))
-            .select(*busy.columns)
-        )
-        ranged = with_earlier(eligible, ["lctn_id"], ["tran_dt", "origin"], previous_dt=("max", "tran_dt"))
-        paired = paired.union(ranged.select(*paired.columns))
-    return paired.where("previous_dt IS NOT NULL").selectExpr(
-        "lctn_id", "previous_dt", "tran_dt", f"{whole_days('previous_dt', 'tran_dt')} AS gap_days"
-    )
-
-
-def day_stretches(eligible: DataFrame) -> DataFrame:
+    ordinary, hot = histories.where(F.isnotnull("tran_dt"))
+    previous = F.lag("tran_dt").over(Window.partitionBy("lctn_id").orderBy("tran_dt"))
+    paired = ordinary.select("lctn_id", previous.alias("previous_dt"), "tran_dt")
+    if hot is not None:
+        times = hot.select("lctn_id", "tran_dt", F.spark_partition_id().alias("origin"))
+        ranged = with_earlier(times, ["lctn_id"], ["tran_dt", "origin"], maxima=["tran_dt"])
+        paired = paired.union(ranged.select("lctn_id", "earlier_tran_dt", "tran_dt"))
+    gap = whole_days(F.col("previous_dt"), F.col("tran_dt"))
+    return paired.where("previous_dt IS NOT NULL").withColumn("gap_days", gap)
+
+
+def day_stretches(transactions: DataFrame) -> DataFrame:
     """The first time, last time and dated rows of each merchant and day: stretches without a day's pause."""
-    return (
-        eligible.groupBy("lctn_id", "churn_status", *named(closing=closing_day("tran_dt")))
-        .agg(*named(first_tx="min(tran_dt)", last_tx="max(tran_dt)", dated_rows="count(tran_dt)"))
-        .drop("closing")
-    )
+    time = F.col("tran_dt")
+    ends = named(first_tx=F.min(time), last_tx=F.max(time), dated_rows=F.count(time))
+    return transactions.groupBy(*MERCHANT, time.cast("date").alias("day")).agg(*ends).drop("day")
 
 
 def merge_stretches(stretches: DataFrame, longest_pause: int) -> DataFrame:
@@ -64,27 +53,30 @@ def merge_stretches(stretches: DataFrame, longest_pause: int) -> DataFrame:
 
     A late row can only shorten pauses, so the times inside a stretch are never needed again.
     """
-    pause = whole_days(f"max(last_tx) OVER ({_IN_TIME_ORDER} {EARLIER_ROWS})", "first_tx")
+    earlier = earlier_rows(["lctn_id"], ["first_tx"])
+    pause = whole_days(F.max("last_tx").over(earlier), F.col("first_tx"))
+    ends = named(first_tx=F.min("first_tx"), last_tx=F.max("last_tx"), dated_rows=F.sum("dated_rows"))
     return (
-        stretches.selectExpr("*", f"{pause} > {longest_pause} AS is_start")
-        .selectExpr("*", f"count_if(is_start) OVER ({_IN_TIME_ORDER}) AS stretch_no")
-        .groupBy("lctn_id", "churn_status", "stretch_no")
-        .agg(*named(first_tx="min(first_tx)", last_tx="max(last_tx)", dated_rows="sum(dated_rows)"))
+        stretches.withColumn("is_start", pause > longest_pause)
+        .withColumn("stretch_no", F.count_if("is_start").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*MERCHANT, "stretch_no")
+        .agg(*ends)
         .drop("stretch_no")
     )
 
 
 def with_next_start(stretches: DataFrame) -> DataFrame:
     """Add `next_tx`, the start of the merchant's following stretch."""
-    return stretches.selectExpr("*", f"lead(first_tx) OVER ({_IN_TIME_ORDER}) AS next_tx")
+    in_order = Window.partitionBy("lctn_id").orderBy("first_tx")
+    return stretches.withColumn("next_tx", F.lead("first_tx").over(in_order))
 
 
-def sum_days(eligible: DataFrame, **more: str) -> DataFrame:
+def sum_days(transactions: DataFrame, **more: Column) -> DataFrame:
     """`tx_count`, exact `volume` and `more` aggregates per merchant and calendar date."""
     return (
-        eligible.where("tran_dt IS NOT NULL")
-        .groupBy("lctn_id", *named(tran_day="date(tran_dt)"))
-        .agg(*named(tx_count="count(tran_am)", volume="coalesce(sum(tran_am), 0)", **more))
+        transactions.where("tran_dt IS NOT NULL")
+        .groupBy("lctn_id", F.col("tran_dt").cast("date").alias("tran_day"))
+        .agg(*named(tx_count=F.count("tran_am"), volume=total("tran_am"), **more))
     )
 
 
@@ -93,19 +85,19 @@ def trailing_by_day(days: DataFrame) -> DataFrame:
 
     A window is the difference of two running totals, which costs the same however long it is.
     """
+    by_date = Window.partitionBy("lctn_id").orderBy("day_no")
+
+    def from_age(column: str, age: int) -> Column:
+        return or_zero(F.sum(column).over(by_date.rangeBetween(Window.unboundedPreceding, -age)))
 
-    def total(column: str, window: TrailingWindow) -> str:
-        up_to = (
-            f"coalesce(sum({column}) OVER (PARTITION BY lctn_id ORDER BY day_no"
-            " RANGE BETWEEN UNBOUNDED PRECEDING AND {} PRECEDING), 0)"
-        )
-        return f"{up_to.format(window.newest)} - {up_to.format(window.oldest + 1)}"
+    def within(column: str, window: TrailingWindow) -> Column:
+        return from_age(column, window.newest) - from_age(column, window.oldest + 1)
 
-    return days.selectExpr("*", "unix_date(tran_day) AS day_no").selectExpr(
+    return days.withColumn("day_no", F.unix_date("tran_day")).select(
         "lctn_id",
         "tran_day",
-        *[f"{total('tx_count', window)} AS {window.count}" for window in WINDOWS],
-        *[f"{total('volume', window)} AS {window.volume}" for window in WINDOWS],
+        *[within("tx_count", window).alias(window.count) for window in WINDOWS],
+        *[within("volume", window).alias(window.volume) for window in WINDOWS],
     )
 
 
@@ -113,24 +105,20 @@ def retention_by_cohort(eligible: DataFrame) -> DataFrame:
     """For the merchants that started in each month, how many trade in each later month."""
     months = (
         eligible.where("tran_dt IS NOT NULL")
-        .selectExpr("lctn_id", f"{LABEL} AS label", f"{month_start('tran_dt')} AS month")
+        .select("lctn_id", *named(label=churn_label(), month=month_start(F.col("tran_dt"))))
         .distinct()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("lctn_id")))
     )
-    at_start = "OVER (PARTITION BY cohort_month ORDER BY months_since)"
+    from_start = Window.partitionBy("cohort_month").orderBy("months_since")
     return (
-        months.selectExpr("*", "min(month) OVER (PARTITION BY lctn_id) AS cohort_month")
-        .groupBy("cohort_month", *named(months_since=f"{_month_no('month')} - {_month_no('cohort_month')}"))
-        .agg(*named(trading="count(*)", churned="sum(label)"))
-        .selectExpr(
-            "cohort_month",
-            "months_since",
-            "trading",
-            f"first(trading) {at_start} AS cohort_size",
-            f"first(churned) {at_start} AS cohort_churned",
-        )
-        .selectExpr("*", "trading / cohort_size AS retention")
+        months.groupBy("cohort_month", (_month_no("month") - _month_no("cohort_month")).alias("months_since"))
+        .agg(*named(trading=F.count("*"), churned=F.sum("label")))
+        .withColumn("cohort_size", F.first("trading").over(from_start))
+        .withColumn("cohort_churned", F.first("churned").over(from_start))
+        .withColumn("retention", F.expr("trading / cohort_size"))
+        .drop("churned")
     )
 
 
-def _month_no(date: str) -> str:
-    return f"(year({date}) * 12 + month({date}))"
+def _month_no(date: str) -> Column:
+    return F.year(date) * 12 + F.month(date)

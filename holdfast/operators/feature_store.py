@@ -1,75 +1,117 @@
-"""A stored feature table that is kept current delivery by delivery."""
+"""Stored window totals and features that are kept current batch by batch, without rereading all history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
 
-from holdfast.functions.times import midnight, month_start, time_literal
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.functions.columns import as_rows, total
+from holdfast.functions.times import latest_as_text, month_start, time_constant
 from holdfast.operators import spans
-from holdfast.operators.features import labelled_features, summarize
-from holdfast.operators.skew import find_hot_keys, salted_join
-from holdfast.operators.windows import age_band, horizon
-from holdfast.sources.scratch import materialize
-from holdfast.sources.stored import StoredTable, parts_of
+from holdfast.operators.features import labelled_features
+from holdfast.operators.ordering import latest_rows
+from holdfast.operators.skew import find_hot_keys, join_separately
+from holdfast.operators.windows import BANDS, WINDOW_COLUMNS, age_band, band_edge, sum_bands, window_shares
+from holdfast.session import side_by_side
+from holdfast.sources.stored import MergedTable, StoredTable
 from holdfast.sources.tables import TRANSACTIONS
 
-# No month starts on this date, so undated rows get a part of their own.
-_UNDATED = "0001-01-02"
-_MONTH = f"coalesce({month_start('{time}')}, DATE '{_UNDATED}')"
+# Months go by the day number of their first day. No month starts on this day, so it stands for "undated".
+_NO_MONTH = 1
+
+_MERCHANT_MONTH = ["lctn_id", "month"]
 
 
-class FeatureStore:
-    """The tables under one folder that spare a refresh from reprocessing all history.
+class WindowStore:
+    """A log of eligible transactions in `history`, and every merchant's exact window totals in `windows`.
 
-    `history` is an append-only log of eligible transactions. `months` holds one span per merchant and month,
-    and a delivery recomputes only the spans it has rows in, however late they are. `features` is rebuilt
-    from those spans and from the rows recent enough for a trailing window, since every merchant ages.
-    Eligibility is settled as rows arrive, so a store belongs to one set of labelled `merchants`.
+    A batch adds its own rows to the totals. Of the earlier rows it reads only those that the advancing
+    reference time pushes over a window edge: after a day, one day's rows per edge.
     """
 
-    def __init__(self, merchants: DataFrame, folder: str):
-        self._statuses = merchants.select("lctn_id", "churn_status")
-        self.history, self.months, self.features = (
-            StoredTable(merchants.sparkSession, f"{folder}/{name}") for name in ("history", "months", "features")
-        )
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.history = StoredTable(spark, f"{folder}/history")
+        self.windows = StoredTable(spark, f"{folder}/windows")
 
-    def apply(self, eligible: DataFrame, delivery: int) -> None:
-        """Take in the eligible rows of a delivery, which should be materialized. Numbers must rise.
+    def apply(self, eligible: DataFrame, batch: int) -> None:
+        """Take in the eligible rows of a batch. Numbers must rise.
 
-        Each table records the last delivery it has taken, so a repeat does only what is still missing.
+        Each table records the last batch it has taken, so a repeat does only what is still missing.
         """
-        if self.features.has_applied(delivery):
+        self._log(eligible, batch)
+        self._advance_windows(batch)
+
+    def reference_time(self) -> Column:
+        """The latest time of all batches so far, as a constant."""
+        if not self.windows.exists():
+            return time_constant(None)
+        return time_constant(self.windows.read().agg(latest_as_text("reference_date")).first()[0])
+
+    def _log(self, eligible: DataFrame, batch: int) -> None:
+        month = F.coalesce(F.unix_date(month_start(F.col("tran_dt"))), F.lit(_NO_MONTH))
+        rows = eligible.select(*TRANSACTIONS, "churn_status", month.alias("month"))
+        # Sorted files let filters on the time or the month skip most of the log.
+        self.history.append(rows.sortWithinPartitions("tran_dt"), batch)
+
+    def _advance_windows(self, batch: int) -> None:
+        if self.windows.has_applied(batch):
             return
-        arrived = eligible.select(*TRANSACTIONS)
-        # Sorted files let the time filters below skip most of the log.
-        history = self.history.append(arrived.sortWithinPartitions("tran_dt"), delivery).read()
-        hot_merchants = find_hot_keys(history, "lctn_id")
-        if not self.months.has_applied(delivery):
-            affected = _in_same_months(history, arrived, hot_merchants) if self.months.exists() else history
-            renewed = spans.merge(spans.condense(affected, hot_merchants, _MONTH), ["lctn_id", "period"])
-            self.months.upsert(materialize(renewed), ["lctn_id", "period"], "period", batch=delivery)
-        self.features.replace(self._current_features(history, hot_merchants), delivery)
-
-    def _current_features(self, history: DataFrame, hot_merchants: list) -> DataFrame:
-        months = self.months.read()
-        reference = time_literal(months.selectExpr("string(max(last_tx))").first()[0])
-        first_recent = midnight(month_start(horizon(reference)))
-        settled = months.where(f"last_tx IS NULL OR last_tx < {first_recent}").drop("period")
-        recent = history.where(f"tran_dt >= {first_recent}")
-        banded = spans.merge(spans.condense(recent, hot_merchants, age_band(reference)), ["lctn_id", "period"])
-        profiles = summarize(settled.unionByName(banded.drop("period")).join(self._statuses, "lctn_id"), reference)
-        return labelled_features(profiles).selectExpr("*", f"{reference} AS reference_date")
-
-
-def _in_same_months(history: DataFrame, arrived: DataFrame, hot_merchants: list) -> DataFrame:
-    """The logged rows that share a merchant and a month with an arrived one."""
-    month = _MONTH.format(time="tran_dt")
-    ranges = [
-        "tran_dt IS NULL"
-        if start == _UNDATED
-        else f"tran_dt >= {time_literal(start)} AND tran_dt < {time_literal(start)} + INTERVAL 1 MONTH"
-        for start in sorted(parts_of(arrived, month))
-    ]
-    nearby = history.where(" OR ".join(ranges) or "false").selectExpr("*", f"{month} AS month")
-    touched = arrived.selectExpr("lctn_id", f"{month} AS month").distinct()
-    return salted_join(nearby, touched, ["lctn_id", "month"], hot_merchants, "left_semi")
+        arrived, before = self.history.read_batch(batch), self.reference_time()
+        now = F.greatest(before, time_constant(arrived.agg(latest_as_text("tran_dt")).first()[0]))
+        parts = sum_bands(arrived, band=age_band(now))
+        if self.windows.exists():
+            parts = parts.unionByName(_moves(self.history.read_without(batch), before, now))
+        parts = parts.withColumns(window_shares()).select("lctn_id", *WINDOW_COLUMNS)
+        if self.windows.exists():
+            parts = parts.unionByName(self.windows.read().drop("reference_date"))
+        totals = parts.groupBy("lctn_id").agg(*[total(name).alias(name) for name in WINDOW_COLUMNS])
+        self.windows.replace(totals.withColumn("reference_date", now), batch)
+
+
+class FeatureStore(WindowStore):
+    """A window store that also keeps the labelled `features` of every merchant.
+
+    `months` holds one span per merchant and month. A batch recomputes only the spans that it has rows in,
+    however late those are. Every merchant ages, so `features` is then rebuilt from the spans and windows.
+    Eligibility is settled as rows arrive, so a store belongs to one version of the status table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.months = MergedTable(spark, f"{folder}/months", _latest_spans)
+        self.features = StoredTable(spark, f"{folder}/features")
+
+    def apply(self, eligible: DataFrame, batch: int) -> None:
+        self._log(eligible, batch)
+        side_by_side(self.spark, lambda: self._advance_windows(batch), lambda: self._renew_months(batch))
+        lifetimes = spans.merge(self.months.read().repartition("lctn_id"))
+        self.features.replace(labelled_features(lifetimes.join(self.windows.read(), "lctn_id")), batch)
+
+    def _renew_months(self, batch: int) -> None:
+        if self.months.has_applied(batch):
+            return
+        touched = self.history.read_batch(batch).select(_MERCHANT_MONTH).distinct()
+        months = [month for (month,) in touched.select("month").distinct().collect()]
+        nearby = self.history.read().where(F.col("month").isin(months))
+        affected = join_separately(nearby, touched, _MERCHANT_MONTH, find_hot_keys(nearby, "lctn_id"))
+        renewed = spans.summarize(affected, month=F.col("month"))
+        self.months.upsert(renewed.withColumn("batch", F.lit(batch)), batch)
+
+
+def _moves(earlier: DataFrame, before: Column, now: Column) -> DataFrame:
+    """What leaves one band and enters another when the reference time advances from `before` to `now`."""
+    time = F.col("tran_dt")
+    crosses = [(time > band_edge(before, band)) & (time <= band_edge(now, band)) for band in BANDS]
+    moved = sum_bands(earlier.where(reduce(or_, crosses)), old_band=age_band(before), new_band=age_band(now))
+    leaving = {"band": moved.old_band, "tx_count": -moved.tx_count, "amount": -moved.amount}
+    entering = {"band": moved.new_band, "tx_count": moved.tx_count, "amount": moved.amount}
+    return moved.select("lctn_id", as_rows(leaving, entering))
+
+
+def _latest_spans(months: DataFrame) -> DataFrame:
+    # Partitioning by merchant alone also serves the merge of its months that follows.
+    return latest_rows(months.repartition("lctn_id"), _MERCHANT_MONTH)

@@ -2,19 +2,18 @@
 
 They are formulas over a *profile*: the merchant's whole history as one span, its window totals and the
 `reference_date`. Batch, incremental and monthly jobs differ only in how they arrive at the profile.
+The `with_*` steps leave undefined values null, and each needs only its own part of the profile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from holdfast.functions.columns import named
 from holdfast.functions.times import whole_days
 from holdfast.operators import spans
 from holdfast.operators.ledger import Ledger
-from holdfast.operators.status import LABEL
+from holdfast.operators.status import churn_label
 from holdfast.operators.windows import WINDOWS, age_band, window_totals
 
 # The model inputs by theme, in the order of the feature vector.
@@ -52,79 +51,105 @@ FEATURES = tuple(name for group in FEATURE_GROUPS.values() for name in group)
 LIFETIME_COLUMNS = ("lctn_id", "total_tx_amount", "avg_tx_amount", "tx_count", "first_tx", "last_tx")
 GAP_COLUMNS = ("lctn_id", "gaps", "max_gap_days", "avg_inter_tx_days")
 
-FEATURE_NAMES = f"array({', '.join(repr(name) for name in FEATURES)})"
-FEATURE_VECTOR = f"array({', '.join(f'double({name})' for name in FEATURES)})"
-
-_SILENCE = whole_days("last_tx", "reference_date")
-_TENURE = whole_days("first_tx", "reference_date")
-_TOTAL = "double(coalesce(amount, 0))"
-_MEAN = "try_divide(double(amount), tx_count)"
-_RHYTHM = "if(dated_rows > 1, gap_days / (dated_rows - 1), NULL)"
-_VOLATILITY = "if(tx_count > 1, sqrt(squares / (tx_count - 1)), NULL)"
-
-# Sums stay decimal until the last step, so a divisor is 0 only when it is exactly 0.
-_FORMULAS = {
-    "days_since_last_tx": _SILENCE,
-    "tenure_days": _TENURE,
-    "gaps": "greatest(dated_rows - 1, 0)",
-    "max_gap_days": "if(dated_rows > 1, max_gap_days, NULL)",
-    "avg_inter_tx_days": _RHYTHM,
-    "recency_ratio": f"{_SILENCE} / ({_RHYTHM} + 1)",
-    "tx_frequency": f"tx_count / ({_TENURE} + 1)",
-    "total_tx_amount": _TOTAL,
-    "avg_tx_amount": _MEAN,
-    "rolling_volatility": _VOLATILITY,
-    "amount_cv": f"{_VOLATILITY} / (abs({_MEAN}) + 1)",
-    "amount_per_active_day": f"{_TOTAL} / (active_days + 1)",
-    **{window.volume: f"double({window.volume})" for window in WINDOWS},
-    "tx_count_trend_30d": "tx_count_30d - tx_count_prev_30d",
-    "volume_trend_30d": "double(vol_last_30d - vol_prev_30d)",
-    "ratio_30d_90d": "try_divide(double(vol_last_30d), double(vol_last_90d + 1))",
-    "ratio_90d_180d": "try_divide(double(vol_last_90d), double(vol_last_180d + 1))",
-}
 
+def feature_names() -> Column:
+    """The names of the features as a constant array."""
+    return F.lit(list(FEATURES))
+
+
+def feature_vector() -> Column:
+    """A merchant's features as an array in the same order."""
+    return F.array(*FEATURES).cast("array<double>")
+
+
+def _with_formulas(profiles: DataFrame, **formulas: str) -> DataFrame:
+    return profiles.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
-def summarize(history: DataFrame, reference: str) -> DataFrame:
-    """Profiles from spans with `churn_status`, none of which reaches across a window edge."""
-    totals = window_totals(reference, "last_tx", "tx_count", "amount")
-    return (
-        spans.link(history)
-        .groupBy("lctn_id", "churn_status")
-        .agg(*named(**spans.pooled(), **totals, reference_date=reference))
+
+def with_amounts(profiles: DataFrame) -> DataFrame:
+    """Add the total and the mean amount."""
+    return _with_formulas(
+        profiles,
+        total_tx_amount="double(coalesce(amount, 0))",
+        avg_tx_amount="try_divide(double(amount), tx_count)",
     )
 
 
-def merchant_profiles(ledger: Ledger) -> DataFrame:
-    """The profile of every merchant with an eligible transaction."""
-    reference = ledger.reference_time
-    return summarize(ledger.eligible_spans(age_band(reference)), reference)
+def with_volatility(profiles: DataFrame) -> DataFrame:
+    """Add the sample standard deviation of all amounts. Despite its name, no window applies."""
+    return _with_formulas(profiles, rolling_volatility="if(tx_count > 1, sqrt(squares / (tx_count - 1)), NULL)")
 
 
-def measure(profiles: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Select features and plain columns by name, leaving undefined values null.
+def with_ages(profiles: DataFrame) -> DataFrame:
+    """Add the days from the last and from the first transaction to the `reference_date`."""
+    return profiles.withColumns(
+        {
+            "days_since_last_tx": whole_days(profiles.last_tx, profiles.reference_date),
+            "tenure_days": whole_days(profiles.first_tx, profiles.reference_date),
+        }
+    )
 
-    `profiles` needs only the columns that those features are made of.
+
+def with_rhythm(profiles: DataFrame) -> DataFrame:
+    """Add the number of pauses between transactions and their mean length."""
+    return _with_formulas(
+        profiles,
+        gaps="greatest(dated_rows - 1, 0)",
+        avg_inter_tx_days="if(dated_rows > 1, gap_days / (dated_rows - 1), NULL)",
+    )
+
+
+def with_lifetime_features(profiles: DataFrame) -> DataFrame:
+    """Add every feature that needs no window: the steps above, and their ratios to one another."""
+    return _with_formulas(
+        with_rhythm(with_ages(with_volatility(with_amounts(profiles)))),
+        tx_frequency="tx_count / (tenure_days + 1)",
+        recency_ratio="days_since_last_tx / (avg_inter_tx_days + 1)",
+        amount_cv="rolling_volatility / (abs(avg_tx_amount) + 1)",
+        amount_per_active_day="total_tx_amount / (active_days + 1)",
+    )
+
+
+def with_window_features(profiles: DataFrame) -> DataFrame:
+    """Add the trends and ratios between windows, and turn the exact volumes into floating point.
+
+    Volumes stay decimal until then, so a divisor is 0 only when it is exactly 0.
     """
-    return profiles.selectExpr(*[f"{_FORMULAS.get(name, name)} AS {name}" for name in names])
+    return _with_formulas(
+        profiles,
+        volume_trend_30d="double(vol_last_30d - vol_prev_30d)",
+        tx_count_trend_30d="tx_count_30d - tx_count_prev_30d",
+        ratio_30d_90d="try_divide(double(vol_last_30d), double(vol_last_90d + 1))",
+        ratio_90d_180d="try_divide(double(vol_last_90d), double(vol_last_180d + 1))",
+        **{window.volume: f"double({window.volume})" for window in WINDOWS},
+    )
 
 
-def model_inputs(profiles: DataFrame, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
-    """All features between other columns. Undefined values become 0 only here, after every division."""
-    filled = [f"coalesce({_FORMULAS.get(name, name)}, 0) AS {name}" for name in FEATURES]
-    return profiles.selectExpr(*before, *filled, *after)
+def with_features(profiles: DataFrame) -> DataFrame:
+    """Add all features. Undefined values become 0 only here, after every division."""
+    measured = with_window_features(with_lifetime_features(profiles))
+    return measured.fillna(0, FEATURES)
 
 
 def labelled_features(profiles: DataFrame) -> DataFrame:
-    """`lctn_id`, the features, `label` and `churn_status`."""
-    return model_inputs(profiles, ["lctn_id"], [f"{LABEL} AS label", "churn_status"])
+    """`lctn_id`, the features, `label`, `churn_status` and `reference_date`."""
+    label = churn_label().alias("label")
+    return with_features(profiles).select("lctn_id", *FEATURES, label, "churn_status", "reference_date")
+
+
+def lifetime_features(ledger: Ledger) -> DataFrame:
+    """Every merchant's whole history as one span, with the features that need no window."""
+    lifetimes = spans.summarize(ledger.histories()).withColumn("reference_date", ledger.reference_time)
+    return with_lifetime_features(lifetimes)
 
 
 def merchant_features(ledger: Ledger) -> DataFrame:
-    """The labelled features of every merchant with an eligible transaction."""
-    return labelled_features(merchant_profiles(ledger))
+    """The labelled features of every merchant with an eligible transaction, from one shuffle of them."""
+    reference = ledger.reference_time
+    bands = spans.summarize(ledger.histories(), band=age_band(reference))
+    return labelled_features(spans.merge(bands, **window_totals(), reference_date=reference))
 
 
 def by_feature(features: DataFrame, *keep: str) -> DataFrame:
-    """One row per merchant and feature: the `keep` expressions, `feature` and `feature_value`."""
-    pairs = ", ".join(f"'{name}', double({name})" for name in FEATURES)
-    return features.selectExpr(*keep, f"stack({len(FEATURES)}, {pairs}) AS (feature, feature_value)")
+    """One row per merchant and feature: the `keep` columns, `feature` and `feature_value`."""
+    return features.unpivot(keep, FEATURES, "feature", "feature_value")

@@ -2,92 +2,91 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
-from holdfast.functions.times import closing_day, days_before, midnight, time_literal
-from holdfast.operators import spans
-from holdfast.operators.skew import find_hot_keys, salted_join
+from holdfast.functions.times import days_before, latest_as_text, midnight, time_constant
+from holdfast.operators.skew import Separated, find_hot_keys, join_separately, salted_join
 from holdfast.operators.status import labelled_merchants
+from holdfast.session import side_by_side
 
 RECENT_DAYS = 14
 
 
-def within_cutoff(time: str) -> str:
+def within_cutoff(time: str = "tran_dt") -> Column:
     """Whether `time` is at or before 00:00 of the churn date. Without a date anything passes, even null."""
-    return f"churned_date IS NULL OR {time} <= {midnight('churned_date')}"
+    return F.isnull("churned_date") | (F.col(time) <= midnight(F.col("churned_date")))
+
+
+def keep_eligible(transactions: DataFrame, merchants: DataFrame, hot_merchants: list) -> DataFrame:
+    """The eligible transactions with their merchant's columns, repeats kept. Works on streams."""
+    return salted_join(transactions, merchants, "lctn_id", hot_merchants).where(within_cutoff())
 
 
-@dataclass(frozen=True)
 class Ledger:
     """Raw `transactions` together with the labelled `merchants` that decide which of them are eligible."""
 
-    transactions: DataFrame
-    merchants: DataFrame
+    def __init__(self, transactions: DataFrame, merchants: DataFrame):
+        self.transactions = transactions
+        self.merchants = merchants
 
     @classmethod
     def of(cls, transactions: DataFrame, status: DataFrame) -> Ledger:
         """From the two source tables. Conflicting and unlabelled status rows are set aside."""
         return cls(transactions, labelled_merchants(status))
 
-    def before(self, time: str) -> Ledger:
-        """The ledger as if only the rows dated before the SQL expression `time` existed."""
-        return Ledger(self.transactions.where(f"tran_dt < {time}"), self.merchants)
+    @classmethod
+    def without_labels(cls, transactions: DataFrame, accounts: DataFrame) -> Ledger:
+        """For a business that records no churn: every transaction of a known `lctn_id` is eligible."""
+        unknown = {"churn_status": F.lit(None).cast("string"), "churned_date": F.lit(None).cast("date")}
+        return cls(transactions, accounts.select("lctn_id").distinct().withColumns(unknown))
 
-    @cached_property
-    def _extent(self) -> Row:
-        return self.transactions.selectExpr("count(*) AS size", "string(max(tran_dt)) AS newest").first()
+    def before(self, time: Column) -> Ledger:
+        """The ledger as if only the rows dated before the constant `time` existed."""
+        earlier = Ledger(self.transactions.where(F.col("tran_dt") < time), self.merchants)
+        earlier.hot_merchants, earlier._end = self.hot_merchants, time
+        return earlier
 
     @cached_property
     def hot_merchants(self) -> list:
-        return find_hot_keys(self.transactions, "lctn_id", self._extent.size)
+        return find_hot_keys(self.transactions, "lctn_id")
 
     @cached_property
-    def reference_time(self) -> str:
-        """The latest eligible time as a SQL constant: the "now" from which every age is measured.
+    def _end(self) -> Column:
+        return time_constant(_latest_time(self.transactions))
 
-        It nearly always lies in the table's last days, so the whole history is joined only if they hold
-        no eligible row.
+    @cached_property
+    def reference_time(self) -> Column:
+        """The latest eligible time as a constant: the "now" from which every age is measured.
+
+        It nearly always lies in the table's last days, a filter that reaches the scan. The whole history is
+        joined only if those days hold no eligible row.
         """
-        horizon = days_before(time_literal(self._extent.newest), RECENT_DAYS)
-        recent = self.transactions.where(f"tran_dt >= {horizon}")
-        return time_literal(self._latest_eligible(recent) or self._latest_eligible(self.transactions))
-
-    def _latest_eligible(self, transactions: DataFrame) -> str | None:
-        return (
-            transactions.groupBy("lctn_id", *named(closing=closing_day("tran_dt")))
-            .agg(*named(last_tx="max(tran_dt)"))
-            .join(self.merchants, "lctn_id")
-            .where(within_cutoff("last_tx"))
-            .selectExpr("string(max(last_tx))")
-            .first()[0]
-        )
+        end, hot = side_by_side(self.transactions.sparkSession, lambda: self._end, lambda: self.hot_merchants)
+        recent = self.transactions.where(F.col("tran_dt") >= days_before(end, RECENT_DAYS))
+        latest = _latest_time(keep_eligible(recent, self.merchants, hot)) or _latest_time(self.eligible())
+        return time_constant(latest)
 
     def eligible(self) -> DataFrame:
         """The eligible transactions with their merchant's columns, repeats kept."""
-        joined = salted_join(self.transactions, self.merchants, ["lctn_id"], self.hot_merchants)
-        return joined.where(within_cutoff("tran_dt"))
+        return keep_eligible(self.transactions, self.merchants, self.hot_merchants)
+
+    def histories(self) -> Separated:
+        """The same rows, arranged for work that needs each merchant's transactions in time order."""
+        joined = join_separately(self.transactions, self.merchants, ["lctn_id"], self.hot_merchants)
+        return joined.where(within_cutoff())
 
     def trading_merchants(self) -> DataFrame:
         """The merchants with an eligible transaction. If any of a merchant's rows is, its earliest one is."""
-        earliest = self.transactions.groupBy("lctn_id").agg(*named(first_tx="min(tran_dt)"))
+        earliest = self.transactions.groupBy("lctn_id").agg(F.min("tran_dt").alias("first_tx"))
         return self.merchants.join(earliest, "lctn_id").where(within_cutoff("first_tx")).drop("first_tx")
 
     def with_names(self, per_merchant: DataFrame) -> DataFrame:
-        """Add `merchant_name` to a table with one row per merchant."""
-        return per_merchant.join(self.merchants.select("lctn_id", "merchant_name"), "lctn_id")
+        """Add `merchant_name` to one row per merchant. Spark drops the join if the name goes unused."""
+        return per_merchant.join(self.merchants.select("lctn_id", "merchant_name"), "lctn_id", "left")
 
-    def eligible_spans(self, period: str = spans.WHOLE_HISTORY) -> DataFrame:
-        """The eligible history as spans with `churn_status`, partitioned by merchant.
 
-        The join shares that one shuffle, and so do later windows and aggregates by merchant.
-        """
-        return (
-            spans.condense(self.transactions, self.hot_merchants, period)
-            .join(self.merchants.select("lctn_id", "churn_status", "churned_date"), "lctn_id")
-            .where(within_cutoff("last_tx"))
-            .drop("churned_date")
-        )
+def _latest_time(transactions: DataFrame) -> str | None:
+    return transactions.agg(latest_as_text("tran_dt")).first()[0]

@@ -8,19 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.functions.columns import as_rows, named, or_zero, share
 from holdfast.functions.tiers import predicted_class, risk_tier
-from holdfast.operators.ordering import EARLIER_ROWS, into_ranges, with_earlier
+from holdfast.operators.ordering import earlier_rows, into_ranges, with_earlier
 
 IS_USABLE = "label IN (0, 1) AND score BETWEEN 0 AND 1"
 
+# Display names of the labels 0 and 1.
 CLASS_NAMES = ("Active", "Churn")
 
-_CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
-_CLASS_TOTALS = {"positives": "sum(positives)", "negatives": "sum(negatives)"}
+# The cells of a confusion matrix, by actual and predicted label.
+CELLS = {
+    (0, 0): "true_negatives",
+    (0, 1): "false_positives",
+    (1, 0): "false_negatives",
+    (1, 1): "true_positives",
+}
 
 # Each class's distribution is off by at most 1 / (2 * 500) + 1 / 1000, so the AUC by at most 0.004.
 _SKETCH_POINTS = 500
@@ -28,82 +34,72 @@ _SKETCH_ACCURACY = 1000
 
 
 def _per_score(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return scored.groupBy(*groups, "score").agg(*named(**_CLASS_COUNTS))
+    counts = named(positives=F.sum("label"), negatives=F.sum(1 - scored.label))
+    return scored.groupBy(*groups, "score").agg(*counts)
 
 
-def _ratio(part: str, whole: str) -> str:
-    return f"coalesce(try_divide({part}, {whole}), 0D)"
+def _class_totals() -> list[Column]:
+    return named(positives=F.sum("positives"), negatives=F.sum("negatives"))
+
+
+def _count_wins(steps: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """Pool steps of `positives`, `negatives` and their own `wins`. A positive beats all earlier negatives."""
+    beaten = or_zero(F.sum("negatives").over(earlier_rows(groups, [order])))
+    credited = steps.withColumn("wins", steps.wins + steps.positives.cast("double") * beaten)
+    return credited.groupBy(*groups).agg(*_class_totals(), F.sum("wins").alias("wins"))
+
+
+def _with_ties(steps: DataFrame) -> DataFrame:
+    return steps.withColumn("wins", F.expr("positives * (negatives / 2)"))
+
+
+def _with_auc(pooled: DataFrame) -> DataFrame:
+    return pooled.withColumn("auc", F.expr("try_divide(wins, double(positives) * negatives)")).drop("wins")
 
 
 def area_under_roc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """`positives`, `negatives` and the exact `auc`: the share of pairs ranked right, ties counting half.
 
-    A positive beats the negatives below it in its own range of scores and all those of lower ranges.
+    Wins are counted among the scores of each range, and then among the ranges of each group.
     """
-
-    def negatives_below(within: Sequence[str], order: str) -> str:
-        partition = f"PARTITION BY {', '.join(within)}" if within else ""
-        return f"coalesce(sum(negatives) OVER ({partition} ORDER BY {order} {EARLIER_ROWS}), 0)"
-
-    ranges = [*groups, "range_no"]
-    pairs = "double(sum(positives)) * sum(negatives)"
-    return (
-        into_ranges(_per_score(scored, groups), [*groups, "score"])
-        .selectExpr("*", f"positives * ({negatives_below(ranges, 'score')} + negatives / 2) AS wins")
-        .groupBy(*ranges)
-        .agg(*named(**_CLASS_TOTALS, wins_inside="sum(wins)"))
-        .selectExpr("*", f"wins_inside + double(positives) * {negatives_below(groups, 'range_no')} AS wins")
-        .groupBy(*groups)
-        .agg(*named(**_CLASS_TOTALS, auc=f"try_divide(sum(wins), {pairs})"))
-    )
+    steps = _with_ties(into_ranges(_per_score(scored, groups), [*groups, "score"]))
+    ranges = _count_wins(steps, [*groups, "range_no"], "score")
+    return _with_auc(_count_wins(ranges, groups, "range_no"))
 
 
 def sketched_area_under_roc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """As `area_under_roc` to within 0.004, from one pass that shuffles a quantile sketch per class."""
-    ranks = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
-    sketches = scored.groupBy(*groups, "label").agg(
-        *named(size="count(*)", points=f"percentile_approx(score, array({ranks}), {_SKETCH_ACCURACY})")
-    )
-    by_class = named(
-        positives="sum(size * label)",
-        negatives="sum(size * (1 - label))",
-        high="max(points) FILTER (WHERE label = 1)",
-        low="max(points) FILTER (WHERE label = 0)",
+    """As `area_under_roc` to within 0.004, from one pass that shuffles a quantile sketch per class.
+
+    Evenly spaced quantiles then stand in for the class, each with an equal share of its rows.
+    """
+    ranks = F.lit([(point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS)])
+    sketch = named(size=F.count("*"), points=F.percentile_approx("score", ranks, _SKETCH_ACCURACY))
+    points = scored.groupBy(*groups, "label").agg(*sketch).withColumn("score", F.explode("points"))
+    steps = points.groupBy(*groups, "score").agg(
+        *named(positives=F.sum(F.expr("size * label")), negatives=F.sum(F.expr("size * (1 - label)")))
     )
-    lead = "aggregate(high, 0D, (lead, h) -> aggregate(low, lead, (total, l) -> total + signum(h - l)))"
-    auc = f"0.5D + {lead} / {2 * _SKETCH_POINTS**2}"
-    return sketches.groupBy(*groups).agg(*by_class).selectExpr(*groups, *_CLASS_COUNTS, f"{auc} AS auc")
+    pooled = _with_auc(_count_wins(_with_ties(steps), groups, "score"))
+    sizes = {name: (pooled[name] / _SKETCH_POINTS).cast("bigint") for name in ("positives", "negatives")}
+    return pooled.withColumns(sizes)
 
 
 def score_ladder(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """One row per distinct score with its class counts, those `*_above` it, and the group's `all_*`."""
-    return with_earlier(
-        _per_score(scored, groups).selectExpr("*", "1L AS scores"),
-        groups,
-        [F.desc("score")],
-        positives_above=("sum", "positives"),
-        negatives_above=("sum", "negatives"),
-        scores_above=("sum", "scores"),
-    )
+    """One row per distinct score with its class counts, the `earlier_*` ones above it, and `all_*`."""
+    steps = _per_score(scored, groups).withColumn("scores", F.lit(1))
+    return with_earlier(steps, groups, [F.desc("score")], sums=["positives", "negatives", "scores"])
 
 
 def roc_points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The ROC curve: the origin as point 0, then one point per distinct score from the highest down."""
-    point = "struct(scores_above + 1, score, negatives_above + negatives, positives_above + positives)"
-    origin = "struct(0L, double(NULL), 0L, 0L)"
-    shape = "struct<point_no: bigint, threshold: double, false_alarms: bigint, hits: bigint>"
-    both = f"array(CAST({point} AS {shape}), CAST({origin} AS {shape}))"
-    return (
-        score_ladder(scored, groups)
-        .selectExpr("*", f"inline(slice({both}, 1, if(scores_above = 0, 2, 1)))")
-        .selectExpr(
-            *groups,
-            "point_no",
-            "threshold",
-            "try_divide(false_alarms, all_negatives) AS fpr",
-            "try_divide(hits, all_positives) AS tpr",
-        )
+    # The highest score gives two points: the one before its rows are counted, and the one after.
+    counted = F.explode(F.expr("if(earlier_scores = 0, array(0, 1), array(1))")).alias("counted")
+    points = named(
+        point_no=F.expr("earlier_scores + counted"),
+        threshold=F.expr("if(counted = 1, score, NULL)"),
+        fpr=F.expr("try_divide(earlier_negatives + counted * negatives, all_negatives)"),
+        tpr=F.expr("try_divide(earlier_positives + counted * positives, all_positives)"),
     )
+    return score_ladder(scored, groups).select("*", counted).select(*groups, *points)
 
 
 def auc_with_error(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -115,120 +111,115 @@ def auc_with_error(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     placed = (
         score_ladder(scored, groups)
         .where("all_positives > 0 AND all_negatives > 0")
-        .selectExpr(
-            "*",
-            "1 - (negatives_above + negatives / 2) / all_negatives AS positive_place",
-            "(positives_above + positives / 2) / all_positives AS negative_place",
-        )
-    )
-    moments = named(
-        **_CLASS_TOTALS,
-        auc="sum(positives * positive_place) / sum(positives)",
-        positive_square="sum(positives * positive_place * positive_place) / sum(positives)",
-        negative_square="sum(negatives * negative_place * negative_place) / sum(negatives)",
+        .withColumn("positives_place", F.expr("1 - (earlier_negatives + negatives / 2) / all_negatives"))
+        .withColumn("negatives_place", F.expr("(earlier_positives + positives / 2) / all_positives"))
     )
-    variance = "(positive_square - auc * auc) / positives + (negative_square - auc * auc) / negatives"
-    error = f"sqrt(greatest({variance}, 0D)) AS auc_error"
-    return placed.groupBy(*groups).agg(*moments).selectExpr(*groups, "auc", error)
+
+    def moment(side: str, power: int) -> Column:
+        return F.sum(placed[side] * F.pow(f"{side}_place", power)) / F.sum(side)
+
+    def variance_of_mean(side: str) -> Column:
+        return F.greatest(moment(side, 2) - moment(side, 1) ** 2, F.lit(0.0)) / F.sum(side)
+
+    error = F.sqrt(variance_of_mean("positives") + variance_of_mean("negatives"))
+    return placed.groupBy(*groups).agg(*named(auc=moment("positives", 1), auc_error=error))
 
 
 def confusion_counts(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The four cells of the confusion matrix as columns."""
-    predicted = predicted_class("score")
-    return scored.groupBy(*groups).agg(
-        *named(
-            true_negatives=f"count_if(label = 0 AND {predicted} = 0)",
-            false_positives=f"count_if(label = 0 AND {predicted} = 1)",
-            false_negatives=f"count_if(label = 1 AND {predicted} = 0)",
-            true_positives=f"count_if(label = 1 AND {predicted} = 1)",
-        )
-    )
+    """The four CELLS of the confusion matrix as columns."""
+    guess = predicted_class(scored.score)
+    cells = [
+        F.count_if((scored.label == actual) & (guess == predicted)).alias(name)
+        for (actual, predicted), name in CELLS.items()
+    ]
+    return scored.groupBy(*groups).agg(*cells)
 
 
 def confusion_cells(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """`confusion_counts` as four rows of `actual`, `predicted` and `predictions`."""
-    active, churn = map(repr, CLASS_NAMES)
-    cells = f"""
-        {active}, {active}, true_negatives,
-        {active}, {churn}, false_positives,
-        {churn}, {active}, false_negatives,
-        {churn}, {churn}, true_positives"""
-    return counts.selectExpr(*groups, f"stack(4, {cells}) AS (actual, predicted, predictions)")
+    names = [F.lit(name) for name in CLASS_NAMES]
+    cells = [
+        {"actual": names[actual], "predicted": names[predicted], "predictions": counts[name]}
+        for (actual, predicted), name in CELLS.items()
+    ]
+    return counts.select(*groups, as_rows(*cells))
 
 
 def class_report(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """From `confusion_counts`: precision, recall, F1 and support per class, their averages, and accuracy."""
-
-    def of_class(right: str, wrongly_in: str, wrongly_out: str) -> str:
-        return f"""struct(
-            {_ratio(right, f"{right} + {wrongly_in}")} AS precision,
-            {_ratio(right, f"{right} + {wrongly_out}")} AS recall,
-            {_ratio(f"2 * {right}", f"2 * {right} + {wrongly_in} + {wrongly_out}")} AS f1,
-            {right} + {wrongly_out} AS support)"""
-
-    def measures(formula: str) -> str:
-        return ", ".join(formula.format(measure) for measure in ("precision", "recall", "f1"))
-
-    entries = f"""
-        {CLASS_NAMES[0]!r}, {measures("active.{0}")}, active.support,
-        {CLASS_NAMES[1]!r}, {measures("churn.{0}")}, churn.support,
-        'accuracy', double(NULL), double(NULL), (true_negatives + true_positives) / total, total,
-        'macro avg', {measures("(active.{0} + churn.{0}) / 2")}, total,
-        'weighted avg', {measures("(active.{0} * active.support + churn.{0} * churn.support) / total")}, total"""
-    return counts.selectExpr(
-        "*",
-        f"{of_class('true_negatives', 'false_negatives', 'false_positives')} AS active",
-        f"{of_class('true_positives', 'false_positives', 'false_negatives')} AS churn",
-        "true_negatives + false_positives + false_negatives + true_positives AS total",
-    ).selectExpr(*groups, f"stack(5, {entries}) AS (entry, precision, recall, f1, support)")
+    cell = {labels: counts[name] for labels, name in CELLS.items()}
+
+    def of_class(label: int) -> dict[str, Column]:
+        hits, support = cell[label, label], cell[label, 0] + cell[label, 1]
+        guesses = cell[0, label] + cell[1, label]
+        f1 = share(2 * hits, guesses + support)
+        return {"precision": share(hits, guesses), "recall": share(hits, support), "f1": f1, "support": support}
+
+    active, churn = of_class(0), of_class(1)
+    everyone = active["support"] + churn["support"]
+
+    def average(active_weight: Column | float, churn_weight: Column | float) -> dict[str, Column]:
+        means = {name: active[name] * active_weight + churn[name] * churn_weight for name in active}
+        return means | {"support": everyone}
+
+    blank, accuracy = F.lit(None).cast("double"), (cell[0, 0] + cell[1, 1]) / everyone
+    entries = {
+        CLASS_NAMES[0]: active,
+        CLASS_NAMES[1]: churn,
+        "accuracy": {"precision": blank, "recall": blank, "f1": accuracy, "support": everyone},
+        "macro avg": average(0.5, 0.5),
+        "weighted avg": average(active["support"] / everyone, churn["support"] / everyone),
+    }
+    return counts.select(*groups, as_rows(*[{"entry": F.lit(name), **row} for name, row in entries.items()]))
 
 
 def calibration(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Predicted against observed churn in each risk tier."""
-    return scored.groupBy(*groups, *named(risk_tier=risk_tier("score", at_zero="none"))).agg(
-        *named(predictions="count(*)", churned="sum(label)", mean_score="avg(score)", churn_rate="avg(label)")
+    measures = named(
+        predictions=F.count("*"), churned=F.sum("label"), mean_score=F.avg("score"), churn_rate=F.avg("label")
     )
+    return scored.groupBy(*groups, risk_tier(scored.score, at_zero="none").alias("risk_tier")).agg(*measures)
 
 
 def lift_by_decile(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Churners found in each tenth of the ranking. Equal scores stay in one decile."""
-    group = f"PARTITION BY {', '.join(groups)}"
-    decile = "int(10 * (positives_above + negatives_above) DIV (all_positives + all_negatives) + 1)"
-    base_rate = f"sum(churned) OVER ({group}) / sum(predictions) OVER ({group})"
-    return (
+    decile = F.expr("int(10 * (earlier_positives + earlier_negatives) DIV (all_positives + all_negatives) + 1)")
+    deciles = (
         score_ladder(scored, groups)
-        .groupBy(*groups, *named(decile=decile))
-        .agg(*named(predictions="sum(positives + negatives)", churned="sum(positives)"))
-        .selectExpr(
-            "*",
-            f"try_divide(churned / predictions, {base_rate}) AS lift",
-            f"try_divide(sum(churned) OVER ({group} ORDER BY decile), sum(churned) OVER ({group})) AS captured",
-        )
+        .groupBy(*groups, decile.alias("decile"))
+        .agg(*named(predictions=F.sum(F.expr("positives + negatives")), churned=F.sum("positives")))
+    )
+    group = Window.partitionBy(*groups)
+    all_churned = F.sum("churned").over(group)
+    base_rate = all_churned / F.sum("predictions").over(group)
+    return deciles.withColumns(
+        {
+            "lift": F.try_divide(deciles.churned / deciles.predictions, base_rate),
+            "captured": F.try_divide(F.sum("churned").over(group.orderBy("decile")), all_churned),
+        }
     )
 
 
-def f1_threshold(scored: DataFrame, groups: Sequence[str], is_holdout: str) -> DataFrame:
+def f1_threshold(scored: DataFrame, groups: Sequence[str], is_holdout: Column) -> DataFrame:
     """The threshold with the best F1 outside the holdout, and its precision and recall on the holdout.
 
     Both kinds of rows climb the same ladder of scores, so the holdout needs no join.
     """
+    churned = scored.label == 1
     counts = {
-        "positives": f"count_if(label = 1 AND NOT {is_holdout})",
-        "alerts": f"count_if(NOT {is_holdout})",
-        "test_positives": f"count_if(label = 1 AND {is_holdout})",
-        "test_alerts": f"count_if({is_holdout})",
+        "hits": F.count_if(churned & ~is_holdout),
+        "alerts": F.count_if(~is_holdout),
+        "test_hits": F.count_if(churned & is_holdout),
+        "test_alerts": F.count_if(is_holdout),
     }
     steps = scored.groupBy(*groups, "score").agg(*named(**counts))
-    ladder = with_earlier(steps, groups, [F.desc("score")], **{f"{n}_above": ("sum", n) for n in counts})
-    hits, test_hits = "(positives_above + positives)", "(test_positives_above + test_positives)"
-    candidate = f"""struct(
-        {_ratio(f"2 * {hits}", "alerts_above + alerts + all_positives")} AS cv_f1,
-        score AS threshold,
-        {_ratio(test_hits, "test_alerts_above + test_alerts")} AS test_precision,
-        {_ratio(test_hits, "all_test_positives")} AS test_recall)"""
-    return (
-        ladder.where("alerts > 0")
-        .groupBy(*groups)
-        .agg(*named(best=f"max({candidate})"))
-        .select(*groups, "best.threshold", "best.cv_f1", "best.test_precision", "best.test_recall")
+    ladder = with_earlier(steps, groups, [F.desc("score")], sums=list(counts)).where("alerts > 0")
+    hits, alerts, test_hits, test_alerts = (ladder[f"earlier_{name}"] + ladder[name] for name in counts)
+    candidate = named(
+        cv_f1=share(2 * hits, alerts + ladder.all_hits),
+        threshold=ladder.score,
+        test_precision=share(test_hits, test_alerts),
+        test_recall=share(test_hits, ladder.all_test_hits),
     )
+    best = ladder.groupBy(*groups).agg(F.max(F.struct(*candidate)).alias("best"))
+    return best.select(*groups, "best.threshold", "best.cv_f1", "best.test_precision", "best.test_recall")

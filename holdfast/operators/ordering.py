@@ -8,69 +8,78 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.functions.columns import named, or_zero
 from holdfast.sources.scratch import materialize
 
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+Order = Sequence[str | Column]
 
-_COMBINED = {
-    "sum": "coalesce({0}_carried, 0) + coalesce({0}_local, 0)",
-    "max": "greatest({0}_carried, {0}_local)",
-}
 
+def earlier_rows(groups: Sequence[str], order: Order) -> WindowSpec:
+    """The rows of the same group that come before the current one. Only for groups of bounded size."""
+    return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-def into_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Partition `rows` into ranges of similar size and add `range_no`, which rises along the order."""
-    return rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS range_no")
 
+def into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Partition `rows` into ranges of similar size and add `range_no`, which rises along the order.
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Add `name`, counting from 1 along a total `order`. The result is sorted that way.
-
-    Choosing the ranges reads `rows` an extra time, so materialize a costly input first.
+    Choosing the ranges runs the last stage of `rows` an extra time, so materialize a costly one first.
     """
+    return rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add `name`, counting from 1 along a total `order`. The result is sorted that way."""
     ranged = into_ranges(rows, order).sortWithinPartitions(*order)
-    placed = materialize(ranged.selectExpr("*", "monotonically_increasing_id() AS place"))
-    shifts = (
-        placed.groupBy("range_no")
-        .agg(*named(size="count(*)", first_place="min(place)"))
-        .selectExpr("range_no", "sum(size) OVER (ORDER BY range_no) - size + 1 - first_place AS shift")
-    )
-    # There is one shift per shuffle partition, however many rows there are.
-    numbered = placed.join(F.broadcast(shifts), "range_no")
-    return numbered.selectExpr(*rows.columns, f"place + shift AS {name}")
+    placed = materialize(ranged.withColumn("place", F.monotonically_increasing_id()))
+    # There is one of these rows per shuffle partition, however large the table is.
+    ranges = placed.groupBy("range_no").agg(*named(size=F.count("*"), first_place=F.min("place")))
+    shift = or_zero(F.sum("size").over(earlier_rows([], ["range_no"]))) + 1 - ranges.first_place
+    shifted = placed.join(F.broadcast(ranges.select("range_no", shift.alias("shift"))), "range_no")
+    return shifted.select(*rows.columns, (F.col("place") + F.col("shift")).alias(name))
 
 
 def with_earlier(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], **totals: tuple[str, str]
+    rows: DataFrame, groups: Sequence[str], order: Order, sums: Sequence[str] = (), maxima: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each `name=(function, column)`, an aggregate over the earlier rows of the same group.
+    """Add `earlier_<column>` over the earlier rows of the same group, and `all_<column>` over all of them.
 
-    `function` is "sum", which starts at 0, or "max", which starts at null. The aggregate over the whole
-    group comes along as `all_<column>`. Group values must not be null.
+    The columns in `sums` are added up from 0, and of those in `maxima` the greatest is taken, if any.
+    Group values must not be null.
     """
-    ranged = materialize(into_ranges(rows, [*groups, *order]))
-    whole_group = Window.partitionBy(*groups)
-    earlier_ranges = whole_group.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    in_range = Window.partitionBy(*groups, "range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged, ranges = materialize(into_ranges(rows, [*groups, *order])), [*groups, "range_no"]
+    totals = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
 
-    per_range, carried, local, results = [], [], [], []
-    for name, (function, column) in totals.items():
-        total = F.expr(f"{function}({column})")
-        per_range.append(total.alias(column))
-        carried.append(total.over(earlier_ranges).alias(f"{name}_carried"))
-        carried.append(total.over(whole_group).alias(f"all_{column}"))
-        local.append(total.over(in_range).alias(f"{name}_local"))
-        results += [f"{_COMBINED[function].format(name)} AS {name}", f"all_{column}"]
+    def over(window: WindowSpec, prefix: str) -> list[Column]:
+        return [column.over(window).alias(f"{prefix}_{name}") for name, column in totals.items()]
 
-    summaries = ranged.groupBy(*groups, "range_no").agg(*per_range).select(*groups, "range_no", *carried)
-    return ranged.select("*", *local).join(summaries, [*groups, "range_no"]).selectExpr(*rows.columns, *results)
+    per_range = ranged.groupBy(*ranges).agg(*named(**totals))
+    carried = per_range.select(
+        *ranges,
+        *over(earlier_rows(groups, ["range_no"]), "carried"),
+        *over(Window.partitionBy(*groups), "all"),
+    )
+    return (
+        ranged.select("*", *over(earlier_rows(ranges, order), "local"))
+        .join(carried, ranges)
+        .select(
+            *rows.columns,
+            *[(or_zero(f"carried_{n}") + or_zero(f"local_{n}")).alias(f"earlier_{n}") for n in sums],
+            *[F.greatest(f"carried_{n}", f"local_{n}").alias(f"earlier_{n}") for n in maxima],
+            *[f"all_{name}" for name in totals],
+        )
+    )
 
 
-def top_rows(rows: DataFrame, order: Sequence[str | Column], count: int, name: str) -> DataFrame:
+def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
     """The first `count` rows along `order`, numbered from 1 in `name`. Only those rows meet in one task."""
     number = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return rows.orderBy(*order).limit(count).withColumn(name, number)
+
+
+def latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of each key's rows, the one with the highest `batch`. A key has at most one row per batch."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("batch"))
+    return rows.withColumn("place", F.row_number().over(newest_first)).where("place = 1").drop("place")

@@ -4,33 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.functions.columns import first_match, named
 from holdfast.functions.tiers import TIERS, risk_tier
-from holdfast.operators.ordering import number_rows, top_rows
-from holdfast.sources.scratch import materialize
-from holdfast.sources.stored import StoredTable, key_bucket
+from holdfast.operators.ordering import Order, number_rows, top_rows
+from holdfast.sources.scratch import materialize, small_table
+from holdfast.sources.stored import StoredTable
 
 CALL_LIST_SIZE = 20
 
-ALL_MERCHANT_COLUMNS = ("merchant_name", "lctn_id", "churn_status", "churn_probability", "risk_tier", "risk_rank")
-AT_RISK_COLUMNS = ("merchant_name", "lctn_id", "churn_probability", "risk_tier", "top_risk_drivers", "risk_rank")
+_RISK = ("churn_probability", "risk_tier")
+ALL_MERCHANT_COLUMNS = ("merchant_name", "lctn_id", "churn_status", *_RISK, "risk_rank")
+AT_RISK_COLUMNS = ("merchant_name", "lctn_id", *_RISK, "top_risk_drivers", "risk_rank")
 
+# What a merge means for a merchant: the first outcome whose condition it meets.
+_MERGE_OUTCOMES = {
+    "inserted": "old IS NULL",
+    "deleted": "new IS NULL",
+    "kept": "old.risk_tier <=> new.risk_tier",
+    "moved": "true",
+}
 
-def _riskiest_first() -> list[Column | str]:
+
+def _riskiest_first() -> Order:
     return [F.desc("churn_probability"), "lctn_id"]
 
 
 def with_tier(scored: DataFrame) -> DataFrame:
     """Add the `risk_tier` of `churn_probability`."""
-    return scored.withColumn("risk_tier", F.expr(risk_tier("churn_probability")))
+    return scored.withColumn("risk_tier", risk_tier(scored.churn_probability))
 
 
 def rank_by_risk(scored: DataFrame) -> DataFrame:
-    """Add `risk_tier` and `risk_rank`, and sort by the latter. Equal probabilities go by merchant id."""
-    return with_tier(number_rows(materialize(scored), _riskiest_first(), "risk_rank"))
+    """Add `risk_tier` and `risk_rank` to materialized rows, and sort by the latter. Ties go by merchant id."""
+    return with_tier(number_rows(scored, _riskiest_first(), "risk_rank"))
 
 
 def most_at_risk(scored: DataFrame, count: int = CALL_LIST_SIZE) -> DataFrame:
@@ -40,51 +49,54 @@ def most_at_risk(scored: DataFrame, count: int = CALL_LIST_SIZE) -> DataFrame:
 
 def count_tiers(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:
     """The `merchants` in every tier of every named model, 0 where there are none."""
-    cells = [(model, tier) for model in model_names for tier in TIERS]
-    counts = [f"count_if(model_name = '{m}' AND risk_tier = '{t}') AS n{i}" for i, (m, t) in enumerate(cells)]
-    rows = ", ".join(f"'{model}', '{tier}', n{i}" for i, (model, tier) in enumerate(cells))
-    stacked = f"stack({len(cells)}, {rows}) AS (model_name, risk_tier, merchants)"
-    return with_tier(scored).selectExpr(*counts).selectExpr(stacked)
+    cells = [{"model_name": model, "risk_tier": tier} for model in model_names for tier in TIERS]
+    empty = small_table(scored.sparkSession, cells, "model_name string, risk_tier string")
+    return (
+        with_tier(scored)
+        .where("risk_tier IS NOT NULL")
+        .unionByName(empty, allowMissingColumns=True)
+        .groupBy("model_name", "risk_tier")
+        .agg(F.count("lctn_id").alias("merchants"))
+    )
 
 
 def volume_by_tier(scored: DataFrame) -> DataFrame:
     """Each tier's volume over the last 90 days and the part expected to leave. Net refunds count as 0."""
-    volume = "greatest(vol_last_90d, 0D)"
-    totals = named(
-        merchants="count(*)", volume=f"sum({volume})", expected_loss=f"sum({volume} * churn_probability)"
-    )
+    volume = F.greatest("vol_last_90d", F.lit(0.0))
+    loss = volume * scored.churn_probability
     return (
         with_tier(scored)
         .where("risk_tier IS NOT NULL")
         .groupBy("risk_tier")
-        .agg(*totals)
-        .selectExpr("*", "try_divide(volume, sum(volume) OVER ()) AS volume_share")
+        .agg(*named(merchants=F.count("*"), volume=F.sum(volume), expected_loss=F.sum(loss)))
+        .withColumn("volume_share", F.try_divide("volume", F.sum("volume").over(Window.partitionBy())))
     )
 
 
+def tier_agreement(probabilities: DataFrame, first: str, second: str) -> DataFrame:
+    """Merchants cross-counted by the tiers of two probability columns, with the mean gap between the two."""
+    tiers = {f"{name}_tier": risk_tier(probabilities[name], at_zero="none") for name in (first, second)}
+    difference = F.abs(probabilities[first] - probabilities[second])
+    measures = named(merchants=F.count("*"), mean_difference=F.avg(difference))
+    return probabilities.groupBy(*named(**tiers)).agg(*measures)
+
+
 def merge_risk_table(table: StoredTable, new: DataFrame) -> DataFrame:
-    """Make a stored risk table equal to `new`, and report what that meant for each merchant.
+    """Insert, update and delete merchants until a stored risk table equals `new`; report what each went through.
 
-    Only rows that differ are merged, so merging the same table again writes nothing.
+    If nothing differs, nothing is written.
     """
-    stored = table.read() if table.exists() else new.where("false")
-    row = f"struct({', '.join(new.columns)})"
-    paired = materialize(
-        stored.selectExpr("lctn_id", f"{row} AS old").join(
-            new.selectExpr("lctn_id", f"{row} AS new"), "lctn_id", "full"
-        )
-    )
-    changed = paired.where("new IS NOT NULL AND NOT (old <=> new)").select("new.*")
-    table.upsert(changed, ["lctn_id"], key_bucket("lctn_id"), deleted=paired.where("new IS NULL"))
-    outcome = """
-        CASE WHEN old IS NULL THEN 'inserted'
-             WHEN new IS NULL THEN 'deleted'
-             WHEN old.risk_tier <=> new.risk_tier THEN 'kept'
-             ELSE 'moved' END"""
-    return paired.selectExpr(
+
+    def keyed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("lctn_id", F.struct(*new.columns).alias(name))
+
+    paired = materialize(keyed(table.read(), "old").join(keyed(new, "new"), "lctn_id", "full"))
+    if not paired.where("NOT (old <=> new)").isEmpty():
+        table.replace(paired.where("new IS NOT NULL").select("new.*"))
+    return paired.select(
         "lctn_id",
-        f"{outcome} AS outcome",
-        "old.risk_tier AS old_tier",
-        "new.risk_tier AS new_tier",
+        first_match(_MERGE_OUTCOMES).alias("outcome"),
+        F.col("old.risk_tier").alias("old_tier"),
+        F.col("new.risk_tier").alias("new_tier"),
         "new.churn_probability",
     )

@@ -6,9 +6,10 @@ import math
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import as_rows, named, total
 from holdfast.models.settings import SEED
 from holdfast.operators.ordering import number_rows
 from holdfast.sources.scratch import materialize
@@ -42,21 +43,29 @@ class Split(NamedTuple):
                 )
 
 
+def count_classes(labelled: DataFrame) -> DataFrame:
+    """One row with the number of `retained` and of `churned` merchants."""
+    return labelled.agg(*named(retained=total(1 - labelled.label), churned=total("label")))
+
+
 def class_weights(labelled: DataFrame) -> DataFrame:
     """For both labels, present or not: the class's size, its share and each learner's weight for it."""
-    return (
-        labelled.selectExpr("count_if(label = 0) AS kept", "count_if(label = 1) AS churned")
-        .selectExpr("*", "stack(2, 0, kept, 1, churned) AS (label, merchants)")
-        .selectExpr(
-            "label",
-            "merchants",
-            "try_divide(merchants, kept + churned) AS share",
-            "try_divide(kept + churned, 2 * merchants) AS forest_weight",
-            "if(label = 0, 1D, try_divide(kept, churned)) AS boosting_weight",
-        )
+    sizes = count_classes(labelled)
+    classes = [{"label": F.lit(label), "merchants": sizes[label]} for label in (0, 1)]
+    return sizes.select("*", as_rows(*classes)).selectExpr(
+        "label",
+        "merchants",
+        "try_divide(merchants, retained + churned) AS share",
+        "try_divide(retained + churned, 2 * merchants) AS forest_weight",
+        "if(label = 0, 1D, try_divide(retained, churned)) AS boosting_weight",
     )
 
 
+def lot(purpose: str, seed: int) -> Column:
+    """A random 64-bit number per merchant that no retry or repartitioning changes."""
+    return F.xxhash64("lctn_id", F.lit(purpose), F.lit(seed))
+
+
 def split_merchants(
     labelled: DataFrame, test_share: Fraction = TEST_SHARE, folds: int = FOLDS, seed: int = SEED
 ) -> Split:
@@ -66,43 +75,42 @@ def split_merchants(
     and membership depends on nothing but the ids, the labels and the seed.
     """
     labelled = materialize(labelled)
-    sizes = tuple(labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+    sizes = tuple(count_classes(labelled).first())
     tested = math.ceil(sum(sizes) * test_share)
     churned_tested = round(Fraction(tested * sizes[1], max(sum(sizes), 1)))
     test_sizes = (tested - churned_tested, churned_tested)
     training_sizes = (sizes[0] - test_sizes[0], sizes[1] - test_sizes[1])
 
-    order = ["label", F.expr(f"xxhash64(lctn_id, 'split', {seed})"), "lctn_id"]
-    dealt = (
-        number_rows(labelled, order, "position")
-        .selectExpr("*", f"position - 1 - {_by_label((0, sizes[0]))} AS card")
-        .selectExpr("*", f"card - {_by_label(test_sizes)} AS training_card")
-        .selectExpr(
-            *labelled.columns,
-            "training_card < 0 AS is_test",
-            f"{_deal('card', sizes, folds, seed)} AS fold",
-            f"if(training_card < 0, NULL, {_deal('training_card', training_sizes, folds, seed)}) AS search_fold",
-        )
+    shuffled = (
+        number_rows(labelled, ["label", lot("split", seed), "lctn_id"], "position")
+        .withColumn("card", F.col("position") - _by_label(1, 1 + sizes[0]))
+        .withColumn("training_card", F.col("card") - _by_label(*test_sizes))
+    )
+    is_test = shuffled.training_card < 0
+    dealt = named(
+        is_test=is_test,
+        fold=_deal("card", sizes, folds, seed),
+        search_fold=F.when(~is_test, _deal("training_card", training_sizes, folds, seed)),
     )
-    return Split(materialize(dealt), sizes, test_sizes, folds)
+    return Split(materialize(shuffled.select(*labelled.columns, *dealt)), sizes, test_sizes, folds)
 
 
 def draw_merchants(merchants: DataFrame, count: int, seed: int = SEED) -> DataFrame:
     """A uniform sample without replacement that is the same on every run."""
-    return merchants.orderBy(F.expr(f"xxhash64(lctn_id, 'sample', {seed})"), "lctn_id").limit(count)
+    return merchants.orderBy(lot("sample", seed), "lctn_id").limit(count)
 
 
-def _by_label(values: tuple[int, int]) -> str:
-    return f"if(label = 0, {values[0]}L, {values[1]}L)"
+def _by_label(retained: int, churned: int) -> Column:
+    return F.when(F.col("label") == 0, retained).otherwise(churned)
 
 
-def _deal(card: str, sizes: tuple[int, int], folds: int, seed: int) -> str:
+def _deal(card: str, sizes: tuple[int, int], folds: int, seed: int) -> Column:
     """The fold of a class's `card`-th merchant.
 
     Every full hand starts at a random fold, which makes two deals of the same order independent. The two
     classes' incomplete hands follow one another, which keeps the overall fold sizes within 1 as well.
     """
-    hand = f"({card} DIV {folds})"
-    full_hands = _by_label((sizes[0] // folds, sizes[1] // folds))
-    start = f"if({hand} < {full_hands}, hash({hand}, label, '{card}', {seed}), {_by_label((0, sizes[0]))})"
-    return f"int(1 + pmod({card} + {start}, {folds}))"
+    hand = F.floor(F.col(card) / folds)
+    is_full = hand < _by_label(sizes[0] // folds, sizes[1] // folds)
+    start = F.when(is_full, F.hash(hand, "label", F.lit(card), F.lit(seed))).otherwise(_by_label(0, sizes[0]))
+    return (1 + F.pmod(F.col(card) + start, folds)).cast("int")

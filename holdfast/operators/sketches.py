@@ -2,71 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.functions.columns import named, or_zero
 from holdfast.operators.features import by_feature
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%, and stays tiny for small sets.
 PRECISION = 14
 
-TRAILING_DAYS = (7, 30, 90, 180)
-PERCENTILES = (5, 25, 50, 75, 95)
+TRAILING_DAYS = [7, 30, 90, 180]
+PERCENTILES = [5, 25, 50, 75, 95]
 
 # Quantile ranks are off by at most one part in this many.
 RANK_ACCURACY = 1000
 
 
-def distinct_times(eligible: DataFrame) -> DataFrame:
+def distinct_times(transactions: DataFrame) -> DataFrame:
     """Per merchant, the exact `dated_rows` and an estimate of the distinct times among them."""
-    sketch = f"hll_sketch_agg(if(tran_dt IS NULL, NULL, xxhash64(tran_dt)), {PRECISION})"
-    estimate = f"least(coalesce(hll_sketch_estimate({sketch}), 0), count(tran_dt))"
-    return eligible.groupBy("lctn_id").agg(*named(dated_rows="count(tran_dt)", active_days=estimate))
+    sketch = F.hll_sketch_agg(F.when(F.isnotnull("tran_dt"), F.xxhash64("tran_dt")), PRECISION)
+    estimate = F.least(or_zero(F.hll_sketch_estimate(sketch)), F.count("tran_dt"))
+    return transactions.groupBy("lctn_id").agg(*named(dated_rows=F.count("tran_dt"), active_days=estimate))
 
 
-def merchants_in_trailing_windows(eligible: DataFrame) -> DataFrame:
+def merchants_in_trailing_windows(transactions: DataFrame) -> DataFrame:
     """For each trading day and window length, the exact `transactions` and estimated distinct `merchants`.
 
-    Transactions shrink to one sketch per day before the shuffle. Each later day takes that sketch into the
-    shortest of its windows that reaches back to it, and longer windows then absorb the shorter ones.
+    Transactions shrink to one sketch per day before the shuffle. Sketches cannot be subtracted, so the
+    calendar is cut into blocks as long as the window: a window is then the head of its own block together
+    with the tail of the one before, and both are running unions.
     """
     daily = (
-        eligible.where("tran_dt IS NOT NULL")
-        .groupBy(*named(day="date(tran_dt)"))
-        .agg(*named(size="count(*)", sketch=f"hll_sketch_agg(xxhash64(lctn_id), {PRECISION})"))
+        transactions.where("tran_dt IS NOT NULL")
+        .groupBy(F.col("tran_dt").cast("date").alias("tran_day"))
+        .agg(*named(size=F.count("*"), sketch=F.hll_sketch_agg(F.xxhash64("lctn_id"), PRECISION)))
     )
-    shortest = " ".join(f"WHEN age <= {days} THEN array({days})" for days in TRAILING_DAYS)
-    nested = "OVER (PARTITION BY tran_day ORDER BY window_days)"
-    return (
-        daily.repartition(eligible.sparkSession.sparkContext.defaultParallelism, "day")
-        .selectExpr("*", f"explode(sequence(0, {TRAILING_DAYS[-1]})) AS age")
-        .selectExpr("*", f"explode(CASE WHEN age = 0 THEN array{TRAILING_DAYS} {shortest} END) AS window_days")
-        .groupBy(*named(tran_day="date_add(day, age)"), "window_days")
-        .agg(
-            *named(
-                size=f"sum(if(age > 0 OR window_days = {TRAILING_DAYS[0]}, size, 0))",
-                sketch="hll_union_agg(sketch)",
-                traded="min(age) = 0",
-            )
-        )
-        .where("traded")
-        .selectExpr(
-            "tran_day",
-            "window_days",
-            f"sum(size) {nested} AS transactions",
-            f"hll_sketch_estimate(hll_union_agg(sketch) {nested}) AS merchants",
-        )
+    placed = (
+        daily.withColumn("window_days", F.explode(F.lit(TRAILING_DAYS)))
+        .withColumn("as_tail", F.explode(F.lit([False, True])))
+        .withColumn("block", F.expr("floor(unix_date(tran_day) / (window_days + 1)) + int(as_tail)"))
+        .withColumn("offset", F.expr("pmod(unix_date(tran_day), window_days + 1)"))
     )
+    block, as_tail = Window.partitionBy("window_days", "block"), placed.as_tail
+    head = block.orderBy("offset")
+    tail = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+    sides = [(~as_tail, head), (as_tail, tail)]
+    head_size, tail_size = (F.sum(F.when(side, placed.size)).over(frame) for side, frame in sides)
+    in_head, in_tail = (F.hll_union_agg(F.when(side, placed.sketch)).over(frame) for side, frame in sides)
+    merchants = F.when(tail_size > 0, F.hll_union(in_head, in_tail)).otherwise(in_head)
+    totals = {"transactions": head_size + or_zero(tail_size), "merchants": F.hll_sketch_estimate(merchants)}
+    return placed.withColumns(totals).where(~as_tail).select("tran_day", "window_days", *totals)
 
 
 def feature_percentiles(features: DataFrame) -> DataFrame:
     """For each label and feature, values that the feature takes at about each of the PERCENTILES."""
-    ranks = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
-    values = f"percentile_approx(feature_value, array({ranks}), {RANK_ACCURACY})"
+    values = F.percentile_approx("feature_value", [percent / 100 for percent in PERCENTILES], RANK_ACCURACY)
     return (
         by_feature(features, "label")
         .groupBy("label", "feature")
-        .agg(*named(merchants="count(*)", found=f"map_from_arrays(array{PERCENTILES}, {values})"))
-        .selectExpr("*", "explode(found) AS (percentile, feature_value)")
+        .agg(*named(merchants=F.count("*"), found=F.map_from_arrays(F.lit(PERCENTILES), values)))
+        .select("*", F.explode("found").alias("percentile", "feature_value"))
         .select("label", "feature", "percentile", "merchants", "feature_value")
     )

@@ -3,51 +3,70 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.session import shuffle_width
+from holdfast.session import HOT_KEY_ROWS, shuffle_width
 
-# A key is hot above ROWS_PER_TASK rows, taken as a share of the table and kept between these two shares.
-ROWS_PER_TASK = 2_000_000
-LEAST_HOT_SHARE = 1e-4
-GREATEST_COLD_SHARE = 0.02
-_EXPECTED_HITS = 100
+_HITS_AT_THE_LIMIT = 1000
 
 
-def find_hot_keys(rows: DataFrame, key: str, total: int | None = None) -> list:
-    """The non-null keys whose rows should be spread over many tasks.
+def find_hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys, null among them, that would each fill half a shuffle partition or more.
 
-    They are spotted in a thin sample of the key column, sized so that a key at the limit shows up about
-    100 times; half of that counts. This returns about 2 / LEAST_HOT_SHARE keys at most, whatever the
-    table's size. The answer only routes rows, so a miss or a false alarm never changes a result.
+    There are at most about twice as many as shuffle partitions, whatever the size of the table. They are
+    spotted in a thin sample of the key column. The answer only routes rows, so a miss or a false alarm near
+    the limit never changes a result.
     """
-    total = rows.count() if total is None else total
-    if not total:
+    spark, size = rows.sparkSession, rows.count()
+    limit = max(size / (2 * shuffle_width(spark)), HOT_KEY_ROWS.of(spark))
+    if size < limit:
         return []
-    share = min(max(ROWS_PER_TASK / total, LEAST_HOT_SHARE), GREATEST_COLD_SHARE)
-    fraction = min(1.0, _EXPECTED_HITS / (share * total))
+    fraction = min(1.0, _HITS_AT_THE_LIMIT / limit)
     hits = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
-    return [row[0] for row in hits.where(f"{key} IS NOT NULL AND `count` >= {_EXPECTED_HITS // 2}").collect()]
+    return [row[key] for row in hits.where(F.col("count") >= fraction * limit).collect()]
 
 
-def is_hot(key: str, hot_keys: Sequence) -> Column:
-    """True for a hot key, false for any other, and null for a null key."""
-    return F.col(key).isin(list(hot_keys)) if hot_keys else F.expr(f"{key} != {key}")
+def _is_hot(key: str, hot_keys: Sequence) -> Column:
+    return F.col(key).isin([value for value in hot_keys if value is not None])
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot_keys: Sequence, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: str, hot_keys: Sequence, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to `lookup` so that no hot or null value of the first key ends up in a single task.
+    """Join `rows` to `lookup` so that no hot key ends up in a single task.
 
-    Such rows take a lane by the partition they come from, which also separates identical copies, and the
-    lookup rows of hot keys are repeated in every lane. Spark still broadcasts a lookup that is small.
+    Its rows take a lane by the partition they come from, which also separates identical copies, and its
+    lookup rows are repeated in every lane. Spark still broadcasts a lookup that it measures to be small.
     """
-    lanes = shuffle_width(rows.sparkSession)
-    hot = is_hot(on[0], hot_keys)
-    left = rows.withColumn("lane", F.when(~hot, 0).otherwise(F.expr(f"pmod(spark_partition_id(), {lanes})")))
-    last_lane = F.when(hot, lanes - 1).otherwise(0)
-    right = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-    return left.join(right, [*on, "lane"], how).drop("lane")
+    if not hot_keys:
+        return rows.join(lookup, key, how)
+    lanes, hot = shuffle_width(rows.sparkSession), _is_hot(key, hot_keys)
+    left = rows.withColumn("lane", F.when(hot | F.isnull(key), F.spark_partition_id() % lanes).otherwise(0))
+    right = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), F.when(hot, lanes - 1).otherwise(0))))
+    return left.join(right, [key, "lane"], how).drop("lane")
+
+
+class Separated(NamedTuple):
+    """The rows of `ordinary` keys, which one task can sort, and those of the `hot` ones, if there are any."""
+
+    ordinary: DataFrame
+    hot: DataFrame | None
+
+    def where(self, condition: Column) -> Separated:
+        return Separated(*[None if rows is None else rows.where(condition) for rows in self])
+
+
+def join_separately(rows: DataFrame, lookup: DataFrame, on: list[str], hot_keys: Sequence) -> Separated:
+    """An inner join for work that needs each key's rows in order. `hot_keys` are values of `on[0]`.
+
+    Ordinary rows come back partitioned by `on`, so the join, windows and aggregates share one shuffle.
+    Hot rows stay where they were read. `lookup` must be unique on `on` with few rows per hot key.
+    """
+    if not hot_keys:
+        return Separated(rows.repartition(*on).join(lookup, on), None)
+    hot = _is_hot(on[0], hot_keys)
+    ordinary = rows.where(~hot).repartition(*on).join(lookup, on)
+    return Separated(ordinary, rows.where(hot).join(F.broadcast(lookup.where(hot)), on))

@@ -1,82 +1,74 @@
-"""The features as they stood at the end of every month, from one shuffle of the transactions."""
+"""The features as they stood at the end of every month, without recomputing them month by month."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
-from holdfast.functions.times import month_start, time_literal
+from holdfast.functions.columns import named, or_zero
+from holdfast.functions.times import latest_as_text, month_start, whole_days
 from holdfast.operators import spans
-from holdfast.operators.features import model_inputs
+from holdfast.operators.features import FEATURES, with_features
 from holdfast.operators.ledger import Ledger
-from holdfast.operators.windows import EDGE_AGES, window_totals
+from holdfast.operators.windows import BANDS, WINDOW_COLUMNS, sum_bands, window_totals
 
-_IN_TIME_ORDER = "PARTITION BY lctn_id ORDER BY first_tx"
+# A row can be inside a window at the end of its own month and of this many later ones.
+_MONTHS_IN_REACH = BANDS[-1] // 28 + 1
 
 
-def monthly_snapshots(ledger: Ledger, months: Collection[date] | None = None) -> DataFrame:
-    """`snapshot_month`, `lctn_id` and the features, for all trading months or for those starting on `months`.
-
-    History is cut wherever any snapshot's window begins or ends. A running merge of the pieces gives the
-    lifetime features, and each piece is counted into the snapshots whose windows reach it.
-    """
-    dated = Ledger(ledger.transactions.where("tran_dt IS NOT NULL"), ledger.merchants)
-    references = _month_ends(dated, months)
-    pieces = (
-        spans.link(dated.eligible_spans(_between_edges(dated, references)))
-        .groupBy("lctn_id", "period")
-        .agg(*named(**spans.pooled()))
-    )
-    so_far = spans.pooled(f"OVER ({_IN_TIME_ORDER} ROWS UNBOUNDED PRECEDING)")
-    running = pieces.selectExpr(
-        "lctn_id",
-        "last_tx AS piece_end",
-        "tx_count AS piece_count",
-        "amount AS piece_amount",
-        f"last_tx + INTERVAL {EDGE_AGES[-1]} DAYS AS expires_at",
-        f"lead(first_tx) OVER ({_IN_TIME_ORDER}) AS next_tx",
-        *[f"{sql} AS {name}_so_far" for name, sql in so_far.items()],
-    )
+class _Calendar:
+    """Each trading month with its latest eligible time, as constant arrays with one element per month."""
 
-    is_latest = "(next_tx IS NULL OR reference_date < next_tx)"
-    matters = f"reference_date >= piece_end AND (reference_date < expires_at OR {is_latest})"
-    profiles = (
-        running.selectExpr("*", f"explode(filter({references}, reference_date -> {matters})) AS reference_date")
-        .groupBy("lctn_id", "reference_date")
-        .agg(
-            *named(**{name: f"max({name}_so_far) FILTER (WHERE {is_latest})" for name in so_far}),
-            *named(**window_totals("reference_date", "piece_end", "piece_count", "piece_amount")),
-        )
-    )
-    return model_inputs(profiles, [f"{month_start('reference_date')} AS snapshot_month", "lctn_id"])
+    def __init__(self, ledger: Ledger):
+        month = month_start(F.col("tran_dt")).alias("month")
+        ends = ledger.eligible().where("tran_dt IS NOT NULL").groupBy(month).agg(latest_as_text("tran_dt"))
+        found = sorted(ends.withColumn("month", F.unix_date("month")).collect())
+        self.size = len(found)
+        self._months = F.lit([day for day, _ in found]).cast("array<int>")
+        self._ends = F.lit([end for _, end in found]).cast("array<timestamp_ntz>")
 
+    def position(self, month: Column) -> Column:
+        return F.array_position(self._months, F.unix_date(month)).cast("int")
 
-def _time_array(texts: Collection[str]) -> str:
-    return f"CAST(array({', '.join(map(time_literal, texts))}) AS ARRAY<TIMESTAMP_NTZ>)"
+    def each_end(self, first: Column, count: Column | int) -> Column:
+        """Repeats a row for the ends of `count` trading months from the position `first` on."""
+        return F.explode(F.slice(self._ends, first, count))
 
 
-def _month_ends(ledger: Ledger, months: Collection[date] | None) -> str:
-    """A constant array of each wanted month's latest eligible time."""
-    ends = ledger.eligible().groupBy(*named(month=month_start("tran_dt"))).agg(*named(time="string(max(tran_dt))"))
-    wanted = ends if months is None else ends.where(F.col("month").isin(list(months)))
-    return _time_array([row.time for row in wanted.select("time").collect()])
+def monthly_snapshots(ledger: Ledger, months: Collection[date] | None = None) -> DataFrame:
+    """`snapshot_month`, `lctn_id` and the features, for all trading months or those starting on `months`."""
+    calendar, snapshot_month = _Calendar(ledger), month_start(F.col("reference_date"))
+    is_wanted = F.lit(True) if months is None else snapshot_month.isin(list(months))
+    profiles = (
+        _lifetimes(ledger, calendar)
+        .where(is_wanted)
+        .join(_windows(ledger, calendar).where(is_wanted), ["lctn_id", "reference_date"], "left")
+        .withColumns({name: or_zero(name) for name in WINDOW_COLUMNS})
+    )
+    return with_features(profiles).select(snapshot_month.alias("snapshot_month"), "lctn_id", *FEATURES)
+
+
+def _lifetimes(ledger: Ledger, calendar: _Calendar) -> DataFrame:
+    """A running merge of each merchant's months, every result standing until the merchant trades again."""
+    dated = ledger.histories().where(F.isnotnull("tran_dt"))
+    so_far = spans.accumulate(spans.summarize(dated, position=calendar.position(month_start(F.col("tran_dt")))))
+    in_order = Window.partitionBy(*spans.MERCHANT).orderBy("first_tx")
+    stands_for = F.lead("position", default=calendar.size + 1).over(in_order) - so_far.position
+    return so_far.withColumn("stands_for", stands_for).withColumn(
+        "reference_date", calendar.each_end(F.col("position"), F.col("stands_for"))
+    )
 
 
-def _between_edges(ledger: Ledger, references: str) -> str:
-    """A span period: the month, and how many of the few window edges in that month have passed."""
-    edges = (
-        ledger.transactions.sparkSession.sql(f"SELECT explode({references}) AS reference_date")
-        .selectExpr("*", f"explode(array{tuple(EDGE_AGES)}) AS age")
-        .selectExpr("reference_date - make_dt_interval(age) AS edge")
-        .selectExpr(f"unix_date({month_start('edge')})", "string(edge)")
+def _windows(ledger: Ledger, calendar: _Calendar) -> DataFrame:
+    """Each transaction counted into the few snapshots whose windows can reach it."""
+    time, keys = F.col("tran_dt"), ["lctn_id", "reference_date"]
+    band = F.coalesce(*[F.when(F.col("age") <= band, band) for band in BANDS])
+    seen = (
+        ledger.eligible()
+        .withColumn("reference_date", calendar.each_end(calendar.position(month_start(time)), 1 + _MONTHS_IN_REACH))
+        .withColumn("age", whole_days(time, F.col("reference_date")))
     )
-    by_month: dict[int, list[str]] = {0: []}
-    for month, edge in edges.collect():
-        by_month.setdefault(month, []).append(edge)
-    calendar = f"map({', '.join(f'{month}, {_time_array(found)}' for month, found in by_month.items())})"
-    month = f"unix_date({month_start('{time}')})"
-    return f"{month} + coalesce(array_size(filter({calendar}[{month}], edge -> edge < {{time}})), 0)"
+    return sum_bands(seen, keys, band=band).where("band IS NOT NULL").groupBy(*keys).agg(*named(**window_totals()))

@@ -1,123 +1,116 @@
 """Spans: mergeable summaries of an unbroken stretch of one merchant's history.
 
-A single transaction is a span, and spans that follow one another merge into a span that is exactly what
-their rows would give. That one rule splits hot merchants by day, keeps stored features incremental and
-builds monthly snapshots. Besides `lctn_id`, a span has:
-
-    first_tx, last_tx              earliest and latest time
-    dated_rows, active_days        rows with a time, and distinct times
-    gap_days, max_gap_days         sum and maximum of the whole days between consecutive rows
-    tx_count, amount, mean_amount  count, exact sum and mean of the non-null amounts
-    squares                        sum of the amounts' squared deviations from that mean
-
-A `period` is a SQL expression of a time, written with `{time}` in its place, whose value never recurs once
-time has moved on. Spans never reach across periods.
+Spans that follow one another merge into a span that is exactly what their rows would give. That one rule
+splits hot merchants by day, keeps stored features incremental and builds monthly snapshots. A span has:
+
+    first_tx, last_tx        earliest and latest time
+    dated_rows, active_days  rows with a time, and distinct times
+    gap_days, max_gap_days   sum and maximum of the whole days between consecutive rows
+    tx_count, amount         count and exact sum of the non-null amounts
+    squares                  sum of the amounts' squared deviations from their mean
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from holdfast.functions.columns import named
-from holdfast.functions.times import closing_day, whole_days
-from holdfast.operators.skew import is_hot
-
-WHOLE_HISTORY = "'all'"
-
-_OF_ONE_ROW = {
-    "last_tx": "tran_dt",
-    "dated_rows": "CAST(tran_dt IS NOT NULL AS BIGINT)",
-    "active_days": "CAST(tran_dt IS NOT NULL AS BIGINT)",
-    "tx_count": "CAST(tran_am IS NOT NULL AS BIGINT)",
-    "amount": "tran_am",
-    "mean_amount": "CAST(tran_am AS DOUBLE)",
-    "squares": "0D",
-}
-_OF_ONE_DAY = {
-    "last_tx": "max(tran_dt)",
-    "dated_rows": "count(tran_dt)",
-    "active_days": "count(DISTINCT tran_dt)",
-    "tx_count": "count(tran_am)",
-    "amount": "sum(tran_am)",
-    "mean_amount": (
-        "CAST(min(tran_am) AS DOUBLE)"
-        " + try_divide(CAST(sum(tran_am) - count(tran_am) * min(tran_am) AS DOUBLE), count(tran_am))"
-    ),
-    "squares": "coalesce(var_pop(tran_am) * count(tran_am), 0D)",
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from holdfast.functions.columns import named, or_zero, total
+from holdfast.functions.times import whole_days
+from holdfast.operators.skew import Separated
+
+MERCHANT = ("lctn_id", "churn_status")
+
+# How each column of linked spans is pooled.
+_POOLED_BY = {
+    "first_tx": F.min,
+    "last_tx": F.max,
+    "dated_rows": F.sum,
+    "active_days": F.sum,
+    "gap_days": F.sum,
+    "max_gap_days": F.max,
+    "tx_count": F.sum,
+    "amount": F.sum,
+    "squares": F.sum,
 }
 
 
-def condense(transactions: DataFrame, hot_merchants: Sequence, period: str = WHOLE_HISTORY) -> DataFrame:
-    """Turn transactions into spans, shuffled by merchant, without overloading any task.
+def summarize(histories: Separated, **periods: Column) -> DataFrame:
+    """One span per merchant or, given a named period such as the month, per merchant and period.
 
-    Hot merchants are first aggregated to a span per day and period, which is spread over the cluster by
-    time. Everyone else's rows cross the network once, at their own width, and become spans afterwards.
+    A period must not recur once time has moved on. Ordinary merchants are sorted, each in one task. Hot ones
+    are never sorted: rows of one day are less than a whole day apart, so plain aggregates, which Spark
+    spreads over the cluster, give a span per day.
     """
-    hot = is_hot("lctn_id", hot_merchants)
-    rows = transactions.where(~hot).select("lctn_id", "tran_dt", "tran_am")
-    columns = _OF_ONE_ROW
-    if hot_merchants:
-        summary = ", ".join(f"{sql} AS {name}" for name, sql in _OF_ONE_DAY.items())
-        days = (
-            transactions.where(hot)
-            .groupBy("lctn_id", *named(closing=closing_day("tran_dt"), period=period.format(time="tran_dt")))
-            .agg(*named(tran_dt="min(tran_dt)", day=f"struct({summary})"))
-            .drop("closing", "period")
+    keys, time = [*MERCHANT, *periods], F.col("tran_dt")
+    orderless = named(
+        first_tx=F.min(time),
+        last_tx=F.max(time),
+        dated_rows=F.count(time),
+        tx_count=F.count("tran_am"),
+        amount=F.sum("tran_am"),
+        squares=F.regr_sxx("tran_am", "tran_am"),
+    )
+    previous = F.lag(time).over(Window.partitionBy("lctn_id", *periods).orderBy(time))
+    ordinary = (
+        histories.ordinary.select(*MERCHANT, *named(**periods), time, "tran_am")
+        .withColumn("previous_dt", previous)
+        .withColumn("gap", whole_days(F.col("previous_dt"), time))
+        .groupBy(*keys)
+        .agg(
+            *orderless,
+            F.count_if(~time.eqNullSafe(F.col("previous_dt"))).alias("active_days"),
+            total("gap").alias("gap_days"),
+            F.max("gap").alias("max_gap_days"),
         )
-        rows = rows.unionByName(days, allowMissingColumns=True)
-        columns = {name: f"coalesce(day.{name}, {sql})" for name, sql in _OF_ONE_ROW.items()}
-    return rows.repartition("lctn_id").selectExpr(
-        "lctn_id",
-        f"{period.format(time='tran_dt')} AS period",
-        "tran_dt AS first_tx",
-        *[f"{sql} AS {name}" for name, sql in columns.items()],
-        "0L AS gap_days",
-        "0L AS max_gap_days",
     )
+    if histories.hot is None:
+        return ordinary
+    days = histories.hot.groupBy(*MERCHANT, *named(**periods), time.cast("date").alias("day")).agg(
+        *orderless,
+        F.count_distinct(time).alias("active_days"),
+        F.lit(0).alias("gap_days"),
+        F.when(F.count(time) > 1, 0).alias("max_gap_days"),
+    )
+    return ordinary.unionByName(merge(days.repartition("lctn_id"), keys))
 
 
-def link(spans: DataFrame, keys: Sequence[str] = ("lctn_id",)) -> DataFrame:
-    """Charge each span with the pause before it, and discount a time shared with its predecessor."""
-    previous = f"lag(last_tx) OVER (PARTITION BY {', '.join(keys)} ORDER BY first_tx)"
-    charged = {
-        "gap_days": "gap_days + coalesce(pause, 0)",
-        "max_gap_days": "greatest(max_gap_days, pause)",
-        "active_days": "active_days - if(previous_tx = first_tx, 1, 0)",
-    }
-    return (
-        spans.selectExpr("*", f"{previous} AS previous_tx")
-        .selectExpr("*", f"{whole_days('previous_tx', 'first_tx')} AS pause")
-        .selectExpr(*[f"{charged.get(name, name)} AS {name}" for name in spans.columns])
-    )
+def merge(spans: DataFrame, keys: Sequence[str] = MERCHANT, **more: Column) -> DataFrame:
+    """Merge the spans of each key into one, with `more` aggregates beside it."""
+    pooled = {name: pool(name) for name, pool in _POOLED_BY.items()}
+    return _link(spans, keys).groupBy(*keys).agg(*named(**pooled, **more))
+
+
+def accumulate(spans: DataFrame) -> DataFrame:
+    """Extend every span back to the start of its merchant's history."""
+    so_far = Window.partitionBy(*MERCHANT).orderBy("first_tx").rowsBetween(Window.unboundedPreceding, 0)
+    pooled = {name: pool(name).over(so_far) for name, pool in _POOLED_BY.items()}
+    return _link(spans, MERCHANT).withColumns(pooled)
 
 
-def pooled(over: str = "") -> dict[str, str]:
-    """The aggregates that pool linked spans into one, for a group or for the window `over`.
+def _link(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Charge each span with what arises only next to the earlier ones, after which spans simply add up.
 
-    The scatter between spans is the count-weighted variance of their means. Spark has no weighted variance,
-    but two covariances give it without subtracting large squares, and give exactly 0 for equal amounts.
+    That is the pause before it, and the scatter between its mean amount and theirs (Chan, Golub and LeVeque,
+    1979). The means are compared in decimals, so equal amounts have a volatility of exactly 0.
     """
-    mean = f"try_divide(CAST(sum(amount) {over} AS DOUBLE), sum(tx_count) {over})"
-    between = (
-        f"count(mean_amount) {over} * (covar_pop(tx_count * mean_amount, mean_amount) {over}"
-        f" - {mean} * covar_pop(tx_count, mean_amount) {over})"
+    in_order = Window.partitionBy(*keys).orderBy("first_tx")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    placed = spans.withColumns(
+        {
+            "pause": whole_days(F.lag("last_tx").over(in_order), spans.first_tx),
+            "earlier_count": F.sum("tx_count").over(earlier),
+            "earlier_amount": F.sum("amount").over(earlier),
+        }
     )
-    return {
-        "first_tx": f"min(first_tx) {over}",
-        "last_tx": f"max(last_tx) {over}",
-        "dated_rows": f"sum(dated_rows) {over}",
-        "active_days": f"sum(active_days) {over}",
-        "gap_days": f"sum(gap_days) {over}",
-        "max_gap_days": f"max(max_gap_days) {over}",
-        "tx_count": f"sum(tx_count) {over}",
-        "amount": f"sum(amount) {over}",
-        "mean_amount": f"if({between} = 0, max(mean_amount) {over}, {mean})",
-        "squares": f"sum(squares) {over} + greatest({between}, 0D)",
+    count, earlier_count = placed.tx_count, placed.earlier_count
+    lean = (placed.amount * earlier_count - placed.earlier_amount * count).cast("double")
+    scatter = F.try_divide(F.pow(lean, 2), (count + earlier_count).cast("double") * count * earlier_count)
+    charged = {
+        "gap_days": placed.gap_days + or_zero("pause"),
+        "max_gap_days": F.greatest("max_gap_days", "pause"),
+        "squares": placed.squares + or_zero(scatter),
     }
-
-
-def merge(spans: DataFrame, keys: Sequence[str] = ("lctn_id",), **more: str) -> DataFrame:
-    """Merge the spans of each key into one, with `more` aggregates beside it."""
-    return link(spans, keys).groupBy(*keys).agg(*named(**pooled(), **more))
+    return placed.withColumns(charged).drop("pause", "earlier_count", "earlier_amount")

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.functions.columns import first_match, named
 from holdfast.operators.skew import find_hot_keys, salted_join
 from holdfast.sources.tables import STATUS
 
-# Statuses compare exactly: 'Churn' or 'paused' train as not churned, yet are not active either.
-LABEL = "CAST(churn_status = 'churn' AS INT)"
 IS_ACTIVE = "churn_status = 'active'"
 
-_DETAILS = "merchant_name, churn_status, churned_date"
+# A status row gets the first verdict whose condition it meets. The first kind leaves it without a label.
+_UNUSABLE = {"no_id": "merchant_id IS NULL", "conflict": "conflict", "no_status": "churn_status IS NULL"}
+_DOUBTFUL = {
+    "other_status": "churn_status NOT IN ('active', 'churn')",
+    "active_with_date": "churn_status = 'active' AND churned_date IS NOT NULL",
+    "churn_without_date": "churn_status = 'churn' AND churned_date IS NULL",
+}
+
+
+def churn_label() -> Column:
+    """1 for exactly 'churn'. Others, such as 'Churn' or 'paused', train as 0 yet are not active either."""
+    return (F.col("churn_status") == "churn").cast("int")
 
 
 def listed_merchants(status: DataFrame) -> DataFrame:
@@ -20,10 +30,11 @@ def listed_merchants(status: DataFrame) -> DataFrame:
 
     Comparing an id's least and greatest row finds conflicts with map-side aggregation alone.
     """
+    details = F.struct("merchant_name", "churn_status", "churned_date")
     return (
         status.where("merchant_id IS NOT NULL")
         .groupBy("merchant_id")
-        .agg(*named(least=f"min(struct({_DETAILS}))", greatest=f"max(struct({_DETAILS}))"))
+        .agg(*named(least=F.min(details), greatest=F.max(details)))
         .selectExpr("merchant_id AS lctn_id", "least.*", "NOT (least <=> greatest) AS conflict")
     )
 
@@ -35,18 +46,10 @@ def labelled_merchants(status: DataFrame) -> DataFrame:
 
 def validate_status(status: DataFrame) -> DataFrame:
     """Each distinct status row with its number of `copies`, a `verdict`, and whether it is `usable`."""
-    distinct = status.groupBy(*STATUS).agg(*named(copies="count(*)"))
+    distinct = status.groupBy(*STATUS).agg(F.count("*").alias("copies"))
     conflicts = listed_merchants(status).where("conflict").selectExpr("lctn_id AS merchant_id", "conflict")
-    verdict = """
-        CASE WHEN merchant_id IS NULL THEN 'no_id'
-             WHEN conflict THEN 'conflict'
-             WHEN churn_status IS NULL THEN 'no_status'
-             WHEN churn_status NOT IN ('active', 'churn') THEN 'other_status'
-             WHEN churn_status = 'active' AND churned_date IS NOT NULL THEN 'active_with_date'
-             WHEN churn_status = 'churn' AND churned_date IS NULL THEN 'churn_without_date'
-             ELSE 'ok' END"""
     return (
-        salted_join(distinct, conflicts, ["merchant_id"], find_hot_keys(status, "merchant_id"), "left")
-        .selectExpr(*STATUS, "copies", f"{verdict} AS verdict")
-        .selectExpr("*", "verdict NOT IN ('no_id', 'conflict', 'no_status') AS usable")
+        salted_join(distinct, conflicts, "merchant_id", find_hot_keys(status, "merchant_id"), "left")
+        .select(*STATUS, "copies", first_match(_UNUSABLE | _DOUBTFUL, otherwise="ok").alias("verdict"))
+        .withColumn("usable", ~F.col("verdict").isin(*_UNUSABLE))
     )

@@ -3,49 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
-from holdfast.sources.scratch import materialize
-from holdfast.sources.stored import StoredTable, key_bucket, parts_of
-from holdfast.sources.tables import STATUS
+from holdfast.session import side_by_side
+from holdfast.sources.stored import MergedTable
+from holdfast.sources.tables import STATUS, STATUS_UPDATES
 
 _IS_APPLICABLE = "merchant_id IS NOT NULL AND change_kind IN ('upsert', 'delete')"
-_LATEST = "max(struct(changed_at, update_id, change_kind, merchant_name, churn_status, churned_date))"
-_NO_CHANGE = ("CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "bigint(NULL) AS update_id", "'none' AS change_kind")
-_BUCKET = key_bucket("merchant_id")
 
 
 class StatusStore:
     """Statuses under `<folder>/status`, and changes that cannot be applied under `<folder>/quarantine`.
 
     A changed merchant's row remembers the change that made it, and a deleted merchant leaves such a row
-    behind. Changes may therefore arrive twice, in any order and in any batches.
+    behind. Changes may therefore arrive twice, in any order and in any batches. By default every merge
+    rewrites the table; frequent small merges should allow some `pending` batches instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, f"{folder}/status")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+    def __init__(self, spark: SparkSession, folder: str, pending: int = 0):
+        self._table = MergedTable(spark, f"{folder}/status", _apply_changes, pending)
+        self.quarantine = MergedTable(spark, f"{folder}/quarantine", lambda rows: rows.distinct(), pending)
 
     def start_from(self, status: DataFrame) -> StatusStore:
-        """Fill a new store with the distinct status rows that have an id. An existing one is left as it is."""
+        """Fill a new store with the distinct status rows that have an id. An existing one is left alone."""
         if not self._table.exists():
-            rows = status.where("merchant_id IS NOT NULL").distinct().selectExpr("*", *_NO_CHANGE)
-            self._table.replace_parts(rows, _BUCKET)
+            unchanged = {
+                name: F.lit(None).cast(kind) for name, kind in STATUS_UPDATES.items() if name not in STATUS
+            }
+            self._table.replace(status.where("merchant_id IS NOT NULL").distinct().withColumns(unchanged))
         return self
 
-    def merge(self, updates: DataFrame) -> StatusStore:
+    def merge(self, updates: DataFrame, batch: int | None = None) -> StatusStore:
         """Apply each merchant's latest change, the highest `update_id` deciding a tie."""
-        applicable = updates.where(_IS_APPLICABLE)
-        applied_earlier = (
-            self._table.read(parts_of(applicable, _BUCKET))
-            .where("update_id IS NOT NULL")
-            .join(applicable.select("merchant_id").distinct(), "merchant_id", "left_semi")
+        is_applicable = F.expr(_IS_APPLICABLE)
+        side_by_side(
+            updates.sparkSession,
+            lambda: self._table.upsert(_latest_changes(updates.where(is_applicable)), batch),
+            lambda: self.quarantine.upsert(updates.where(~is_applicable).distinct(), batch),
         )
-        latest = applied_earlier.unionByName(applicable).groupBy("merchant_id").agg(*named(latest=_LATEST))
-        self._table.upsert(materialize(latest.select("merchant_id", "latest.*")), ["merchant_id"], _BUCKET)
-        self.quarantine.append_new(updates.where(f"NOT ({_IS_APPLICABLE})").distinct(), "update_id")
         return self
 
     def current(self) -> DataFrame:
         """The status table, with the `update_id` that last set each row."""
-        return self._table.read().where("change_kind != 'delete'").select(*STATUS, "update_id")
+        return self._table.read().where("change_kind IS DISTINCT FROM 'delete'").select(*STATUS, "update_id")
+
+
+def _latest_changes(changes: DataFrame) -> DataFrame:
+    change = F.struct("changed_at", "update_id", "change_kind", "merchant_name", "churn_status", "churned_date")
+    return changes.groupBy("merchant_id").agg(F.max(change).alias("latest")).select("merchant_id", "latest.*")
+
+
+def _apply_changes(rows: DataFrame) -> DataFrame:
+    changed = _latest_changes(rows.where("update_id IS NOT NULL"))
+    return rows.where("update_id IS NULL").join(changed, "merchant_id", "left_anti").unionByName(changed)

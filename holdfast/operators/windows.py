@@ -1,12 +1,18 @@
-"""Trailing time windows, counted back from a reference time in whole 24-hour periods."""
+"""Trailing time windows, counted back from a reference time in whole 24-hour periods.
+
+The windows overlap, so rows are first added up by `band`, the ages between two neighbouring window edges.
+Each row is then summed once, and every window is a sum of bands.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.functions.columns import named, total
 from holdfast.functions.times import days_before, whole_days
 
 
@@ -19,12 +25,8 @@ class TrailingWindow(NamedTuple):
     volume: str
     flag: str
 
-    def holds(self, time: str, reference: str) -> str:
-        """Compares times, not ages, so that a constant reference reaches the scan as a filter."""
-        return (
-            f"{time} > {days_before(reference, self.oldest + 1)}"
-            f" AND {time} <= {days_before(reference, self.newest)}"
-        )
+    def holds(self, age: Column) -> Column:
+        return age.between(self.newest, self.oldest) if self.newest else age <= self.oldest
 
 
 WINDOWS = (
@@ -35,44 +37,49 @@ WINDOWS = (
     TrailingWindow(31, 60, "tx_count_prev_30d", "vol_prev_30d", "in_prev_30d"),
 )
 
-# The ages at which a row enters or leaves some window. From the last one on it is in none.
-EDGE_AGES = sorted({age for window in WINDOWS for age in (window.newest, window.oldest + 1) if age})
-
 WINDOW_COLUMNS = [window.count for window in WINDOWS] + [window.volume for window in WINDOWS]
 
+# Each band goes by its oldest age.
+BANDS = sorted({age for window in WINDOWS for age in (window.newest - 1, window.oldest) if age >= 0})
+
+
+def band_edge(reference: Column, band: int = BANDS[-1]) -> Column:
+    """The latest time that is too old for a band, by default for all of them."""
+    return days_before(reference, band + 1)
+
+
+def age_band(reference: Column) -> Column:
+    """The band of `tran_dt`; null for rows that are undated or too old for every window."""
+    time = F.col("tran_dt")
+    return F.coalesce(*[F.when(time > band_edge(reference, band), band) for band in BANDS])
+
 
-def horizon(reference: str) -> str:
-    """The latest time that is too old for every window."""
-    return days_before(reference, EDGE_AGES[-1])
+def sum_bands(transactions: DataFrame, keys: Sequence[str] = ("lctn_id",), **bands: Column) -> DataFrame:
+    """`tx_count` and the exact `amount` per key and band."""
+    sums = named(tx_count=F.count("tran_am"), amount=F.sum("tran_am"))
+    return transactions.groupBy(*keys, *named(**bands)).agg(*sums)
 
 
-def age_band(reference: str) -> str:
-    """A span period that changes at every window edge, so that a span is wholly in or out of a window."""
-    return " + ".join(f"int({{time}} <= {days_before(reference, age)})" for age in EDGE_AGES)
+def window_shares() -> dict[str, Column]:
+    """What a row of `band`, `tx_count` and `amount` adds to each of the WINDOW_COLUMNS."""
+    band, count, amount = F.col("band"), F.col("tx_count"), F.col("amount")
+    inside = {window: window.holds(band) for window in WINDOWS}
+    counts = {window.count: F.when(inside[window], count) for window in WINDOWS}
+    return counts | {window.volume: F.when(inside[window], amount) for window in WINDOWS}
 
 
-def window_totals(reference: str, time: str, count: str, amount: str) -> dict[str, str]:
-    """Aggregates for every window's count and exact volume, which are 0 where it is empty."""
-    totals = {}
-    for window in WINDOWS:
-        inside = window.holds(time, reference)
-        totals[window.count] = f"coalesce(sum({count}) FILTER (WHERE {inside}), 0)"
-        totals[window.volume] = f"coalesce(sum({amount}) FILTER (WHERE {inside}), 0)"
-    return totals
+def window_totals() -> dict[str, Column]:
+    """Aggregates over bands for every window's count and exact volume, which are 0 where it is empty."""
+    return {name: total(part) for name, part in window_shares().items()}
 
 
-def sum_windows(eligible: DataFrame, reference: str) -> DataFrame:
-    """Window totals per merchant, in one aggregate that is combined before the shuffle."""
-    totals = window_totals(reference, "tran_dt", "int(tran_am IS NOT NULL)", "tran_am")
-    return eligible.groupBy("lctn_id").agg(*named(**totals))
+def sum_windows(transactions: DataFrame, reference: Column) -> DataFrame:
+    """Every merchant's window totals. Nothing is sorted, and rows are combined before they are shuffled."""
+    return sum_bands(transactions, band=age_band(reference)).groupBy("lctn_id").agg(*named(**window_totals()))
 
 
-def flag_windows(eligible: DataFrame, reference: str) -> DataFrame:
-    """Each transaction with its age and a flag per window. Undated rows are in none."""
-    return eligible.selectExpr(
-        "lctn_id",
-        "tran_dt",
-        "tran_am",
-        f"{whole_days('tran_dt', reference)} AS days_before_ref",
-        *[f"coalesce({window.holds('tran_dt', reference)}, false) AS {window.flag}" for window in WINDOWS],
-    )
+def flag_windows(transactions: DataFrame, reference: Column) -> DataFrame:
+    """Add each transaction's age and a flag per window. Undated rows are in none."""
+    aged = transactions.withColumn("days_before_ref", whole_days(F.col("tran_dt"), reference))
+    flags = {window.flag: window.holds(aged.days_before_ref).eqNullSafe(True) for window in WINDOWS}
+    return aged.withColumns(flags)

@@ -7,10 +7,11 @@ every other one is a cross-validation fold.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named
 from holdfast.operators import metrics
-from holdfast.operators.comparison import IS_HOLDOUT, compare_models, evaluation_reports, summary_table
+from holdfast.operators.comparison import IS_FOLD, IS_HOLDOUT, compare_models, evaluation_reports, summary_table
 from holdfast.plans.inputs import output_folder
 from holdfast.sources.scratch import materialize
 from holdfast.sources.stored import publish
@@ -30,7 +31,7 @@ def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _usable(spark, data_dir).where(f"NOT {IS_HOLDOUT}")
+    return _usable(spark, data_dir).where(IS_FOLD)
 
 
 def evaluation_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ def evaluation_report_run(spark: SparkSession, data_dir: str, output_dir: str |
     logged = read_predictions(spark, data_dir)
     usable = logged.where(metrics.IS_USABLE)
     aucs = materialize(metrics.area_under_roc(usable, EVAL_SET))
-    counts = named(logged="count(*)", ignored=f"count(*) - count_if({metrics.IS_USABLE})")
+    counts = named(logged=F.count("*"), ignored=F.count("*") - F.count_if(F.expr(metrics.IS_USABLE)))
     reports = evaluation_reports(aucs, usable.where(IS_HOLDOUT), RUN)
     publish({**reports, "ignored_rows": logged.groupBy(*MODEL).agg(*counts)}, output_folder(spark, output_dir))
     return compare_models(aucs, RUN)
@@ -91,4 +92,4 @@ def decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert threshold with the best out-of-fold F1, and how it does on the holdout."""
-    return metrics.f1_threshold(_usable(spark, data_dir), MODEL, IS_HOLDOUT)
+    return metrics.f1_threshold(_usable(spark, data_dir), MODEL, F.expr(IS_HOLDOUT))

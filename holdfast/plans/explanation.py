@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.models.ensemble import Model, explain, score
+from holdfast.models.ensemble import explain, score
 from holdfast.models.inspection import base_values
 from holdfast.models.settings import BOOSTED, FOREST
 from holdfast.operators import explanations
-from holdfast.operators.features import FEATURE_NAMES
 from holdfast.operators.risk import AT_RISK_COLUMNS, CALL_LIST_SIZE, most_at_risk
 from holdfast.operators.sampling import draw_merchants
 from holdfast.operators.status import IS_ACTIVE
-from holdfast.plans.inputs import named_features, open_features, open_ledger, open_model, open_models
+from holdfast.plans.inputs import features_and_model, features_and_models
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_nodes
 
@@ -20,26 +19,24 @@ SAMPLE_SIZE = 1000
 
 
 def _under_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explain(open_features(spark, data_dir), *open_models(spark, data_dir))
+    features, models = features_and_models(spark, data_dir)
+    return explain(features, *models)
 
 
 def _under_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explain(open_features(spark, data_dir), open_model(spark, data_dir))
+    return explain(*features_and_model(spark, data_dir)).drop("merchant_name")
 
 
-def _riskiest_explained(spark: SparkSession, data_dir: str, model: Model, count: int) -> DataFrame:
+def _riskiest_explained(spark: SparkSession, data_dir: str, model_name: str, count: int) -> DataFrame:
     """Everyone active is scored, but only the few at the top pay for an explanation."""
-    active = named_features(open_ledger(spark, data_dir)).where(IS_ACTIVE)
-    return explain(most_at_risk(score(active, model), count), model)
+    features, model = features_and_model(spark, data_dir, model_name)
+    return explain(most_at_risk(score(features.where(IS_ACTIVE), model), count), model)
 
 
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One contribution per stored model, merchant and feature: in probability or, if boosted, log-odds."""
-    return (
-        _under_all_models(spark, data_dir)
-        .selectExpr("model_name", "lctn_id", "posexplode(contributions) AS (position, contribution)")
-        .selectExpr("model_name", "lctn_id", f"{FEATURE_NAMES}[position] AS feature", "contribution")
-    )
+    explained = _under_all_models(spark, data_dir)
+    return explanations.by_contribution(explained, "model_name", "lctn_id").drop("feature_value")
 
 
 def shapley_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +50,10 @@ def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same means estimated from 1,000 random merchants, for when explaining everyone costs too much."""
-    sample = draw_merchants(open_features(spark, data_dir), SAMPLE_SIZE)
-    return explanations.mean_impact(explain(sample, *open_models(spark, data_dir))).selectExpr(
-        "model_name", "feature", "merchants AS sample_size", "mean_abs_contribution"
-    )
+    """Mean absolute contributions from 1,000 random merchants, for when explaining everyone costs too much."""
+    features, models = features_and_models(spark, data_dir)
+    impact = explanations.mean_impact(explain(draw_merchants(features, SAMPLE_SIZE), *models))
+    return impact.selectExpr("model_name", "feature", "merchants AS sample_size", "mean_abs_contribution")
 
 
 def shapley_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,22 +67,20 @@ def top_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_at_risk_explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The call list: the 20 active merchants that the boosted model fears most for, with their drivers."""
-    riskiest = _riskiest_explained(spark, data_dir, open_model(spark, data_dir, BOOSTED), CALL_LIST_SIZE)
+    """The call list: the 20 active merchants at most risk under the boosted model, with their risk drivers."""
+    riskiest = _riskiest_explained(spark, data_dir, BOOSTED, CALL_LIST_SIZE)
     return explanations.with_drivers(riskiest).select(*AT_RISK_COLUMNS)
 
 
 def shapley_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps from the forest's base value to the score for the five active merchants most at risk."""
-    model = open_model(spark, data_dir, FOREST)
-    riskiest = _riskiest_explained(spark, data_dir, model, explanations.WATERFALLS)
-    return explanations.waterfalls(riskiest, model.base_value)
+    return explanations.waterfalls(_riskiest_explained(spark, data_dir, FOREST, explanations.WATERFALLS))
 
 
 def driver_mix_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reasons dominate among the active merchants of each tier, for planning outreach by cause."""
-    active = open_features(spark, data_dir).where(IS_ACTIVE)
-    return explanations.lead_drivers_by_tier(explain(active, open_model(spark, data_dir)))
+    features, model = features_and_model(spark, data_dir)
+    return explanations.lead_drivers_by_tier(explain(features.where(IS_ACTIVE), model))
 
 
 def feature_group_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,26 +9,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import named
 from holdfast.functions.text import percent_text
-from holdfast.functions.times import days_before, midnight, time_literal
-from holdfast.operators import activity, spans
+from holdfast.functions.times import days_before, latest_as_text, midnight, time_constant
+from holdfast.operators import activity, features, spans
 from holdfast.operators.feature_store import FeatureStore
-from holdfast.operators.features import (
-    FEATURES,
-    GAP_COLUMNS,
-    LIFETIME_COLUMNS,
-    measure,
-    merchant_features,
-    merchant_profiles,
-)
+from holdfast.operators.features import FEATURES, merchant_features
 from holdfast.operators.ledger import Ledger
+from holdfast.operators.sampling import count_classes
 from holdfast.operators.snapshots import monthly_snapshots
 from holdfast.operators.status import labelled_merchants, validate_status
-from holdfast.operators.windows import WINDOW_COLUMNS, flag_windows, sum_windows
+from holdfast.operators.windows import flag_windows, sum_windows
 from holdfast.plans.inputs import open_ledger, output_folder
+from holdfast.session import side_by_side
+from holdfast.sources import tables
 from holdfast.sources.scratch import materialize
-from holdfast.sources.stored import StoredTable, publish
-from holdfast.sources.tables import KEY, MONEY, TRANSACTIONS, read_loaded_transactions, read_status, read_table
+from holdfast.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -40,93 +36,97 @@ RECENT_LOAD_DAYS = 30
 def publish_features(ledger: Ledger, status: DataFrame, folder: str) -> DataFrame:
     """Publish `features`, `status_quarantine` and the one-row `feature_report`; return the stored features."""
     spark = status.sparkSession
-    set_aside = validate_status(status).where("NOT usable").drop("usable")
-    publish({"features": merchant_features(ledger), "status_quarantine": set_aside}, folder)
-    features = StoredTable(spark, f"{folder}/features").read()
-    report = features.selectExpr(
-        f"string({ledger.reference_time}) AS reference_time",
-        "count_if(label = 0) AS retained",
-        "count_if(label = 1) AS churned",
-        f"{percent_text('avg(label)')} AS churn_rate",
+    table, quarantine, report = (
+        StoredTable(spark, f"{folder}/{name}") for name in ("features", "status_quarantine", "feature_report")
     )
-    stored = StoredTable(spark, f"{folder}/feature_report").replace(report)
+    side_by_side(
+        spark,
+        lambda: table.replace(merchant_features(ledger)),
+        lambda: quarantine.replace(validate_status(status).where("NOT usable").drop("usable")),
+    )
+    facts = named(
+        churn_rate=percent_text(F.expr("try_divide(churned, retained + churned)")),
+        reference_time=ledger.reference_time.cast("string"),
+    )
+    report.replace(count_classes(table.read()).select("*", *facts))
     if log.isEnabledFor(logging.INFO):
-        log.info("Published features to %s: %s", folder, stored.read().first().asDict())
-    return features
+        log.info("Published features to %s: %s", folder, report.read().first().asDict())
+    return table.read()
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn transactions and statuses into a stored table of 26 features and a churn label per merchant."""
-    ledger, status = open_ledger(spark, data_dir), read_status(spark, data_dir)
+    status = tables.read_status(spark, data_dir)
+    ledger = Ledger.of(tables.read_transactions(spark, data_dir), status)
     return publish_features(ledger, status, output_folder(spark, output_dir)).select(*MATRIX_COLUMNS)
 
 
 def transaction_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible transaction with its age and the trailing windows it falls in."""
     ledger = open_ledger(spark, data_dir)
-    return flag_windows(ledger.eligible(), ledger.reference_time)
+    reference = ledger.reference_time
+    return flag_windows(ledger.eligible().select(*tables.TRANSACTIONS), reference)
 
 
 def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pause before each transaction in a merchant's history."""
-    return activity.pauses(open_ledger(spark, data_dir))
+    return activity.pauses(open_ledger(spark, data_dir).histories())
 
 
 def lifetime_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's total and mean amount, count, and first and last transaction."""
-    return measure(activity.sum_lifetimes(open_ledger(spark, data_dir).eligible()), LIFETIME_COLUMNS)
+    lifetimes = activity.sum_lifetimes(open_ledger(spark, data_dir).eligible())
+    return features.with_amounts(lifetimes).select(*features.LIFETIME_COLUMNS)
 
 
 def recency_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since each merchant's last and first transaction, counted from the data's own latest time."""
     ledger = open_ledger(spark, data_dir)
-    lifetimes = activity.sum_lifetimes(ledger.eligible()).withColumn("reference_date", F.expr(ledger.reference_time))
-    return measure(lifetimes, ["lctn_id", "reference_date", "days_since_last_tx", "tenure_days"])
+    reference = ledger.reference_time
+    aged = features.with_ages(activity.sum_lifetimes(ledger.eligible()).withColumn("reference_date", reference))
+    return aged.select("lctn_id", "reference_date", "days_since_last_tx", "tenure_days")
 
 
 def window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's count and volume in the trailing windows, with the trends and ratios between them."""
     ledger = open_ledger(spark, data_dir)
-    changes = ["volume_trend_30d", "tx_count_trend_30d", "ratio_30d_90d", "ratio_90d_180d"]
-    return measure(sum_windows(ledger.eligible(), ledger.reference_time), ["lctn_id", *WINDOW_COLUMNS, *changes])
+    reference = ledger.reference_time
+    return features.with_window_features(sum_windows(ledger.eligible(), reference))
 
 
 def gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's number of pauses between transactions, the longest and the average."""
-    return measure(spans.merge(open_ledger(spark, data_dir).eligible_spans()), GAP_COLUMNS)
+    lifetimes = spans.summarize(open_ledger(spark, data_dir).histories())
+    return features.with_rhythm(lifetimes).select(*features.GAP_COLUMNS)
 
 
 def activity_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's number of distinct trading times and the standard deviation of its amounts."""
-    histories = spans.merge(open_ledger(spark, data_dir).eligible_spans())
-    return measure(histories, ["lctn_id", "active_days", "rolling_volatility"])
+    lifetimes = spans.summarize(open_ledger(spark, data_dir).histories())
+    return features.with_volatility(lifetimes).select("lctn_id", "active_days", "rolling_volatility")
 
 
 def derived_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures scaled to each merchant's own history, with undefined values left null."""
-    ratios = ["tx_frequency", "recency_ratio", "amount_cv", "amount_per_active_day"]
-    return measure(merchant_profiles(open_ledger(spark, data_dir)), ["lctn_id", *ratios])
+    lifetimes = features.lifetime_features(open_ledger(spark, data_dir))
+    return lifetimes.select("lctn_id", "tx_frequency", "recency_ratio", "amount_cv", "amount_per_active_day")
 
 
 def calendar_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features with all times cut to midnight, so that reporting a time of day makes no difference."""
     ledger = open_ledger(spark, data_dir)
-    by_date = ledger.transactions.withColumn("tran_dt", F.expr(midnight("date(tran_dt)")))
+    by_date = ledger.transactions.withColumn("tran_dt", midnight(F.col("tran_dt").cast("date")))
     return merchant_features(Ledger(by_date, ledger.merchants)).select(*MATRIX_COLUMNS)
 
 
 def customer_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of another business: customers and their orders, with no labels and no cut-off."""
-    columns = {"o_custkey": KEY, "o_orderdate": "timestamp_ntz", "o_totalprice": "double"}
-    orders = read_table(spark, data_dir, "orders", columns).selectExpr(
-        "o_custkey AS lctn_id",
-        "o_orderdate AS tran_dt",
-        f"CAST(if(abs(o_totalprice) < {LARGEST_PRICE}D, o_totalprice, NULL) AS {MONEY}) AS tran_am",
-    )
-    customers = read_table(spark, data_dir, "customer", {"c_custkey": KEY}).selectExpr(
-        "c_custkey AS lctn_id", "'active' AS churn_status", "date(NULL) AS churned_date"
-    )
-    return merchant_features(Ledger(orders, customers)).selectExpr("lctn_id AS c_custkey", *FEATURES)
+    columns = {"o_custkey": tables.KEY, "o_orderdate": "timestamp_ntz", "o_totalprice": "double"}
+    orders = tables.read_table(spark, data_dir, "orders", columns).toDF(*tables.TRANSACTIONS)
+    cents = F.when(F.abs("tran_am") < LARGEST_PRICE, orders.tran_am).cast(tables.MONEY)
+    customers = tables.read_table(spark, data_dir, "customer", {"c_custkey": tables.KEY}).toDF("lctn_id")
+    ledger = Ledger.without_labels(orders.withColumn("tran_am", cents), customers)
+    return merchant_features(ledger).select(F.col("lctn_id").alias("c_custkey"), *FEATURES)
 
 
 def feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,21 +135,20 @@ def feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     The deliveries are the backlog, the loads of the last 30 days, and the latest load. The table
     `features_by_delivery` keeps the record, so a stopped or repeated run continues where it was.
     """
-    folder = output_folder(spark, output_dir)
-    loads = read_loaded_transactions(spark, data_dir)
-    merchants = materialize(labelled_merchants(read_status(spark, data_dir)).drop("merchant_name"))
-    latest = time_literal(loads.selectExpr("string(max(loaded_at))").first()[0])
-    backlog_end = days_before(latest, RECENT_LOAD_DAYS)
+    folder, loads = output_folder(spark, output_dir), tables.read_loaded_transactions(spark, data_dir)
+    merchants = materialize(labelled_merchants(tables.read_status(spark, data_dir)).drop("merchant_name"))
+    latest = time_constant(loads.agg(latest_as_text("loaded_at")).first()[0])
+    loaded_at, backlog_end = loads.loaded_at, days_before(latest, RECENT_LOAD_DAYS)
     deliveries = {
-        1: f"loaded_at IS NULL OR loaded_at <= {backlog_end}",
-        2: f"loaded_at > {backlog_end} AND loaded_at < {latest}",
-        3: f"loaded_at = {latest}",
+        1: loaded_at.isNull() | (loaded_at <= backlog_end),
+        2: (loaded_at > backlog_end) & (loaded_at < latest),
+        3: loaded_at == latest,
     }
-    store, record = FeatureStore(merchants, folder), StoredTable(spark, f"{folder}/features_by_delivery")
+    store, record = FeatureStore(spark, folder), StoredTable(spark, f"{folder}/features_by_delivery")
     for number, belongs in deliveries.items():
         if not record.has_applied(number):
-            store.apply(materialize(Ledger(loads.where(belongs), merchants).eligible().select(*TRANSACTIONS)), number)
-            record.append(store.features.read().selectExpr(f"{number} AS delivery", *MATRIX_COLUMNS), number)
+            store.apply(Ledger(loads.where(belongs), merchants).eligible(), number)
+            record.append(store.features.read().select(F.lit(number).alias("delivery"), *MATRIX_COLUMNS), number)
     return record.read()
 
 
@@ -159,4 +158,4 @@ def monthly_feature_snapshots(
     """Backfill `feature_snapshots` with the features at each month's end. Given `months`, redo only those."""
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/feature_snapshots")
     snapshots = monthly_snapshots(open_ledger(spark, data_dir), months)
-    return table.replace_parts(snapshots, "snapshot_month", cleared=[str(month) for month in months or ()]).read()
+    return table.replace_parts(snapshots, "snapshot_month", months and [str(month) for month in months]).read()

@@ -8,6 +8,7 @@ from holdfast.models.ensemble import Model, load_model, load_models
 from holdfast.models.settings import FOREST
 from holdfast.operators.features import merchant_features
 from holdfast.operators.ledger import Ledger
+from holdfast.session import side_by_side
 from holdfast.sources.scratch import new_folder
 from holdfast.sources.tables import read_nodes, read_status, read_transactions
 
@@ -32,9 +33,18 @@ def open_model(spark: SparkSession, data_dir: str, name: str = FOREST) -> Model:
     return load_model(read_nodes(spark, data_dir), name)
 
 
-def open_models(spark: SparkSession, data_dir: str) -> list[Model]:
-    """All stored models."""
-    return load_models(read_nodes(spark, data_dir))
+def features_and_model(spark: SparkSession, data_dir: str, name: str = FOREST) -> tuple[DataFrame, Model]:
+    """The named features and one stored model, prepared side by side."""
+    return side_by_side(
+        spark, lambda: named_features(open_ledger(spark, data_dir)), lambda: open_model(spark, data_dir, name)
+    )
+
+
+def features_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Model]]:
+    """The features and all stored models, prepared side by side."""
+    return side_by_side(
+        spark, lambda: open_features(spark, data_dir), lambda: load_models(read_nodes(spark, data_dir))
+    )
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -5,26 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
 from holdfast.models.rule_tree import grow_rule_tree
 from holdfast.operators import activity, sketches
-from holdfast.operators.features import FEATURES, by_feature, measure, merchant_profiles
-from holdfast.operators.metrics import area_under_roc
+from holdfast.operators.features import lifetime_features, with_window_features
 from holdfast.operators.ordering import top_rows
 from holdfast.operators.risk import CALL_LIST_SIZE
+from holdfast.operators.separation import separation_by_feature
 from holdfast.operators.status import IS_ACTIVE
 from holdfast.operators.windows import WINDOW_COLUMNS
 from holdfast.plans.inputs import open_features, open_ledger
-from holdfast.sources.scratch import materialize
 
 
 def quiet_active_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 active merchants that have been silent longest, measured in their own usual pauses."""
     ledger = open_ledger(spark, data_dir)
-    regulars = ledger.with_names(merchant_profiles(ledger).where(f"{IS_ACTIVE} AND dated_rows > 1"))
-    silences = measure(regulars, ["lctn_id", "merchant_name", "days_since_last_tx", "avg_inter_tx_days", "recency_ratio"])
-    quietest = top_rows(silences, [F.expr("round(recency_ratio, 9)").desc(), "lctn_id"], CALL_LIST_SIZE, "place")
-    return quietest.selectExpr(*silences.columns, "int(place) AS quiet_rank")
+    silences = ledger.with_names(lifetime_features(ledger).where(IS_ACTIVE).where("gaps > 0")).select(
+        "lctn_id", "merchant_name", "days_since_last_tx", "avg_inter_tx_days", "recency_ratio"
+    )
+    quietest = top_rows(silences, [F.round("recency_ratio", 9).desc(), "lctn_id"], CALL_LIST_SIZE, "quiet_rank")
+    return quietest.withColumn("quiet_rank", quietest.quiet_rank.cast("int"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,21 +34,13 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_trailing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's trailing counts, volumes and volume trend on every day it traded."""
     trailing = activity.trailing_by_day(activity.sum_days(open_ledger(spark, data_dir).eligible()))
-    return measure(trailing, ["lctn_id", "tran_day", *WINDOW_COLUMNS, "volume_trend_30d"]).drop("tx_count_prev_30d")
+    shown = [name for name in WINDOW_COLUMNS if name != "tx_count_prev_30d"]
+    return with_window_features(trailing).select("lctn_id", "tran_day", *shown, "volume_trend_30d")
 
 
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's class means and its AUC alone. One close to 0 or 1 points to a leak of the label."""
-    features = materialize(open_features(spark, data_dir).select("label", *FEATURES))
-    means = {
-        f"{name}_{label}": f"avg({name}) FILTER (WHERE label = {label})" for name in FEATURES for label in (0, 1)
-    }
-    triples = ", ".join(f"'{name}', {name}_1, {name}_0" for name in FEATURES)
-    per_feature = features.agg(*named(**means)).selectExpr(
-        f"stack({len(FEATURES)}, {triples}) AS (feature, churned_mean, other_mean)"
-    )
-    values = by_feature(features, "label").selectExpr("*", "round(feature_value, 9) AS score")
-    return per_feature.join(area_under_roc(values, ["feature"]).select("feature", "auc"), "feature", "left")
+    return separation_by_feature(open_features(spark, data_dir))
 
 
 def churn_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:

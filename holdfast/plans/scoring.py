@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.columns import named
-from holdfast.functions.tiers import predicted_class, risk_tier
+from holdfast.functions.tiers import predicted_class
 from holdfast.functions.times import days_before
 from holdfast.models import inspection
 from holdfast.models.ensemble import Model, score
@@ -14,33 +13,45 @@ from holdfast.operators import risk
 from holdfast.operators.features import merchant_features
 from holdfast.operators.ledger import Ledger
 from holdfast.operators.status import IS_ACTIVE
-from holdfast.plans.inputs import named_features, open_features, open_ledger, open_model, open_models, output_folder
+from holdfast.plans.inputs import (
+    features_and_model,
+    features_and_models,
+    named_features,
+    open_ledger,
+    open_model,
+    output_folder,
+)
 from holdfast.plans.preparation import status_upsert
 from holdfast.session import side_by_side
 from holdfast.sources.delimited import DelimitedTable
-from holdfast.sources.stored import StoredTable, key_bucket
+from holdfast.sources.scratch import materialize
+from holdfast.sources.stored import StoredTable
 from holdfast.sources.tables import read_nodes
 
 MIGRATION_DAYS = 30
 
 
-def _risk_table(ledger: Ledger, model: Model) -> DataFrame:
-    scored = score(named_features(ledger), model)
-    return risk.rank_by_risk(scored.select("merchant_name", "lctn_id", "churn_status", "churn_probability")).select(
-        *risk.ALL_MERCHANT_COLUMNS
-    )
+def _risk_table(named_merchants: DataFrame, model: Model) -> DataFrame:
+    scored = score(named_merchants, model).select("merchant_name", "lctn_id", "churn_status", "churn_probability")
+    return risk.rank_by_risk(materialize(scored)).select(*risk.ALL_MERCHANT_COLUMNS)
 
 
 def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merchant's raw output, probability and predicted class under each stored model."""
-    return score(open_features(spark, data_dir), *open_models(spark, data_dir)).selectExpr(
-        "model_name", "lctn_id", "raw_output", "churn_probability", f"{predicted_class('churn_probability')} AS predicted"
-    )
+    features, models = features_and_models(spark, data_dir)
+    scored = score(features, *models).select("model_name", "lctn_id", "raw_output", "churn_probability")
+    return scored.withColumn("predicted", predicted_class(scored.churn_probability))
 
 
 def all_merchants_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored merchant, whatever its status, tiered and ranked by the stored forest."""
-    return _risk_table(open_ledger(spark, data_dir), open_model(spark, data_dir))
+    return _risk_table(*features_and_model(spark, data_dir))
+
+
+def active_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active merchants tiered and ranked by the stored forest, without the cost of explaining them."""
+    features, model = features_and_model(spark, data_dir)
+    return _risk_table(features.where(IS_ACTIVE), model).drop("churn_status")
 
 
 def risk_table_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,48 +68,49 @@ def risk_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def publish_first_table() -> None:
         if not table.exists():
-            table.replace_parts(_risk_table(ledger, model), key_bucket("lctn_id"))
+            table.replace(_risk_table(named_features(ledger), model))
 
     def rescore() -> DataFrame:
-        return _risk_table(Ledger.of(ledger.transactions, status_upsert(spark, data_dir, folder)), model)
+        updated = Ledger.of(ledger.transactions, status_upsert(spark, data_dir, folder))
+        return _risk_table(named_features(updated), model)
 
-    _, rescored = side_by_side(spark, lambda step: step(), [publish_first_table, rescore])
+    _, rescored = side_by_side(spark, publish_first_table, rescore)
     return risk.merge_risk_table(table, rescored)
 
 
 def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many active merchants each stored model puts at low, medium and high risk."""
-    models = open_models(spark, data_dir)
-    scored = score(open_features(spark, data_dir).where(IS_ACTIVE), *models)
-    return risk.count_tiers(scored, [model.name for model in models])
+    features, models = features_and_models(spark, data_dir)
+    return risk.count_tiers(score(features.where(IS_ACTIVE), *models), [model.name for model in models])
 
 
 def volume_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent volume of active merchants in each risk tier, and how much of it is expected to leave."""
-    return risk.volume_by_tier(score(open_features(spark, data_dir).where(IS_ACTIVE), open_model(spark, data_dir)))
+    features, model = features_and_model(spark, data_dir)
+    return risk.volume_by_tier(score(features.where(IS_ACTIVE), model))
 
 
 def model_tier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What switching models would change: active merchants counted by their tier under each."""
-    merchants = open_features(spark, data_dir).where(IS_ACTIVE)
-    for model in open_models(spark, data_dir):
+    features, models = features_and_models(spark, data_dir)
+    merchants = features.where(IS_ACTIVE)
+    for model in models:
         merchants = score(merchants, model).withColumnRenamed("churn_probability", model.name)
-    tiers = {f"{name}_tier": risk_tier(name, at_zero="none") for name in (FOREST, BOOSTED)}
-    measures = named(merchants="count(*)", mean_difference=f"avg(abs({FOREST} - {BOOSTED}))")
-    return merchants.groupBy(*named(**tiers)).agg(*measures)
+    return risk.tier_agreement(merchants, FOREST, BOOSTED)
 
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active merchants whose tier differs from the one that a run 30 days earlier would have given."""
-    ledger, model = open_ledger(spark, data_dir), open_model(spark, data_dir)
+    ledger = open_ledger(spark, data_dir)
+    now, model = side_by_side(spark, lambda: ledger.reference_time, lambda: open_model(spark, data_dir))
 
     def tiers(as_of: Ledger) -> DataFrame:
         scored = score(merchant_features(as_of).where(IS_ACTIVE), model)
         return risk.with_tier(scored.select("lctn_id", "churn_probability"))
 
-    earlier = tiers(ledger.before(days_before(ledger.reference_time, MIGRATION_DAYS)))
     return (
-        earlier.toDF("lctn_id", "earlier_probability", "earlier_tier")
+        tiers(ledger.before(days_before(now, MIGRATION_DAYS)))
+        .toDF("lctn_id", "earlier_probability", "earlier_tier")
         .join(tiers(ledger), "lctn_id")
         .where("NOT (earlier_tier <=> risk_tier)")
     )
@@ -111,9 +123,9 @@ def stored_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where today's merchants land in every stored tree, beside where training rows did. Shows drift."""
-    return inspection.node_traffic(open_features(spark, data_dir), open_models(spark, data_dir))
+    return inspection.node_traffic(*features_and_models(spark, data_dir))
 
 
 def boosting_stage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and errors after each boosting step of the stored model, to see how many are worth keeping."""
-    return inspection.errors_by_round(open_features(spark, data_dir), open_model(spark, data_dir, BOOSTED))
+    return inspection.errors_by_round(*features_and_model(spark, data_dir, BOOSTED))

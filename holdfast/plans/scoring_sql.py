@@ -52,6 +52,9 @@ ENSEMBLE_SCORES = _scores_sql(FEATURE_MATRIX)
 
 ALL_MERCHANTS_RISK = risk_sql(eligible_sql())
 
+ACTIVE_RANKING = f"""
+SELECT * EXCLUDE (churn_status) FROM ({risk_sql(eligible_sql(), "forest", "churn_status = 'active'")})"""
+
 RISK_TABLE_CHANGES = f"""
 SELECT lctn_id,
        CASE WHEN stored.risk_rank IS NULL THEN 'inserted' WHEN fresh.risk_rank IS NULL THEN 'deleted'

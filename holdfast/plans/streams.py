@@ -6,11 +6,14 @@ on a `Feed` of the folder that new files land in.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.status import labelled_merchants
 from holdfast.plans.inputs import open_model, output_folder
-from holdfast.sources.tables import read_loaded_transactions, read_status, read_status_updates
+from holdfast.session import side_by_side
+from holdfast.sources.tables import read_status, table_path
 from holdfast.streaming.feed import Feed
 from holdfast.streaming.job import StreamJob
 from holdfast.streaming.pauses import GapStats, SilenceSpells
@@ -19,48 +22,59 @@ from holdfast.streaming.statuses import StatusChanges
 from holdfast.streaming.totals import DailyActivity, EligibleLog, LifetimeTotals, WindowActivity
 
 
-def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
-    feed = Feed.replay(read_loaded_transactions(job.spark, data_dir), f"{job.folder}/landing")
-    return job.catch_up(feed.eligible(labelled_merchants(read_status(job.spark, data_dir))))
-
-
-def stream_eligible_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _backfill(
+    kind: Callable[[DataFrame, str], StreamJob],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    table: str = "consolidated_transactions",
+) -> DataFrame:
+    folder = output_folder(spark, output_dir)
+    job, feed = side_by_side(
+        spark,
+        lambda: kind(read_status(spark, data_dir), folder),
+        lambda: Feed.replay(spark, table_path(data_dir, table), f"{folder}/landing"),
+    )
+    return job.catch_up(feed)
+
+
+def stream_eligible_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Label and filter transactions as they arrive, appending each eligible one exactly once."""
-    return _backfill(EligibleLog(spark, output_folder(spark, output_dir)), data_dir)
+    return _backfill(EligibleLog, spark, data_dir, output_dir)
 
 
 def stream_lifetime_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each merchant's lifetime totals current."""
-    return _backfill(LifetimeTotals(spark, output_folder(spark, output_dir)), data_dir)
+    return _backfill(LifetimeTotals, spark, data_dir, output_dir)
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a count and volume per merchant and day, correcting past days when late rows arrive."""
-    return _backfill(DailyActivity(spark, output_folder(spark, output_dir)), data_dir)
+    return _backfill(DailyActivity, spark, data_dir, output_dir)
 
 
 def stream_window_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the trailing windows current while the reference time advances with the stream."""
-    return _backfill(WindowActivity(spark, output_folder(spark, output_dir)), data_dir)
+    return _backfill(WindowActivity, spark, data_dir, output_dir)
 
 
 def stream_gap_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each merchant's longest and average pause current although rows arrive out of order."""
-    return _backfill(GapStats(spark, output_folder(spark, output_dir)), data_dir)
+    return _backfill(GapStats, spark, data_dir, output_dir)
 
 
 def stream_silence_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert on active merchants silent for over 30 days, and close or withdraw alerts as rows arrive."""
-    return _backfill(SilenceSpells(spark, output_folder(spark, output_dir)), data_dir)
+    return _backfill(SilenceSpells, spark, data_dir, output_dir)
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep active merchants' probabilities and tiers under the stored forest current."""
-    merchants = labelled_merchants(read_status(spark, data_dir))
-    return _backfill(RiskScores(merchants, open_model(spark, data_dir), output_folder(spark, output_dir)), data_dir)
+    return _backfill(partial(RiskScores, model=open_model(spark, data_dir)), spark, data_dir, output_dir)
 
 
 def stream_status_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply status changes as they arrive, despite repeats and out-of-order delivery."""
-    job = StatusChanges(read_status(spark, data_dir), output_folder(spark, output_dir))
-    return job.catch_up(Feed.replay(read_status_updates(spark, data_dir), f"{job.folder}/landing").stream())
+    return _backfill(StatusChanges, spark, data_dir, output_dir, "status_updates")

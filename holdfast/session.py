@@ -1,29 +1,48 @@
-"""Spark session defaults and facts about the running session."""
+"""Spark session defaults, the library's size limits, and facts about the running session."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-CONCURRENT_JOBS = 4
+CONCURRENT_JOBS = 8
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs that repeat a plan for every batch or tree level use more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs about 2 ms per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+class Limit(NamedTuple):
+    """A size at which a job changes its strategy, never its result. A session setting overrides it."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# A key with fewer rows than this is never worth spreading over several tasks.
+HOT_KEY_ROWS = Limit("spark.holdfast.hotKeyRows", 100_000)
+
+# The most merchants, at about 50 bytes each, on which one task grows trees by itself.
+TASK_MERCHANTS = Limit("spark.holdfast.taskMerchants", 250_000)
+
+# The most tree nodes, at about 75 bytes each, that are sent to the scoring tasks at once.
+SLICE_NODES = Limit("spark.holdfast.sliceNodes", 2_000_000)
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Results do not depend on them; any session works."""
     builder = SparkSession.builder.appName("holdfast").config(map={**DEFAULTS, **(settings or {})})
@@ -35,13 +54,18 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks can work on one shuffle at most."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
 
 
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions at the same time, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in started]
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return tuple(future.result() for future in started)

@@ -3,50 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.operators.skew import find_hot_keys, salted_join
+from holdfast.session import side_by_side
 from holdfast.sources.stored import StoredTable
 from holdfast.sources.tables import MONEY
 
 HEADER = "LCTN_ID,TRAN_DT,TRAN_AM"
 
-# Each field's type and the only text it may hold besides nothing. The cast then rejects impossible dates.
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME_OF_DAY = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+
+# Each field's type, the text that it may hold, and the texts that stand for null.
 _FIELDS = {
-    "lctn_id": ("bigint", "[0-9]{1,18}"),
-    "tran_dt": (
-        "timestamp_ntz",
-        "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?)?",
-    ),
-    "tran_am": (MONEY, "-?[0-9]{1,16}([.][0-9]{1,2})?"),
+    "lctn_id": ("bigint", r"[0-9]{1,18}", [""]),
+    "tran_dt": ("timestamp_ntz", f"{_DATE}( {_TIME_OF_DAY})?", [""]),
+    "tran_am": (MONEY, r"-?[0-9]{1,16}(\.[0-9]{1,2})?", ["", "NaN"]),
 }
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give every line but blanks and headers a `verdict`: 'ok', or the first thing wrong with it.
 
-    Good lines get their three typed values. Bad ones keep their `raw_line` instead.
+    Each field that can be read gets its typed value. The patterns are stricter than Spark's casts, and the
+    cast then rejects dates that do not exist.
     """
-    texts = [f"nullif(trim(get(fields, {position})), '')" for position in range(len(_FIELDS))]
-    texts[-1] = f"nullif({texts[-1]}, 'NaN')"
-    values = [
-        f"if({name}_text RLIKE r'\\A{pattern}\\z', try_cast({name}_text AS {kind}), NULL) AS {name}"
-        for name, (kind, pattern) in _FIELDS.items()
-    ]
-    failures = " ".join(f"WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN '{name}'" for name in _FIELDS)
-    verdict = f"CASE WHEN size(fields) != {len(_FIELDS)} THEN 'field_count' {failures} ELSE 'ok' END"
+    line, fields = F.col("raw_line"), F.col("fields")
+    values, verdict = {}, F.when(F.size(fields) != len(_FIELDS), "field_count")
+    for position, (name, (kind, pattern, nulls)) in enumerate(_FIELDS.items()):
+        text = F.trim(F.get(fields, position))
+        values[name] = F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(kind))
+        verdict = verdict.when(F.isnull(name) & ~text.isin(nulls), name)
     return (
-        lines.where(f"trim(raw_line) != '' AND raw_line != '{HEADER}'")
-        .selectExpr("*", "split(raw_line, ',') AS fields")
-        .selectExpr("*", *[f"{text} AS {name}_text" for name, text in zip(_FIELDS, texts)])
-        .selectExpr("*", *values)
-        .selectExpr("*", f"{verdict} AS verdict")
-        .selectExpr(
-            "line_id",
-            "file_name",
-            "verdict",
-            *[f"if(verdict = 'ok', {name}, NULL) AS {name}" for name in _FIELDS],
-            "if(verdict = 'ok', NULL, raw_line) AS raw_line",
-        )
+        lines.where((F.trim(line) != "") & (line != HEADER))
+        .withColumn("fields", F.split(line, ","))
+        .withColumns(values)
+        .select("line_id", "file_name", verdict.otherwise("ok").alias("verdict"), *_FIELDS, "raw_line")
     )
 
 
@@ -64,14 +57,17 @@ class DumpLoader:
     def load(self, lines: DataFrame) -> DumpLoader:
         """Take in whole files, given as rows of `line_id`, `file_name` and `raw_line`."""
         good = parse_lines(_not_in(self.transactions, lines)).where("verdict = 'ok'")
-        self.transactions.append(good.select("line_id", "file_name", *_FIELDS))
         bad = parse_lines(_not_in(self.quarantine, lines)).where("verdict != 'ok'")
-        self.quarantine.append(bad.select("line_id", "file_name", "verdict", "raw_line"))
+        side_by_side(
+            lines.sparkSession,
+            lambda: self.transactions.append(good.drop("verdict", "raw_line")),
+            lambda: self.quarantine.append(bad.drop(*_FIELDS)),
+        )
         return self
 
     def verdicts(self) -> DataFrame:
         """Every loaded line with its verdict and, if good, its values."""
-        good = self.transactions.read().selectExpr("line_id", "file_name", "'ok' AS verdict", *_FIELDS)
+        good = self.transactions.read().select("line_id", "file_name", F.lit("ok").alias("verdict"), *_FIELDS)
         return good.unionByName(self.quarantine.read().drop("raw_line"), allowMissingColumns=True)
 
 
@@ -79,4 +75,4 @@ def _not_in(table: StoredTable, lines: DataFrame) -> DataFrame:
     if not table.exists():
         return lines
     loaded = table.read().select("file_name").distinct()
-    return salted_join(lines, loaded, ["file_name"], find_hot_keys(lines, "file_name"), "left_anti")
+    return salted_join(lines, loaded, "file_name", find_hot_keys(lines, "file_name"), "left_anti")

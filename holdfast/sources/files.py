@@ -24,9 +24,7 @@ class Folder:
         return self._system.exists(self._locate(name))
 
     def children(self, name: str) -> list[str]:
-        """Sorted names inside a subfolder; none if it is absent."""
-        if not self.exists(name):
-            return []
+        """Sorted names inside a subfolder."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._locate(name)))
 
     def read_text(self, name: str) -> str:

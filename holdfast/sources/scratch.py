@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable
 
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.session import is_single_process
+from holdfast.session import core_count, is_single_process
+
+_choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,11 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-process session may go without the setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not is_single_process(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="holdfast-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if not folder and not is_single_process(spark):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="holdfast-"))
     return context.getCheckpointDir()
 
 
@@ -47,5 +51,6 @@ def small_table(spark: SparkSession, rows: Iterable[dict], schema: StructType |
 
 def spread(materialized: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a table before a step that is costly per row. Large tables already do."""
-    cores = materialized.sparkSession.sparkContext.defaultParallelism
-    return materialized.repartition(cores, key) if materialized.rdd.getNumPartitions() < cores else materialized
+    cores = core_count(materialized.sparkSession)
+    is_narrow = materialized.rdd.getNumPartitions() < cores
+    return materialized.repartition(cores, key) if is_narrow else materialized

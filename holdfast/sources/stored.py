@@ -8,8 +8,9 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -20,8 +21,8 @@ from holdfast.sources.scratch import small_table
 
 ROWS_PER_FILE = 10_000_000
 
-# Buckets limit what a small change rewrites, not parallelism: a large bucket has many files.
-KEY_BUCKETS = 16
+# How many batches may wait beside a table before it is rewritten with them folded in.
+PENDING_BATCHES = 16
 
 
 @dataclass
@@ -36,7 +37,7 @@ class _Manifest:
 
 
 class StoredTable:
-    """A Parquet table made of named parts, such as months, key buckets or appended batches.
+    """A Parquet table made of named parts, such as months or appended batches.
 
     Writes may carry a rising `batch` number. One that the table has already seen is skipped, which makes
     the replay of a batch after a failure harmless.
@@ -45,31 +46,33 @@ class StoredTable:
     # The version before the current one stays readable for queries that are still running on it.
     versions_kept = 2
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.rows_per_file = rows_per_file
+        self._seen = _Manifest()
 
     def exists(self) -> bool:
         return self._latest().version > 0
 
     def has_applied(self, batch: int | None) -> bool:
-        if batch is None:
-            return False
         applied = self._latest().batch
-        return applied is not None and batch <= applied
+        return None not in (batch, applied) and batch <= applied
 
     def locations(self) -> list[str]:
         """The folders that hold the current files, for readers outside this library."""
-        return self._paths(self._latest())
+        return [f"{self.folder.path}/{location}" for location in self._latest().parts.values()]
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows: all of them, or those of the named parts."""
-        manifest = self._latest()
-        if not manifest.version:
-            raise FileNotFoundError(f"Nothing has been published at {self.folder.path}")
-        schema, paths = StructType.fromJson(manifest.schema), self._paths(manifest, parts)
-        return self._reader().schema(schema).load(paths) if paths else small_table(self.spark, [], schema)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(lambda part: True)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that were appended as `batch`."""
+        return self._read(lambda part: part == f"batch-{batch}")
+
+    def read_without(self, batch: int) -> DataFrame:
+        """All rows but those that were appended as `batch`."""
+        return self._read(lambda part: part != f"batch-{batch}")
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         """Make `rows` the whole table."""
@@ -79,111 +82,120 @@ class StoredTable:
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
-        """Add `rows` without touching stored ones."""
+        """Add `rows`, in the table's own column types, without touching stored ones."""
         if not self.has_applied(batch):
             before = self._latest()
-            added = {f"append-{before.version + 1}": self._write(self._writer(rows))}
-            self._commit(before, rows, before.parts | added, batch)
+            rows = rows.to(StructType.fromJson(before.schema)) if before.version else rows
+            part = f"append-{before.version}" if batch is None else f"batch-{batch}"
+            self._commit(before, rows, before.parts | {part: self._write(self._writer(rows))}, batch)
         return self
 
-    def append_new(self, rows: DataFrame, key: str) -> StoredTable:
-        """Add the rows whose unique `key` the table does not hold yet."""
-        return self.append(rows.join(self.read().select(key), key, "left_anti") if self.exists() else rows)
-
-    def replace_parts(
-        self, rows: DataFrame, part: str, cleared: Collection[str] = (), batch: int | None = None
-    ) -> StoredTable:
-        """Replace the parts that `rows` fall in and empty the `cleared` ones; keep all others.
+    def replace_parts(self, rows: DataFrame, column: str, parts: Collection[str] | None = None) -> StoredTable:
+        """For a table divided by a number or date `column`: replace the named `parts`, or all of them.
 
-        `part` is a SQL expression giving a non-null number or date. Large parts are written by many tasks.
+        Large parts are written by many tasks.
         """
-        if not self.has_applied(batch):
-            before = self._latest()
-            divided = rows.selectExpr("*", f"{part} AS part").hint("rebalance", "part")
-            location = self._write(self._writer(divided).partitionBy("part"))
-            written = {
-                child.removeprefix("part="): f"{location}/{child}"
-                for child in self.folder.children(location)
-                if child.startswith("part=")
-            }
-            kept = {name: place for name, place in before.parts.items() if name not in cleared}
-            self._commit(before, rows, kept | written, batch)
+        before = self._latest()
+        divided = rows.withColumn("part", rows[column]).hint("rebalance", "part")
+        location = self._write(self._writer(divided).partitionBy("part"))
+        written = {
+            child.removeprefix("part="): f"{location}/{child}"
+            for child in self.folder.children(location)
+            if child.startswith("part=")
+        }
+        kept = {part: place for part, place in before.parts.items() if parts is not None and part not in parts}
+        self._commit(before, rows, kept | written, None)
         return self
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        part: str,
-        deleted: DataFrame | None = None,
-        batch: int | None = None,
-    ) -> StoredTable:
-        """Drop the stored rows whose key is in `rows` or `deleted`, and add `rows`.
-
-        `part` must be an expression of the key: only parts that hold a changed key are read and rewritten.
-        Both inputs are read more than once, so materialize costly ones.
-        """
-        if self.has_applied(batch):
-            return self
-        if not self.exists():
-            return self.replace_parts(rows, part, batch=batch)
-        changed = rows.select(*key)
-        if deleted is not None:
-            changed = changed.unionByName(deleted.select(*key))
-        touched = parts_of(changed, part)
-        unchanged = self.read(touched).join(changed, list(key), "left_anti")
-        return self.replace_parts(rows.unionByName(unchanged), part, touched, batch)
-
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
+    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        manifest = self._latest()
+        if not manifest.version:
+            raise FileNotFoundError(f"Nothing has been published at {self.folder.path}")
+        schema = StructType.fromJson(manifest.schema)
+        paths = [f"{self.folder.path}/{place}" for part, place in manifest.parts.items() if is_wanted(part)]
+        return self._reader().schema(schema).load(paths) if paths else small_table(self.spark, [], schema)
+
     def _write(self, writer: DataFrameWriter) -> str:
         location = self.folder.reserve("data")
-        writer.option("maxRecordsPerFile", self.rows_per_file).save(f"{self.folder.path}/{location}")
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).save(f"{self.folder.path}/{location}")
         return location
 
-    def _paths(self, manifest: _Manifest, parts: Collection[str] | None = None) -> list[str]:
-        wanted = [location for name, location in manifest.parts.items() if parts is None or name in parts]
-        return [f"{self.folder.path}/{location}" for location in wanted]
-
     def _manifest(self, version: int) -> _Manifest:
-        name = _manifest_name(version)
-        if version < 1 or not self.folder.exists(name):
+        if version < 1:
             return _Manifest()
-        return _Manifest(**json.loads(self.folder.read_text(name)))
+        return _Manifest(**json.loads(self.folder.read_text(_manifest_name(version))))
 
     def _latest(self) -> _Manifest:
-        names = [name for name in self.folder.children("_versions") if name.endswith(".json")]
-        return self._manifest(int(names[-1].removesuffix(".json")) if names else 0)
+        """Versions have no gaps, so probing in doubling steps finds the last without listing them all."""
+        version, step = self._seen.version, 1
+        while step:
+            if self.folder.exists(_manifest_name(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        if version != self._seen.version:
+            self._seen = self._manifest(version)
+        return self._seen
 
     def _commit(self, before: _Manifest, rows: DataFrame, parts: dict[str, str], batch: int | None) -> None:
-        version = before.version + 1
-        after = _Manifest(version, rows.schema.jsonValue(), parts, before.batch if batch is None else batch)
-        self.folder.create_text(_manifest_name(version), json.dumps(asdict(after)))
-        expired = self._manifest(version - self.versions_kept).folders()
-        if expired:
-            for location in expired - self._manifest(version - self.versions_kept + 1).folders():
-                self.folder.release(location)
+        schema = rows.schema.toNullable().jsonValue()
+        after = _Manifest(before.version + 1, schema, parts, before.batch if batch is None else batch)
+        self.folder.create_text(_manifest_name(after.version), json.dumps(asdict(after)))
+        self._seen = after
+        oldest_kept = after.version - self.versions_kept + 1
+        for location in self._manifest(oldest_kept - 1).folders() - self._manifest(oldest_kept).folders():
+            self.folder.release(location)
 
 
-def _manifest_name(version: int) -> str:
-    return f"_versions/{version:010d}.json"
+class MergedTable(StoredTable):
+    """A keyed table that takes upserts at the cost of the batch, not of the table.
 
+    `combine` reduces the rows of a key, old and new, to its current ones. Up to `pending` batches wait
+    beside the table and are combined with it when it is read; the next one folds them all in.
+    """
 
-def parts_of(rows: DataFrame, part: str) -> set[str]:
-    """The names of the parts that `rows` fall in."""
-    return {name for (name,) in rows.selectExpr(f"CAST({part} AS STRING)").distinct().collect()}
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        pending: int = PENDING_BATCHES,
+    ):
+        super().__init__(spark, path)
+        self.combine = combine
+        self.pending = pending
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
+        """Merge in `rows`, which must already be combined among themselves."""
+        if len(self.locations()) <= self.pending:
+            return self.append(rows, batch)
+        return self.replace(self.combine(super().read().unionByName(rows)), batch)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those that match one of the distinct `keys`."""
+        stored = super().read()
+        if keys is not None:
+            stored = stored.join(keys, keys.columns, "left_semi")
+        return self.combine(stored) if len(self.locations()) > 1 else stored
 
 
-def key_bucket(key: str, buckets: int = KEY_BUCKETS) -> str:
-    """A `part` expression that spreads keys evenly."""
-    return f"pmod(xxhash64({key}), {buckets})"
+def _manifest_name(version: int) -> str:
+    return f"_versions/{version:010d}.json"
 
 
-def publish(tables: dict[str, DataFrame], output_dir: str) -> None:
-    """Replace each named table under `output_dir`. Small reports are written side by side."""
+def publish(tables: Mapping[str, DataFrame], output_dir: str) -> None:
+    """Replace each named table under `output_dir`. They are written side by side."""
     spark = next(iter(tables.values())).sparkSession
-    side_by_side(spark, lambda name: StoredTable(spark, f"{output_dir}/{name}").replace(tables[name]), tables)
+    writes = [partial(StoredTable(spark, f"{output_dir}/{name}").replace, tables[name]) for name in tables]
+    side_by_side(spark, *writes)
+
+
+def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The current rows of a table that a job has published."""
+    return StoredTable(spark, f"{output_dir}/{name}").read()

@@ -79,9 +79,14 @@ def _convert(field: T.StructField, kind: str) -> str:
     return f"CAST({column} AS {kind})"
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder, as one Parquet file or as a folder of them."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str, columns: dict[str, str]) -> DataFrame:
-    """Read and check `<data_dir>/<table>.parquet`, a file or a folder of files."""
-    return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), columns, table)
+    """Read and check one table of a data folder."""
+    return conform(spark.read.parquet(table_path(data_dir, table)), columns, table)
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

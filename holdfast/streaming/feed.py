@@ -6,14 +6,14 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.operators.ledger import within_cutoff
-from holdfast.operators.skew import find_hot_keys, salted_join
-from holdfast.sources.scratch import materialize
 from holdfast.sources.stored import StoredTable
+from holdfast.sources.tables import conform
 
 REPLAY_BATCHES = 3
+ROWS_PER_LANDED_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -26,30 +26,27 @@ class Feed:
     files_per_batch: int = 1000
 
     @classmethod
-    def replay(cls, rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Feed:
-        """Backfill a stream: land an existing table's rows, unchanged, as files that arrive in `batches`.
+    def replay(cls, spark: SparkSession, table: str, landing: str, batches: int = REPLAY_BATCHES) -> Feed:
+        """Backfill a stream from the Parquet `table`, in at least that many `batches`.
 
-        They are landed once. A second call finds the same files, so that a stopped stream can resume.
+        A table with enough files is streamed where it lies. One with fewer is first cut into more under
+        `landing`, with its rows unchanged. A second call finds those files again, so a stream can resume.
         """
-        spark = rows.sparkSession
-        landed = StoredTable(spark, folder)
-        if not landed.exists():
-            files = batches * spark.sparkContext.defaultParallelism
-            StoredTable(spark, folder, rows_per_file=math.ceil(rows.count() / files)).replace(rows)
-        files_per_batch = max(math.ceil(len(landed.read().inputFiles()) / batches), 1)
-        return cls(spark, landed.locations()[0], rows.schema, files_per_batch)
-
-    def stream(self) -> DataFrame:
-        """The rows of all files, present and future."""
+        rows = spark.read.parquet(table)
+        if len(rows.inputFiles()) < batches:
+            landed = StoredTable(spark, landing)
+            if not landed.exists():
+                files = batches * max(math.floor(rows.count() / (batches * ROWS_PER_LANDED_FILE)), 1)
+                landed.replace(rows.repartitionByRange(files, F.monotonically_increasing_id()))
+            rows, (table,) = landed.read(), landed.locations()
+        return cls(spark, table, rows.schema, max(len(rows.inputFiles()) // batches, 1))
+
+    def stream(self, columns: dict[str, str]) -> DataFrame:
+        """The checked `columns` of all files, present and future."""
         reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        # By default Spark would skip files that are a week older than the newest one.
+        return conform(reader.option("maxFileAge", "36500d").parquet(self.folder), columns, self.folder)
 
-    def eligible(self, merchants: DataFrame) -> DataFrame:
-        """For a feed of transactions, the stream of eligible ones with their `churn_status`.
-
-        The labelled `merchants` are fixed now, and so are the hot ones, judging by the files landed so far.
-        """
-        labels = materialize(merchants.select("lctn_id", "churn_status", "churned_date"))
-        hot_merchants = find_hot_keys(self.spark.read.schema(self.schema).parquet(self.folder), "lctn_id")
-        joined = salted_join(self.stream(), labels, ["lctn_id"], hot_merchants)
-        return joined.where(within_cutoff("tran_dt")).drop("churned_date")
+    def so_far(self, columns: dict[str, str]) -> DataFrame:
+        """The checked `columns` of the files that have landed by now."""
+        return conform(self.spark.read.schema(self.schema).parquet(self.folder), columns, self.folder)

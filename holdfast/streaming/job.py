@@ -7,8 +7,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from holdfast.operators.ledger import Ledger, keep_eligible
+from holdfast.operators.skew import find_hot_keys
+from holdfast.operators.status import labelled_merchants
 from holdfast.sources.scratch import materialize
-from holdfast.sources.stored import StoredTable
+from holdfast.sources.tables import TRANSACTIONS
+from holdfast.streaming.feed import Feed
 
 
 class StreamJob(ABC):
@@ -19,45 +23,52 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        """Where and how the stream is written."""
+    def sink(self, feed: Feed) -> DataStreamWriter:
+        """What is made of the feed, and where it goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, feed: Feed, **trigger) -> StreamingQuery:
         """Run in the background with a Structured Streaming trigger, such as `processingTime="1 hour"`."""
-        return self.sink(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        writer = self.sink(feed).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, feed: Feed) -> DataFrame:
         """Work through everything that has arrived, batch by batch, then stop and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(feed, availableNow=True).awaitTermination()
         return self.result()
 
 
-class MergingJob(StreamJob):
-    """A job that merges every batch into stored tables.
+class TransactionJob(StreamJob):
+    """A job over a feed of transactions. The `status` table, as it is now, decides which are eligible."""
+
+    columns = TRANSACTIONS
+
+    def __init__(self, status: DataFrame, folder: str):
+        super().__init__(status.sparkSession, folder)
+        self.merchants = materialize(labelled_merchants(status).drop("merchant_name"))
+
+    def eligible(self, feed: Feed) -> DataFrame:
+        """The stream of eligible transactions. The files landed so far tell which merchants are hot."""
+        hot_merchants = find_hot_keys(feed.so_far(self.columns), "lctn_id")
+        return keep_eligible(feed.stream(self.columns), self.merchants, hot_merchants)
+
+
+class MergingJob(TransactionJob):
+    """A job that merges the eligible rows of every batch into stored tables, which are all its state.
 
     After a failure Spark offers the last batch again. Every write passes the batch's number on, so each
-    table takes each batch exactly once.
+    table takes each batch exactly once. Hot merchants are looked for anew in every batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/table")
-        self.state = StoredTable(spark, f"{folder}/state")
-
     @abstractmethod
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        """Take in one batch, which is materialized."""
+    def merge(self, eligible: DataFrame, batch: int) -> None:
+        """Take in one batch."""
 
-    def reduce(self, rows: DataFrame) -> DataFrame:
-        """What `merge` needs of a batch."""
-        return rows
+    def sink(self, feed: Feed) -> DataStreamWriter:
+        def take(transactions: DataFrame, batch: int) -> None:
+            self.merge(Ledger(transactions, self.merchants).eligible(), batch)
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda rows, batch: self.merge(materialize(self.reduce(rows)), batch))
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        return feed.stream(self.columns).writeStream.foreachBatch(take)

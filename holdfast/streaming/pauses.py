@@ -1,66 +1,74 @@
-"""Jobs over the stream of eligible transactions that follow the pauses in each merchant's trading."""
+"""Jobs over the stream of eligible transactions that follow the pauses in each merchant's trading.
+
+Their state is each merchant's stretches of trading: at most one row per day, however busy the merchant is.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
-from holdfast.functions.times import time_literal, whole_days
+from holdfast.functions.columns import named, or_zero
+from holdfast.functions.times import latest_as_text, time_constant, whole_days
 from holdfast.operators.activity import day_stretches, merge_stretches, with_next_start
-from holdfast.operators.features import GAP_COLUMNS, measure
+from holdfast.operators.features import GAP_COLUMNS, with_rhythm
+from holdfast.operators.ordering import latest_rows
 from holdfast.operators.status import IS_ACTIVE
 from holdfast.sources.scratch import materialize
-from holdfast.sources.stored import key_bucket, parts_of
+from holdfast.sources.stored import MergedTable, StoredTable
 from holdfast.streaming.job import MergingJob
 
 SILENCE_DAYS = 30
 
-_BUCKET = key_bucket("lctn_id")
-
-
-class _StretchJob(MergingJob):
-    """Keeps each merchant's stretches of trading as state: at most one row per day, however busy it is."""
-
-    def reduce(self, rows: DataFrame) -> DataFrame:
-        return day_stretches(rows)
 
-    def extend_stretches(self, arrived: DataFrame, longest_pause: int, batch: int) -> DataFrame:
-        """Merge a batch into the state and return all stretches of the merchants in that batch."""
-        known = arrived.where("false")
-        if self.state.exists():
-            changed = arrived.select("lctn_id").distinct()
-            known = self.state.read(parts_of(arrived, _BUCKET)).join(changed, "lctn_id", "left_semi")
-        if self.state.has_applied(batch):
-            return known
-        merged = materialize(merge_stretches(known.unionByName(arrived), longest_pause))
-        self.state.upsert(merged, ["lctn_id"], _BUCKET, batch=batch)
-        return merged
-
-
-class GapStats(_StretchJob):
+class GapStats(MergingJob):
     """Keeps each merchant's longest and average pause. Pauses within a stretch are all 0 days."""
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        pause = f"coalesce({whole_days('last_tx', 'next_tx')}, 0)"
-        totals = named(dated_rows="sum(dated_rows)", gap_days=f"sum({pause})", max_gap_days=f"max({pause})")
-        changed = with_next_start(self.extend_stretches(rows, 0, batch)).groupBy("lctn_id").agg(*totals)
-        self.table.upsert(materialize(measure(changed, GAP_COLUMNS)), ["lctn_id"], _BUCKET, batch=batch)
+    def __init__(self, status: DataFrame, folder: str):
+        super().__init__(status, folder)
+        self.stretches = MergedTable(self.spark, f"{folder}/stretches", partial(merge_stretches, longest_pause=0))
+        self.table = MergedTable(self.spark, f"{folder}/gap_stats", partial(latest_rows, keys=["lctn_id"]))
+
+    def merge(self, eligible: DataFrame, batch: int) -> None:
+        arrived = materialize(self.stretches.combine(day_stretches(eligible)))
+        changed = self.stretches.upsert(arrived, batch).read(arrived.select("lctn_id").distinct())
+        pause = or_zero(whole_days(F.col("last_tx"), F.col("next_tx")))
+        totals = named(
+            dated_rows=F.sum("dated_rows"),
+            gap_days=F.sum(pause),
+            max_gap_days=F.when(F.sum("dated_rows") > 1, F.max(pause)),
+        )
+        stats = with_rhythm(with_next_start(changed).groupBy("lctn_id").agg(*totals))
+        self.table.upsert(stats.select(*GAP_COLUMNS, F.lit(batch).alias("batch")), batch)
 
+    def result(self) -> DataFrame:
+        return self.table.read().drop("batch")
 
-class SilenceSpells(_StretchJob):
+
+class SilenceSpells(MergingJob):
     """Keeps an alert for every time an active merchant was, or still is, silent for over SILENCE_DAYS.
 
     Open alerts lengthen whenever the reference time advances, so the alert table is republished whole.
     """
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        self.extend_stretches(rows, SILENCE_DAYS, batch)
-        stretches = self.state.read()
-        reference = time_literal(stretches.selectExpr("string(max(last_tx))").first()[0])
-        spells = with_next_start(stretches.where(IS_ACTIVE)).selectExpr(
-            "lctn_id",
-            "last_tx AS silent_since",
-            "next_tx AS resumed_at",
-            f"{whole_days('last_tx', f'coalesce(next_tx, {reference})')} AS silent_days",
+    def __init__(self, status: DataFrame, folder: str):
+        super().__init__(status, folder)
+        without_silence = partial(merge_stretches, longest_pause=SILENCE_DAYS)
+        self.stretches = MergedTable(self.spark, f"{folder}/stretches", without_silence, pending=0)
+        self.table = StoredTable(self.spark, f"{folder}/silence_spells")
+
+    def merge(self, eligible: DataFrame, batch: int) -> None:
+        stretches = self.stretches.upsert(self.stretches.combine(day_stretches(eligible)), batch).read()
+        reference = time_constant(stretches.agg(latest_as_text("last_tx")).first()[0])
+        spell = named(
+            silent_since=F.col("last_tx"),
+            resumed_at=F.col("next_tx"),
+            silent_days=whole_days(F.col("last_tx"), F.coalesce("next_tx", reference)),
         )
-        self.table.replace(spells.where(f"silent_days > {SILENCE_DAYS}"), batch)
+        spells = with_next_start(stretches.where(IS_ACTIVE)).select("lctn_id", *spell)
+        self.table.replace(spells.where(spells.silent_days > SILENCE_DAYS), batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -8,22 +8,23 @@ from holdfast.models.ensemble import Model, score
 from holdfast.operators.feature_store import FeatureStore
 from holdfast.operators.risk import with_tier
 from holdfast.operators.status import IS_ACTIVE
-from holdfast.sources.tables import TRANSACTIONS
+from holdfast.sources.stored import StoredTable
 from holdfast.streaming.job import MergingJob
 
 
 class RiskScores(MergingJob):
     """Feeds each batch to a feature store, then rescores all active merchants: the silent ones age too."""
 
-    def __init__(self, merchants: DataFrame, model: Model, folder: str):
-        super().__init__(merchants.sparkSession, folder)
-        self.store = FeatureStore(merchants, folder)
+    def __init__(self, status: DataFrame, folder: str, model: Model):
+        super().__init__(status, folder)
         self.model = model
+        self.store = FeatureStore(self.spark, folder)
+        self.table = StoredTable(self.spark, f"{folder}/risk_scores")
 
-    def reduce(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*TRANSACTIONS)
-
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        self.store.apply(rows, batch)
+    def merge(self, eligible: DataFrame, batch: int) -> None:
+        self.store.apply(eligible, batch)
         scored = with_tier(score(self.store.features.read().where(IS_ACTIVE), self.model))
         self.table.replace(scored.select("lctn_id", "reference_date", "churn_probability", "risk_tier"), batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.operators.status_store import StatusStore
+from holdfast.sources.stored import PENDING_BATCHES
+from holdfast.sources.tables import STATUS_UPDATES
+from holdfast.streaming.feed import Feed
 from holdfast.streaming.job import StreamJob
 
 
 class StatusChanges(StreamJob):
-    """Merges each batch into a status store that starts from `status`. Merging twice changes nothing."""
+    """Merges each batch into a status store that starts from `status`."""
 
     def __init__(self, status: DataFrame, folder: str):
         super().__init__(status.sparkSession, folder)
-        self.store = StatusStore(self.spark, folder).start_from(status)
+        self.store = StatusStore(self.spark, folder, PENDING_BATCHES).start_from(status)
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda updates, _: self.store.merge(updates))
+    def sink(self, feed: Feed) -> DataStreamWriter:
+        return feed.stream(STATUS_UPDATES).writeStream.foreachBatch(self.store.merge)
 
     def result(self) -> DataFrame:
         return self.store.current()

@@ -2,89 +2,90 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdfast.functions.columns import named
-from holdfast.functions.times import month_start, time_literal
 from holdfast.operators.activity import sum_days, sum_lifetimes
-from holdfast.operators.features import LIFETIME_COLUMNS, measure
-from holdfast.operators.windows import WINDOW_COLUMNS, horizon, sum_windows
-from holdfast.sources.stored import key_bucket, parts_of
-from holdfast.sources.tables import TRANSACTIONS
-from holdfast.streaming.job import MergingJob, StreamJob
+from holdfast.operators.feature_store import WindowStore
+from holdfast.operators.features import LIFETIME_COLUMNS, with_amounts, with_window_features
+from holdfast.operators.ordering import latest_rows
+from holdfast.operators.windows import WINDOW_COLUMNS
+from holdfast.sources.stored import MergedTable
+from holdfast.sources.tables import LOADED_TRANSACTIONS, TRANSACTIONS
+from holdfast.streaming.feed import Feed
+from holdfast.streaming.job import MergingJob, TransactionJob
 
-LATE_AFTER_HOURS = 48
+IS_LATE = "loaded_at > tran_dt + INTERVAL 48 HOURS"
 
 
-class EligibleLog(StreamJob):
+class EligibleLog(TransactionJob):
     """Appends every eligible transaction to a Parquet table. Spark's file sink makes that exactly once."""
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        rows = stream.select(*TRANSACTIONS, "churn_status")
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/table")
+    def sink(self, feed: Feed) -> DataStreamWriter:
+        rows = self.eligible(feed).select(*TRANSACTIONS, "churn_status")
+        return rows.writeStream.format("parquet").option("path", f"{self.folder}/eligible_transactions")
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/table")
+        return self.spark.read.parquet(f"{self.folder}/eligible_transactions")
 
 
-class LifetimeTotals(MergingJob):
+class LifetimeTotals(TransactionJob):
     """Keeps one running aggregate per merchant in Spark's state store, and upserts those that changed."""
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        return super().sink(measure(sum_lifetimes(stream), LIFETIME_COLUMNS)).outputMode("update")
+    def __init__(self, status: DataFrame, folder: str):
+        super().__init__(status, folder)
+        self.table = MergedTable(self.spark, f"{folder}/lifetime_totals", partial(latest_rows, keys=["lctn_id"]))
+
+    def sink(self, feed: Feed) -> DataStreamWriter:
+        totals = with_amounts(sum_lifetimes(self.eligible(feed))).select(*LIFETIME_COLUMNS)
+        return totals.writeStream.outputMode("update").foreachBatch(self._upsert)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("batch")
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(rows, ["lctn_id"], key_bucket("lctn_id"), batch=batch)
+    def _upsert(self, changed: DataFrame, batch: int) -> None:
+        if self.table.has_applied(batch):
+            # The state store moves on only when the batch is read, even if the table has it already.
+            changed.write.format("noop").mode("append").save()
+        self.table.upsert(changed.withColumn("batch", F.lit(batch)), batch)
 
 
 class DailyActivity(MergingJob):
-    """Adds each batch's totals per merchant and day to a table that is divided by month.
+    """Adds each batch's totals per merchant and day to the stored ones.
 
     The table is its own state. Without a watermark, a state store would have to hold every day for ever.
     """
 
-    _KEY = ["lctn_id", "tran_day"]
-    _MONTH = month_start("tran_day")
+    columns = LOADED_TRANSACTIONS
 
-    def reduce(self, rows: DataFrame) -> DataFrame:
-        return sum_days(rows, late_rows=f"count_if(loaded_at > tran_dt + INTERVAL {LATE_AFTER_HOURS} HOURS)")
+    def __init__(self, status: DataFrame, folder: str):
+        super().__init__(status, folder)
+        self.table = MergedTable(self.spark, f"{folder}/daily_activity", _add_days)
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        sums = named(tx_count="sum(tx_count)", volume="sum(volume)", late_rows="sum(late_rows)")
-        if self.table.exists():
-            rows = self.table.read(parts_of(rows, self._MONTH)).unionByName(rows)
-        self.table.replace_parts(rows.groupBy(*self._KEY).agg(*sums), self._MONTH, batch=batch)
+    def merge(self, eligible: DataFrame, batch: int) -> None:
+        self.table.upsert(sum_days(eligible, late_rows=F.count_if(F.expr(IS_LATE))), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().selectExpr(*self._KEY, "tx_count", "double(volume) AS volume", "late_rows")
+        return self.table.read().withColumn("volume", F.col("volume").cast("double"))
 
 
 class WindowActivity(MergingJob):
-    """Republishes every merchant's trailing windows after each batch.
+    """Republishes every merchant's trailing windows after each batch."""
 
-    The reference time never moves back, so the state is only the rows that are still inside a window.
-    """
-
-    APPENDS_BETWEEN_CLEANUPS = 32
+    def __init__(self, status: DataFrame, folder: str):
+        super().__init__(status, folder)
+        self.store = WindowStore(self.spark, folder)
 
-    def reduce(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*TRANSACTIONS)
+    def merge(self, eligible: DataFrame, batch: int) -> None:
+        self.store.apply(eligible, batch)
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        seen = rows.selectExpr("lctn_id", "tran_dt AS reference_date")
-        if self.table.exists():
-            seen = self.table.read().select(*seen.columns).union(seen)
-        reference = time_literal(seen.selectExpr("string(max(reference_date))").first()[0])
-        is_recent = f"tran_dt > {horizon(reference)}"
+    def result(self) -> DataFrame:
+        return with_window_features(self.store.windows.read()).select("lctn_id", *WINDOW_COLUMNS)
 
-        if len(self.state.locations()) < self.APPENDS_BETWEEN_CLEANUPS:
-            self.state.append(rows.where(is_recent), batch)
-        else:
-            self.state.replace(self.state.read().union(rows).where(is_recent), batch)
-        everyone = self.state.read().where(is_recent).unionByName(seen.select("lctn_id"), allowMissingColumns=True)
-        windows = measure(sum_windows(everyone, reference), ["lctn_id", *WINDOW_COLUMNS])
-        self.table.replace(windows.selectExpr("*", f"{reference} AS reference_date"), batch)
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("reference_date")
+def _add_days(days: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("tx_count", "volume", "late_rows")]
+    return days.groupBy("lctn_id", "tran_day").agg(*sums)
