@@ -1,4 +1,4 @@
-"""Running SQL in DuckDB and comparing tables whatever their row order."""
+"""Running SQL in DuckDB, comparing tables whatever their row order, and plain versions of a few measures."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | pa.Table
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a query with every Parquet table of a folder as a view."""
@@ -20,7 +23,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Names, types and rows must be equal. Floating-point values may differ by the tolerance."""
     actual, expected = _in_order(actual), _in_order(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
@@ -30,13 +33,31 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert got.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), tolerance, tolerance, err_msg=name)
         elif not got.equals(wanted):
-            row = next(i for i in range(len(got)) if not got[i].equals(wanted[i]))
-            raise AssertionError(f"{name}: {actual.take([row]).to_pylist()} != {expected.take([row]).to_pylist()}")
+            row = [next(i for i in range(len(got)) if not got[i].equals(wanted[i]))]
+            raise AssertionError(f"{name}: {actual.take(row).to_pylist()} != {expected.take(row).to_pylist()}")
 
 
-def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+def _in_order(rows: Rows) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}
     rounded = {name: pc.round(table[name], 7) for name in table.column_names if name not in exact}
     keys = pa.table(exact | rounded)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def local(rows: DataFrame, *index: str) -> pd.DataFrame:
+    """The rows in pandas, sorted by the `index` columns if there are any."""
+    table = rows.toArrow().to_pandas()
+    return table.set_index(list(index)).sort_index() if index else table
+
+
+def pairwise_auc(label, score) -> float:
+    """The share of all positive-negative pairs that are ordered right, ties counting half."""
+    label, score = np.asarray(label), np.asarray(score)
+    return (np.sign(score[label == 1, None] - score[label == 0]).mean() + 1) / 2
+
+
+def physical_plan(rows: DataFrame, capsys) -> str:
+    capsys.readouterr()
+    rows.explain()
+    return capsys.readouterr().out
