@@ -30,11 +30,11 @@ def pauses(histories: Separated) -> DataFrame:
     Ordinary merchants are sorted one per task. Hot ones are cut into time ranges, and their rows at one
     instant are told apart by the partition they were read from.
     """
-    ordinary, hot = histories.where(F.isnotnull("tran_dt"))
+    dated = histories.where(F.isnotnull("tran_dt"))
     previous = F.lag("tran_dt").over(Window.partitionBy("lctn_id").orderBy("tran_dt"))
-    paired = ordinary.select("lctn_id", previous.alias("previous_dt"), "tran_dt")
-    if hot is not None:
-        times = hot.select("lctn_id", "tran_dt", F.spark_partition_id().alias("origin"))
+    paired = dated.ordinary.select("lctn_id", previous.alias("previous_dt"), "tran_dt")
+    if dated.hot is not None:
+        times = dated.hot.select("lctn_id", "tran_dt", F.spark_partition_id().alias("origin"))
         ranged = with_earlier(times, ["lctn_id"], ["tran_dt", "origin"], maxima=["tran_dt"])
         paired = paired.union(ranged.select("lctn_id", "earlier_tran_dt", "tran_dt"))
     gap = whole_days(F.col("previous_dt"), F.col("tran_dt"))
@@ -101,17 +101,18 @@ def trailing_by_day(days: DataFrame) -> DataFrame:
     )
 
 
-def retention_by_cohort(eligible: DataFrame) -> DataFrame:
-    """For the merchants that started in each month, how many trade in each later month."""
-    months = (
-        eligible.where("tran_dt IS NOT NULL")
-        .select("lctn_id", *named(label=churn_label(), month=month_start(F.col("tran_dt"))))
-        .distinct()
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("lctn_id")))
-    )
+def trading_months(eligible: DataFrame) -> DataFrame:
+    """Each merchant, with its `label`, once for every `month` in which it traded."""
+    columns = named(label=churn_label(), month=month_start(F.col("tran_dt")))
+    return eligible.where("tran_dt IS NOT NULL").select("lctn_id", *columns).distinct()
+
+
+def retention_by_cohort(months: DataFrame) -> DataFrame:
+    """From `trading_months`: of the merchants that started in each month, how many trade in each later one."""
     from_start = Window.partitionBy("cohort_month").orderBy("months_since")
     return (
-        months.groupBy("cohort_month", (_month_no("month") - _month_no("cohort_month")).alias("months_since"))
+        months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("lctn_id")))
+        .groupBy("cohort_month", (_month_no("month") - _month_no("cohort_month")).alias("months_since"))
         .agg(*named(trading=F.count("*"), churned=F.sum("label")))
         .withColumn("cohort_size", F.first("trading").over(from_start))
         .withColumn("cohort_churned", F.first("churned").over(from_start))

@@ -13,7 +13,7 @@ from holdfast.functions.times import latest_as_text, month_start, time_constant
 from holdfast.operators import spans
 from holdfast.operators.features import labelled_features
 from holdfast.operators.ordering import latest_rows
-from holdfast.operators.skew import find_hot_keys, join_separately
+from holdfast.operators.skew import Separated, find_hot_keys
 from holdfast.operators.windows import BANDS, WINDOW_COLUMNS, age_band, band_edge, sum_bands, window_shares
 from holdfast.session import side_by_side
 from holdfast.sources.stored import MergedTable, StoredTable
@@ -76,7 +76,8 @@ class FeatureStore(WindowStore):
     """A window store that also keeps the labelled `features` of every merchant.
 
     `months` holds one span per merchant and month. A batch recomputes only the spans that it has rows in,
-    however late those are. Every merchant ages, so `features` is then rebuilt from the spans and windows.
+    however late those are, and merges only their merchants' months anew. All others keep the `lifetime` span
+    that is stored beside their features, and merely age.
     Eligibility is settled as rows arrive, so a store belongs to one version of the status table.
     """
 
@@ -88,8 +89,15 @@ class FeatureStore(WindowStore):
     def apply(self, eligible: DataFrame, batch: int) -> None:
         self._log(eligible, batch)
         side_by_side(self.spark, lambda: self._advance_windows(batch), lambda: self._renew_months(batch))
-        lifetimes = spans.merge(self.months.read().repartition("lctn_id"))
-        self.features.replace(labelled_features(lifetimes.join(self.windows.read(), "lctn_id")), batch)
+        profiles = self._lifetimes(batch).withColumn("lifetime", F.struct("*")).join(self.windows.read(), "lctn_id")
+        self.features.replace(labelled_features(profiles, "lifetime"), batch)
+
+    def _lifetimes(self, batch: int) -> DataFrame:
+        if not self.features.exists():
+            return spans.merge(self.months.read().repartition("lctn_id"))
+        touched = self.history.read_batch(batch).select("lctn_id").distinct()
+        untouched = self.features.read().select("lifetime.*").join(touched, "lctn_id", "left_anti")
+        return spans.merge(self.months.read(touched)).unionByName(untouched)
 
     def _renew_months(self, batch: int) -> None:
         if self.months.has_applied(batch):
@@ -97,8 +105,8 @@ class FeatureStore(WindowStore):
         touched = self.history.read_batch(batch).select(_MERCHANT_MONTH).distinct()
         months = [month for (month,) in touched.select("month").distinct().collect()]
         nearby = self.history.read().where(F.col("month").isin(months))
-        affected = join_separately(nearby, touched, _MERCHANT_MONTH, find_hot_keys(nearby, "lctn_id"))
-        renewed = spans.summarize(affected, month=F.col("month"))
+        histories = Separated.of(nearby, "lctn_id", find_hot_keys(nearby, "lctn_id")).partitioned("month")
+        renewed = spans.summarize(histories.join(touched, "month"), month=F.col("month"))
         self.months.upsert(renewed.withColumn("batch", F.lit(batch)), batch)
 
 

@@ -131,10 +131,10 @@ def with_features(profiles: DataFrame) -> DataFrame:
     return measured.fillna(0, FEATURES)
 
 
-def labelled_features(profiles: DataFrame) -> DataFrame:
-    """`lctn_id`, the features, `label`, `churn_status` and `reference_date`."""
+def labelled_features(profiles: DataFrame, *keep: str) -> DataFrame:
+    """`lctn_id`, the features, `label`, `churn_status`, `reference_date` and the `keep` columns."""
     label = churn_label().alias("label")
-    return with_features(profiles).select("lctn_id", *FEATURES, label, "churn_status", "reference_date")
+    return with_features(profiles).select("lctn_id", *FEATURES, label, "churn_status", "reference_date", *keep)
 
 
 def lifetime_features(ledger: Ledger) -> DataFrame:

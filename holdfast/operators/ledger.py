@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import days_before, latest_as_text, midnight, time_constant
-from holdfast.operators.skew import Separated, find_hot_keys, join_separately, salted_join
+from holdfast.operators.skew import Separated, find_hot_keys
 from holdfast.operators.status import labelled_merchants
 from holdfast.session import side_by_side
 
@@ -20,11 +20,6 @@ def within_cutoff(time: str = "tran_dt") -> Column:
     return F.isnull("churned_date") | (F.col(time) <= midnight(F.col("churned_date")))
 
 
-def keep_eligible(transactions: DataFrame, merchants: DataFrame, hot_merchants: list) -> DataFrame:
-    """The eligible transactions with their merchant's columns, repeats kept. Works on streams."""
-    return salted_join(transactions, merchants, "lctn_id", hot_merchants).where(within_cutoff())
-
-
 class Ledger:
     """Raw `transactions` together with the labelled `merchants` that decide which of them are eligible."""
 
@@ -64,19 +59,18 @@ class Ledger:
         It nearly always lies in the table's last days, a filter that reaches the scan. The whole history is
         joined only if those days hold no eligible row.
         """
-        end, hot = side_by_side(self.transactions.sparkSession, lambda: self._end, lambda: self.hot_merchants)
-        recent = self.transactions.where(F.col("tran_dt") >= days_before(end, RECENT_DAYS))
-        latest = _latest_time(keep_eligible(recent, self.merchants, hot)) or _latest_time(self.eligible())
-        return time_constant(latest)
+        side_by_side(self.transactions.sparkSession, lambda: self._end, lambda: self.hot_merchants)
+        eligible = self.eligible()
+        recent = eligible.where(eligible.tran_dt >= days_before(self._end, RECENT_DAYS))
+        return time_constant(_latest_time(recent) or _latest_time(eligible))
 
     def eligible(self) -> DataFrame:
         """The eligible transactions with their merchant's columns, repeats kept."""
-        return keep_eligible(self.transactions, self.merchants, self.hot_merchants)
+        return self._separated().join(self.merchants).where(within_cutoff()).together()
 
     def histories(self) -> Separated:
-        """The same rows, arranged for work that needs each merchant's transactions in time order."""
-        joined = join_separately(self.transactions, self.merchants, ["lctn_id"], self.hot_merchants)
-        return joined.where(within_cutoff())
+        """The same rows, arranged for work that needs each merchant's transactions together."""
+        return self._separated().partitioned().join(self.merchants).where(within_cutoff())
 
     def trading_merchants(self) -> DataFrame:
         """The merchants with an eligible transaction. If any of a merchant's rows is, its earliest one is."""
@@ -87,6 +81,9 @@ class Ledger:
         """Add `merchant_name` to one row per merchant. Spark drops the join if the name goes unused."""
         return per_merchant.join(self.merchants.select("lctn_id", "merchant_name"), "lctn_id", "left")
 
+    def _separated(self) -> Separated:
+        return Separated.of(self.transactions, "lctn_id", self.hot_merchants)
+
 
 def _latest_time(transactions: DataFrame) -> str | None:
     return transactions.agg(latest_as_text("tran_dt")).first()[0]

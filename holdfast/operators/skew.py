@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,24 +49,51 @@ def salted_join(
     return left.join(right, [key, "lane"], how).drop("lane")
 
 
-class Separated(NamedTuple):
-    """The rows of `ordinary` keys, which one task can sort, and those of the `hot` ones, if there are any."""
+@dataclass(frozen=True)
+class Separated:
+    """A table divided into the rows of `ordinary` keys and those of `hot` ones, if there are any.
 
+    An ordinary key fits in one task, which may sort it. Hot rows stay where they were read until an
+    aggregate has shrunk them.
+    """
+
+    key: str
+    hot_keys: Sequence
     ordinary: DataFrame
     hot: DataFrame | None
 
-    def where(self, condition: Column) -> Separated:
-        return Separated(*[None if rows is None else rows.where(condition) for rows in self])
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, hot_keys: Sequence) -> Separated:
+        """Rows without a key are left out, since they join with nothing."""
+        if all(value is None for value in hot_keys):
+            return cls(key, [], rows.where(F.isnotnull(key)), None)
+        hot = _is_hot(key, hot_keys)
+        return cls(key, hot_keys, rows.where(~hot), rows.where(hot))
+
+    def partitioned(self, *more_keys: str) -> Separated:
+        """Shuffle the ordinary rows by key, once for all the joins, windows and aggregates that follow."""
+        return replace(self, ordinary=self.ordinary.repartition(self.key, *more_keys))
+
+    def join(self, lookup: DataFrame, *more_keys: str) -> Separated:
+        """An inner join with a `lookup` that has few rows per key.
+
+        Only its rows for the hot keys are broadcast, and `find_hot_keys` bounds how many those are.
+        """
+        on = [self.key, *more_keys]
+        joined = replace(self, ordinary=self.ordinary.join(lookup, on))
+        if self.hot is None:
+            return joined
+        return replace(joined, hot=self.hot.join(F.broadcast(lookup.where(_is_hot(self.key, self.hot_keys))), on))
 
+    def where(self, condition: Column) -> Separated:
+        hot = None if self.hot is None else self.hot.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), hot=hot)
 
-def join_separately(rows: DataFrame, lookup: DataFrame, on: list[str], hot_keys: Sequence) -> Separated:
-    """An inner join for work that needs each key's rows in order. `hot_keys` are values of `on[0]`.
+    def together(self) -> DataFrame:
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
-    Ordinary rows come back partitioned by `on`, so the join, windows and aggregates share one shuffle.
-    Hot rows stay where they were read. `lookup` must be unique on `on` with few rows per hot key.
-    """
-    if not hot_keys:
-        return Separated(rows.repartition(*on).join(lookup, on), None)
-    hot = _is_hot(on[0], hot_keys)
-    ordinary = rows.where(~hot).repartition(*on).join(lookup, on)
-    return Separated(ordinary, rows.where(hot).join(F.broadcast(lookup.where(hot)), on))
+    def shrink(self, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply an `aggregate` that leaves few rows per key. If the input was partitioned, so is the result."""
+        if self.hot is None:
+            return aggregate(self.ordinary)
+        return aggregate(self.ordinary).unionByName(aggregate(self.hot).repartition(self.key))

@@ -4,71 +4,75 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named, or_zero
-from holdfast.functions.times import latest_as_text, month_start, whole_days
+from holdfast.functions.times import latest_as_text, month_start, time_constant, whole_days
 from holdfast.operators import spans
 from holdfast.operators.features import FEATURES, with_features
 from holdfast.operators.ledger import Ledger
+from holdfast.operators.skew import Separated
 from holdfast.operators.windows import BANDS, WINDOW_COLUMNS, sum_bands, window_totals
 
 # A row can be inside a window at the end of its own month and of this many later ones.
 _MONTHS_IN_REACH = BANDS[-1] // 28 + 1
 
+_SNAPSHOT = ["lctn_id", "month_end"]
 
-class _Calendar:
-    """Each trading month with its latest eligible time, as constant arrays with one element per month."""
+# Times are held as intervals since this one, which Spark subtracts without consulting a calendar.
+_ORIGIN = "TIMESTAMP_NTZ '1970-01-01'"
 
-    def __init__(self, ledger: Ledger):
-        month = month_start(F.col("tran_dt")).alias("month")
-        ends = ledger.eligible().where("tran_dt IS NOT NULL").groupBy(month).agg(latest_as_text("tran_dt"))
-        found = sorted(ends.withColumn("month", F.unix_date("month")).collect())
-        self.size = len(found)
-        self._months = F.lit([day for day, _ in found]).cast("array<int>")
-        self._ends = F.lit([end for _, end in found]).cast("array<timestamp_ntz>")
 
-    def position(self, month: Column) -> Column:
-        return F.array_position(self._months, F.unix_date(month)).cast("int")
+class _MonthEnds:
+    """The latest eligible time of each trading month, as constant arrays with one element per month."""
 
-    def each_end(self, first: Column, count: Column | int) -> Column:
+    def __init__(self, ledger: Ledger):
+        month = F.unix_date(month_start(F.col("tran_dt")))
+        dated = ledger.eligible().where("tran_dt IS NOT NULL")
+        found = sorted(dated.groupBy(month).agg(latest_as_text("tran_dt")).collect())
+        self.count = len(found)
+        self.position = F.array_position(F.lit([day for day, _ in found]).cast("array<int>"), month)
+        ends = [time_constant(end) - F.expr(_ORIGIN) for _, end in found]
+        self._ends = F.array(*ends).cast("array<interval day to second>")
+
+    def each(self, first: Column, count: Column | int) -> Column:
         """Repeats a row for the ends of `count` trading months from the position `first` on."""
         return F.explode(F.slice(self._ends, first, count))
 
 
 def monthly_snapshots(ledger: Ledger, months: Collection[date] | None = None) -> DataFrame:
     """`snapshot_month`, `lctn_id` and the features, for all trading months or those starting on `months`."""
-    calendar, snapshot_month = _Calendar(ledger), month_start(F.col("reference_date"))
-    is_wanted = F.lit(True) if months is None else snapshot_month.isin(list(months))
+    ends, dated = _MonthEnds(ledger), ledger.histories().where(F.isnotnull("tran_dt"))
+    reference = F.expr(_ORIGIN) + F.col("month_end")
+    is_wanted = F.lit(True) if months is None else month_start(reference).isin(list(months))
+    bands = dated.shrink(partial(_sum_bands_in_reach, ends=ends)).where(is_wanted)
     profiles = (
-        _lifetimes(ledger, calendar)
+        _lifetimes(dated, ends)
         .where(is_wanted)
-        .join(_windows(ledger, calendar).where(is_wanted), ["lctn_id", "reference_date"], "left")
-        .withColumns({name: or_zero(name) for name in WINDOW_COLUMNS})
+        .join(bands.groupBy(_SNAPSHOT).agg(*named(**window_totals())), _SNAPSHOT, "left")
+        .withColumns({"reference_date": reference} | {name: or_zero(name) for name in WINDOW_COLUMNS})
     )
-    return with_features(profiles).select(snapshot_month.alias("snapshot_month"), "lctn_id", *FEATURES)
+    return with_features(profiles).select(month_start(reference).alias("snapshot_month"), "lctn_id", *FEATURES)
 
 
-def _lifetimes(ledger: Ledger, calendar: _Calendar) -> DataFrame:
+def _lifetimes(histories: Separated, ends: _MonthEnds) -> DataFrame:
     """A running merge of each merchant's months, every result standing until the merchant trades again."""
-    dated = ledger.histories().where(F.isnotnull("tran_dt"))
-    so_far = spans.accumulate(spans.summarize(dated, position=calendar.position(month_start(F.col("tran_dt")))))
+    so_far = spans.accumulate(spans.summarize(histories, position=ends.position))
     in_order = Window.partitionBy(*spans.MERCHANT).orderBy("first_tx")
-    stands_for = F.lead("position", default=calendar.size + 1).over(in_order) - so_far.position
-    return so_far.withColumn("stands_for", stands_for).withColumn(
-        "reference_date", calendar.each_end(F.col("position"), F.col("stands_for"))
-    )
+    stands_for = F.lead("position", default=ends.count + 1).over(in_order) - so_far.position
+    standing = so_far.withColumn("stands_for", stands_for)
+    return standing.withColumn("month_end", ends.each(standing.position, standing.stands_for))
 
 
-def _windows(ledger: Ledger, calendar: _Calendar) -> DataFrame:
-    """Each transaction counted into the few snapshots whose windows can reach it."""
-    time, keys = F.col("tran_dt"), ["lctn_id", "reference_date"]
-    band = F.coalesce(*[F.when(F.col("age") <= band, band) for band in BANDS])
+def _sum_bands_in_reach(transactions: DataFrame, ends: _MonthEnds) -> DataFrame:
+    """Count each transaction into the few snapshots whose windows can reach it."""
     seen = (
-        ledger.eligible()
-        .withColumn("reference_date", calendar.each_end(calendar.position(month_start(time)), 1 + _MONTHS_IN_REACH))
-        .withColumn("age", whole_days(time, F.col("reference_date")))
+        transactions.withColumn("time", transactions.tran_dt - F.expr(_ORIGIN))
+        .withColumn("month_end", ends.each(ends.position, 1 + _MONTHS_IN_REACH))
+        .withColumn("age", whole_days(F.col("time"), F.col("month_end")))
     )
-    return sum_bands(seen, keys, band=band).where("band IS NOT NULL").groupBy(*keys).agg(*named(**window_totals()))
+    band = F.coalesce(*[F.when(seen.age <= band, band) for band in BANDS])
+    return sum_bands(seen.where(seen.age <= BANDS[-1]), _SNAPSHOT, band=band)

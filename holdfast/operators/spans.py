@@ -40,41 +40,45 @@ _POOLED_BY = {
 def summarize(histories: Separated, **periods: Column) -> DataFrame:
     """One span per merchant or, given a named period such as the month, per merchant and period.
 
-    A period must not recur once time has moved on. Ordinary merchants are sorted, each in one task. Hot ones
-    are never sorted: rows of one day are less than a whole day apart, so plain aggregates, which Spark
-    spreads over the cluster, give a span per day.
+    A period must not recur once time has moved on.
     """
-    keys, time = [*MERCHANT, *periods], F.col("tran_dt")
-    orderless = named(
-        first_tx=F.min(time),
-        last_tx=F.max(time),
-        dated_rows=F.count(time),
+    columns, keys = [*MERCHANT, *named(**periods), "tran_dt", "tran_am"], [*MERCHANT, *periods]
+    ordinary = _by_sorting(histories.ordinary.select(columns), keys)
+    if histories.hot is None:
+        return ordinary
+    return ordinary.unionByName(_without_sorting(histories.hot.select(columns), keys))
+
+
+def _orderless() -> list[Column]:
+    return named(
+        first_tx=F.min("tran_dt"),
+        last_tx=F.max("tran_dt"),
+        dated_rows=F.count("tran_dt"),
         tx_count=F.count("tran_am"),
         amount=F.sum("tran_am"),
         squares=F.regr_sxx("tran_am", "tran_am"),
     )
-    previous = F.lag(time).over(Window.partitionBy("lctn_id", *periods).orderBy(time))
-    ordinary = (
-        histories.ordinary.select(*MERCHANT, *named(**periods), time, "tran_am")
-        .withColumn("previous_dt", previous)
-        .withColumn("gap", whole_days(F.col("previous_dt"), time))
-        .groupBy(*keys)
-        .agg(
-            *orderless,
-            F.count_if(~time.eqNullSafe(F.col("previous_dt"))).alias("active_days"),
-            total("gap").alias("gap_days"),
-            F.max("gap").alias("max_gap_days"),
-        )
-    )
-    if histories.hot is None:
-        return ordinary
-    days = histories.hot.groupBy(*MERCHANT, *named(**periods), time.cast("date").alias("day")).agg(
-        *orderless,
-        F.count_distinct(time).alias("active_days"),
-        F.lit(0).alias("gap_days"),
-        F.when(F.count(time) > 1, 0).alias("max_gap_days"),
+
+
+def _by_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*[key for key in keys if key != "churn_status"]).orderBy("tran_dt")
+    paired = rows.withColumn("previous_dt", F.lag("tran_dt").over(in_order))
+    is_new_time = ~paired.tran_dt.eqNullSafe(paired.previous_dt)
+    ordered = named(active_days=F.count_if(is_new_time), gap_days=total("gap"), max_gap_days=F.max("gap"))
+    gaps = paired.withColumn("gap", whole_days(paired.previous_dt, paired.tran_dt))
+    return gaps.groupBy(*keys).agg(*_orderless(), *ordered)
+
+
+def _without_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of one day are less than a whole day apart, so plain aggregates give a span per day.
+
+    Spark combines equal times before the shuffle and spreads the distinct ones over the cluster.
+    """
+    within_day = named(
+        active_days=F.count_distinct("tran_dt"), gap_days=F.lit(0), max_gap_days=F.when(F.count("tran_dt") > 1, 0)
     )
-    return ordinary.unionByName(merge(days.repartition("lctn_id"), keys))
+    days = rows.groupBy(*keys, rows.tran_dt.cast("date").alias("day")).agg(*_orderless(), *within_day)
+    return merge(days.repartition("lctn_id"), keys)
 
 
 def merge(spans: DataFrame, keys: Sequence[str] = MERCHANT, **more: Column) -> DataFrame:

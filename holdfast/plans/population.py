@@ -28,12 +28,12 @@ def quiet_active_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants by the month they started: how many trade in each later month, and how many have churned."""
-    return activity.retention_by_cohort(open_ledger(spark, data_dir).eligible())
+    return activity.retention_by_cohort(open_ledger(spark, data_dir).histories().shrink(activity.trading_months))
 
 
 def daily_trailing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's trailing counts, volumes and volume trend on every day it traded."""
-    trailing = activity.trailing_by_day(activity.sum_days(open_ledger(spark, data_dir).eligible()))
+    trailing = activity.trailing_by_day(open_ledger(spark, data_dir).histories().shrink(activity.sum_days))
     shown = [name for name in WINDOW_COLUMNS if name != "tx_count_prev_30d"]
     return with_window_features(trailing).select("lctn_id", "tran_day", *shown, "volume_trend_30d")
 

@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Spares the transactions a sort where each partition of the merchants is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs that repeat a plan for every batch or tree level use more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",

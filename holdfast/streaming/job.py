@@ -7,8 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from holdfast.operators.ledger import Ledger, keep_eligible
-from holdfast.operators.skew import find_hot_keys
+from holdfast.operators.ledger import Ledger, within_cutoff
+from holdfast.operators.skew import find_hot_keys, salted_join
 from holdfast.operators.status import labelled_merchants
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import TRANSACTIONS
@@ -53,7 +53,8 @@ class TransactionJob(StreamJob):
     def eligible(self, feed: Feed) -> DataFrame:
         """The stream of eligible transactions. The files landed so far tell which merchants are hot."""
         hot_merchants = find_hot_keys(feed.so_far(self.columns), "lctn_id")
-        return keep_eligible(feed.stream(self.columns), self.merchants, hot_merchants)
+        labelled = salted_join(feed.stream(self.columns), self.merchants, "lctn_id", hot_merchants)
+        return labelled.where(within_cutoff())
 
 
 class MergingJob(TransactionJob):
