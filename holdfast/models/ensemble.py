@@ -1,7 +1,7 @@
 """Scoring and explaining merchants with models kept in a node table.
 
 The trees go to the merchants, so neither step shuffles. A model that is too large to send at once is
-applied a slice of its trees at a time, which is exact because outputs and Shapley values add up over trees.
+applied one slice at a time.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import as_rows, named
 from holdfast.models import shapley
 from holdfast.models.settings import BOOSTED, FOREST
+from holdfast.models.slicing import slice_model
 from holdfast.models.trees import Trees, from_nodes, raw_outputs, to_matrix, to_vectors
 from holdfast.operators.features import FEATURES, feature_vector
 from holdfast.session import SLICE_NODES, side_by_side
@@ -41,34 +42,21 @@ def probability(raw_output: Column, is_forest: Column | bool) -> Column:
 
 
 class Model:
-    """One model's rows of a node table, divided into ranges of tree ids that are small enough to send."""
+    """One model's rows of a node table, with a summary row for each of its `trees`."""
 
     def __init__(self, name: str, nodes: DataFrame, trees: Sequence[Row]):
         self.name = name
         self.nodes = nodes.where(nodes.model_name == name)
+        self.tree_ids = sorted(tree.tree_id for tree in trees)
         self.base_value = sum(tree.expected for tree in trees)
-        self._tree_ranges = _tree_ranges(trees, SLICE_NODES.of(nodes.sparkSession))
-        self._first_slice = self._load(self._tree_ranges[0])
+        sizes = {tree.tree_id: tree.size for tree in trees}
+        first, *self._later_slices = slice_model(self.nodes, sizes, SLICE_NODES.of(nodes.sparkSession))
+        self._first_slice = from_nodes(first.toArrow())
 
     def slices(self) -> Iterator[Trees]:
+        """Usually the whole model at once. Later slices are fetched only when their turn comes."""
         yield self._first_slice
-        yield from map(self._load, self._tree_ranges[1:])
-
-    def _load(self, tree_range: tuple[int, int]) -> Trees:
-        return from_nodes(self.nodes.where(self.nodes.tree_id.between(*tree_range)).toArrow())
-
-
-def _tree_ranges(trees: Sequence[Row], limit: int) -> list[tuple[int, int]]:
-    ranges, room = [], 0
-    for tree in trees:
-        if tree.size > limit:
-            raise ValueError(f"Tree {tree.tree_id} has {tree.size} nodes, more than {SLICE_NODES.key} allows")
-        if tree.size > room:
-            ranges.append((tree.tree_id, tree.tree_id))
-            room = limit
-        ranges[-1] = (ranges[-1][0], tree.tree_id)
-        room -= tree.size
-    return ranges
+        yield from (from_nodes(nodes.toArrow()) for nodes in self._later_slices)
 
 
 def load_models(nodes: DataFrame) -> list[Model]:

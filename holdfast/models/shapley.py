@@ -12,18 +12,23 @@ The integrand is a polynomial, so a few Gauss-Legendre points give the integral
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from holdfast.models.trees import Trees, add_rows
+from holdfast.operators.features import FEATURES
 
 _LEAVES_TRACED = 16_384
 _TESTS_AT_ONCE = 256
 _MERCHANTS_AT_ONCE = 512
 _ALWAYS_TABULATED = 256
 
+# Points and weights on [-1, 1], by the number of features on a path.
+_QUADRATURE = {n: np.polynomial.legendre.leggauss((n + 1) // 2) for n in range(1, len(FEATURES) + 1)}
+
 
 class _Paths(NamedTuple):
     """Leaves whose paths test equally many features. Passing means lower < feature value <= upper."""
@@ -39,12 +44,12 @@ def contributions(trees: Trees, values: np.ndarray) -> np.ndarray:
     """The Shapley value of every feature for every merchant, in the shape of `values`."""
     values = np.ascontiguousarray(values.T)
     total = np.zeros(values.shape)
-    for paths in _leaf_paths(trees, len(values)):
+    for paths in _leaf_paths(trees):
         leaves, tests = paths.feature.shape
         table = None
         if 2**tests <= max(values.shape[1], _ALWAYS_TABULATED):
             # A short path has fewer ways to pass and fail than there are merchants, so solve each way once.
-            bits = (1 << np.arange(tests, dtype=np.int32))[:, None]
+            bits = (1 << np.arange(tests, dtype=np.min_scalar_type(2**tests - 1)))[:, None]
             table = _earnings(paths, (np.arange(2**tests) & bits > 0)[None])
             table_rows = np.arange(leaves * tests).reshape(leaves, tests, 1) << tests
         owners = {feature: np.flatnonzero(paths.feature == feature) for feature in np.unique(paths.feature)}
@@ -55,7 +60,8 @@ def contributions(trees: Trees, values: np.ndarray) -> np.ndarray:
             if table is None:
                 earned = _earnings(paths, passed)
             else:
-                earned = table.take(table_rows + (passed * bits).sum(axis=1, keepdims=True, dtype=np.int32))
+                way = (passed.view(np.uint8) * bits).sum(axis=1, keepdims=True, dtype=bits.dtype)
+                earned = table.take(table_rows + way.astype(np.intp))
             earned = earned.reshape(leaves * tests, -1)
             for feature, rows in owners.items():
                 total[feature, some] += add_rows(earned[rows])
@@ -64,7 +70,7 @@ def contributions(trees: Trees, values: np.ndarray) -> np.ndarray:
 
 def _earnings(paths: _Paths, passed: np.ndarray) -> np.ndarray:
     """The module's formula by leaf, tested feature and column of `passed`."""
-    points, weights = np.polynomial.legendre.leggauss((paths.share.shape[1] + 1) // 2)
+    points, weights = _QUADRATURE[paths.share.shape[1]]
     points, weights = (points + 1) / 2, weights / 2 * paths.value[:, None, None]
     share = paths.share[..., None]
     failing = share * (1 - points)
@@ -74,13 +80,13 @@ def _earnings(paths: _Paths, passed: np.ndarray) -> np.ndarray:
     return np.where(passed, (weights * (1 - share) / passing) @ product, (weights / (points - 1)) @ product)
 
 
-def _leaf_paths(trees: Trees, feature_count: int) -> Iterator[_Paths]:
+def _leaf_paths(trees: Trees) -> Iterator[_Paths]:
     """Walk from every leaf up to its root, joining repeated tests of a feature into one."""
     is_leaf = trees.left == np.arange(len(trees.left))
     all_leaves = np.flatnonzero(is_leaf & (trees.parent >= 0) & (trees.value != 0))
     for start in range(0, len(all_leaves), _LEAVES_TRACED):
         leaves = all_leaves[start : start + _LEAVES_TRACED]
-        lower, upper, share = (np.full((len(leaves), feature_count), x) for x in (-np.inf, np.inf, 1.0))
+        lower, upper, share = (np.full((len(leaves), len(FEATURES)), x) for x in (-np.inf, np.inf, 1.0))
         is_tested = np.zeros(share.shape, bool)
         path, node = np.arange(len(leaves)), leaves
         while node.size:
@@ -97,7 +103,7 @@ def _leaf_paths(trees: Trees, feature_count: int) -> Iterator[_Paths]:
         lengths = is_tested.sum(axis=1)
         for length in np.unique(lengths):
             alike = np.flatnonzero(lengths == length)
-            for some in np.array_split(alike, -(-len(alike) * length // _TESTS_AT_ONCE)):
+            for some in np.array_split(alike, math.ceil(len(alike) * length / _TESTS_AT_ONCE)):
                 feature = np.nonzero(is_tested[some])[1].reshape(-1, length)
                 test = (some[:, None], feature)
                 yield _Paths(trees.value[leaves[some]], feature, lower[test], upper[test], share[test])

@@ -31,7 +31,7 @@ class Tests(Protocol):
 
 
 class Trees(NamedTuple):
-    """Whole trees of one model, by rising tree id. `value` includes the tree's weight."""
+    """Trees of one model, by rising tree id. `value` includes the tree's weight."""
 
     node_id: pa.Array
     root_tree_id: np.ndarray
@@ -48,8 +48,8 @@ class Trees(NamedTuple):
 def from_nodes(nodes: pa.Table) -> Trees:
     """Lay out the rows of a node table, which may come in any order.
 
-    Damage does not stop a walk: without a threshold everyone goes right, and a missing feature, child or
-    leaf value ends the walk with nothing added.
+    A branch that is not among the rows adds nothing, and neither does a node without a feature or leaf value.
+    At a node without a threshold everyone goes right.
     """
     levels = list(_levels(nodes))
     nodes, roots = pa.concat_tables(levels), levels[0]

@@ -54,5 +54,7 @@ def _latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def _apply_changes(rows: DataFrame) -> DataFrame:
-    changed = _latest_changes(rows.where("update_id IS NOT NULL"))
-    return rows.where("update_id IS NULL").join(changed, "merchant_id", "left_anti").unionByName(changed)
+    changes = rows.where("update_id IS NOT NULL")
+    # With no aggregate below the join, adaptive execution can split an id that has very many conflicting rows.
+    untouched = rows.where("update_id IS NULL").join(changes, "merchant_id", "left_anti")
+    return untouched.unionByName(_latest_changes(changes))

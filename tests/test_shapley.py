@@ -15,9 +15,12 @@ from holdfast.models.ensemble import explain, load_model, load_models
 from holdfast.models.trees import from_nodes, raw_outputs
 from holdfast.operators.explanations import with_drivers
 from holdfast.operators.features import FEATURES
-from holdfast.sources.tables import SchemaError
+from holdfast.plans import explanation, scoring
+from holdfast.session import SLICE_NODES
+from holdfast.sources.tables import SchemaError, read_nodes
 from tests import samples
-from tests.comparing import local
+from tests.comparing import assert_same_rows, local, run_sql
+from tests.test_queries_match_sql import SQL
 
 # A forest of two trees, the first of which tests one feature twice on a path.
 FOREST = [
@@ -116,6 +119,18 @@ def test_hand_made_forest(spark):
     )
 
 
+def test_trees_larger_than_a_slice_are_cut_without_changing_results(spark, tmp_path):
+    boosted = [(node + 100, "boosted", tree + 2, *rest) for node, _, tree, *rest in FOREST if tree == 0]
+    boosted = [(*row[:6], *[child and child + 100 for child in row[6:8]], *row[8:]) for row in boosted]
+    data_dir = samples.write_tables(tmp_path, samples.odd_tables() | {"ensemble_nodes": FOREST + boosted})
+    session = spark.newSession()
+    session.conf.set(SLICE_NODES.key, "6")
+
+    assert [len(list(model.slices())) for model in load_models(read_nodes(session, data_dir))] == [2, 3]
+    for query in (explanation.shapley_values, scoring.node_population, scoring.boosting_stage_curve):
+        assert_same_rows(query(session, data_dir), run_sql(data_dir, SQL[query]))
+
+
 def test_unusable_models_are_refused(spark):
     nodes = samples.frame(spark, "ensemble_nodes", FOREST)
     with pytest.raises(SchemaError, match="tests 'shoe_size', which is not a feature"):
