@@ -64,7 +64,8 @@ class LevelTraining:
         folds = len({fit.held_out for fit in fits})
         per_fold = math.ceil(max(merchants / PARTITION_MERCHANTS, core_count(self._spark) / folds))
         self._partitions, self._binned_columns = folds * per_fold, rows.columns
-        spread = rows.repartitionById(self._partitions, (rows.held_out * per_fold + F.pmod("lot", per_fold)).cast("int"))
+        partition = rows.held_out * per_fold + F.pmod("lot", per_fold)
+        spread = rows.repartitionById(self._partitions, partition.cast("int"))
         self._rows = materialize(spread.withColumns(dict.fromkeys(self._outputs.values(), F.lit(0.0))))
         self._table = StoredTable(self._spark, new_folder(self._spark, "training"))
 

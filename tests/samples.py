@@ -57,8 +57,8 @@ ODD_NAMES = [
     "#hash",
     '"',
     '""',
-    "Café 北京 🙂",
-    "﻿marked",
+    "Cafe\u0301 北京 🙂",
+    "\ufeffmarked",
     "x" * 5000,
 ]
 
@@ -221,7 +221,7 @@ def _odd_status(chance: random.Random) -> list[tuple]:
         *[(key, "odd transactions", "active", None) for key in (11, 12, 13, 14)],
         (15, "left before trading", "churn", "2020-01-01"),
         *[(16, f"conflict {number % 25}", "active", None) for number in range(40)],
-        (17, "Café", "active", None),
+        (17, "Cafe\u0301", "active", None),
         (17, "Café", "active", None),
         *[(None, "no id", "active", None)] * 2,
         (HOT_MERCHANT, "hot", "active", "2024-06-28"),

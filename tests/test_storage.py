@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from itertools import product
 from pathlib import Path
 from unittest import mock
 
@@ -74,8 +75,9 @@ def test_pending_batches_are_combined_on_reading_and_folded_in_later(spark, tmp_
 
 
 def test_delimited_text_reads_back_without_loss(spark, tmp_path):
-    names = [(name, number, 1 / (number + 3), name) for number, name in enumerate(samples.ODD_NAMES)]
-    rows = spark.createDataFrame(names, "first string, id bigint, share double, last string")
+    names = [*samples.ODD_NAMES, *map("".join, product(["", *'\0\r\n",\\# a'], repeat=3))]
+    values = [(name, number, 1 / (number + 3), name) for number, name in enumerate(names)]
+    rows = spark.createDataFrame(values, "first string, id bigint, share double, last string")
     export = DelimitedTable(spark, str(tmp_path)).replace(rows).replace(rows)
 
     assert_same_rows(export.read(), rows, tolerance=0)
@@ -83,7 +85,7 @@ def test_delimited_text_reads_back_without_loss(spark, tmp_path):
     for path in tmp_path.rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as lines:
             seen += [row["last"] for row in csv.DictReader(lines)]
-    assert sorted(seen) == sorted(name or "" for name in samples.ODD_NAMES)
+    assert sorted(seen) == sorted(name or "" for name in names)
 
 
 def test_export_files_are_loaded_once_with_their_verdicts(spark, tmp_path):
