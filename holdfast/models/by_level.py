@@ -24,7 +24,7 @@ from holdfast.models.by_task import SCORED_COLUMNS, Piece, TaskTraining
 from holdfast.models.growth import Fit, Grove, Splits, best_splits
 from holdfast.models.settings import FOREST, UNLIMITED, Setting
 from holdfast.operators.features import FEATURES
-from holdfast.session import TASK_MERCHANTS, core_count
+from holdfast.session import TASK_MERCHANTS, core_count, shuffle_width
 from holdfast.sources.scratch import materialize, new_folder
 from holdfast.sources.stored import StoredTable
 
@@ -40,6 +40,9 @@ GROVE_TREES = 32
 # ... and in all the groves of one job, which are sent with it.
 WAVE_NODES = 128 * GROVE_NODES
 
+# Each deep tree shuffles every merchant once. One job shuffles about this many rows per partition at most.
+HANDOVER_ROWS = 5_000_000
+
 # No task adds up more than about this many histograms of one grove.
 FAN_IN = 64
 
@@ -57,7 +60,7 @@ class LevelTraining:
         self._spark, self._fits, self._merchants = rows.sparkSession, fits, merchants
         self._is_forest = fits[0].setting().kind == FOREST
         # A node's size counts drawn merchants, which are about half of those that reach it.
-        self._small_node = TASK_MERCHANTS.of(self._spark) // 2
+        self._small_node = math.ceil(TASK_MERCHANTS.of(self._spark) / 2)
         names = dict.fromkeys(name for fit in fits for name in fit.settings)
         self._outputs = {name: f"output_{number}" for number, name in enumerate(names)}
 
@@ -102,23 +105,28 @@ class LevelTraining:
             for number in range(max(fit.setting().trees for fit in self._fits)):
                 yield [Grove(fit, [number]) for fit in self._fits if number < fit.setting().trees]
             return
-        wave, room = [], WAVE_NODES
+        wave, room = [], 1.0
+        for grove, share in self._forest_groves():
+            if wave and share > room:
+                yield wave
+                wave, room = [], 1.0
+            wave.append(grove)
+            room -= share
+        yield wave
+
+    def _forest_groves(self) -> Iterator[tuple[Grove, float]]:
+        """All trees in groves, each with the share of a job's nodes or shuffled rows that it takes up."""
+        shuffle_share = self._merchants / (HANDOVER_ROWS * shuffle_width(self._spark))
         for fit in self._fits:
             waiting = range(fit.setting().trees)
             while waiting:
-                per_tree = self._widest_level(fit.setting(waiting[0]))
-                numbers = waiting[: min(max(GROVE_NODES // per_tree, 1), GROVE_TREES)]
-                if room <= 0:
-                    yield wave
-                    wave, room = [], WAVE_NODES
-                wave.append(Grove(fit, numbers))
-                waiting, room = waiting[len(numbers) :], room - per_tree * len(numbers)
-        yield wave
-
-    def _widest_level(self, setting: Setting) -> int:
-        if is_deep(setting):
-            return SHARED_LEVELS * (1 + self._merchants // max(self._small_node, 1))
-        return 2 ** (setting.max_depth - 1)
+                setting = fit.setting(waiting[0])
+                nodes, share = 2 ** (setting.max_depth - 1), 0.0
+                if is_deep(setting):
+                    nodes, share = SHARED_LEVELS * (1 + self._merchants // self._small_node), shuffle_share
+                numbers = waiting[: min(max(GROVE_NODES // nodes, 1), GROVE_TREES)]
+                yield Grove(fit, numbers), len(numbers) * max(nodes / WAVE_NODES, share)
+                waiting = waiting[len(numbers) :]
 
     def _grow(self, wave: list[Grove]) -> list[np.ndarray]:
         """Grow the groves level by level. Returns, for each, the small nodes that are left unfinished."""

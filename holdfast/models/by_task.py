@@ -28,6 +28,7 @@ from holdfast.sources.tables import NODES
 NODE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in NODES.items())
 SCORED_COLUMNS = ["lctn_id", "label", "fold"]
 
+_PIECES_PER_CORE = 2
 _TASKS_PER_SLOT = 8
 _TYPICAL_FULL_DEPTH = 14
 
@@ -61,9 +62,9 @@ class TaskTraining:
             raise ValueError(f"{merchants} merchants are too many for one task")
         folds = sorted({fit.held_out for fit in fits})
         if fits[0].setting().kind == FOREST:
-            shares = math.ceil(cores / len(fits))
+            shares = math.ceil(_PIECES_PER_CORE * cores / len(fits))
             planned = [(piece, [fit.held_out]) for fit in fits for piece in _divide(fit, shares)]
-        elif len(fits) >= 2 * cores * len(folds) and merchants * len(folds) <= limit:
+        elif len(fits) >= _PIECES_PER_CORE * cores * len(folds) and merchants * len(folds) <= limit:
             planned = [(*_divide(fit, 1), folds) for fit in fits if fit.held_out == folds[0]]
         else:
             planned = [(*_divide(fit, 1), [fit.held_out]) for fit in fits]

@@ -61,18 +61,20 @@ class Model:
 
 def load_models(nodes: DataFrame) -> list[Model]:
     """Every model of a node table, after checking its size and that the features it tests exist."""
+    is_unknown = ~nodes.feature.isin(*FEATURES)
     checks = named(
         size=F.count("*"),
         expected=F.expr(TREE_EXPECTATION),
-        unknown=F.max(F.when(~nodes.feature.isin(*FEATURES), nodes.feature)),
+        unknown=F.count_if(is_unknown),
         incomplete=F.count_if(F.expr(_IS_INCOMPLETE)),
     )
     by_model: dict[str, list[Row]] = {}
     for tree in sorted(nodes.groupBy("model_name", "tree_id").agg(*checks).collect()):
         if tree.model_name not in (FOREST, BOOSTED):
             raise SchemaError(f"Model {tree.model_name!r} is neither {FOREST!r} nor {BOOSTED!r}")
-        if tree.unknown is not None:
-            raise SchemaError(f"Model {tree.model_name!r} tests {tree.unknown!r}, which is not a feature")
+        if tree.unknown:
+            node = nodes.where(is_unknown).first()
+            raise SchemaError(f"Model {node.model_name!r} tests {node.feature!r}, which is not a feature")
         by_model.setdefault(tree.model_name, []).append(tree)
     for name, trees in by_model.items():
         if incomplete := sum(tree.incomplete for tree in trees):

@@ -56,7 +56,7 @@ def _orderless() -> list[Column]:
         dated_rows=F.count("tran_dt"),
         tx_count=F.count("tran_am"),
         amount=F.sum("tran_am"),
-        squares=F.regr_sxx("tran_am", "tran_am"),
+        squares=F.var_pop("tran_am") * F.count("tran_am"),
     )
 
 
