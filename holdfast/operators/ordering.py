@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named, or_zero
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize, small_table
 
 Order = Sequence[str | Column]
 
@@ -34,10 +34,12 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add `name`, counting from 1 along a total `order`. The result is sorted that way."""
     ranged = into_ranges(rows, order).sortWithinPartitions(*order)
     placed = materialize(ranged.withColumn("place", F.monotonically_increasing_id()))
-    # There is one of these rows per shuffle partition, however large the table is.
-    ranges = placed.groupBy("range_no").agg(*named(size=F.count("*"), first_place=F.min("place")))
-    shift = or_zero(F.sum("size").over(earlier_rows([], ["range_no"]))) + 1 - ranges.first_place
-    shifted = placed.join(F.broadcast(ranges.select("range_no", shift.alias("shift"))), "range_no")
+    # There is one range per shuffle partition, however large the table is.
+    shifts, passed = [], 0
+    for range_no, size, first in sorted(placed.groupBy("range_no").agg(F.count("*"), F.min("place")).collect()):
+        shifts.append({"range_no": range_no, "shift": passed + 1 - first})
+        passed += size
+    shifted = placed.join(F.broadcast(small_table(rows.sparkSession, shifts, "range_no int, shift bigint")), "range_no")
     return shifted.select(*rows.columns, (F.col("place") + F.col("shift")).alias(name))
 
 
@@ -75,8 +77,8 @@ def with_earlier(
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
     """The first `count` rows along `order`, numbered from 1 in `name`. Only those rows meet in one task."""
-    number = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(count).withColumn(name, number)
+    first = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn(name, F.monotonically_increasing_id() + 1)
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,17 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named
-from holdfast.operators import metrics
-from holdfast.operators.comparison import IS_FOLD, IS_HOLDOUT, compare_models, evaluation_reports, summary_table
+from holdfast.operators import comparison, metrics
+from holdfast.operators.comparison import EVAL_SET, IS_FOLD, IS_HOLDOUT, MODEL
 from holdfast.plans.inputs import output_folder
 from holdfast.sources.scratch import materialize
 from holdfast.sources.stored import publish
 from holdfast.sources.tables import read_predictions
 
-RUN = ("run_date",)
-MODEL = (*RUN, "model_name")
-EVAL_SET = (*MODEL, "eval_set")
-
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_predictions(spark, data_dir).where(metrics.IS_USABLE)
@@ -40,9 +36,9 @@ def evaluation_report_run(spark: SparkSession, data_dir: str, output_dir: str |
     usable = logged.where(metrics.IS_USABLE)
     aucs = materialize(metrics.area_under_roc(usable, EVAL_SET))
     counts = named(logged=F.count("*"), ignored=F.count("*") - F.count_if(F.expr(metrics.IS_USABLE)))
-    reports = evaluation_reports(aucs, usable.where(IS_HOLDOUT), RUN)
+    reports = comparison.evaluation_reports(aucs, usable.where(IS_HOLDOUT))
     publish({**reports, "ignored_rows": logged.groupBy(*MODEL).agg(*counts)}, output_folder(spark, output_dir))
-    return compare_models(aucs, RUN)
+    return comparison.compare_models(aucs)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +73,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's comparison table: three AUC measures for the two models, as numbers and as text."""
-    return summary_table(compare_models(roc_auc(spark, data_dir), RUN), RUN)
+    return comparison.summary_table(comparison.compare_models(roc_auc(spark, data_dir)))
 
 
 def tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from holdfast.sources.files import Folder
+from holdfast.sources.stored import StoredTable
+
 KEY = "key"
 MONEY = "decimal(18,2)"
 
@@ -85,8 +88,13 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, columns: dict[str, str]) -> DataFrame:
-    """Read and check one table of a data folder."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), columns, table)
+    """Read and check one table of a data folder. That may also be a folder that a job has published to."""
+    if Folder(spark, data_dir).exists(f"{table}.parquet"):
+        return conform(spark.read.parquet(table_path(data_dir, table)), columns, table)
+    published = StoredTable(spark, f"{data_dir}/{table}")
+    if not published.exists():
+        raise FileNotFoundError(f"{table_path(data_dir, table)} does not exist")
+    return conform(published.read(), columns, table)
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
