@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import as_rows, total
-from holdfast.functions.times import latest_as_text, month_start, time_constant
+from holdfast.functions.times import month_start, time_constant
 from holdfast.operators import spans
 from holdfast.operators.features import labelled_features
 from holdfast.operators.ordering import latest_rows
@@ -29,7 +29,8 @@ class WindowStore:
     """A log of eligible transactions in `history`, and every merchant's exact window totals in `windows`.
 
     A batch adds its own rows to the totals. Of the earlier rows it reads only those that the advancing
-    reference time pushes over a window edge: after a day, one day's rows per edge.
+    reference time pushes over a window edge: after a day, one day's rows per edge. Batches whose rows have
+    all left the longest window are dropped from the log.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,12 +45,12 @@ class WindowStore:
         """
         self._log(eligible, batch)
         self._advance_windows(batch)
+        self._drop_expired()
 
-    def reference_time(self) -> Column:
+    def _reference_time(self) -> Column:
         """The latest time of all batches so far, as a constant."""
-        if not self.windows.exists():
-            return time_constant(None)
-        return time_constant(self.windows.read().agg(latest_as_text("reference_date")).first()[0])
+        row = self.windows.exists() and self.windows.read().select(F.col("reference_date").cast("string")).first()
+        return time_constant(row[0] if row else None)
 
     def _log(self, eligible: DataFrame, batch: int) -> None:
         month = F.coalesce(F.unix_date(month_start(F.col("tran_dt"))), F.lit(_NO_MONTH))
@@ -60,8 +61,8 @@ class WindowStore:
     def _advance_windows(self, batch: int) -> None:
         if self.windows.has_applied(batch):
             return
-        arrived, before = self.history.read_batch(batch), self.reference_time()
-        now = F.greatest(before, time_constant(arrived.agg(latest_as_text("tran_dt")).first()[0]))
+        arrived, before = self.history.read_batch(batch), self._reference_time()
+        now = time_constant(arrived.agg(F.greatest(F.max("tran_dt"), before).cast("string")).first()[0])
         parts = sum_bands(arrived, band=age_band(now))
         if self.windows.exists():
             parts = parts.unionByName(_moves(self.history.read_without(batch), before, now))
@@ -71,9 +72,16 @@ class WindowStore:
         totals = parts.groupBy("lctn_id").agg(*[total(name).alias(name) for name in WINDOW_COLUMNS])
         self.windows.replace(totals.withColumn("reference_date", now), batch)
 
+    def _drop_expired(self) -> None:
+        is_in_reach = F.col("tran_dt") > band_edge(self._reference_time())
+        for batch in self.history.batches():
+            if not self.history.read_batch(batch).where(is_in_reach).isEmpty():
+                break
+            self.history.drop_batch(batch)
+
 
 class FeatureStore(WindowStore):
-    """A window store that also keeps the labelled `features` of every merchant.
+    """A window store that keeps its whole history, and with it the labelled `features` of every merchant.
 
     `months` holds one span per merchant and month. A batch recomputes only the spans that it has rows in,
     however late those are, and merges only their merchants' months anew. All others keep the `lifetime` span

@@ -16,13 +16,13 @@ class StatusStore:
     """Statuses under `<folder>/status`, and changes that cannot be applied under `<folder>/quarantine`.
 
     A changed merchant's row remembers the change that made it, and a deleted merchant leaves such a row
-    behind. Changes may therefore arrive twice, in any order and in any batches. By default every merge
-    rewrites the table; frequent small merges should allow some `pending` batches instead.
+    behind. Changes may therefore arrive twice, in any order and in any batches. An `eager` store rewrites
+    the table in every merge, which suits rare and large ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, pending: int = 0):
-        self._table = MergedTable(spark, f"{folder}/status", _apply_changes, pending)
-        self.quarantine = MergedTable(spark, f"{folder}/quarantine", lambda rows: rows.distinct(), pending)
+    def __init__(self, spark: SparkSession, folder: str, eager: bool = True):
+        self._table = MergedTable(spark, f"{folder}/status", _apply_changes, eager)
+        self.quarantine = MergedTable(spark, f"{folder}/quarantine", lambda rows: rows.distinct(), eager)
 
     def start_from(self, status: DataFrame) -> StatusStore:
         """Fill a new store with the distinct status rows that have an id. An existing one is left alone."""

@@ -44,6 +44,9 @@ TASK_MERCHANTS = Limit("spark.holdfast.taskMerchants", 250_000)
 # The most tree nodes, at about 75 bytes each, that are sent to the scoring tasks at once.
 SLICE_NODES = Limit("spark.holdfast.sliceNodes", 2_000_000)
 
+# How many batches may wait beside a stored table before it is rewritten with them folded in.
+PENDING_BATCHES = Limit("spark.holdfast.pendingBatches", 16)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Results do not depend on them; any session works."""

@@ -15,15 +15,12 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from holdfast.session import side_by_side
+from holdfast.session import PENDING_BATCHES, side_by_side
 from holdfast.sources.files import Folder
 from holdfast.sources.scratch import small_table
 
 ROWS_PER_FILE = 10_000_000
 
-# How many batches may wait beside a table before it is rewritten with them folded in.
-PENDING_BATCHES = 16
-
 
 @dataclass
 class _Manifest:
@@ -66,6 +63,10 @@ class StoredTable:
         """The current rows."""
         return self._read(lambda part: True)
 
+    def batches(self) -> list[int]:
+        """The numbers of the appended batches, oldest first."""
+        return [int(part.removeprefix("batch-")) for part in self._latest().parts if part.startswith("batch-")]
+
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that were appended as `batch`."""
         return self._read(lambda part: part == f"batch-{batch}")
@@ -78,7 +79,7 @@ class StoredTable:
         """Make `rows` the whole table."""
         if not self.has_applied(batch):
             before = self._latest()
-            self._commit(before, rows, {"all": self._write(self._writer(rows))}, batch)
+            self._commit(before, rows.schema, {"all": self._write(self._writer(rows))}, batch)
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
@@ -87,9 +88,15 @@ class StoredTable:
             before = self._latest()
             rows = rows.to(StructType.fromJson(before.schema)) if before.version else rows
             part = f"append-{before.version}" if batch is None else f"batch-{batch}"
-            self._commit(before, rows, before.parts | {part: self._write(self._writer(rows))}, batch)
+            self._commit(before, rows.schema, before.parts | {part: self._write(self._writer(rows))}, batch)
         return self
 
+    def drop_batch(self, batch: int) -> None:
+        """Take the rows of an appended batch out of the table without rewriting any others."""
+        before = self._latest()
+        parts = {part: place for part, place in before.parts.items() if part != f"batch-{batch}"}
+        self._commit(before, StructType.fromJson(before.schema), parts, None)
+
     def replace_parts(self, rows: DataFrame, column: str, parts: Collection[str] | None = None) -> StoredTable:
         """For a table divided by a number or date `column`: replace the named `parts`, or all of them.
 
@@ -104,7 +111,7 @@ class StoredTable:
             if child.startswith("part=")
         }
         kept = {part: place for part, place in before.parts.items() if parts is not None and part not in parts}
-        self._commit(before, rows, kept | written, None)
+        self._commit(before, rows.schema, kept | written, None)
         return self
 
     def _reader(self) -> DataFrameReader:
@@ -143,9 +150,9 @@ class StoredTable:
             self._seen = self._manifest(version)
         return self._seen
 
-    def _commit(self, before: _Manifest, rows: DataFrame, parts: dict[str, str], batch: int | None) -> None:
-        schema = rows.schema.toNullable().jsonValue()
-        after = _Manifest(before.version + 1, schema, parts, before.batch if batch is None else batch)
+    def _commit(self, before: _Manifest, schema: StructType, parts: dict[str, str], batch: int | None) -> None:
+        last_batch = before.batch if batch is None else batch
+        after = _Manifest(before.version + 1, schema.toNullable().jsonValue(), parts, last_batch)
         self.folder.create_text(_manifest_name(after.version), json.dumps(asdict(after)))
         self._seen = after
         oldest_kept = after.version - self.versions_kept + 1
@@ -156,24 +163,19 @@ class StoredTable:
 class MergedTable(StoredTable):
     """A keyed table that takes upserts at the cost of the batch, not of the table.
 
-    `combine` reduces the rows of a key, old and new, to its current ones. Up to `pending` batches wait
-    beside the table and are combined with it when it is read; the next one folds them all in.
+    `combine` reduces the rows of a key, old and new, to its current ones. A few batches wait beside the table
+    and are combined with it when it is read; the next one folds them all in. An `eager` table, for rare and
+    large batches, folds in every one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        combine: Callable[[DataFrame], DataFrame],
-        pending: int = PENDING_BATCHES,
-    ):
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], eager: bool = False):
         super().__init__(spark, path)
         self.combine = combine
-        self.pending = pending
+        self._may_wait = 0 if eager else PENDING_BATCHES.of(spark)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         """Merge in `rows`, which must already be combined among themselves."""
-        if len(self.locations()) <= self.pending:
+        if len(self.locations()) <= self._may_wait:
             return self.append(rows, batch)
         return self.replace(self.combine(super().read().unionByName(rows)), batch)
 

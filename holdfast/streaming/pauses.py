@@ -56,7 +56,7 @@ class SilenceSpells(MergingJob):
     def __init__(self, status: DataFrame, folder: str):
         super().__init__(status, folder)
         without_silence = partial(merge_stretches, longest_pause=SILENCE_DAYS)
-        self.stretches = MergedTable(self.spark, f"{folder}/stretches", without_silence, pending=0)
+        self.stretches = MergedTable(self.spark, f"{folder}/stretches", without_silence, eager=True)
         self.table = StoredTable(self.spark, f"{folder}/silence_spells")
 
     def merge(self, eligible: DataFrame, batch: int) -> None:

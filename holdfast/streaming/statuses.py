@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.operators.status_store import StatusStore
-from holdfast.sources.stored import PENDING_BATCHES
 from holdfast.sources.tables import STATUS_UPDATES
 from holdfast.streaming.feed import Feed
 from holdfast.streaming.job import StreamJob
@@ -17,7 +16,7 @@ class StatusChanges(StreamJob):
 
     def __init__(self, status: DataFrame, folder: str):
         super().__init__(status.sparkSession, folder)
-        self.store = StatusStore(self.spark, folder, PENDING_BATCHES).start_from(status)
+        self.store = StatusStore(self.spark, folder, eager=False).start_from(status)
 
     def sink(self, feed: Feed) -> DataStreamWriter:
         return feed.stream(STATUS_UPDATES).writeStream.foreachBatch(self.store.merge)

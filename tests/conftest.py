@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from holdfast.session import HOT_KEY_ROWS, SLICE_NODES, TASK_MERCHANTS, build_session
+from holdfast.session import HOT_KEY_ROWS, PENDING_BATCHES, SLICE_NODES, TASK_MERCHANTS, build_session
 from tests import samples
 
 
@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
         "spark.buffer.pageSize": "1m",
         # A zone with daylight saving time, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
@@ -36,6 +37,7 @@ def at_scale(spark) -> SparkSession:
         HOT_KEY_ROWS.key: "1",
         TASK_MERCHANTS.key: "120",
         SLICE_NODES.key: "90",
+        PENDING_BATCHES.key: "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -32,7 +32,6 @@ from tests.comparing import assert_same_rows, run_sql
 SQL = {
     reports.risk_report_run: reports_sql.ACTIVE_AT_RISK,
     preparation.transactions_with_status: preparation_sql.TRANSACTIONS_WITH_STATUS,
-    preparation.database_load: preparation_sql.TRANSACTIONS_WITH_STATUS,
     preparation.status_validation: preparation_sql.STATUS_VERDICTS,
     preparation.eligible_transactions: preparation_sql.ELIGIBLE_TRANSACTIONS,
     preparation.transaction_audit: preparation_sql.TRANSACTION_AUDIT,

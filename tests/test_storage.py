@@ -60,18 +60,18 @@ def test_reading_before_publishing_is_an_error(spark, tmp_path):
         read_published(spark, str(tmp_path), "features")
 
 
-def test_pending_batches_are_combined_on_reading_and_folded_in_later(spark, tmp_path):
+def test_pending_batches_are_combined_on_reading_and_folded_in_later(at_scale, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
 
-    table, folders = MergedTable(spark, str(tmp_path), add_up, pending=2), []
-    for batch in range(5):
-        rows = spark.range(batch + 1).withColumn("amount", F.lit(1).cast("decimal(18,2)"))
+    table, folders = MergedTable(at_scale, str(tmp_path), add_up), []
+    for batch in range(4):
+        rows = at_scale.range(batch + 1).withColumn("amount", F.lit(1).cast("decimal(18,2)"))
         folders.append(len(table.upsert(rows, batch).upsert(rows, batch).locations()))
 
-    assert folders == [1, 2, 3, 1, 2]
-    assert dict(table.read().collect()) == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}
-    assert dict(table.read(spark.range(1, 2)).collect()) == {1: 4}
+    assert folders == [1, 2, 1, 2]
+    assert dict(table.read().collect()) == {0: 4, 1: 3, 2: 2, 3: 1}
+    assert dict(table.read(at_scale.range(1, 2)).collect()) == {1: 3}
 
 
 def test_delimited_text_reads_back_without_loss(spark, tmp_path):

@@ -8,9 +8,11 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from holdfast.operators.feature_store import WindowStore
+from holdfast.operators.feature_store import FeatureStore, WindowStore
 from holdfast.plans import features, streams
+from holdfast.plans.inputs import open_ledger
 from holdfast.streaming.feed import Feed
 from holdfast.streaming.pauses import GapStats, SilenceSpells
 from holdfast.streaming.statuses import StatusChanges
@@ -103,6 +105,18 @@ def test_a_row_passes_through_every_window_as_time_advances(spark, tmp_path):
         counts += [tuple(windows[1:6]) for windows in store.windows.read().where("lctn_id = 1").collect()]
 
     assert counts == [(1, 1, 1, 1, 0), (1, 1, 1, 1, 0), (0, 1, 1, 1, 0), (0, 0, 1, 1, 1), (0, 0, 0, 0, 0)]
+    assert store.history.batches() == [2, 3, 4, 5]
+
+
+def test_features_stay_exact_over_many_batches_in_time_order_with_stragglers(at_scale, odd_dir, tmp_path):
+    eligible = open_ledger(at_scale, odd_dir).eligible()
+    quarter = F.quarter("tran_dt") + 4 * (F.year("tran_dt") - 2024) + 1
+    arrival = F.when((F.hash("tran_am") % 20 != 0) & (quarter >= 0), quarter).otherwise(4)
+    for batch in range(5):
+        FeatureStore(at_scale, str(tmp_path)).apply(eligible.where(arrival == batch), batch)
+
+    stored = FeatureStore(at_scale, str(tmp_path)).features.read()
+    assert_same_rows(stored.select(*features.MATRIX_COLUMNS), run_sql(odd_dir, SQL[features.feature_matrix]))
 
 
 def test_a_table_with_enough_files_is_streamed_where_it_lies(spark, tmp_path):
