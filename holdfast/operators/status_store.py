@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.operators.skew import find_hot_keys, salted_join
 from holdfast.session import side_by_side
 from holdfast.sources.stored import MergedTable
 from holdfast.sources.tables import STATUS, STATUS_UPDATES
@@ -54,7 +55,6 @@ def _latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def _apply_changes(rows: DataFrame) -> DataFrame:
-    changes = rows.where("update_id IS NOT NULL")
-    # With no aggregate below the join, adaptive execution can split an id that has very many conflicting rows.
-    untouched = rows.where("update_id IS NULL").join(changes, "merchant_id", "left_anti")
-    return untouched.unionByName(_latest_changes(changes))
+    original, changed = rows.where("update_id IS NULL"), _latest_changes(rows.where("update_id IS NOT NULL"))
+    untouched = salted_join(original, changed, "merchant_id", find_hot_keys(original, "merchant_id"), "left_anti")
+    return untouched.unionByName(changed)
