@@ -11,6 +11,7 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,9 @@ WAVE_NODES = 128 * GROVE_NODES
 # Each deep tree shuffles every merchant once. One job shuffles about this many rows per partition at most.
 HANDOVER_ROWS = 5_000_000
 
+# Boosting needs every merchant's output so far. Tasks replay up to this many steps before it is stored again.
+REPLAYED_STEPS = 5
+
 # No task adds up more than about this many histograms of one grove.
 FAN_IN = 64
 
@@ -71,6 +75,7 @@ class LevelTraining:
         spread = rows.repartitionById(self._partitions, partition.cast("int"))
         self._rows = materialize(spread.withColumns(dict.fromkeys(self._outputs.values(), F.lit(0.0))))
         self._table = StoredTable(self._spark, new_folder(self._spark, "training"))
+        self._unstored: list[list[Grove]] = []
 
     def nodes(self) -> DataFrame:
         """The node table of all fits."""
@@ -84,7 +89,7 @@ class LevelTraining:
             if sum(map(len, grown)) > WAVE_NODES:
                 tables, grown = [*tables, self._to_table(grown)], []
             if not self._is_forest:
-                self._add_outputs(wave)
+                self._keep_outputs(wave)
         return reduce(DataFrame.union, [*tables, self._to_table(grown)] if grown else tables)
 
     def held_out_outputs(self) -> DataFrame:
@@ -94,7 +99,8 @@ class LevelTraining:
             handed_over = self._grow(wave)
             if any(map(len, handed_over)):
                 parts.append(self._subtrees(wave, handed_over).held_out_outputs())
-            self._add_outputs(wave)
+            self._keep_outputs(wave)
+        self._store_outputs()
         outputs = [{"model_name": F.lit(name), "raw_output": F.col(kept)} for name, kept in self._outputs.items()]
         shared = self._rows.where("fold = held_out").select(*SCORED_COLUMNS, as_rows(*outputs))
         return reduce(DataFrame.union, parts, shared)
@@ -143,16 +149,16 @@ class LevelTraining:
 
     def _next_splits(self, growing: dict[int, Grove]) -> DataFrame:
         """One message per grove, holding the splits of its open nodes."""
-        outputs = self._outputs
+        columns, unstored = self._outputs, self._unstored
         shapes = {number: grove.histogram_shape(grove.open) for number, grove in growing.items()}
         settings = {number: grove.setting for number, grove in growing.items()}
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for fold, rows in _by_fold(batches):
                 fitted = rows.filter(is_fitted(rows))
-                block = to_block(fitted, [fold])
+                block, outputs = to_block(fitted, [fold]), _outputs_after(unstored, fitted, fold, columns)
                 for number, grove in _serving(fold, growing.items()):
-                    output = fitted[outputs[next(iter(grove.fit.settings))]].to_numpy()
+                    output = outputs[next(iter(grove.fit.settings))]
                     draws = grove.advance(block, grove.draw(block, output), grove.levels)
                     histogram = grove.histogram(grove.open, block, grove.standing_at(grove.open, draws))
                     yield _pack(number, TaskContext.get().partitionId(), _filled_cells(histogram))
@@ -171,19 +177,24 @@ class LevelTraining:
             histograms = narrowed.groupBy("grove", "sender").applyInArrow(add_up, _MESSAGE)
         return histograms.groupBy("grove").applyInArrow(choose, _MESSAGE)
 
-    def _add_outputs(self, wave: list[Grove]) -> None:
-        """Add finished groves to the merchants' raw outputs, in a written table that replaces the last."""
-        outputs = self._outputs
+    def _keep_outputs(self, wave: list[Grove]) -> None:
+        self._unstored.append(wave)
+        if self._is_forest or len(self._unstored) > REPLAYED_STEPS:
+            self._store_outputs()
+
+    def _store_outputs(self) -> None:
+        """Add the finished groves to the merchants' raw outputs, in a written table that replaces the last."""
+        columns, unstored = self._outputs, self._unstored
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for fold, rows in _by_fold(batches):
-                block, columns = to_block(rows, [fold]), dict(zip(rows.column_names, rows.columns))
-                for _, grove in _serving(fold, enumerate(wave)):
-                    for name, added in zip(grove.fit.settings, grove.outputs(block)):
-                        columns[outputs[name]] = np.add(columns[outputs[name]], added)
-                yield from pa.table(columns, schema=rows.schema).to_batches()
+                for name, output in _outputs_after(unstored, rows, fold, columns).items():
+                    rows = rows.set_column(rows.column_names.index(columns[name]), columns[name], [output])
+                yield from rows.to_batches()
 
-        self._rows = self._table.replace(self._rows.mapInArrow(add, self._rows.schema)).read()
+        if unstored:
+            self._rows = self._table.replace(self._rows.mapInArrow(add, self._rows.schema)).read()
+            self._unstored = []
 
     def _subtrees(self, wave: list[Grove], handed_over: list[np.ndarray]) -> TaskTraining:
         """Send every merchant to each unfinished node that it reaches."""
@@ -225,6 +236,15 @@ def _serving(fold: int, groves: Iterable[tuple[int, Grove]]) -> list[tuple[int,
     return [(number, grove) for number, grove in groves if grove.fit.held_out == fold]
 
 
+def _outputs_after(waves: list[list[Grove]], rows: pa.Table, fold: int, columns: dict[str, str]) -> dict:
+    """Each named setting's stored output for some rows, plus what the `waves` add to it."""
+    block, outputs = to_block(rows, [fold]), {name: rows[column].to_numpy() for name, column in columns.items()}
+    for _, grove in _serving(fold, enumerate(chain(*waves))):
+        for name, added in zip(grove.fit.settings, grove.outputs(block)):
+            outputs[name] = outputs[name] + added
+    return outputs
+
+
 def _filled_cells(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     cells = np.flatnonzero(histogram[-1] > 0)
     return cells, histogram.reshape(len(histogram), -1).take(cells, axis=1)

@@ -26,7 +26,7 @@ from tests import samples
 from tests.comparing import assert_same_rows, local, pairwise_auc
 
 DEEP_FOREST = ForestSetting(trees=6, max_depth=UNLIMITED, min_leaf_rows=2)
-FEW_ROUNDS = BoostingSetting(rounds=3, max_depth=3, learning_rate=0.5, l1_penalty=0.1, min_gain=0.1)
+FEW_ROUNDS = BoostingSetting(rounds=4, max_depth=3, learning_rate=0.5, l1_penalty=0.1, min_gain=0.1)
 
 # One family: the last two are the first one stopped early.
 FORESTS = {
@@ -129,6 +129,7 @@ def test_boosting_equals_exact_greedy_boosting(spark):
 
 def test_a_large_table_gives_the_same_trees_as_a_small_one(spark, at_scale, monkeypatch):
     monkeypatch.setattr(by_level, "FAN_IN", 2)
+    monkeypatch.setattr(by_level, "REPLAYED_STEPS", 1)
     in_tasks = train(samples.random_features(spark), DEEP_FOREST, FEW_ROUNDS)
     in_jobs = train(samples.random_features(at_scale).repartition(5), DEEP_FOREST, FEW_ROUNDS)
 
