@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def latest_as_text(time: Column | str) -> Column:
-    """An aggregate for collecting the latest time. A Python datetime would come back with a time zone."""
+    """An aggregate for collecting the latest time. As a constant, a Python datetime would get a time zone."""
     return F.max(time).cast("string")
 
 

@@ -41,11 +41,22 @@ class WindowStore:
     def apply(self, eligible: DataFrame, batch: int) -> None:
         """Take in the eligible rows of a batch. Numbers must rise.
 
-        Each table records the last batch it has taken, so a repeat does only what is still missing.
+        Each table records the last batch it has taken, so a repeat does only what is still missing, and a
+        batch that a stop has left half done is completed before the next one.
         """
+        self.resume()
         self._log(eligible, batch)
-        self._advance_windows(batch)
-        self._drop_expired()
+        self.resume()
+
+    def resume(self) -> None:
+        """Bring all tables up to the batch that was logged last."""
+        if (batch := self.history.last_batch()) is not None:
+            self._absorb(batch)
+
+    def _absorb(self, batch: int) -> None:
+        if not self.windows.has_applied(batch):
+            self._advance_windows(batch)
+            self._drop_expired()
 
     def _reference_time(self) -> Column:
         """The latest time of all batches so far, as a constant."""
@@ -86,7 +97,6 @@ class FeatureStore(WindowStore):
     `months` holds one span per merchant and month. A batch recomputes only the spans that it has rows in,
     however late those are, and merges only their merchants' months anew. All others keep the `lifetime` span
     that is stored beside their features, and merely age.
-    Eligibility is settled as rows arrive, so a store belongs to one version of the status table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -94,8 +104,9 @@ class FeatureStore(WindowStore):
         self.months = MergedTable(spark, f"{folder}/months", _latest_spans)
         self.features = StoredTable(spark, f"{folder}/features")
 
-    def apply(self, eligible: DataFrame, batch: int) -> None:
-        self._log(eligible, batch)
+    def _absorb(self, batch: int) -> None:
+        if self.features.has_applied(batch):
+            return
         side_by_side(self.spark, lambda: self._advance_windows(batch), lambda: self._renew_months(batch))
         profiles = self._lifetimes(batch).withColumn("lifetime", F.struct("*")).join(self.windows.read(), "lctn_id")
         self.features.replace(labelled_features(profiles, "lifetime"), batch)
@@ -113,7 +124,7 @@ class FeatureStore(WindowStore):
         touched = self.history.read_batch(batch).select(_MERCHANT_MONTH).distinct()
         months = [month for (month,) in touched.select("month").distinct().collect()]
         nearby = self.history.read().where(F.col("month").isin(months))
-        histories = Separated.of(nearby, "lctn_id", find_hot_keys(nearby, "lctn_id")).partitioned("month")
+        histories = Separated.of(nearby, "lctn_id", find_hot_keys(nearby, "lctn_id"))
         renewed = spans.summarize(histories.join(touched, "month"), month=F.col("month"))
         self.months.upsert(renewed.withColumn("batch", F.lit(batch)), batch)
 

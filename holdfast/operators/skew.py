@@ -70,9 +70,9 @@ class Separated:
         hot = _is_hot(key, hot_keys)
         return cls(key, hot_keys, rows.where(~hot), rows.where(hot))
 
-    def partitioned(self, *more_keys: str) -> Separated:
+    def partitioned(self) -> Separated:
         """Shuffle the ordinary rows by key, once for all the joins, windows and aggregates that follow."""
-        return replace(self, ordinary=self.ordinary.repartition(self.key, *more_keys))
+        return replace(self, ordinary=self.ordinary.repartition(self.key))
 
     def join(self, lookup: DataFrame, *more_keys: str) -> Separated:
         """An inner join with a `lookup` that has few rows per key.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import first_match, named
 from holdfast.operators.skew import find_hot_keys, salted_join
+from holdfast.sources.stored import StoredTable
 from holdfast.sources.tables import STATUS
 
 IS_ACTIVE = "churn_status = 'active'"
@@ -44,6 +45,17 @@ def labelled_merchants(status: DataFrame) -> DataFrame:
     return listed_merchants(status).where("NOT conflict AND churn_status IS NOT NULL").drop("conflict")
 
 
+def pinned_merchants(status: DataFrame, folder: str) -> DataFrame:
+    """The labelled merchants as they were when an incremental job was first started in `folder`.
+
+    Such a job settles eligibility as rows arrive, so it must not go on with other statuses after a restart.
+    """
+    table = StoredTable(status.sparkSession, f"{folder}/merchants")
+    if not table.exists():
+        table.replace(labelled_merchants(status).drop("merchant_name"))
+    return table.read()
+
+
 def validate_status(status: DataFrame) -> DataFrame:
     """Each distinct status row with its number of `copies`, a `verdict`, and whether it is `usable`."""
     distinct = status.groupBy(*STATUS).agg(F.count("*").alias("copies"))

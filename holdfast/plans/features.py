@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,11 @@ from holdfast.operators.features import FEATURES, merchant_features
 from holdfast.operators.ledger import Ledger
 from holdfast.operators.sampling import count_classes
 from holdfast.operators.snapshots import monthly_snapshots
-from holdfast.operators.status import labelled_merchants, validate_status
+from holdfast.operators.status import pinned_merchants, validate_status
 from holdfast.operators.windows import flag_windows, sum_windows
 from holdfast.plans.inputs import open_ledger, output_folder
 from holdfast.session import side_by_side
 from holdfast.sources import tables
-from holdfast.sources.scratch import materialize
 from holdfast.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -136,7 +135,7 @@ def feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     `features_by_delivery` keeps the record, so a stopped or repeated run continues where it was.
     """
     folder, loads = output_folder(spark, output_dir), tables.read_loaded_transactions(spark, data_dir)
-    merchants = materialize(labelled_merchants(tables.read_status(spark, data_dir)).drop("merchant_name"))
+    merchants = pinned_merchants(tables.read_status(spark, data_dir), folder)
     latest = time_constant(loads.agg(latest_as_text("loaded_at")).first()[0])
     loaded_at, backlog_end = loads.loaded_at, days_before(latest, RECENT_LOAD_DAYS)
     deliveries = {
@@ -152,6 +151,21 @@ def feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     return record.read()
 
 
+def nightly_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring a feature store up to date with the loads that have arrived since its last refresh.
+
+    The first run takes everything, including rows without a load time. A load must be complete by the time a
+    run sees it. Each batch goes by the time of its latest load.
+    """
+    folder, loads = output_folder(spark, output_dir), tables.read_loaded_transactions(spark, data_dir)
+    store, merchants = FeatureStore(spark, folder), pinned_merchants(tables.read_status(spark, data_dir), folder)
+    if (taken := store.history.last_batch()) is not None:
+        loads = loads.where(loads.loaded_at > time_constant(str(datetime.min + timedelta(microseconds=taken))))
+    latest = loads.agg(F.max("loaded_at")).first()[0] or datetime.min
+    store.apply(Ledger(loads, merchants).eligible(), (latest - datetime.min) // timedelta(microseconds=1))
+    return store.features.read().select(*MATRIX_COLUMNS)
+
+
 def monthly_feature_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Collection[date] | None = None
 ) -> DataFrame:

@@ -51,8 +51,11 @@ class StoredTable:
     def exists(self) -> bool:
         return self._latest().version > 0
 
+    def last_batch(self) -> int | None:
+        return self._latest().batch
+
     def has_applied(self, batch: int | None) -> bool:
-        applied = self._latest().batch
+        applied = self.last_batch()
         return None not in (batch, applied) and batch <= applied
 
     def locations(self) -> list[str]:

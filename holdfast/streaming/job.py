@@ -9,8 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from holdfast.operators.ledger import Ledger, within_cutoff
 from holdfast.operators.skew import find_hot_keys, salted_join
-from holdfast.operators.status import labelled_merchants
-from holdfast.sources.scratch import materialize
+from holdfast.operators.status import pinned_merchants
 from holdfast.sources.tables import TRANSACTIONS
 from holdfast.streaming.feed import Feed
 
@@ -42,13 +41,13 @@ class StreamJob(ABC):
 
 
 class TransactionJob(StreamJob):
-    """A job over a feed of transactions. The `status` table, as it is now, decides which are eligible."""
+    """A job over a feed of transactions. The `status` table of its first start decides which are eligible."""
 
     columns = TRANSACTIONS
 
     def __init__(self, status: DataFrame, folder: str):
         super().__init__(status.sparkSession, folder)
-        self.merchants = materialize(labelled_merchants(status).drop("merchant_name"))
+        self.merchants = pinned_merchants(status, folder)
 
     def eligible(self, feed: Feed) -> DataFrame:
         """The stream of eligible transactions. The files landed so far tell which merchants are hot."""

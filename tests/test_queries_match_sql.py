@@ -51,6 +51,7 @@ SQL = {
     features.calendar_day_features: features_sql.CALENDAR_DAY_FEATURES,
     features.customer_order_features: features_sql.CUSTOMER_ORDER_FEATURES,
     features.feature_refresh: features_sql.FEATURES_BY_DELIVERY,
+    features.nightly_feature_refresh: features_sql.FEATURE_MATRIX,
     features.monthly_feature_snapshots: features_sql.MONTHLY_FEATURE_SNAPSHOTS,
     population.quiet_active_merchants: population_sql.QUIET_ACTIVE_MERCHANTS,
     population.cohort_retention: population_sql.COHORT_RETENTION,

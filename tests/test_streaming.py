@@ -119,6 +119,21 @@ def test_features_stay_exact_over_many_batches_in_time_order_with_stragglers(at_
     assert_same_rows(stored.select(*features.MATRIX_COLUMNS), run_sql(odd_dir, SQL[features.feature_matrix]))
 
 
+def test_a_nightly_refresh_completes_a_stopped_night_and_takes_only_new_loads(spark, odd_dir, tmp_path):
+    tables, store = samples.odd_tables(), f"{tmp_path}/store"
+    transactions = tables["consolidated_transactions"]
+    first_night = {"consolidated_transactions": [row for row in transactions if row[-1] != samples.NOW]}
+    with stop_at_commit("months"), pytest.raises(Stop):
+        features.nightly_feature_refresh(spark, samples.write_tables(tmp_path / "first", tables | first_night), store)
+
+    # Old loads and the statuses are altered in the source, which would show if either were read again.
+    altered = [row if row[-1] == samples.NOW else (*row[:2], 0, row[-1]) for row in transactions]
+    second = samples.write_tables(tmp_path / "second", {"consolidated_transactions": altered, "merchant_status": []})
+    for _ in range(2):
+        refreshed = features.nightly_feature_refresh(spark, second, store)
+        assert_same_rows(refreshed, run_sql(odd_dir, SQL[features.feature_matrix]))
+
+
 def test_a_table_with_enough_files_is_streamed_where_it_lies(spark, tmp_path):
     spark.range(0, 70, 1, 7).write.parquet(f"{tmp_path}/table")
     feed = Feed.replay(spark, f"{tmp_path}/table", f"{tmp_path}/landing")
