@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from holdfast.session import HOT_KEY_ROWS, shuffle_width
 
+# A key with this share of a table is hot even if it has fewer than HOT_KEY_ROWS rows.
+DOMINANT_SHARE = 0.2
+
 _HITS_AT_THE_LIMIT = 1000
 
 
@@ -21,9 +24,9 @@ def find_hot_keys(rows: DataFrame, key: str) -> list:
     the limit never changes a result.
     """
     spark, size = rows.sparkSession, rows.count()
-    limit = max(size / (2 * shuffle_width(spark)), HOT_KEY_ROWS.of(spark))
-    if size < limit:
+    if not size:
         return []
+    limit = min(max(size / (2 * shuffle_width(spark)), HOT_KEY_ROWS.of(spark)), size * DOMINANT_SHARE)
     fraction = min(1.0, _HITS_AT_THE_LIMIT / limit)
     hits = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
     return [row[key] for row in hits.where(F.col("count") >= fraction * limit).collect()]

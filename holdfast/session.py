@@ -35,7 +35,7 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with fewer rows than this is never worth spreading over several tasks.
+# A key with fewer rows than this is not worth spreading over several tasks, unless it dominates its table.
 HOT_KEY_ROWS = Limit("spark.holdfast.hotKeyRows", 100_000)
 
 # The most merchants, at about 50 bytes each, on which one task grows trees by itself.
