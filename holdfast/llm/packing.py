@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from holdfast.llm.arrays import lists
 from holdfast.llm.frames import keyed_schema
 from holdfast.llm.texts import blocks, text_of
-from holdfast.llm.tokens import Encoder
+from holdfast.llm.tokens import ENCODED_BYTES, Encoder
 
 _PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids array<int>"
 _WINDOWS_PER_BATCH = 256
@@ -156,7 +156,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
 
 def _documents(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
     for batch in batches:
-        for rows in blocks(batch["text"]):
+        for rows in blocks(batch["text"], ENCODED_BYTES):
             encoded = encoder.encode(batch["text"][rows])
             ends = encoded.offsets.to_numpy()[1:]
             ids = np.insert(encoded.values.to_numpy(), ends, end_id)

@@ -28,11 +28,14 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts) if end > start)
 
 
-def per_text(kernel: Callable[..., pa.Array], returns: str, text: Column, *others: Column) -> Column:
+def per_text(
+    kernel: Callable[..., pa.Array], returns: str, text: Column, *others: Column, block_bytes: int = BLOCK_BYTES
+) -> Column:
     """The column that `kernel` computes from blocks of non-null texts and the same rows of any `others`."""
 
     def apply(texts: pa.Array, *columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*(column[rows] for column in (texts, *columns))) for rows in blocks(texts)])
+        inputs = ([column[rows] for column in (texts, *columns)] for rows in blocks(texts, block_bytes))
+        return pa.concat_arrays([kernel(*block) for block in inputs])
 
     # Kernels are deterministic. The mark stops Catalyst from running one again inside a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(text, *others)

@@ -4,78 +4,89 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 import tokenizers
 from pyspark.sql import Column
 
-from holdfast.llm.arrays import bounds_of, lists
+from holdfast.llm.arrays import lists
 from holdfast.llm.texts import as_strings, from_raw_bytes, per_text, raw_bytes, text_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 40
-_WORDS_AT_ONCE = 200
+# Each distinct word of a block is encoded once, so large blocks pay.
+ENCODED_BYTES = 8 << 20
+
+# How byte-level BPE splits a text before it merges bytes.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Words of moderate length in Latin or Cyrillic script, which all versions of Unicode class alike.
+_ORDINARY_WORD = r"^[\t\n\r -~\x{C0}-\x{24F}\x{400}-\x{481}\x{2010}-\x{2027}]{1,200}$"
 
 
 class Encoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, looking frequent words up only once.
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    `path` names the tokenizer file, by default `byte_bpe_50k.json` in the folder `TOKENIZER_DIR`. It is read here
-    and sent along with the tasks, so executors need not see it.
+    For byte-level BPE it encodes only the distinct words, and leaves the ordinary ones to `tiktoken`, which applies
+    the same merges three times as fast. `path` names the tokenizer file, by default `byte_bpe_50k.json` in the folder
+    `TOKENIZER_DIR`. It is read here and sent along with the tasks, so executors need not see it.
     """
 
     def __init__(self, path: str | None = None):
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-        self._by_word = _splits_at_spaces(json.loads(self._definition))
-        self._tokenizer: tokenizers.Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
+        definition = json.loads(self._definition)
+        self._ranks = _merge_ranks(definition["model"]) if _splits_at_spaces(definition) else None
+        self._added = "|".join(re.escape(added["content"]) for added in definition["added_tokens"]) or "^$"
+        self._general: tokenizers.Tokenizer | None = None
+        self._fast: tiktoken.Encoding | None = None
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_tokenizer": None, "_known": {}}
+        return vars(self) | {"_general": None, "_fast": None}
 
     def count(self, text: str = "text") -> Column:
         """The number of tokens of a text column. A null text has none."""
-        return per_text(lambda texts: self.encode(texts).value_lengths().cast(pa.int64()), "bigint", text_of(text))
+
+        def kernel(texts: pa.Array) -> pa.Array:
+            return self.encode(texts).value_lengths().cast(pa.int64())
+
+        return per_text(kernel, "bigint", text_of(text), block_bytes=ENCODED_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The 32-bit ids of each of a block of non-null texts."""
-        self._tokenizer = self._tokenizer or self._load()
-        if not self._by_word:
-            ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in as_strings(texts)]
-            return pa.array(ids, pa.list_(pa.int32()))
+        if self._ranks is None:
+            return self._encode_any(texts)
         data, edges = raw_bytes(texts)
         cuts = _word_edges(data, edges)
         words = from_raw_bytes(data, cuts, pa.string()).dictionary_encode()
-        ids, bounds = raw_bytes(pc.take(self._look_up(as_strings(words.dictionary)), words.indices))
-        return lists(np.diff(bounds[np.searchsorted(cuts, edges)]) // 4, ids.view("<i4"))
-
-    def _load(self) -> tokenizers.Tokenizer:
-        tokenizer = tokenizers.Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _look_up(self, words: list[str]) -> pa.BinaryArray:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            new = [words[place] for place in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<i4").tobytes()
-            bounds = bounds_of(4 * np.bincount(encoding.word_ids, minlength=len(new))).tolist()
-            for place, word, start, end in zip(places, new, bounds, bounds[1:]):
-                found[place] = ids[start:end]
-                if len(word) <= _LONGEST_REMEMBERED:
-                    self._known[word] = found[place]
-        return pa.array(found, pa.binary())
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return lists(np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, edges)]), ids.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_ordinary = pc.and_not(*(pc.match_substring_regex(words, form) for form in (_ORDINARY_WORD, self._added)))
+        halves = self._encode_any(words.filter(pc.invert(is_ordinary))), self._encode_ordinary(words.filter(is_ordinary))
+        return pa.concat_arrays(halves).take(pc.sort_indices(pc.sort_indices(is_ordinary)))
+
+    def _encode_ordinary(self, words: pa.Array) -> pa.ListArray:
+        """All words in one call, each followed by a separator that is no part of the vocabulary."""
+        separator = max(self._ranks.values()) + 1
+        self._fast = self._fast or tiktoken.Encoding(
+            "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={"\0": separator}
+        )
+        ids = self._fast.encode_to_numpy("\0".join([*as_strings(words), ""]), allowed_special="all")
+        return lists(np.diff(np.flatnonzero(ids == separator), prepend=-1) - 1, ids[ids != separator].astype(np.int32))
+
+    def _encode_any(self, texts: pa.Array) -> pa.ListArray:
+        if len(texts) and self._general is None:
+            self._general = tokenizers.Tokenizer.from_str(self._definition)
+            self._general.no_truncation()
+            self._general.no_padding()
+        ids = (self._general.encode(text, add_special_tokens=False).ids for text in as_strings(texts))
+        return pa.array([np.array(own, np.int32) for own in ids], pa.list_(pa.int32()))
 
 
 def _splits_at_spaces(definition: dict) -> bool:
@@ -86,10 +97,24 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(added["rstrip"] or " " in added["content"] for added in definition.get("added_tokens", []))
+        and not any(added["rstrip"] or " " in added["content"] for added in definition["added_tokens"])
     )
 
 
+def _merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """The id of every byte and merged token, if this is plain BPE whose ids follow the order of its merges."""
+    if "merges" not in model or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))):
+        return None
+    # The file spells a printable byte as itself, and the others, in order, as the characters from U+0100 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = dict(enumerate(sorted(set(range(0x100)) - set(printable)), 0x100))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens, id_of = [*map(chr, [*printable, *byte_of]), *merged], model["vocab"]
+    if not id_of.keys() >= set(tokens) or merged != sorted(merged, key=id_of.get):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): id_of[token] for token in tokens}
+
+
 def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
     """The edges of the texts, and the spaces after a visible ASCII character or one from U+00C0 to U+07FF."""
     is_edge = np.zeros(len(data) + 1, bool)
