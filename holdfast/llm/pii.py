@@ -31,7 +31,7 @@ class Tagger:
     """The patterns together with a trained field, which tags a token once a label reaches `min_probability`."""
 
     field: SkipChainField
-    min_probability: float = 0.9
+    min_probability: float = 0.6
 
     @classmethod
     def from_examples(cls, examples: Sequence[Example]) -> Tagger:

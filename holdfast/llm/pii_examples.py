@@ -76,8 +76,10 @@ def _code(lots: random.Random) -> str:
 
 def _again(lots: random.Random, value: str, kind: str | None) -> _Phrase:
     """A mention without a cue, inside a sentence or at either end of one."""
-    before = lots.choice(["", "", "", "so. ", "so.\n", "so, ", '"', "("])
-    return _Phrase(before, value, kind, {'"': '"', "(": ")"}.get(before, lots.choice(["", "", ",", ".", "'s", ".\n"])))
+    word = lots.choice(["so", "so", "so", "so", _fill(lots, "##"), _fill(lots, "##-##")])
+    gap = lots.choice([" ", " ", " ", ". ", ".\n", "\n", "? ", ": ", ", ", " | ", ' "', " ("])
+    after = {' "': '"', " (": ")"}.get(gap, lots.choice([" so", " so", " so", ",", ".", ";", "'s", ".\n", " |"]))
+    return _Phrase(word + gap if value[0].isalpha() or gap[0] in ".," else "so" + gap, value, kind, after)
 
 
 def _person(lots: random.Random) -> list[_Phrase]:
@@ -91,7 +93,7 @@ def _person(lots: random.Random) -> list[_Phrase]:
     )
     forms = [*names, " ".join(names), " ".join(names), names[-1], names[-1].upper()]
     later = [_again(lots, form, "name") for form in lots.choices(forms, k=lots.randint(0, 4))]
-    return [_Phrase(cue, " ".join(names), "name", lots.choice(["", "", ",", ".", "\n"])), *later]
+    return [_Phrase(cue, " ".join(names), "name", lots.choice([" so", " so", ",", ";", ".", "\n"])), *later]
 
 
 def _phone(lots: random.Random) -> list[_Phrase]:

@@ -111,8 +111,8 @@ class TokenGraph:
         gap = self._beside(-1, tokens.gaps[1:])
         cue, farther_cue = self._cues(1), self._cues(2)
         lead = np.where(cue > 0, cue, np.where(farther_cue > 0, farther_cue + len(CUES), 0))
-        # A cue reaches one node further along a chain, as from a first name to the surname.
-        inherited = np.roll(lead, 1) * self._follows
+        # A cue reaches one node further along a chain of like tokens, as from a first name to the surname.
+        inherited = np.roll(lead, 1) * (self._follows & (kind == np.roll(kind, 1)))
         lead = np.where((cue == 0) & (inherited > 0), inherited + 2 * len(CUES), lead)
         templates = [
             shape * 8 + length,
@@ -123,7 +123,7 @@ class TokenGraph:
             self._beside(1, tokens.classes) * 32 + shape,
             (lead * 8 + length) * 8 + kind,
             lead * 8 + kind,
-            cue * 128 + gap,
+            (cue * 128 + gap) * (cue > 0),
             # Mentions of one token share these two potentials: the best evidence at any of them counts for all.
             mentions.lowest_positive(lead) * 8 + kind,
             mentions.lowest_positive(np.where(digits >= 7, pattern, 0)) * 8 + pattern,

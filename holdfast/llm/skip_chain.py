@@ -55,7 +55,7 @@ class SkipChainField:
             chain, skips = (expected - seen for expected, seen in zip(beliefs.of_edges(), observed))
             return np.concatenate([*emissions, chain.ravel(), [np.trace(skips)]]) + penalty * weights
 
-        return field_of(descend(gradient, np.zeros(n_labels * (n_features + n_labels) + 1), steps, rate=0.3))
+        return field_of(descend(gradient, np.zeros(n_labels * (n_features + n_labels) + 1), steps, rate=0.6))
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label, in rows, for each token."""
