@@ -25,10 +25,8 @@ PUNCTUATION = ".,;:!?،؟।。，、；：！？"
 _DECAY = 0.4
 _REACH = 2
 
-# How much the text of a path counts, by what its markup says about it. Furniture does not count at all.
+# How much a path counts unless its markup calls it content or it stands beside a title.
 _OUTSIDE_CONTENT = 0.25
-_IN_FORM = 0.05
-_MOSTLY_LINKS = 0.6
 
 
 class Ratios(NamedTuple):
@@ -68,7 +66,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, html: str = "htm
 
 def main_text(page: str, threshold: float = 0.5) -> str:
     """What `extract_main_text` gives for one page."""
-    blocks = [block for block in read_blocks(page) if not block.path.is_furniture]
+    blocks = _without_furniture(read_blocks(page))
     scores = {path: ratios.fused() for path, ratios in smooth(path_ratios(blocks)).items()}
     bar = threshold * max(scores.values(), default=0)
     return "\n\n".join(block.text for block in blocks if block.path in scores and scores[block.path] >= bar)
@@ -79,12 +77,12 @@ def path_ratios(blocks: list[Block]) -> dict[TagPath, Ratios]:
     by_path: dict[TagPath, list[Block]] = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
-    ratios = {}
+    ratios, titled = {}, {path.box for path in by_path if path.tag == "h1"}
     for path, own in by_path.items():
         joined, linked = "".join(block.text for block in own), sum(block.linked_chars for block in own)
-        if linked <= _MOSTLY_LINKS * len(joined) or (path.tag in ("h1", "p") and path.article is path.box):
+        if path.tag != "a" or (path.parent.tag in ("h1", "h2", "h3", "p") and path.article is path.box):
             chars, marks = 1 + len(joined) - linked, 1 + sum(map(joined.count, PUNCTUATION))
-            weight = (1 if path.in_content else _OUTSIDE_CONTENT) * (_IN_FORM if path.in_form else 1)
+            weight = 1 if path.in_content or path.box in titled else _OUTSIDE_CONTENT
             ratios[path] = Ratios(chars, marks, chars / len(own), marks / len(own)).scaled(weight)
     return ratios
 
@@ -105,17 +103,37 @@ def smooth(ratios: dict[TagPath, Ratios]) -> dict[TagPath, Ratios]:
     return smoothed
 
 
+def _without_furniture(blocks: list[Block]) -> list[Block]:
+    """Leave out what the markup itself declares to be a menu, an advert, a form or the like.
+
+    Two such declarations are doubted, since page wrappers make them too: a name around the page's only title, and a
+    form that holds most of the text when nothing outside it is called content.
+    """
+    blocks = [block for block in blocks if not block.path.is_furniture]
+    titles = [block.path for block in blocks if block.path.tag == "h1"]
+    wrappers = {title.suspect for title in titles if title.suspect is not title.box or title.in_content}
+    doubted = {None} if None in wrappers else {None, *wrappers}
+    blocks = [block for block in blocks if block.path.suspect in doubted]
+    outside = [block for block in blocks if not block.path.in_form]
+    is_enough = 2 * _length(outside) >= _length(blocks) or any(block.path.in_content for block in outside)
+    return outside if is_enough or not all(title.in_form for title in titles) else blocks
+
+
+def _length(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
 def _surroundings(path: TagPath) -> Iterator[tuple[TagPath, float]]:
     """The containers around a path, with the share of its ratios that passes between it and each of them.
 
-    Nothing is lost within an article, between sections, or in the wrapper of a heading. Nothing leaves a form.
+    Nothing is lost within an article, between sections, or in the wrapper of the title.
     """
-    if path.article and path.in_form == path.article.in_form:
+    if path.article:
         yield path.article, 1.0
     box, factor = path.box, 1.0
     for step in range(_REACH + 1):
         yield box, factor
-        if box.parent is None or box.tag == "form":
+        if box.parent is None:
             return
-        is_free = box.tag == "section" and box.in_content or step == 0 and path.tag == "h1"
+        is_free = (box.tag == "section" and box.in_content) or (step == 0 and path.tag == "h1")
         box, factor = box.parent.box, factor * (1 if is_free else _DECAY)

@@ -33,16 +33,20 @@ _ENDED_BY = {
     "a": {"a"},
 }
 
-# Words in a class, id or role that authors use for page furniture, for the head of a page, and for its content.
+# Words in a class, id or role that authors use for page furniture and for content. Inside a line of text, two of
+# them have other meanings: a comment in source code, and a search hit.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies copyright dialog disqus foot footer gdpr login masthead menu modal nav navbar"
     " navigation newsletter notice pager pagination popup promo recommended related replies reply search share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-_HEADER_WORDS = frozenset({"header", "head"})
+_MUTING_WORDS = _FURNITURE_WORDS - {"comment", "search"} | {"hidden"}
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# A block with this share of linked text has the link as the last step of its path.
+_MOSTLY_LINKS = 0.6
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*>?)""",
     re.DOTALL,
@@ -59,7 +63,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 class TagPath:
     """The elements from the root down to one that holds blocks, with their class words. Like elements share one.
 
-    `box` is the nearest path that is a container and not a piece of prose, and `depth` counts such containers.
+    `box` is the nearest path that is a container and not a piece of prose. A path `is_furniture` if an element's tag
+    says so, and `suspect` is the nearest one whose class, id or role does.
     """
 
     tag: str = ""
@@ -68,21 +73,23 @@ class TagPath:
     in_form: bool = False
     in_content: bool = False
     article: TagPath | None = None
+    suspect: TagPath | None = None
     children: dict = field(default_factory=dict)
 
     def __post_init__(self):
-        self.box = self.parent.box if self.tag in _PROSE else self
-        self.depth = self.parent.depth + (self.box is self) if self.parent else 0
+        self.box = self.parent.box if self.tag in _PROSE or self.tag == "a" else self
 
-    def child(self, tag: str, words: frozenset[str]) -> TagPath:
-        if (tag, words) not in self.children:
-            is_page_header = (tag == "header" or not _HEADER_WORDS.isdisjoint(words)) and not self.in_content
+    def child(self, tag: str, words: frozenset[str] = frozenset(), number: int = 0) -> TagPath:
+        """The path one element further down. A `number` tells it from siblings that look the same."""
+        if (tag, words, number) not in self.children:
             is_content = tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(words)
-            is_furniture = self.is_furniture or _is_furniture(tag, words) or (is_page_header and not is_content)
-            path = TagPath(tag, self, is_furniture, self.in_form or tag == "form", self.in_content or is_content)
+            in_content, is_header = self.in_content or is_content, tag == "header" or "header" in words
+            is_furniture = self.is_furniture or tag in _FURNITURE or "hidden" in words or (is_header and not in_content)
+            path = TagPath(tag, self, is_furniture, self.in_form or tag == "form", in_content)
             path.article = path if tag == "article" else self.article
-            self.children[tag, words] = path
-        return self.children[tag, words]
+            path.suspect = path if tag not in _HEADINGS and not _FURNITURE_WORDS.isdisjoint(words) else self.suspect
+            self.children[tag, words, number] = path
+        return self.children[tag, words, number]
 
 
 class Block(NamedTuple):
@@ -115,7 +122,8 @@ def read_blocks(page: str) -> list[Block]:
     return reader.blocks
 
 
-class _Open(NamedTuple):
+@dataclass(slots=True)
+class _Open:
     """An open element. `block` is the place on the stack of the nearest one that is not inline."""
 
     tag: str
@@ -123,6 +131,8 @@ class _Open(NamedTuple):
     block: int
     is_link: bool = False
     is_mute: bool = False
+    may_be_region: bool = False
+    has_prose: bool = False
 
 
 class _Reader:
@@ -142,7 +152,8 @@ class _Reader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._stack[-1].path, text, min(self._linked_chars, len(text))))
+                path, linked = self._block().path, min(self._linked_chars, len(text))
+                self.blocks.append(Block(path.child("a") if linked > _MOSTLY_LINKS * len(text) else path, text, linked))
             self._pieces, self._linked_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -171,14 +182,24 @@ class _Reader:
             self._pop()
         top = self._stack[-1]
         is_link = top.is_link or (tag == "a" and "href" in attributes.lower())
-        self._push(_Open(tag, top.path, top.block, is_link, top.is_mute or _is_furniture(tag, _words(attributes))))
+        is_mute = top.is_mute or tag in _FURNITURE or not _MUTING_WORDS.isdisjoint(_words(attributes))
+        self._push(_Open(tag, top.path, top.block, is_link, is_mute))
 
     def _open_block(self, tag: str, attributes: str) -> None:
         self.end_block()
-        while (nearest := self._stack[self._stack[-1].block].tag) == "p" or nearest in _ENDED_BY.get(tag, ()):
+        while (nearest := self._block().tag) == "p" or nearest in _ENDED_BY.get(tag, ()):
             self.close(nearest)
-        top = self._stack[-1]
-        self._push(_Open(tag, top.path.child(tag, _words(attributes)), len(self._stack), top.is_link, top.is_mute))
+        top, parent, words = self._stack[-1], self._block(), _words(attributes)
+        if parent.may_be_region:
+            # Nameless containers that lay out the page would all share one path, so each gets a number.
+            around = parent.path.parent
+            parent.path, parent.may_be_region = around.child("div", number=1 + len(around.children)), False
+        parent.has_prose |= tag == "p" or tag in _HEADINGS
+        may_be_region = tag in ("div", "td") and not (words or parent.has_prose or parent.path.in_content)
+        self._push(_Open(tag, parent.path.child(tag, words), len(self._stack), top.is_link, top.is_mute, may_be_region))
+
+    def _block(self) -> _Open:
+        return self._stack[self._stack[-1].block]
 
     def _push(self, element: _Open) -> None:
         self._stack.append(element)
@@ -193,22 +214,18 @@ class _Reader:
 
 
 def _words(attributes: str) -> frozenset[str]:
-    """The words of an element's class, id and role, and `hidden` if it is not shown."""
+    """An element's classes, the words in them and in its id and role, and `hidden` if it is not shown."""
     words = []
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
             words += _NAME_WORD.findall(_STATE_CLASS.sub("", value).replace("-hidden", ""))
+            words += value.strip("\"'").split() if name == "class" else []
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             words.append("hidden")
     return frozenset(map(str.lower, words))
 
 
-def _is_furniture(tag: str, words: frozenset[str]) -> bool:
-    is_named_so = tag not in _HEADINGS and tag != "main" and not _FURNITURE_WORDS.isdisjoint(words)
-    return tag in _FURNITURE or "hidden" in words or is_named_so
-
-
 def _decode(raw: str) -> str:
     """Python refuses to convert thousands of digits, so overlong numbers are first cut to an equivalent short one."""
     return html.unescape(_OVERLONG_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", raw))
