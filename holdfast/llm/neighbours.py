@@ -52,6 +52,8 @@ class PartitionIndex:
         length, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.size("vector") == length)
         sample = _matrix(bounded_sample(usable, "id", sample_size, total)["vector"]) if total else np.ones((1, 1))
+        # Copies cannot be told apart, so they would only use up partitions.
+        sample = np.unique(sample, axis=0)
         partitions = min(np.sqrt(total) / 2, len(sample) / _SAMPLED_PER_PARTITION)
         router = Router.fit(sample, round(np.log2(max(partitions, 1))))
         stored = materialize(usable.withColumn("part", _most_probable(router, 1)[0]))
