@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.models.ensemble import load_models
 from holdfast.plans import (
     evaluation,
     explanation,
@@ -23,7 +22,7 @@ from holdfast.plans import (
 )
 from holdfast.session import build_session
 from holdfast.sources.database import Database
-from holdfast.sources.stored import publish, read_published
+from holdfast.sources.published import publish, read_published
 
 RESULT_TABLE = "result"
 
@@ -61,9 +60,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     accepted = inspect.signature(job).parameters
     extras = {"output_dir": options.output} if "output_dir" in accepted else {}
     if options.model:
-        if "model" not in accepted:
+        if "model_dir" not in accepted:
             raise SystemExit(f"{options.job} takes no --model")
-        (extras["model"],) = load_models(read_published(spark, options.model, "model"))
+        extras["model_dir"] = options.model
     rows = job(spark, options.data or _database().extract(spark), **extras)
     if not options.output:
         return rows

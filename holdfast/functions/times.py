@@ -34,3 +34,8 @@ def days_before(time: Column, days: int) -> Column:
 def month_start(time: Column) -> Column:
     """The first day of the calendar month."""
     return F.trunc(time.cast("date"), "month")
+
+
+def month_number(time: Column) -> Column:
+    """Twelve times the year plus the month, or 0 for null."""
+    return F.coalesce(F.year(time) * 12 + F.month(time), F.lit(0))

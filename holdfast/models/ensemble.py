@@ -1,15 +1,16 @@
 """Scoring and explaining merchants with models kept in a node table.
 
 The trees go to the merchants, so neither step shuffles. A model that is too large to send at once is
-applied one slice at a time.
+applied in slices; see `slicing`.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import as_rows, named
 from holdfast.models import shapley
 from holdfast.models.settings import BOOSTED, FOREST
-from holdfast.models.slicing import slice_model
+from holdfast.models.slicing import SLICE, Kernel, slice_model, sum_over_slices, unpack
 from holdfast.models.trees import Trees, from_nodes, raw_outputs, to_matrix, to_vectors
 from holdfast.operators.features import FEATURES, feature_vector
 from holdfast.session import SLICE_NODES, side_by_side
@@ -49,14 +50,32 @@ class Model:
         self.nodes = nodes.where(nodes.model_name == name)
         self.tree_ids = sorted(tree.tree_id for tree in trees)
         self.base_value = sum(tree.expected for tree in trees)
-        sizes = {tree.tree_id: tree.size for tree in trees}
-        first, *self._later_slices = slice_model(self.nodes, sizes, SLICE_NODES.of(nodes.sparkSession))
-        self._first_slice = from_nodes(first.toArrow())
+        self.size, self.broken_nodes = sum(tree.size for tree in trees), sum(tree.incomplete for tree in trees)
+        if self.broken_nodes:
+            log.warning("Model %r has %d incomplete nodes; do not trust its scores", name, self.broken_nodes)
+        self._whole = self._slices = None
+        if self.size <= (limit := SLICE_NODES.of(nodes.sparkSession)):
+            self._whole = from_nodes(self.nodes.toArrow())
+        else:
+            self._slices = slice_model(self.nodes, {tree.tree_id: tree.size for tree in trees}, limit)
+
+    def apply(self, features: DataFrame, kernel: Kernel, name: str) -> DataFrame:
+        """Add the array `name`: what a kernel makes of each merchant under the whole model."""
+        if self._whole is None:
+            return sum_over_slices(features, self._slices, kernel, name)
+        return features.withColumn(name, _per_merchant(self._whole, kernel))
 
     def slices(self) -> Iterator[Trees]:
-        """Usually the whole model at once. Later slices are fetched only when their turn comes."""
-        yield self._first_slice
-        yield from (from_nodes(nodes.toArrow()) for nodes in self._later_slices)
+        """The model by rising tree id, for reports on single trees. A slice is fetched when its turn comes."""
+        if self._whole is None:
+            return (unpack(row.trees) for row in self._slices.orderBy(SLICE).toLocalIterator())
+        return iter([self._whole])
+
+    def check(self) -> DataFrame:
+        """One row to publish beside the model's scores, which are not to be trusted if it has `broken_nodes`."""
+        facts = {"trees": len(self.tree_ids), "nodes": self.size, "broken_nodes": self.broken_nodes}
+        schema = "model_name string, trees bigint, nodes bigint, broken_nodes bigint"
+        return small_table(self.nodes.sparkSession, [{"model_name": self.name, **facts}], schema)
 
 
 def load_models(nodes: DataFrame) -> list[Model]:
@@ -76,9 +95,6 @@ def load_models(nodes: DataFrame) -> list[Model]:
             node = nodes.where(is_unknown).first()
             raise SchemaError(f"Model {node.model_name!r} tests {node.feature!r}, which is not a feature")
         by_model.setdefault(tree.model_name, []).append(tree)
-    for name, trees in by_model.items():
-        if incomplete := sum(tree.incomplete for tree in trees):
-            log.warning("Model %r has %d incomplete nodes; do not trust its scores", name, incomplete)
     loads = [partial(Model, name, nodes, trees) for name, trees in by_model.items()]
     return list(side_by_side(nodes.sparkSession, *loads))
 
@@ -106,41 +122,34 @@ def explain(features: DataFrame, *models: Model) -> DataFrame:
 
 def output_of(trees: Trees) -> Column:
     """The raw output of some trees, for a table with the feature columns."""
+    return _per_merchant(trees, _output)[0]
 
-    def tree_output(vectors: pa.Array) -> pa.Array:
-        return pa.array(raw_outputs(trees, to_matrix(vectors)))
 
-    return _per_merchant(tree_output, "double")
+def _output(trees: Trees, values: np.ndarray) -> np.ndarray:
+    return raw_outputs(trees, values)[:, None]
 
 
-def _contributions_of(trees: Trees) -> Column:
-    def tree_contributions(vectors: pa.Array) -> pa.Array:
-        return to_vectors(shapley.contributions(trees, to_matrix(vectors)))
+def _output_and_contributions(trees: Trees, values: np.ndarray) -> np.ndarray:
+    return np.column_stack([raw_outputs(trees, values), shapley.contributions(trees, values)])
 
-    return _per_merchant(tree_contributions, "array<double>")
 
+def _per_merchant(trees: Trees, kernel: Kernel) -> Column:
+    def apply_trees(vectors: pa.Array) -> pa.Array:
+        return to_vectors(kernel(trees, to_matrix(vectors)))
 
-def _per_merchant(function: Callable, result_type: str) -> Column:
     # Marked nondeterministic only so that Spark never copies the call into a filter and runs it twice.
-    return F.arrow_udf(function, result_type).asNondeterministic()(feature_vector())
+    return F.arrow_udf(apply_trees, "array<double>").asNondeterministic()(feature_vector())
 
 
 def _apply(features: DataFrame, models: Sequence[Model], explained: bool) -> DataFrame:
     rows, results = features, []
     for number, model in enumerate(models):
-        output, shares = f"output_{number}", f"contributions_{number}"
-        for slice_number, trees in enumerate(model.slices()):
-            added = {output: output_of(trees)} | ({shares: _contributions_of(trees)} if explained else {})
-            if slice_number:
-                rows = materialize(rows)
-                added[output] += rows[output]
-                if explained:
-                    added[shares] = F.zip_with(shares, added[shares], lambda earlier, more: earlier + more)
-            rows = rows.withColumns(added)
-        rounded = F.round(probability(F.col(output), model.name == FOREST), PROBABILITY_DECIMALS)
-        result = {"model_name": F.lit(model.name), "raw_output": F.col(output), "churn_probability": rounded}
+        rows = model.apply(rows, _output_and_contributions if explained else _output, f"outputs_{number}")
+        output, shares = F.col(f"outputs_{number}")[0], F.slice(f"outputs_{number}", 2, len(FEATURES))
+        rounded = F.round(probability(output, model.name == FOREST), PROBABILITY_DECIMALS)
+        result = {"model_name": F.lit(model.name), "raw_output": output, "churn_probability": rounded}
         if explained:
-            result |= {"base_value": F.lit(model.base_value), "contributions": F.col(shares)}
+            result |= {"base_value": F.lit(model.base_value), "contributions": shares}
         results.append(result)
     kept = [name for name in features.columns if name not in results[0]]
     return rows.select(*kept, *(named(**results[0]) if len(results) == 1 else [as_rows(*results)]))

@@ -43,7 +43,7 @@ BOOSTING_SPACE = {
 }
 
 L2_PENALTY = 1.0
-DEEPEST_BOOSTED_TREE = 16
+DEEPEST_BOOSTED_TREE = 10
 
 # How often a row is drawn in a bootstrap sample follows a Poisson distribution with mean 1.
 _BOOTSTRAP_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
@@ -93,10 +93,7 @@ class ForestSetting:
         return fitted.sum() / (2 * np.maximum(fitted, 1))
 
     def times_drawn(self, chance: np.ndarray) -> np.ndarray:
-        return np.searchsorted(_BOOTSTRAP_STEPS, chance)
-
-    def target_and_weight(self, label: np.ndarray, output: np.ndarray) -> np.ndarray:
-        return np.array([label, np.ones(len(label))])
+        return sum((chance > step).view(np.uint8) for step in _BOOTSTRAP_STEPS)
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
         """A split's gain is its children's merit less its own: here the fall in weighted Gini impurity."""
@@ -111,10 +108,6 @@ class ForestSetting:
         is_shallow = self.max_depth == UNLIMITED or depth < self.max_depth
         return (churned > 0) & (churned < weight) & is_large & is_shallow
 
-    def most_nodes(self, sums: np.ndarray, depth: int) -> np.ndarray:
-        """How many nodes a subtree can come to have."""
-        return 2 * sums[-1].astype(np.int64) - 1
-
 
 @dataclass(frozen=True)
 class BoostingSetting:
@@ -162,13 +155,6 @@ class BoostingSetting:
         """Churned rows weigh the ratio of the class sizes among all merchants."""
         return np.array([1.0, population[0] / population[1] if population.all() else 1.0])
 
-    def times_drawn(self, chance: np.ndarray) -> np.ndarray:
-        return chance < self.row_share
-
-    def target_and_weight(self, label: np.ndarray, output: np.ndarray) -> np.ndarray:
-        expected = 1 / (1 + np.exp(-output))
-        return np.array([label - expected, expected * (1 - expected)])
-
     def merit(self, sums: np.ndarray) -> np.ndarray:
         """A split's gain is its children's merit less its own: here twice the fall in penalized loss."""
         return np.square(self._pull(sums[0])) / (sums[1] + L2_PENALTY)
@@ -176,13 +162,6 @@ class BoostingSetting:
     def leaf_value(self, sums: np.ndarray) -> np.ndarray:
         return self._pull(sums[0]) / (sums[1] + L2_PENALTY)
 
-    def may_split(self, sums: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
-        return (sums[1] >= 2 * self.min_leaf_weight) & (depth < self.max_depth)
-
-    def most_nodes(self, sums: np.ndarray, depth: int) -> int:
-        """How many nodes a subtree can come to have."""
-        return 2 ** (self.max_depth - depth + 1) - 1
-
     def _pull(self, target: np.ndarray) -> np.ndarray:
         return target - target.clip(-self.l1_penalty, self.l1_penalty) if self.l1_penalty else target
 

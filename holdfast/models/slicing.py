@@ -1,50 +1,96 @@
-"""Dividing a model's node table into slices that are small enough to send to every task.
+"""Models that are too large to send to every task: cutting them into slices, and bringing those to the merchants.
 
 Outputs and Shapley values add up over leaves. Slices that share out the leaves, each leaf with its whole path,
-therefore give the exact result between them.
+therefore give the exact result between them. They are built by the executors and reach the merchants by shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+import pickle
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.models.trees import Trees, from_nodes, to_matrix, to_vectors
+from holdfast.operators.features import feature_vector
 from holdfast.operators.ordering import number_rows
-from holdfast.sources.scratch import materialize
+from holdfast.session import core_count
+from holdfast.sources.scratch import materialize, small_table
 
+# A task holds this many merchants at most while the slices stream past them.
+BLOCK_MERCHANTS = 50_000
 
-def slice_model(nodes: DataFrame, tree_sizes: Mapping[int, int], limit: int) -> list[DataFrame]:
-    """Slices of at most `limit` nodes, by rising tree id: runs of whole trees, or parts of a huge one."""
-    runs: list[list[int]] = []
-    room = 0
+SLICE = ["first_tree_id", "part"]
+
+# Gives a row of numbers for each merchant, which add up over slices.
+Kernel = Callable[[Trees, np.ndarray], np.ndarray]
+
+
+def slice_model(nodes: DataFrame, tree_sizes: Mapping[int, int], limit: int) -> DataFrame:
+    """A row of packed `trees` for each slice of at most `limit` nodes: a run of whole trees, or part of a huge one."""
+    places, room = [], 0
     for tree_id, size in sorted(tree_sizes.items()):
         if size > room:
-            runs.append([])
-            room = limit
-        runs[-1].append(tree_id)
+            first_tree_id, room = tree_id, limit
+        places.append({"tree_id": tree_id, "first_tree_id": first_tree_id, "is_huge": size > limit})
         room -= size
+    runs = small_table(nodes.sparkSession, places, "tree_id bigint, first_tree_id bigint, is_huge boolean")
+    # The broadcast has one row per tree.
+    placed = nodes.join(F.broadcast(runs), "tree_id")
+    sliced = placed.where("NOT is_huge").withColumn("part", F.lit(0))
+    if max(tree_sizes.values()) > limit:
+        sliced = sliced.unionByName(_cut_trees(placed.where("is_huge"), limit, max(limit // 3, 1)))
+
+    def pack(own: pa.Table) -> pa.Table:
+        return own.select(SLICE)[:1].append_column("trees", pa.array([pickle.dumps(tuple(from_nodes(own)))]))
+
+    return materialize(sliced.groupBy(SLICE).applyInArrow(pack, f"{sliced.select(SLICE).schema.toDDL()}, trees binary"))
+
+
+def unpack(trees: bytes) -> Trees:
+    """One slice of `slice_model`."""
+    return Trees(*pickle.loads(trees))
+
+
+def sum_over_slices(features: DataFrame, slices: DataFrame, kernel: Kernel, name: str) -> DataFrame:
+    """Add the array `name`: the sum of a kernel over all slices, in one job however many there are."""
+    merchants = materialize(features.select(F.struct("*").alias("row"), feature_vector().alias("vector")))
+    blocks = max(core_count(features.sparkSession), math.ceil(merchants.count() / BLOCK_MERCHANTS))
+    dealt = merchants.withColumn("block", (F.monotonically_increasing_id() % blocks).cast("int"))
+    repeated = slices.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    met = dealt.unionByName(repeated, allowMissingColumns=True).repartitionById(blocks, "block")
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        halves = (batch.filter(side) for batch in batches for side in (batch["row"].is_valid(), batch["row"].is_null()))
+        block = None
+        for is_model, own in groupby(filter(len, halves), lambda half: half["trees"][0].is_valid):
+            if not is_model:
+                block = pa.concat_batches(list(own))
+            elif block is not None:
+                values = to_matrix(block["vector"])
+                total = sum(kernel(unpack(trees.as_buffer()), values) for half in own for trees in half["trees"])
+                yield pa.record_batch({"row": block["row"], name: to_vectors(total)})
 
-    slices = []
-    for run in runs:
-        trees = nodes.where(nodes.tree_id.between(run[0], run[-1]))
-        slices += [trees] if tree_sizes[run[0]] <= limit else _cut_tree(trees, limit, max(limit // 3, 1))
-    return slices
+    schema = f"{met.select('row').schema.toDDL()}, {name} array<double>"
+    return met.sortWithinPartitions(*SLICE).mapInArrow(apply, schema).select("row.*", name)
 
 
-def _cut_tree(tree: DataFrame, limit: int, leaves_per_part: int) -> list[DataFrame]:
+def _cut_trees(nodes: DataFrame, limit: int, leaves_per_part: int) -> DataFrame:
     """Leaves with neighbouring ids usually share most of their paths. Where they do not, parts get fewer."""
-    leaves = number_rows(tree.where("left_id IS NULL AND right_id IS NULL"), ["node_id"], "leaf_no")
-    parents = tree.select(tree.node_id.alias("parent_id"), F.explode(F.array("left_id", "right_id")).alias("node_id"))
+    leaves = number_rows(nodes.where("left_id IS NULL AND right_id IS NULL"), ["tree_id", "node_id"], "leaf_no")
+    parents = nodes.select(nodes.node_id.alias("parent_id"), F.explode(F.array("left_id", "right_id")).alias("node_id"))
     levels = [leaves.select(F.ceil(leaves.leaf_no / leaves_per_part).alias("part"), "node_id")]
     while not levels[-1].isEmpty():
         above = levels[-1].join(parents, "node_id").selectExpr("part", "parent_id AS node_id")
         levels.append(materialize(above.subtract(reduce(DataFrame.union, levels))))
 
-    parts = materialize(tree.join(reduce(DataFrame.union, levels), "node_id"))
-    sizes = dict(parts.groupBy("part").count().collect())
-    if max(sizes.values()) > limit and leaves_per_part > 1:
-        return _cut_tree(tree, limit, leaves_per_part // 2)
-    return [parts.where(parts.part == part).drop("part") for part in sorted(sizes)]
+    parts = materialize(nodes.join(reduce(DataFrame.union, levels), "node_id"))
+    if leaves_per_part > 1 and not parts.groupBy(SLICE).count().where(F.col("count") > limit).isEmpty():
+        return _cut_trees(nodes, limit, leaves_per_part // 2)
+    return parts

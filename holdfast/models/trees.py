@@ -101,8 +101,8 @@ def to_matrix(vectors: pa.ListArray) -> np.ndarray:
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
-    """The inverse of `to_matrix`."""
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, len(FEATURES), np.int32), matrix.ravel())
+    """The rows of a matrix as an Arrow column."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], np.int32), matrix.ravel())
 
 
 def descend(trees: Tests, values: np.ndarray, merchant: np.ndarray, node: np.ndarray, levels: int) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named, or_zero, total
-from holdfast.functions.times import month_start, whole_days
+from holdfast.functions.times import month_number, month_start, whole_days
 from holdfast.operators.ordering import earlier_rows, with_earlier
 from holdfast.operators.skew import Separated
 from holdfast.operators.spans import MERCHANT
@@ -15,7 +15,7 @@ from holdfast.operators.windows import WINDOWS, TrailingWindow
 
 
 def sum_lifetimes(transactions: DataFrame) -> DataFrame:
-    """The part of each merchant's profile that needs no order. Works on streams."""
+    """The part of each merchant's profile that needs no order."""
     return transactions.groupBy("lctn_id").agg(
         F.sum("tran_am").alias("amount"),
         F.count("tran_am").alias("tx_count"),
@@ -110,16 +110,13 @@ def trading_months(eligible: DataFrame) -> DataFrame:
 def retention_by_cohort(months: DataFrame) -> DataFrame:
     """From `trading_months`: of the merchants that started in each month, how many trade in each later one."""
     from_start = Window.partitionBy("cohort_month").orderBy("months_since")
+    months_since = month_number(F.col("month")) - month_number(F.col("cohort_month"))
     return (
         months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("lctn_id")))
-        .groupBy("cohort_month", (_month_no("month") - _month_no("cohort_month")).alias("months_since"))
+        .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(*named(trading=F.count("*"), churned=F.sum("label")))
         .withColumn("cohort_size", F.first("trading").over(from_start))
         .withColumn("cohort_churned", F.first("churned").over(from_start))
         .withColumn("retention", F.expr("trading / cohort_size"))
         .drop("churned")
     )
-
-
-def _month_no(date: str) -> Column:
-    return F.year(date) * 12 + F.month(date)

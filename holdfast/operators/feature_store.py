@@ -1,144 +1,156 @@
-"""Stored window totals and features that are kept current batch by batch, without rereading all history."""
+"""Stored features that follow new transactions, late ones and changing statuses without rereading all history."""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import as_rows, total
-from holdfast.functions.times import month_start, time_constant
+from holdfast.functions.times import latest_as_text, month_number, time_constant
 from holdfast.operators import spans
 from holdfast.operators.features import labelled_features
+from holdfast.operators.ledger import cutoff, within_cutoff
 from holdfast.operators.ordering import latest_rows
-from holdfast.operators.skew import Separated, find_hot_keys
-from holdfast.operators.windows import BANDS, WINDOW_COLUMNS, age_band, band_edge, sum_bands, window_shares
-from holdfast.session import side_by_side
-from holdfast.sources.stored import MergedTable, StoredTable
+from holdfast.operators.skew import Separated, find_hot_keys, heavy_keys, salted_join
+from holdfast.operators.windows import BANDS, WINDOW_COLUMNS, add_to_windows, age_band, band_moves, sum_bands
+from holdfast.sources.scratch import materialize
+from holdfast.sources.stored import MergedTable, StoredTable, bucket_of
 from holdfast.sources.tables import TRANSACTIONS
 
-# Months go by the day number of their first day. No month starts on this day, so it stands for "undated".
-_NO_MONTH = 1
+# Up to this many merchants are named in a filter, with which Parquet skips the pages of all others.
+NAMED_MERCHANTS = 1000
 
+_STATUS = ["lctn_id", "churn_status", "churned_date"]
 _MERCHANT_MONTH = ["lctn_id", "month"]
 
 
-class WindowStore:
-    """A log of eligible transactions in `history`, and every merchant's exact window totals in `windows`.
+class FeatureStore:
+    """The labelled `features` of every merchant, and what it takes to keep them current.
 
-    A batch adds its own rows to the totals. Of the earlier rows it reads only those that the advancing
-    reference time pushes over a window edge: after a day, one day's rows per edge. Batches whose rows have
-    all left the longest window are dropped from the log.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.history = StoredTable(spark, f"{folder}/history")
-        self.windows = StoredTable(spark, f"{folder}/windows")
-
-    def apply(self, eligible: DataFrame, batch: int) -> None:
-        """Take in the eligible rows of a batch. Numbers must rise.
+    `history` logs all transactions, eligible or not, divided by month and sorted by day and merchant. `months` holds
+    one span per merchant and month of that log. Neither depends on a status, so when a cut-off moves, at most the one
+    month that it falls in and the months of the trailing windows are read again.
 
-        Each table records the last batch it has taken, so a repeat does only what is still missing, and a
-        batch that a stop has left half done is completed before the next one.
-        """
-        self.resume()
-        self._log(eligible, batch)
-        self.resume()
-
-    def resume(self) -> None:
-        """Bring all tables up to the batch that was logged last."""
-        if (batch := self.history.last_batch()) is not None:
-            self._absorb(batch)
-
-    def _absorb(self, batch: int) -> None:
-        if not self.windows.has_applied(batch):
-            self._advance_windows(batch)
-            self._drop_expired()
-
-    def _reference_time(self) -> Column:
-        """The latest time of all batches so far, as a constant."""
-        row = self.windows.exists() and self.windows.read().select(F.col("reference_date").cast("string")).first()
-        return time_constant(row[0] if row else None)
-
-    def _log(self, eligible: DataFrame, batch: int) -> None:
-        month = F.coalesce(F.unix_date(month_start(F.col("tran_dt"))), F.lit(_NO_MONTH))
-        rows = eligible.select(*TRANSACTIONS, "churn_status", month.alias("month"))
-        # Sorted files let filters on the time or the month skip most of the log.
-        self.history.append(rows.sortWithinPartitions("tran_dt"), batch)
-
-    def _advance_windows(self, batch: int) -> None:
-        if self.windows.has_applied(batch):
-            return
-        arrived, before = self.history.read_batch(batch), self._reference_time()
-        now = time_constant(arrived.agg(F.greatest(F.max("tran_dt"), before).cast("string")).first()[0])
-        parts = sum_bands(arrived, band=age_band(now))
-        if self.windows.exists():
-            parts = parts.unionByName(_moves(self.history.read_without(batch), before, now))
-        parts = parts.withColumns(window_shares()).select("lctn_id", *WINDOW_COLUMNS)
-        if self.windows.exists():
-            parts = parts.unionByName(self.windows.read().drop("reference_date"))
-        totals = parts.groupBy("lctn_id").agg(*[total(name).alias(name) for name in WINDOW_COLUMNS])
-        self.windows.replace(totals.withColumn("reference_date", now), batch)
-
-    def _drop_expired(self) -> None:
-        is_in_reach = F.col("tran_dt") > band_edge(self._reference_time())
-        for batch in self.history.batches():
-            if not self.history.read_batch(batch).where(is_in_reach).isEmpty():
-                break
-            self.history.drop_batch(batch)
-
-
-class FeatureStore(WindowStore):
-    """A window store that keeps its whole history, and with it the labelled `features` of every merchant.
-
-    `months` holds one span per merchant and month. A batch recomputes only the spans that it has rows in,
-    however late those are, and merges only their merchants' months anew. All others keep the `lifetime` span
-    that is stored beside their features, and merely age.
+    A batch recomputes only the spans that it has rows in. Merchants without new rows or a new cut-off keep the
+    `profile` that is stored beside their features, and merely age.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.months = MergedTable(spark, f"{folder}/months", _latest_spans)
+        by_day = [F.col("tran_dt").cast("date"), "lctn_id"]
+        self.history = MergedTable(spark, f"{folder}/history", lambda rows: rows, F.col("month"), order=by_day)
+        self.months = MergedTable(spark, f"{folder}/months", _latest_spans, bucket_of("lctn_id"))
         self.features = StoredTable(spark, f"{folder}/features")
 
-    def _absorb(self, batch: int) -> None:
-        if self.features.has_applied(batch):
-            return
-        side_by_side(self.spark, lambda: self._advance_windows(batch), lambda: self._renew_months(batch))
-        profiles = self._lifetimes(batch).withColumn("lifetime", F.struct("*")).join(self.windows.read(), "lctn_id")
-        self.features.replace(labelled_features(profiles, "lifetime"), batch)
-
-    def _lifetimes(self, batch: int) -> DataFrame:
-        if not self.features.exists():
-            return spans.merge(self.months.read().repartition("lctn_id"))
-        touched = self.history.read_batch(batch).select("lctn_id").distinct()
-        untouched = self.features.read().select("lifetime.*").join(touched, "lctn_id", "left_anti")
-        return spans.merge(self.months.read(touched)).unionByName(untouched)
-
-    def _renew_months(self, batch: int) -> None:
-        if self.months.has_applied(batch):
-            return
-        touched = self.history.read_batch(batch).select(_MERCHANT_MONTH).distinct()
-        months = [month for (month,) in touched.select("month").distinct().collect()]
-        nearby = self.history.read().where(F.col("month").isin(months))
-        histories = Separated.of(nearby, "lctn_id", find_hot_keys(nearby, "lctn_id"))
-        renewed = spans.summarize(histories.join(touched, "month"), month=F.col("month"))
-        self.months.upsert(renewed.withColumn("batch", F.lit(batch)), batch)
-
-
-def _moves(earlier: DataFrame, before: Column, now: Column) -> DataFrame:
-    """What leaves one band and enters another when the reference time advances from `before` to `now`."""
-    time = F.col("tran_dt")
-    crosses = [(time > band_edge(before, band)) & (time <= band_edge(now, band)) for band in BANDS]
-    moved = sum_bands(earlier.where(reduce(or_, crosses)), old_band=age_band(before), new_band=age_band(now))
-    leaving = {"band": moved.old_band, "tx_count": -moved.tx_count, "amount": -moved.amount}
-    entering = {"band": moved.new_band, "tx_count": moved.tx_count, "amount": moved.amount}
-    return moved.select("lctn_id", as_rows(leaving, entering))
+    def log(self, transactions: DataFrame, batch: int) -> None:
+        """Take in a batch of raw rows. Numbers must rise, and one that has been seen is skipped."""
+        placed = {"month": month_number(F.col("tran_dt")), "batch": F.lit(batch).cast("bigint")}
+        self.history.upsert(transactions.where("lctn_id IS NOT NULL").select(*TRANSACTIONS).withColumns(placed), batch)
+
+    def refresh(self, merchants: DataFrame) -> DataFrame:
+        """Bring the features up to date with everything logged, under the statuses of these labelled `merchants`.
+
+        Repeating it changes nothing, and it completes whatever a stopped one has left undone.
+        """
+        batch, arrived = self.history.last_batch(), self._logged_since(self.features.last_batch())
+        stored = self.features.read() if self.features.exists() else None
+        before = None if stored is None else stored.agg(latest_as_text("reference_date")).first()[0]
+        hot = list({*find_hot_keys(arrived, "lctn_id"), *(heavy_keys(stored, "lctn_id", "tx_count") if before else [])})
+        self._renew_months(batch, hot)
+
+        roster = materialize(_roster(merchants, stored if before else None, arrived))
+        lifetimes = self._lifetimes(roster.where("is_new OR has_arrivals").select(_STATUS), hot)
+        if before:
+            unchanged = roster.where("NOT (is_new OR has_arrivals)").select(*spans.MERCHANT, "profile.*")
+            lifetimes = lifetimes.unionByName(unchanged.select(lifetimes.columns))
+        lifetimes = materialize(lifetimes)
+        now = lifetimes.agg(latest_as_text("last_tx")).first()[0]
+
+        profiles = (
+            lifetimes.join(roster.select("lctn_id", "churned_date"), "lctn_id")
+            .join(self._windows(roster, before, now, arrived, hot), "lctn_id", "left")
+            .fillna(0, WINDOW_COLUMNS)
+            .withColumn("profile", F.struct("churned_date", *spans.MEASURES, *WINDOW_COLUMNS))
+            .withColumn("reference_date", time_constant(now))
+        )
+        return self.features.rewrite(labelled_features(profiles, "profile"), batch).read()
+
+    def _logged_since(self, batch: int | None) -> DataFrame:
+        rows = self.history.read_written_after(batch)
+        return rows if batch is None else rows.where(rows.batch > batch)
+
+    def _renew_months(self, batch: int, hot: Sequence) -> None:
+        if not self.months.has_applied(batch):
+            rows = self._logged_since(self.months.last_batch())
+            if self.months.exists():
+                histories = self._histories(rows.select(_MERCHANT_MONTH).distinct(), hot)
+            else:
+                histories = Separated.of(rows, "lctn_id", hot)
+            renewed = spans.summarize(histories, ["lctn_id"], month=F.col("month"))
+            self.months.upsert(renewed.withColumn("batch", F.lit(batch)), batch)
+
+    def _lifetimes(self, merchants: DataFrame, hot: Sequence) -> DataFrame:
+        """One span per merchant: its months before its cut-off, and the eligible rows of a month that this divides."""
+        months = self.months.read(merchants.select("lctn_id")).join(merchants, "lctn_id")
+        divided = months.where(within_cutoff("first_tx") & ~within_cutoff("last_tx")).select(*_STATUS, "month")
+        beginnings = spans.summarize(self._histories(divided, hot).where(within_cutoff()))
+        return spans.merge(months.where(within_cutoff("last_tx")).select(beginnings.columns).union(beginnings))
+
+    def _histories(self, wanted: DataFrame, hot: Sequence) -> Separated:
+        """The logged rows of the `wanted` merchants and months, joined to them."""
+        wanted = materialize(wanted)
+        months = {month for (month,) in wanted.select("month").distinct().collect()}
+        return Separated.of(_narrowed(self.history.read_parts(months), wanted), "lctn_id", hot).join(wanted, "month")
+
+    def _windows(
+        self, roster: DataFrame, before: str | None, now: str | None, arrived: DataFrame, hot: Sequence
+    ) -> DataFrame:
+        """New merchants are counted afresh. The others gain their arrivals, and then their rows cross the edges."""
+
+        def eligible(rows: DataFrame, merchants: DataFrame) -> DataFrame:
+            return salted_join(rows, merchants.select("lctn_id", "churned_date"), "lctn_id", hot).where(within_cutoff())
+
+        new, known = roster.where("is_new"), roster.where("NOT is_new")
+        in_reach = _narrowed(self.history.read_parts(_months_around([now], 0, BANDS[-1] + 1)), new)
+        changes = [sum_bands(eligible(in_reach, new), band=age_band(time_constant(now)))]
+        if not before:
+            return add_to_windows(None, changes)
+        at_edges = {month for band in BANDS for month in _months_around([before, now], band + 1, band + 1)}
+        changes += [
+            sum_bands(eligible(arrived, known), band=age_band(time_constant(before))),
+            band_moves(eligible(self.history.read_parts(at_edges), known), time_constant(before), time_constant(now)),
+        ]
+        return add_to_windows(known.select("lctn_id", "profile.*"), changes)
+
+
+def _roster(merchants: DataFrame, stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """Each merchant with its stored `profile`. It `is_new` if there is none, or one made under another cut-off."""
+    roster = merchants.withColumn("churned_date", cutoff()).select(_STATUS)
+    if stored is None:
+        return roster.withColumns({"is_new": F.lit(True), "has_arrivals": F.lit(True)})
+    return (
+        roster.join(stored.select("lctn_id", "profile"), "lctn_id", "left")
+        .join(arrived.groupBy("lctn_id").count(), "lctn_id", "left")
+        .withColumn("is_new", F.expr("profile IS NULL OR NOT (profile.churned_date <=> churned_date)"))
+        .withColumn("has_arrivals", F.isnotnull("count"))
+    )
+
+
+def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    few = [key for (key,) in wanted.select("lctn_id").limit(NAMED_MERCHANTS + 1).collect()]
+    return rows.where(rows.lctn_id.isin(few)) if len(few) <= NAMED_MERCHANTS else rows
+
+
+def _months_around(times: Sequence[str | None], fewest_days: int, most_days: int) -> range:
+    """The numbers of the months from `most_days` before the earliest time to `fewest_days` before the latest."""
+    days = [date.fromisoformat(time[:10]).toordinal() for time in times if time]
+    if not days:
+        return range(0)
+    first, last = (date.fromordinal(max(day, 1)) for day in (min(days) - most_days, max(days) - fewest_days))
+    return range(12 * first.year + first.month, 12 * last.year + last.month + 1)
 
 
 def _latest_spans(months: DataFrame) -> DataFrame:
-    # Partitioning by merchant alone also serves the merge of its months that follows.
+    # Partitioning by merchant alone also serves the join with the statuses that follows.
     return latest_rows(months.repartition("lctn_id"), _MERCHANT_MONTH)

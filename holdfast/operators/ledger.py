@@ -7,17 +7,22 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import days_before, latest_as_text, midnight, time_constant
-from holdfast.operators.skew import Separated, find_hot_keys
+from holdfast.functions.times import days_before, latest_as_text, time_constant
+from holdfast.operators.skew import Separated, hot_keys_and_latest, salted_join
 from holdfast.operators.status import labelled_merchants
-from holdfast.session import side_by_side
+from holdfast.sources.scratch import materialize
 
 RECENT_DAYS = 14
 
 
+def cutoff() -> Column:
+    """The time of leaving where the statuses record one, else 00:00 of the churn date."""
+    return F.col("churned_date").cast("timestamp_ntz")
+
+
 def within_cutoff(time: str = "tran_dt") -> Column:
-    """Whether `time` is at or before 00:00 of the churn date. Without a date anything passes, even null."""
-    return F.isnull("churned_date") | (F.col(time) <= midnight(F.col("churned_date")))
+    """Whether `time` is at or before the cut-off. Without one anything passes, even null."""
+    return F.isnull("churned_date") | (F.col(time) <= cutoff())
 
 
 class Ledger:
@@ -29,8 +34,8 @@ class Ledger:
 
     @classmethod
     def of(cls, transactions: DataFrame, status: DataFrame) -> Ledger:
-        """From the two source tables. Conflicting and unlabelled status rows are set aside."""
-        return cls(transactions, labelled_merchants(status))
+        """From the two source tables. Conflicting and unlabelled status rows are set aside, once for all uses."""
+        return cls(transactions, materialize(labelled_merchants(status)))
 
     @classmethod
     def without_labels(cls, transactions: DataFrame, accounts: DataFrame) -> Ledger:
@@ -41,16 +46,17 @@ class Ledger:
     def before(self, time: Column) -> Ledger:
         """The ledger as if only the rows dated before the constant `time` existed."""
         earlier = Ledger(self.transactions.where(F.col("tran_dt") < time), self.merchants)
-        earlier.hot_merchants, earlier._end = self.hot_merchants, time
+        earlier._hot_and_end = self.hot_merchants, time
         return earlier
 
     @cached_property
     def hot_merchants(self) -> list:
-        return find_hot_keys(self.transactions, "lctn_id")
+        return self._hot_and_end[0]
 
     @cached_property
-    def _end(self) -> Column:
-        return time_constant(_latest_time(self.transactions))
+    def _hot_and_end(self) -> tuple[list, Column]:
+        hot_merchants, latest = hot_keys_and_latest(self.transactions, "lctn_id", "tran_dt")
+        return hot_merchants, time_constant(latest)
 
     @cached_property
     def reference_time(self) -> Column:
@@ -59,9 +65,9 @@ class Ledger:
         It nearly always lies in the table's last days, a filter that reaches the scan. The whole history is
         joined only if those days hold no eligible row.
         """
-        side_by_side(self.transactions.sparkSession, lambda: self._end, lambda: self.hot_merchants)
-        eligible = self.eligible()
-        recent = eligible.where(eligible.tran_dt >= days_before(self._end, RECENT_DAYS))
+        hot_merchants, end = self._hot_and_end
+        eligible = salted_join(self.transactions, self.merchants, "lctn_id", hot_merchants).where(within_cutoff())
+        recent = eligible.where(eligible.tran_dt >= days_before(end, RECENT_DAYS))
         return time_constant(_latest_time(recent) or _latest_time(eligible))
 
     def eligible(self) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import first_match, named
 from holdfast.functions.tiers import TIERS, risk_tier
 from holdfast.operators.ordering import Order, number_rows, top_rows
+from holdfast.sources.published import PublishedTable
 from holdfast.sources.scratch import materialize, small_table
-from holdfast.sources.stored import StoredTable
 
 CALL_LIST_SIZE = 20
 
@@ -81,7 +81,7 @@ def tier_agreement(probabilities: DataFrame, first: str, second: str) -> DataFra
     return probabilities.groupBy(*named(**tiers)).agg(*measures)
 
 
-def merge_risk_table(table: StoredTable, new: DataFrame) -> DataFrame:
+def merge_risk_table(table: PublishedTable, new: DataFrame) -> DataFrame:
     """Insert, update and delete merchants until a stored risk table equals `new`; report what each went through.
 
     If nothing differs, nothing is written.

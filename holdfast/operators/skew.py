@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import named
+from holdfast.functions.times import latest_as_text
 from holdfast.session import HOT_KEY_ROWS, shuffle_width
 
 # A key with this share of a table is hot even if it has fewer than HOT_KEY_ROWS rows.
@@ -23,13 +25,34 @@ def find_hot_keys(rows: DataFrame, key: str) -> list:
     spotted in a thin sample of the key column. The answer only routes rows, so a miss or a false alarm near
     the limit never changes a result.
     """
-    spark, size = rows.sparkSession, rows.count()
-    if not size:
-        return []
-    limit = min(max(size / (2 * shuffle_width(spark)), HOT_KEY_ROWS.of(spark)), size * DOMINANT_SHARE)
-    fraction = min(1.0, _HITS_AT_THE_LIMIT / limit)
-    hits = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
-    return [row[key] for row in hits.where(F.col("count") >= fraction * limit).collect()]
+    fraction, hits = _thinning(rows)
+    sampled = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
+    return [row[key] for row in sampled.where(F.col("count") >= hits).collect()]
+
+
+def hot_keys_and_latest(rows: DataFrame, key: str, time: str) -> tuple[list, str | None]:
+    """What `find_hot_keys` finds and, from the same scan, the latest `time` of all rows as text."""
+    fraction, hits = _thinning(rows)
+    drawn = F.when(F.rand(0) < fraction, F.struct(key)).alias("drawn")
+    sampled = rows.select(drawn, time).groupBy("drawn").agg(*named(count=F.count("*"), latest=F.max(time)))
+    found = sampled.groupBy(F.when(F.col("count") >= hits, F.col("drawn"))).agg(latest_as_text("latest")).collect()
+    return [hot[key] for hot, _ in found if hot], max((latest for _, latest in found if latest), default=None)
+
+
+def heavy_keys(sizes: DataFrame, key: str, size: str) -> list:
+    """The hot keys of a table whose number of rows per key is already known."""
+    limit = _limit(sizes.sparkSession, sizes.agg(F.sum(size)).first()[0] or 0)
+    return [row[key] for row in sizes.where(F.col(size) >= limit).select(key).collect()]
+
+
+def _limit(spark: SparkSession, rows: int) -> float:
+    return max(min(max(rows / (2 * shuffle_width(spark)), HOT_KEY_ROWS.of(spark)), rows * DOMINANT_SHARE), 1)
+
+
+def _thinning(rows: DataFrame) -> tuple[float, float]:
+    """The share of rows to sample, and how often a hot key turns up in that. Parquet's footers give the count."""
+    limit = _limit(rows.sparkSession, rows.count())
+    return min(1.0, _HITS_AT_THE_LIMIT / limit), min(limit, _HITS_AT_THE_LIMIT)
 
 
 def _is_hot(key: str, hot_keys: Sequence) -> Column:

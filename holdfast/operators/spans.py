@@ -35,14 +35,15 @@ _POOLED_BY = {
     "amount": F.sum,
     "squares": F.sum,
 }
+MEASURES = tuple(_POOLED_BY)
 
 
-def summarize(histories: Separated, **periods: Column) -> DataFrame:
+def summarize(histories: Separated, merchant: Sequence[str] = MERCHANT, **periods: Column) -> DataFrame:
     """One span per merchant or, given a named period such as the month, per merchant and period.
 
     A period must not recur once time has moved on.
     """
-    columns, keys = [*MERCHANT, *named(**periods), "tran_dt", "tran_am"], [*MERCHANT, *periods]
+    columns, keys = [*merchant, *named(**periods), "tran_dt", "tran_am"], [*merchant, *periods]
     ordinary = _by_sorting(histories.ordinary.select(columns), keys)
     if histories.hot is None:
         return ordinary

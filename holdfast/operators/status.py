@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import first_match, named
 from holdfast.operators.skew import find_hot_keys, salted_join
+from holdfast.sources.scratch import materialize
 from holdfast.sources.stored import StoredTable
 from holdfast.sources.tables import STATUS
 
@@ -46,9 +47,9 @@ def labelled_merchants(status: DataFrame) -> DataFrame:
 
 
 def pinned_merchants(status: DataFrame, folder: str) -> DataFrame:
-    """The labelled merchants as they were when an incremental job was first started in `folder`.
+    """The labelled merchants as they were when a stream was first started in `folder`.
 
-    Such a job settles eligibility as rows arrive, so it must not go on with other statuses after a restart.
+    A stream settles eligibility as rows arrive, so it must not go on with other statuses after a restart.
     """
     table = StoredTable(status.sparkSession, f"{folder}/merchants")
     if not table.exists():
@@ -65,3 +66,9 @@ def validate_status(status: DataFrame) -> DataFrame:
         .select(*STATUS, "copies", first_match(_UNUSABLE | _DOUBTFUL, otherwise="ok").alias("verdict"))
         .withColumn("usable", ~F.col("verdict").isin(*_UNUSABLE))
     )
+
+
+def rejected_status(status: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The rows that `validate_status` finds unusable, in one pass, for when the `labelled` merchants are known."""
+    rejected = status.join(labelled.select(labelled.lctn_id.alias("merchant_id")), "merchant_id", "left_anti")
+    return validate_status(materialize(rejected)).drop("usable")

@@ -22,8 +22,8 @@ class StatusStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, eager: bool = True):
-        self._table = MergedTable(spark, f"{folder}/status", _apply_changes, eager)
-        self.quarantine = MergedTable(spark, f"{folder}/quarantine", lambda rows: rows.distinct(), eager)
+        self._table = MergedTable(spark, f"{folder}/status", _apply_changes, eager=eager)
+        self.quarantine = MergedTable(spark, f"{folder}/quarantine", lambda rows: rows.distinct(), eager=eager)
 
     def start_from(self, status: DataFrame) -> StatusStore:
         """Fill a new store with the distinct status rows that have an id. An existing one is left alone."""
@@ -31,7 +31,7 @@ class StatusStore:
             unchanged = {
                 name: F.lit(None).cast(kind) for name, kind in STATUS_UPDATES.items() if name not in STATUS
             }
-            self._table.replace(status.where("merchant_id IS NOT NULL").distinct().withColumns(unchanged))
+            self._table.upsert(status.where("merchant_id IS NOT NULL").distinct().withColumns(unchanged))
         return self
 
     def merge(self, updates: DataFrame, batch: int | None = None) -> StatusStore:

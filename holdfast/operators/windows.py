@@ -7,12 +7,14 @@ Each row is then summed once, and every window is a sum of bands.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named, total
+from holdfast.functions.columns import as_rows, named, total
 from holdfast.functions.times import days_before, whole_days
 
 
@@ -78,6 +80,24 @@ def sum_windows(transactions: DataFrame, reference: Column) -> DataFrame:
     return sum_bands(transactions, band=age_band(reference)).groupBy("lctn_id").agg(*named(**window_totals()))
 
 
+def band_moves(transactions: DataFrame, before: Column, now: Column) -> DataFrame:
+    """What leaves one band and enters another when the reference time moves from `before` to `now`, either way."""
+    time, earlier, later = F.col("tran_dt"), F.least(before, now), F.greatest(before, now)
+    crosses = [(time > band_edge(earlier, band)) & (time <= band_edge(later, band)) for band in BANDS]
+    moved = sum_bands(transactions.where(reduce(or_, crosses)), old_band=age_band(before), new_band=age_band(now))
+    leaving = {"band": moved.old_band, "tx_count": -moved.tx_count, "amount": -moved.amount}
+    entering = {"band": moved.new_band, "tx_count": moved.tx_count, "amount": moved.amount}
+    return moved.select("lctn_id", as_rows(leaving, entering))
+
+
+def add_to_windows(totals: DataFrame | None, changes: Sequence[DataFrame]) -> DataFrame:
+    """Every merchant's window `totals`, if there are any yet, plus some `changes` by band."""
+    parts = reduce(DataFrame.unionByName, changes).withColumns(window_shares()).select("lctn_id", *WINDOW_COLUMNS)
+    if totals is not None:
+        parts = parts.union(totals.select(parts.columns))
+    return parts.groupBy("lctn_id").agg(*[total(name).alias(name) for name in WINDOW_COLUMNS])
+
+
 def flag_windows(transactions: DataFrame, reference: Column) -> DataFrame:
     """Add each transaction's age and a flag per window. Undated rows are in none."""
     aged = transactions.withColumn("days_before_ref", whole_days(F.col("tran_dt"), reference))

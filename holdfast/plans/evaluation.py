@@ -13,8 +13,8 @@ from holdfast.functions.columns import named
 from holdfast.operators import comparison, metrics
 from holdfast.operators.comparison import EVAL_SET, IS_FOLD, IS_HOLDOUT, MODEL
 from holdfast.plans.inputs import output_folder
+from holdfast.sources.published import publish
 from holdfast.sources.scratch import materialize
-from holdfast.sources.stored import publish
 from holdfast.sources.tables import read_predictions
 
 

@@ -1,12 +1,15 @@
-"""Why the stored models score merchants as they do, in exact Shapley values."""
+"""Why the stored models score merchants as they do, in exact Shapley values.
+
+Models come from the data folder, or from `model_dir`: the output folder of any job that trains.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.models.ensemble import explain, score
+from holdfast.models.ensemble import Model, explain, score
 from holdfast.models.inspection import base_values
-from holdfast.models.settings import BOOSTED, FOREST
+from holdfast.models.settings import BOOSTED
 from holdfast.operators import explanations
 from holdfast.operators.risk import AT_RISK_COLUMNS, CALL_LIST_SIZE, most_at_risk
 from holdfast.operators.sampling import draw_merchants
@@ -18,71 +21,71 @@ from holdfast.sources.tables import read_nodes
 SAMPLE_SIZE = 1000
 
 
-def _under_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    features, models = features_and_models(spark, data_dir)
+def _under_all_models(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    features, models = features_and_models(spark, data_dir, model_dir)
     return explain(features, *models)
 
 
-def _under_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explain(*features_and_model(spark, data_dir)).drop("merchant_name")
+def _under_forest(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    return explain(*features_and_model(spark, data_dir, model_dir)).drop("merchant_name")
 
 
-def _riskiest_explained(spark: SparkSession, data_dir: str, model_name: str, count: int) -> DataFrame:
+def _riskiest_explained(features: DataFrame, model: Model, count: int) -> DataFrame:
     """Everyone active is scored, but only the few at the top pay for an explanation."""
-    features, model = features_and_model(spark, data_dir, model_name)
     return explain(most_at_risk(score(features.where(IS_ACTIVE), model), count), model)
 
 
-def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_values(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """One contribution per stored model, merchant and feature: in probability or, if boosted, log-odds."""
-    explained = _under_all_models(spark, data_dir)
+    explained = _under_all_models(spark, data_dir, model_dir)
     return explanations.by_contribution(explained, "model_name", "lctn_id").drop("feature_value")
 
 
-def shapley_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_base_value(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each stored model's expected output, from which all its explanations start."""
-    return base_values(read_nodes(spark, data_dir))
+    return base_values(read_nodes(spark, model_dir or data_dir))
 
 
-def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The features ranked by their mean absolute contribution over all merchants."""
-    return explanations.mean_impact(_under_all_models(spark, data_dir)).drop("merchants")
+    return explanations.mean_impact(_under_all_models(spark, data_dir, model_dir)).drop("merchants")
 
 
-def sampled_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_shapley_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Mean absolute contributions from 1,000 random merchants, for when explaining everyone costs too much."""
-    features, models = features_and_models(spark, data_dir)
+    features, models = features_and_models(spark, data_dir, model_dir)
     impact = explanations.mean_impact(explain(draw_merchants(features, SAMPLE_SIZE), *models))
     return impact.selectExpr("model_name", "feature", "merchants AS sample_size", "mean_abs_contribution")
 
 
-def shapley_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_distribution(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each merchant's value beside its contribution for the stored forest's 20 strongest features."""
-    return explanations.impact_points(materialize(_under_forest(spark, data_dir)))
+    return explanations.impact_points(materialize(_under_forest(spark, data_dir, model_dir)))
 
 
-def top_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_risk_drivers(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """A readable line per merchant naming the three features that move its forest score most."""
-    return explanations.with_drivers(_under_forest(spark, data_dir)).select("lctn_id", "top_risk_drivers")
+    return explanations.with_drivers(_under_forest(spark, data_dir, model_dir)).select("lctn_id", "top_risk_drivers")
 
 
-def top_at_risk_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_at_risk_explained(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The call list: the 20 active merchants at most risk under the boosted model, with their risk drivers."""
-    riskiest = _riskiest_explained(spark, data_dir, BOOSTED, CALL_LIST_SIZE)
+    riskiest = _riskiest_explained(*features_and_model(spark, data_dir, model_dir, BOOSTED), CALL_LIST_SIZE)
     return explanations.with_drivers(riskiest).select(*AT_RISK_COLUMNS)
 
 
-def shapley_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_waterfall(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The steps from the forest's base value to the score for the five active merchants most at risk."""
-    return explanations.waterfalls(_riskiest_explained(spark, data_dir, FOREST, explanations.WATERFALLS))
+    riskiest = _riskiest_explained(*features_and_model(spark, data_dir, model_dir), explanations.WATERFALLS)
+    return explanations.waterfalls(riskiest)
 
 
-def driver_mix_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_mix_by_tier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Which reasons dominate among the active merchants of each tier, for planning outreach by cause."""
-    features, model = features_and_model(spark, data_dir)
+    features, model = features_and_model(spark, data_dir, model_dir)
     return explanations.lead_drivers_by_tier(explain(features.where(IS_ACTIVE), model))
 
 
-def feature_group_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_group_impact(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each explanation condensed into recency, frequency, monetary and tenure effects."""
-    return explanations.impact_by_group(_under_all_models(spark, data_dir))
+    return explanations.impact_by_group(_under_all_models(spark, data_dir, model_dir))

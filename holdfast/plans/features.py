@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,16 @@ from holdfast.operators.features import FEATURES, merchant_features
 from holdfast.operators.ledger import Ledger
 from holdfast.operators.sampling import count_classes
 from holdfast.operators.snapshots import monthly_snapshots
-from holdfast.operators.status import pinned_merchants, validate_status
+from holdfast.operators.status import labelled_merchants, rejected_status
 from holdfast.operators.windows import flag_windows, sum_windows
 from holdfast.plans.inputs import open_ledger, output_folder
 from holdfast.session import side_by_side
 from holdfast.sources import tables
+from holdfast.sources.published import PublishedTable
+from holdfast.sources.scratch import materialize
 from holdfast.sources.stored import StoredTable
+from holdfast.streaming.feed import Feed
+from holdfast.streaming.scores import CurrentFeatures
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +40,12 @@ def publish_features(ledger: Ledger, status: DataFrame, folder: str) -> DataFram
     """Publish `features`, `status_quarantine` and the one-row `feature_report`; return the stored features."""
     spark = status.sparkSession
     table, quarantine, report = (
-        StoredTable(spark, f"{folder}/{name}") for name in ("features", "status_quarantine", "feature_report")
+        PublishedTable(spark, folder, name) for name in ("features", "status_quarantine", "feature_report")
     )
     side_by_side(
         spark,
         lambda: table.replace(merchant_features(ledger)),
-        lambda: quarantine.replace(validate_status(status).where("NOT usable").drop("usable")),
+        lambda: quarantine.replace(rejected_status(status, ledger.merchants)),
     )
     facts = named(
         churn_rate=percent_text(F.expr("try_divide(churned, retained + churned)")),
@@ -128,42 +132,49 @@ def customer_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchant_features(ledger).select(F.col("lctn_id").alias("c_custkey"), *FEATURES)
 
 
-def feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build a feature store from three deliveries and return its features after each.
-
-    The deliveries are the backlog, the loads of the last 30 days, and the latest load. The table
-    `features_by_delivery` keeps the record, so a stopped or repeated run continues where it was.
-    """
-    folder, loads = output_folder(spark, output_dir), tables.read_loaded_transactions(spark, data_dir)
-    merchants = pinned_merchants(tables.read_status(spark, data_dir), folder)
+def _deliveries(loads: DataFrame) -> dict[int, DataFrame]:
+    """The backlog, the loads of the last 30 days, and the latest load."""
     latest = time_constant(loads.agg(latest_as_text("loaded_at")).first()[0])
     loaded_at, backlog_end = loads.loaded_at, days_before(latest, RECENT_LOAD_DAYS)
-    deliveries = {
-        1: loaded_at.isNull() | (loaded_at <= backlog_end),
-        2: (loaded_at > backlog_end) & (loaded_at < latest),
-        3: loaded_at == latest,
+    return {
+        1: loads.where(loaded_at.isNull() | (loaded_at <= backlog_end)),
+        2: loads.where((loaded_at > backlog_end) & (loaded_at < latest)),
+        3: loads.where(loaded_at == latest),
     }
+
+
+def _deliver(
+    spark: SparkSession, folder: str, deliveries: dict[int, DataFrame], merchants_after: Callable[[int], DataFrame]
+) -> DataFrame:
+    """The table `features_by_delivery` keeps the record, so a stopped or repeated run continues where it was."""
     store, record = FeatureStore(spark, folder), StoredTable(spark, f"{folder}/features_by_delivery")
-    for number, belongs in deliveries.items():
+    for number, transactions in deliveries.items():
         if not record.has_applied(number):
-            store.apply(Ledger(loads.where(belongs), merchants).eligible(), number)
-            record.append(store.features.read().select(F.lit(number).alias("delivery"), *MATRIX_COLUMNS), number)
+            steps = partial(store.log, transactions, number), partial(merchants_after, number)
+            _, merchants = side_by_side(spark, *steps)
+            record.append(store.refresh(merchants).select(F.lit(number).alias("delivery"), *MATRIX_COLUMNS), number)
     return record.read()
 
 
+def feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build a feature store from three deliveries and return its features after each.
+
+    The deliveries are the backlog, the loads of the last 30 days, and the latest load.
+    """
+    deliveries = _deliveries(tables.read_loaded_transactions(spark, data_dir))
+    merchants = materialize(labelled_merchants(tables.read_status(spark, data_dir)))
+    return _deliver(spark, output_folder(spark, output_dir), deliveries, lambda number: merchants)
+
+
 def nightly_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring a feature store up to date with the loads that have arrived since its last refresh.
+    """Bring the published `features` up to date with today's statuses and the transaction files that are new.
 
-    The first run takes everything, including rows without a load time. A load must be complete by the time a
-    run sees it. Each batch goes by the time of its latest load.
+    Progress goes by file, so load times play no part. A file must be complete when it appears and must not change.
     """
-    folder, loads = output_folder(spark, output_dir), tables.read_loaded_transactions(spark, data_dir)
-    store, merchants = FeatureStore(spark, folder), pinned_merchants(tables.read_status(spark, data_dir), folder)
-    if (taken := store.history.last_batch()) is not None:
-        loads = loads.where(loads.loaded_at > time_constant(str(datetime.min + timedelta(microseconds=taken))))
-    latest = loads.agg(F.max("loaded_at")).first()[0] or datetime.min
-    store.apply(Ledger(loads, merchants).eligible(), (latest - datetime.min) // timedelta(microseconds=1))
-    return store.features.read().select(*MATRIX_COLUMNS)
+    folder = output_folder(spark, output_dir)
+    feed = Feed.of_table(spark, tables.table_path(data_dir, "consolidated_transactions"))
+    refreshed = CurrentFeatures(tables.read_status(spark, data_dir), f"{folder}/store").catch_up(feed)
+    return PublishedTable(spark, folder, "features").replace(refreshed.drop("profile")).read().select(*MATRIX_COLUMNS)
 
 
 def monthly_feature_snapshots(

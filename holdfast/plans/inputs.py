@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.models.ensemble import Model, load_model, load_models
+from holdfast.models.ensemble import Model, load_models
 from holdfast.models.settings import FOREST
 from holdfast.operators.features import merchant_features
 from holdfast.operators.ledger import Ledger
 from holdfast.session import side_by_side
 from holdfast.sources.scratch import new_folder
-from holdfast.sources.tables import read_nodes, read_status, read_transactions
+from holdfast.sources.tables import SchemaError, read_nodes, read_status, read_transactions
 
 
 def open_ledger(spark: SparkSession, data_dir: str) -> Ledger:
@@ -28,22 +28,30 @@ def named_features(ledger: Ledger) -> DataFrame:
     return ledger.with_names(merchant_features(ledger))
 
 
-def open_model(spark: SparkSession, data_dir: str, name: str = FOREST) -> Model:
-    """One stored model."""
-    return load_model(read_nodes(spark, data_dir), name)
+def open_model(spark: SparkSession, folder: str, preferred: str = FOREST) -> Model:
+    """The `preferred` model of a data folder or of a training job's output, or the only one that it holds."""
+    nodes = read_nodes(spark, folder)
+    found = load_models(nodes.where(nodes.model_name == preferred)) or load_models(nodes)
+    if not found:
+        raise SchemaError(f"There is no model in {folder}")
+    return found[0]
 
 
-def features_and_model(spark: SparkSession, data_dir: str, name: str = FOREST) -> tuple[DataFrame, Model]:
+def features_and_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None, preferred: str = FOREST
+) -> tuple[DataFrame, Model]:
     """The named features and one stored model, prepared side by side."""
     return side_by_side(
-        spark, lambda: named_features(open_ledger(spark, data_dir)), lambda: open_model(spark, data_dir, name)
+        spark,
+        lambda: named_features(open_ledger(spark, data_dir)),
+        lambda: open_model(spark, model_dir or data_dir, preferred),
     )
 
 
-def features_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Model]]:
+def features_and_models(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[DataFrame, list[Model]]:
     """The features and all stored models, prepared side by side."""
     return side_by_side(
-        spark, lambda: open_features(spark, data_dir), lambda: load_models(read_nodes(spark, data_dir))
+        spark, lambda: open_features(spark, data_dir), lambda: load_models(read_nodes(spark, model_dir or data_dir))
     )
 
 

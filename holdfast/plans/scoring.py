@@ -1,4 +1,7 @@
-"""Scoring merchants with the stored models, and the risk tables that follow from it."""
+"""Scoring merchants with the stored models, and the risk tables that follow from it.
+
+Models come from the data folder, or from `model_dir`: the output folder of any job that trains.
+"""
 
 from __future__ import annotations
 
@@ -24,9 +27,9 @@ from holdfast.plans.inputs import (
 from holdfast.plans.preparation import status_upsert
 from holdfast.session import side_by_side
 from holdfast.sources.delimited import DelimitedTable
+from holdfast.sources.published import PublishedTable
 from holdfast.sources.scratch import materialize
-from holdfast.sources.stored import StoredTable
-from holdfast.sources.tables import read_nodes
+from holdfast.sources.tables import SchemaError, read_nodes
 
 MIGRATION_DAYS = 30
 
@@ -36,35 +39,39 @@ def _risk_table(named_merchants: DataFrame, model: Model) -> DataFrame:
     return risk.rank_by_risk(materialize(scored)).select(*risk.ALL_MERCHANT_COLUMNS)
 
 
-def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every merchant's raw output, probability and predicted class under each stored model."""
-    features, models = features_and_models(spark, data_dir)
+    features, models = features_and_models(spark, data_dir, model_dir)
     scored = score(features, *models).select("model_name", "lctn_id", "raw_output", "churn_probability")
     return scored.withColumn("predicted", predicted_class(scored.churn_probability))
 
 
-def all_merchants_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_merchants_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every scored merchant, whatever its status, tiered and ranked by the stored forest."""
-    return _risk_table(*features_and_model(spark, data_dir))
+    return _risk_table(*features_and_model(spark, data_dir, model_dir))
 
 
-def active_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_at_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The active merchants tiered and ranked by the stored forest, without the cost of explaining them."""
-    features, model = features_and_model(spark, data_dir)
+    features, model = features_and_model(spark, data_dir, model_dir)
     return _risk_table(features.where(IS_ACTIVE), model).drop("churn_status")
 
 
-def risk_table_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def risk_table_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Publish the all-merchant risk table as comma-separated text in `risk_export`, and read it back."""
-    export = DelimitedTable(spark, f"{output_folder(spark, output_dir)}/risk_export")
-    return export.replace(all_merchants_risk(spark, data_dir)).read()
+    export = DelimitedTable(spark, output_folder(spark, output_dir), "risk_export")
+    return export.replace(all_merchants_risk(spark, data_dir, model_dir)).read()
 
 
-def risk_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def risk_table_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Apply the status changes, rescore, and merge into `risk_table`. Reports who entered, left or moved."""
     folder = output_folder(spark, output_dir)
-    ledger, model = open_ledger(spark, data_dir), open_model(spark, data_dir)
-    table = StoredTable(spark, f"{folder}/risk_table")
+    ledger, model = open_ledger(spark, data_dir), open_model(spark, model_dir or data_dir)
+    table = PublishedTable(spark, folder, "risk_table")
 
     def publish_first_table() -> None:
         if not table.exists():
@@ -78,31 +85,33 @@ def risk_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     return risk.merge_risk_table(table, rescored)
 
 
-def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_tier_counts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How many active merchants each stored model puts at low, medium and high risk."""
-    features, models = features_and_models(spark, data_dir)
+    features, models = features_and_models(spark, data_dir, model_dir)
     return risk.count_tiers(score(features.where(IS_ACTIVE), *models), [model.name for model in models])
 
 
-def volume_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_at_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The recent volume of active merchants in each risk tier, and how much of it is expected to leave."""
-    features, model = features_and_model(spark, data_dir)
+    features, model = features_and_model(spark, data_dir, model_dir)
     return risk.volume_by_tier(score(features.where(IS_ACTIVE), model))
 
 
-def model_tier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_tier_agreement(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """What switching models would change: active merchants counted by their tier under each."""
-    features, models = features_and_models(spark, data_dir)
+    features, models = features_and_models(spark, data_dir, model_dir)
+    if len(models) < 2:
+        raise SchemaError("Comparing tiers takes both a forest and a boosted model")
     merchants = features.where(IS_ACTIVE)
     for model in models:
         merchants = score(merchants, model).withColumnRenamed("churn_probability", model.name)
     return risk.tier_agreement(merchants, FOREST, BOOSTED)
 
 
-def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_migration(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The active merchants whose tier differs from the one that a run 30 days earlier would have given."""
     ledger = open_ledger(spark, data_dir)
-    now, model = side_by_side(spark, lambda: ledger.reference_time, lambda: open_model(spark, data_dir))
+    now, model = side_by_side(spark, lambda: ledger.reference_time, lambda: open_model(spark, model_dir or data_dir))
 
     def tiers(as_of: Ledger) -> DataFrame:
         scored = score(merchant_features(as_of).where(IS_ACTIVE), model)
@@ -116,16 +125,19 @@ def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The split-based importance of every feature in each stored model."""
-    return inspection.split_importance(read_nodes(spark, data_dir))
+    return inspection.split_importance(read_nodes(spark, model_dir or data_dir))
 
 
-def node_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_population(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Where today's merchants land in every stored tree, beside where training rows did. Shows drift."""
-    return inspection.node_traffic(*features_and_models(spark, data_dir))
+    return inspection.node_traffic(*features_and_models(spark, data_dir, model_dir))
 
 
-def boosting_stage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_stage_curve(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Loss and errors after each boosting step of the stored model, to see how many are worth keeping."""
-    return inspection.errors_by_round(*features_and_model(spark, data_dir, BOOSTED))
+    features, model = features_and_model(spark, data_dir, model_dir, BOOSTED)
+    if model.name != BOOSTED:
+        raise SchemaError(f"The node table has no model {BOOSTED!r}")
+    return inspection.errors_by_round(features, model)

@@ -1,7 +1,7 @@
 """Backfills of the streaming jobs: each replays an existing table in several batches and returns the result.
 
-Called again with the same `output_dir`, a backfill resumes. To follow live data instead, start the same job
-on a `Feed` of the folder that new files land in.
+Called again with the same `output_dir`, a backfill resumes and takes in the files that the table has gained. To
+follow live data without copying it, start the same job on a `Feed` of the folder that new files land in.
 """
 
 from __future__ import annotations
@@ -70,9 +70,11 @@ def stream_silence_spells(spark: SparkSession, data_dir: str, output_dir: str |
     return _backfill(SilenceSpells, spark, data_dir, output_dir)
 
 
-def stream_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_risk_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Keep active merchants' probabilities and tiers under the stored forest current."""
-    return _backfill(partial(RiskScores, model=open_model(spark, data_dir)), spark, data_dir, output_dir)
+    return _backfill(partial(RiskScores, model=open_model(spark, model_dir or data_dir)), spark, data_dir, output_dir)
 
 
 def stream_status_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -38,11 +38,11 @@ class Limit(NamedTuple):
 # A key with fewer rows than this is not worth spreading over several tasks, unless it dominates its table.
 HOT_KEY_ROWS = Limit("spark.holdfast.hotKeyRows", 100_000)
 
-# The most merchants, at about 50 bytes each, on which one task grows trees by itself.
-TASK_MERCHANTS = Limit("spark.holdfast.taskMerchants", 250_000)
+# The most sampled rows in a subtree of a deep forest that one task grows to the end.
+SUBTREE_ROWS = Limit("spark.holdfast.subtreeRows", 40_000)
 
-# The most tree nodes, at about 75 bytes each, that are sent to the scoring tasks at once.
-SLICE_NODES = Limit("spark.holdfast.sliceNodes", 2_000_000)
+# The most tree nodes, at about 75 bytes each, that a scoring task holds at once.
+SLICE_NODES = Limit("spark.holdfast.sliceNodes", 500_000)
 
 # How many batches may wait beside a stored table before it is rewritten with them folded in.
 PENDING_BATCHES = Limit("spark.holdfast.pendingBatches", 16)

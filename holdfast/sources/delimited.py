@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
-from holdfast.sources.stored import StoredTable
+from holdfast.sources.published import PublishedTable
 
 _DIALECT = {
     "header": True,
@@ -19,11 +19,9 @@ _DIALECT = {
 }
 
 
-class DelimitedTable(StoredTable):
+class DelimitedTable(PublishedTable):
     """UTF-8 files with a header line and doubled quotes. Null is an empty field and empty text is `""`."""
 
-    versions_kept = 1
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(**_DIALECT)
 

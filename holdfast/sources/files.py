@@ -23,6 +23,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a file."""
+        return self._system.getFileStatus(self._hadoop_path(self.path)).isFile()
+
     def children(self, name: str) -> list[str]:
         """Sorted names inside a subfolder."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._locate(name)))
@@ -45,6 +49,12 @@ class Folder:
         if self.exists(name) or not self._system.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def move(self, name: str, target: str) -> None:
+        """Rename a subfolder. The target must not exist."""
+        self._system.mkdirs(self._locate(target).getParent())
+        if self.exists(target) or not self._system.rename(self._locate(name), self._locate(target)):
+            raise FileExistsError(f"{self.path}/{target} was written by another job")
+
     def reserve(self, prefix: str) -> str:
         """An unused subfolder name, which this run may later `release`."""
         name = f"{prefix}-{uuid.uuid4().hex}"
@@ -52,7 +62,7 @@ class Folder:
         return name
 
     def release(self, name: str) -> None:
-        """Remove a subfolder if this run reserved it. Anything else is left alone."""
-        if f"{self.path}/{name}" in self._reserved:
+        """Remove a subfolder that this run reserved, or one inside it. Anything else is left alone."""
+        if f"{self.path}/{name.partition('/')[0]}" in self._reserved:
             self._system.delete(self._locate(name), True)
-            self._reserved.remove(f"{self.path}/{name}")
+            self._reserved.discard(f"{self.path}/{name}")

@@ -1,4 +1,4 @@
-"""Published tables that change all at once or not at all.
+"""Tables that jobs keep up to date batch by batch, and that change all at once or not at all.
 
 A write goes to a new subfolder. It takes effect when a small numbered manifest that names the table's
 current folders appears under `_versions`, so a job that stops leaves the old table or the new one.
@@ -8,18 +8,20 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.session import PENDING_BATCHES, side_by_side
+from holdfast.session import PENDING_BATCHES
 from holdfast.sources.files import Folder
 from holdfast.sources.scratch import small_table
 
 ROWS_PER_FILE = 10_000_000
+BUCKETS = 16
 
 
 @dataclass
@@ -30,7 +32,7 @@ class _Manifest:
     batch: int | None = None
 
     def folders(self) -> set[str]:
-        return {location.split("/")[0] for location in self.parts.values()}
+        return {*self.parts.values(), *(location.split("/")[0] for location in self.parts.values())}
 
 
 class StoredTable:
@@ -40,9 +42,6 @@ class StoredTable:
     the replay of a batch after a failure harmless.
     """
 
-    # The version before the current one stays readable for queries that are still running on it.
-    versions_kept = 2
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -80,9 +79,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         """Make `rows` the whole table."""
-        if not self.has_applied(batch):
-            before = self._latest()
-            self._commit(before, rows.schema, {"all": self._write(self._writer(rows))}, batch)
+        return self if self.has_applied(batch) else self.rewrite(rows, batch)
+
+    def rewrite(self, rows: DataFrame, batch: int | None) -> StoredTable:
+        """Make `rows` the whole table as of `batch`, even if it has seen that batch."""
+        self._commit(self._latest(), rows.schema, {"all": self._write(rows.write)}, batch)
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
@@ -91,7 +92,7 @@ class StoredTable:
             before = self._latest()
             rows = rows.to(StructType.fromJson(before.schema)) if before.version else rows
             part = f"append-{before.version}" if batch is None else f"batch-{batch}"
-            self._commit(before, rows.schema, before.parts | {part: self._write(self._writer(rows))}, batch)
+            self._commit(before, rows.schema, before.parts | {part: self._write(rows.write)}, batch)
         return self
 
     def drop_batch(self, batch: int) -> None:
@@ -106,22 +107,16 @@ class StoredTable:
         Large parts are written by many tasks.
         """
         before = self._latest()
-        divided = rows.withColumn("part", rows[column]).hint("rebalance", "part")
-        location = self._write(self._writer(divided).partitionBy("part"))
-        written = {
-            child.removeprefix("part="): f"{location}/{child}"
-            for child in self.folder.children(location)
-            if child.startswith("part=")
-        }
+        written = self._write_parts(rows.withColumn("part", rows[column]).hint("rebalance", "part"))
         kept = {part: place for part, place in before.parts.items() if parts is not None and part not in parts}
         self._commit(before, rows.schema, kept | written, None)
         return self
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+    def _write_parts(self, rows: DataFrame) -> dict[str, str]:
+        """Write a subfolder for each value of the column `part`, and return them by that value."""
+        location = self._write(rows.write.partitionBy("part"))
+        children = [child for child in self.folder.children(location) if child.startswith("part=")]
+        return {child.removeprefix("part="): f"{location}/{child}" for child in children}
 
     def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
         manifest = self._latest()
@@ -129,11 +124,11 @@ class StoredTable:
             raise FileNotFoundError(f"Nothing has been published at {self.folder.path}")
         schema = StructType.fromJson(manifest.schema)
         paths = [f"{self.folder.path}/{place}" for part, place in manifest.parts.items() if is_wanted(part)]
-        return self._reader().schema(schema).load(paths) if paths else small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
     def _write(self, writer: DataFrameWriter) -> str:
         location = self.folder.reserve("data")
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).save(f"{self.folder.path}/{location}")
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.folder.path}/{location}")
         return location
 
     def _manifest(self, version: int) -> _Manifest:
@@ -158,49 +153,81 @@ class StoredTable:
         after = _Manifest(before.version + 1, schema.toNullable().jsonValue(), parts, last_batch)
         self.folder.create_text(_manifest_name(after.version), json.dumps(asdict(after)))
         self._seen = after
-        oldest_kept = after.version - self.versions_kept + 1
-        for location in self._manifest(oldest_kept - 1).folders() - self._manifest(oldest_kept).folders():
+        # The version before the current one stays readable for queries that are still running on it.
+        for location in self._manifest(before.version - 1).folders() - before.folders():
             self.folder.release(location)
 
 
 class MergedTable(StoredTable):
     """A keyed table that takes upserts at the cost of the batch, not of the table.
 
-    `combine` reduces the rows of a key, old and new, to its current ones. A few batches wait beside the table
-    and are combined with it when it is read; the next one folds them all in. An `eager` table, for rare and
-    large batches, folds in every one.
+    It is divided by `part`, a whole number that follows from a row's key, such as its month or bucket. A batch adds
+    a piece to each part that it has rows in and leaves the others alone. `combine` reduces the rows of a key, old and
+    new, to its current ones. That happens on reading, and for good once a part has too many pieces. An `eager` table,
+    for rare and large batches, folds in every one. Files are sorted by `order`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], eager: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        part: Column | None = None,
+        eager: bool = False,
+        order: Sequence[Column | str] = (),
+    ):
         super().__init__(spark, path)
-        self.combine = combine
+        self.combine, self._part, self._order = combine, part, order
         self._may_wait = 0 if eager else PENDING_BATCHES.of(spark)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> MergedTable:
         """Merge in `rows`, which must already be combined among themselves."""
-        if len(self.locations()) <= self._may_wait:
-            return self.append(rows, batch)
-        return self.replace(self.combine(super().read().unionByName(rows)), batch)
+        if self.has_applied(batch):
+            return self
+        before = self._latest()
+        if folded := {part for part, pieces in self._pieces().items() if pieces > self._may_wait}:
+            rows = self.combine(self.read_parts(folded).unionByName(rows))
+        if kept := {piece: place for piece, place in before.parts.items() if _part_of(piece) not in folded}:
+            rows = rows.to(StructType.fromJson(before.schema))
+        number = before.version if batch is None else batch
+        written = {f"{part}@{number}": place for part, place in self._write_parts(self._divided(rows)).items()}
+        self._commit(before, rows.schema, kept | written, batch)
+        return self
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those that match one of the distinct `keys`."""
+        """The current rows: all of them, or those that match one of the distinct `keys`, from their parts alone."""
         stored = super().read()
         if keys is not None:
+            if self._part is not None:
+                stored = self.read_parts({part for (part,) in keys.select(self._part).distinct().collect()})
             stored = stored.join(keys, keys.columns, "left_semi")
-        return self.combine(stored) if len(self.locations()) > 1 else stored
+        return self.combine(stored) if max(self._pieces().values(), default=0) > 1 else stored
 
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """The stored rows of some parts, not combined."""
+        return self._read(lambda piece: _part_of(piece) in parts)
+
+    def read_written_after(self, batch: int | None) -> DataFrame:
+        """The pieces that later batches have written, not combined. They may hold earlier rows too."""
+        return self._read(lambda piece: batch is None or int(piece.partition("@")[2]) > batch)
+
+    def _pieces(self) -> Counter[int]:
+        return Counter(map(_part_of, self._latest().parts))
+
+    def _divided(self, rows: DataFrame) -> DataFrame:
+        if self._part is None:
+            return rows.withColumn("part", F.lit(0))
+        return rows.withColumn("part", self._part).hint("rebalance", "part").sortWithinPartitions("part", *self._order)
 
-def _manifest_name(version: int) -> str:
-    return f"_versions/{version:010d}.json"
 
+def bucket_of(key: str) -> Column:
+    """The part of a table that is divided by a hash of its key."""
+    return F.pmod(F.xxhash64(key), BUCKETS)
 
-def publish(tables: Mapping[str, DataFrame], output_dir: str) -> None:
-    """Replace each named table under `output_dir`. They are written side by side."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = [partial(StoredTable(spark, f"{output_dir}/{name}").replace, tables[name]) for name in tables]
-    side_by_side(spark, *writes)
 
+def _part_of(piece: str) -> int:
+    return int(piece.partition("@")[0])
 
-def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The current rows of a table that a job has published."""
-    return StoredTable(spark, f"{output_dir}/{name}").read()
+
+def _manifest_name(version: int) -> str:
+    return f"_versions/{version:010d}.json"

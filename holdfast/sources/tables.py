@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from holdfast.sources.files import Folder
-from holdfast.sources.stored import StoredTable
+from holdfast.sources.published import read_published
 
 KEY = "key"
 MONEY = "decimal(18,2)"
 
+# The name under which training jobs publish their models and scoring jobs look for them.
+MODEL_TABLE = "ensemble_nodes"
+
 TRANSACTIONS = {"lctn_id": KEY, "tran_dt": "timestamp_ntz", "tran_am": MONEY}
 LOADED_TRANSACTIONS = {**TRANSACTIONS, "loaded_at": "timestamp_ntz"}
 STATUS = {"merchant_id": KEY, "merchant_name": "string", "churn_status": "string", "churned_date": "date"}
@@ -59,7 +62,7 @@ def conform(rows: DataFrame, columns: dict[str, str], table: str) -> DataFrame:
     """Select the declared `columns` of a table in their declared types, matching names in any case.
 
     Keys may be numbers or text. Floating-point money is rounded to cents, with NaN and infinities
-    becoming null; decimal money keeps its own precision.
+    becoming null; decimal money keeps its own precision, and a churn date its time of day if it has one.
     """
     found = {field.name.lower(): field for field in rows.schema}
     problems = []
@@ -79,6 +82,8 @@ def _convert(field: T.StructField, kind: str) -> str:
         return f"CAST({column} AS BIGINT)" if isinstance(field.dataType, T.IntegralType) else column
     if kind == MONEY and isinstance(field.dataType, T.DecimalType):
         return column
+    if field.name.lower() == "churned_date" and not isinstance(field.dataType, T.DateType):
+        return f"CAST({column} AS timestamp_ntz)"
     return f"CAST({column} AS {kind})"
 
 
@@ -89,12 +94,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str, columns: dict[str, str]) -> DataFrame:
     """Read and check one table of a data folder. That may also be a folder that a job has published to."""
-    if Folder(spark, data_dir).exists(f"{table}.parquet"):
+    folder = Folder(spark, data_dir)
+    if folder.exists(f"{table}.parquet"):
         return conform(spark.read.parquet(table_path(data_dir, table)), columns, table)
-    published = StoredTable(spark, f"{data_dir}/{table}")
-    if not published.exists():
+    if not folder.exists(table):
         raise FileNotFoundError(f"{table_path(data_dir, table)} does not exist")
-    return conform(published.read(), columns, table)
+    return conform(read_published(spark, data_dir, table), columns, table)
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,4 +134,4 @@ def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tree models, one row per node."""
-    return read_table(spark, data_dir, "ensemble_nodes", NODES)
+    return read_table(spark, data_dir, MODEL_TABLE, NODES)

@@ -2,51 +2,57 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.sources.stored import StoredTable
+from holdfast.sources.files import Folder
+from holdfast.sources.stored import ROWS_PER_FILE
 from holdfast.sources.tables import conform
 
 REPLAY_BATCHES = 3
-ROWS_PER_LANDED_FILE = 100_000
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A landing folder with the declared `schema` of its files."""
+    """A landing folder with the declared `schema` of its files. A file is read once, so it must not change."""
 
     spark: SparkSession
     folder: str
     schema: StructType | str
     files_per_batch: int = 1000
 
+    @classmethod
+    def of_table(cls, spark: SparkSession, table: str) -> Feed:
+        """The files of a Parquet table, which may be a single file."""
+        # Spark streams folders and patterns only, so a single file is named by a pattern that matches just it.
+        place = f"{table[:-1]}[{table[-1]}]" if Folder(spark, table).is_file() else table
+        return cls(spark, place, spark.read.parquet(table).schema)
+
     @classmethod
     def replay(cls, spark: SparkSession, table: str, landing: str, batches: int = REPLAY_BATCHES) -> Feed:
-        """Backfill a stream from the Parquet `table`, in at least that many `batches`.
+        """Backfill a stream from the Parquet `table`, in at least that many `batches` however few files it has.
 
-        A table with enough files is streamed where it lies. One with fewer is first cut into more under
-        `landing`, with its rows unchanged. A second call finds those files again, so a stream can resume.
+        Every call copies the files that no earlier call has seen to `landing`, exactly once and with their rows
+        unchanged, cutting them so that there are enough. A stream on the result can thus resume as the table grows.
         """
-        rows = spark.read.parquet(table)
-        if len(rows.inputFiles()) < batches:
-            landed = StoredTable(spark, landing)
-            if not landed.exists():
-                files = batches * max(math.floor(rows.count() / (batches * ROWS_PER_LANDED_FILE)), 1)
-                landed.replace(rows.repartitionByRange(files, F.monotonically_increasing_id()))
-            rows, (table,) = landed.read(), landed.locations()
-        return cls(spark, table, rows.schema, max(len(rows.inputFiles()) // batches, 1))
+        source = cls.of_table(spark, table)
+        reader = spark.read.schema(source.schema)
+        options = {
+            "maxRecordsPerFile": min(max(reader.parquet(table).count() // batches, 1), ROWS_PER_FILE),
+            "checkpointLocation": f"{landing}/checkpoint",
+        }
+        copying = source._rows().writeStream.trigger(availableNow=True).start(f"{landing}/files", "parquet", **options)
+        copying.awaitTermination()
+        files = len(reader.parquet(f"{landing}/files").inputFiles())
+        return cls(spark, f"{landing}/files", source.schema, max(files // batches, 1))
 
     def stream(self, columns: dict[str, str]) -> DataFrame:
         """The checked `columns` of all files, present and future."""
+        return conform(self._rows(), columns, self.folder)
+
+    def _rows(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark would skip files that are a week older than the newest one.
-        return conform(reader.option("maxFileAge", "36500d").parquet(self.folder), columns, self.folder)
-
-    def so_far(self, columns: dict[str, str]) -> DataFrame:
-        """The checked `columns` of the files that have landed by now."""
-        return conform(self.spark.read.schema(self.schema).parquet(self.folder), columns, self.folder)
+        return reader.option("maxFileAge", "36500d").parquet(self.folder)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.operators.ledger import Ledger, within_cutoff
-from holdfast.operators.skew import find_hot_keys, salted_join
+from holdfast.operators.ledger import Ledger
 from holdfast.operators.status import pinned_merchants
 from holdfast.sources.tables import TRANSACTIONS
 from holdfast.streaming.feed import Feed
@@ -17,13 +16,15 @@ from holdfast.streaming.feed import Feed
 class StreamJob(ABC):
     """A job whose tables and checkpoint live under one `folder`. Starting it there again resumes it."""
 
+    columns: dict[str, str]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     @abstractmethod
-    def sink(self, feed: Feed) -> DataStreamWriter:
-        """What is made of the feed, and where it goes."""
+    def take(self, rows: DataFrame, batch: int) -> None:
+        """Work through the `columns` of one batch of the feed."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -31,7 +32,8 @@ class StreamJob(ABC):
 
     def start(self, feed: Feed, **trigger) -> StreamingQuery:
         """Run in the background with a Structured Streaming trigger, such as `processingTime="1 hour"`."""
-        writer = self.sink(feed).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = feed.stream(self.columns).writeStream.foreachBatch(self.take)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: Feed) -> DataFrame:
@@ -41,7 +43,12 @@ class StreamJob(ABC):
 
 
 class TransactionJob(StreamJob):
-    """A job over a feed of transactions. The `status` table of its first start decides which are eligible."""
+    """A job that merges the eligible rows of every batch into stored tables, which are all its state.
+
+    The `status` table of its first start decides which rows are eligible. After a failure Spark offers the last
+    batch again. Every write passes the batch's number on, so each table takes each batch exactly once. Hot
+    merchants are looked for anew in every batch.
+    """
 
     columns = TRANSACTIONS
 
@@ -49,26 +56,9 @@ class TransactionJob(StreamJob):
         super().__init__(status.sparkSession, folder)
         self.merchants = pinned_merchants(status, folder)
 
-    def eligible(self, feed: Feed) -> DataFrame:
-        """The stream of eligible transactions. The files landed so far tell which merchants are hot."""
-        hot_merchants = find_hot_keys(feed.so_far(self.columns), "lctn_id")
-        labelled = salted_join(feed.stream(self.columns), self.merchants, "lctn_id", hot_merchants)
-        return labelled.where(within_cutoff())
-
-
-class MergingJob(TransactionJob):
-    """A job that merges the eligible rows of every batch into stored tables, which are all its state.
-
-    After a failure Spark offers the last batch again. Every write passes the batch's number on, so each
-    table takes each batch exactly once. Hot merchants are looked for anew in every batch.
-    """
-
     @abstractmethod
     def merge(self, eligible: DataFrame, batch: int) -> None:
         """Take in one batch."""
 
-    def sink(self, feed: Feed) -> DataStreamWriter:
-        def take(transactions: DataFrame, batch: int) -> None:
-            self.merge(Ledger(transactions, self.merchants).eligible(), batch)
-
-        return feed.stream(self.columns).writeStream.foreachBatch(take)
+    def take(self, rows: DataFrame, batch: int) -> None:
+        self.merge(Ledger(rows, self.merchants).eligible(), batch)

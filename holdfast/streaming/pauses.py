@@ -17,19 +17,20 @@ from holdfast.operators.features import GAP_COLUMNS, with_rhythm
 from holdfast.operators.ordering import latest_rows
 from holdfast.operators.status import IS_ACTIVE
 from holdfast.sources.scratch import materialize
-from holdfast.sources.stored import MergedTable, StoredTable
-from holdfast.streaming.job import MergingJob
+from holdfast.sources.stored import MergedTable, StoredTable, bucket_of
+from holdfast.streaming.job import TransactionJob
 
 SILENCE_DAYS = 30
 
 
-class GapStats(MergingJob):
+class GapStats(TransactionJob):
     """Keeps each merchant's longest and average pause. Pauses within a stretch are all 0 days."""
 
     def __init__(self, status: DataFrame, folder: str):
         super().__init__(status, folder)
-        self.stretches = MergedTable(self.spark, f"{folder}/stretches", partial(merge_stretches, longest_pause=0))
-        self.table = MergedTable(self.spark, f"{folder}/gap_stats", partial(latest_rows, keys=["lctn_id"]))
+        unbroken, latest = partial(merge_stretches, longest_pause=0), partial(latest_rows, keys=["lctn_id"])
+        self.stretches = MergedTable(self.spark, f"{folder}/stretches", unbroken, bucket_of("lctn_id"))
+        self.table = MergedTable(self.spark, f"{folder}/gap_stats", latest, bucket_of("lctn_id"))
 
     def merge(self, eligible: DataFrame, batch: int) -> None:
         arrived = materialize(self.stretches.combine(day_stretches(eligible)))
@@ -47,7 +48,7 @@ class GapStats(MergingJob):
         return self.table.read().drop("batch")
 
 
-class SilenceSpells(MergingJob):
+class SilenceSpells(TransactionJob):
     """Keeps an alert for every time an active merchant was, or still is, silent for over SILENCE_DAYS.
 
     Open alerts lengthen whenever the reference time advances, so the alert table is republished whole.

@@ -1,4 +1,4 @@
-"""Churn probabilities kept current from the stream of eligible transactions."""
+"""Features and churn probabilities kept current from the stream of transactions."""
 
 from __future__ import annotations
 
@@ -7,12 +7,30 @@ from pyspark.sql import DataFrame
 from holdfast.models.ensemble import Model, score
 from holdfast.operators.feature_store import FeatureStore
 from holdfast.operators.risk import with_tier
-from holdfast.operators.status import IS_ACTIVE
+from holdfast.operators.status import IS_ACTIVE, labelled_merchants
 from holdfast.sources.stored import StoredTable
-from holdfast.streaming.job import MergingJob
+from holdfast.sources.tables import TRANSACTIONS
+from holdfast.streaming.job import StreamJob, TransactionJob
 
 
-class RiskScores(MergingJob):
+class CurrentFeatures(StreamJob):
+    """Logs every batch in a feature store. Its result is refreshed under the `status` of this start, not the first."""
+
+    columns = TRANSACTIONS
+
+    def __init__(self, status: DataFrame, folder: str):
+        super().__init__(status.sparkSession, folder)
+        self.status = status
+        self.store = FeatureStore(self.spark, folder)
+
+    def take(self, rows: DataFrame, batch: int) -> None:
+        self.store.log(rows, batch)
+
+    def result(self) -> DataFrame:
+        return self.store.refresh(labelled_merchants(self.status))
+
+
+class RiskScores(TransactionJob):
     """Feeds each batch to a feature store, then rescores all active merchants: the silent ones age too."""
 
     def __init__(self, status: DataFrame, folder: str, model: Model):
@@ -22,8 +40,8 @@ class RiskScores(MergingJob):
         self.table = StoredTable(self.spark, f"{folder}/risk_scores")
 
     def merge(self, eligible: DataFrame, batch: int) -> None:
-        self.store.apply(eligible, batch)
-        scored = with_tier(score(self.store.features.read().where(IS_ACTIVE), self.model))
+        self.store.log(eligible, batch)
+        scored = with_tier(score(self.store.refresh(self.merchants).where(IS_ACTIVE), self.model))
         self.table.replace(scored.select("lctn_id", "reference_date", "churn_probability", "risk_tier"), batch)
 
     def result(self) -> DataFrame:

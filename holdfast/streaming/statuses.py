@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.operators.status_store import StatusStore
 from holdfast.sources.tables import STATUS_UPDATES
-from holdfast.streaming.feed import Feed
 from holdfast.streaming.job import StreamJob
 
 
 class StatusChanges(StreamJob):
     """Merges each batch into a status store that starts from `status`."""
 
+    columns = STATUS_UPDATES
+
     def __init__(self, status: DataFrame, folder: str):
         super().__init__(status.sparkSession, folder)
         self.store = StatusStore(self.spark, folder, eager=False).start_from(status)
 
-    def sink(self, feed: Feed) -> DataStreamWriter:
-        return feed.stream(STATUS_UPDATES).writeStream.foreachBatch(self.store.merge)
+    def take(self, rows: DataFrame, batch: int) -> None:
+        self.store.merge(rows, batch)
 
     def result(self) -> DataFrame:
         return self.store.current()

@@ -2,58 +2,51 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.functions.columns import named
+from holdfast.functions.times import month_number
 from holdfast.operators.activity import sum_days, sum_lifetimes
-from holdfast.operators.feature_store import WindowStore
 from holdfast.operators.features import LIFETIME_COLUMNS, with_amounts, with_window_features
-from holdfast.operators.ordering import latest_rows
+from holdfast.operators.window_store import WindowStore
 from holdfast.operators.windows import WINDOW_COLUMNS
-from holdfast.sources.stored import MergedTable
+from holdfast.sources.stored import MergedTable, StoredTable, bucket_of
 from holdfast.sources.tables import LOADED_TRANSACTIONS, TRANSACTIONS
-from holdfast.streaming.feed import Feed
-from holdfast.streaming.job import MergingJob, TransactionJob
+from holdfast.streaming.job import TransactionJob
 
 IS_LATE = "loaded_at > tran_dt + INTERVAL 48 HOURS"
 
 
 class EligibleLog(TransactionJob):
-    """Appends every eligible transaction to a Parquet table. Spark's file sink makes that exactly once."""
+    """Appends every eligible transaction to a table."""
 
-    def sink(self, feed: Feed) -> DataStreamWriter:
-        rows = self.eligible(feed).select(*TRANSACTIONS, "churn_status")
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/eligible_transactions")
+    def __init__(self, status: DataFrame, folder: str):
+        super().__init__(status, folder)
+        self.table = StoredTable(self.spark, f"{folder}/eligible_transactions")
+
+    def merge(self, eligible: DataFrame, batch: int) -> None:
+        self.table.append(eligible.select(*TRANSACTIONS, "churn_status"), batch)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/eligible_transactions")
+        return self.table.read()
 
 
 class LifetimeTotals(TransactionJob):
-    """Keeps one running aggregate per merchant in Spark's state store, and upserts those that changed."""
+    """Adds each batch's totals to those of the merchants that it has rows of."""
 
     def __init__(self, status: DataFrame, folder: str):
         super().__init__(status, folder)
-        self.table = MergedTable(self.spark, f"{folder}/lifetime_totals", partial(latest_rows, keys=["lctn_id"]))
+        self.table = MergedTable(self.spark, f"{folder}/lifetime_totals", _add_lifetimes, bucket_of("lctn_id"))
 
-    def sink(self, feed: Feed) -> DataStreamWriter:
-        totals = with_amounts(sum_lifetimes(self.eligible(feed))).select(*LIFETIME_COLUMNS)
-        return totals.writeStream.outputMode("update").foreachBatch(self._upsert)
+    def merge(self, eligible: DataFrame, batch: int) -> None:
+        self.table.upsert(sum_lifetimes(eligible), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("batch")
-
-    def _upsert(self, changed: DataFrame, batch: int) -> None:
-        if self.table.has_applied(batch):
-            # The state store moves on only when the batch is read, even if the table has it already.
-            changed.write.format("noop").mode("append").save()
-        self.table.upsert(changed.withColumn("batch", F.lit(batch)), batch)
+        return with_amounts(self.table.read()).select(*LIFETIME_COLUMNS)
 
 
-class DailyActivity(MergingJob):
+class DailyActivity(TransactionJob):
     """Adds each batch's totals per merchant and day to the stored ones.
 
     The table is its own state. Without a watermark, a state store would have to hold every day for ever.
@@ -63,7 +56,7 @@ class DailyActivity(MergingJob):
 
     def __init__(self, status: DataFrame, folder: str):
         super().__init__(status, folder)
-        self.table = MergedTable(self.spark, f"{folder}/daily_activity", _add_days)
+        self.table = MergedTable(self.spark, f"{folder}/daily_activity", _add_days, month_number(F.col("tran_day")))
 
     def merge(self, eligible: DataFrame, batch: int) -> None:
         self.table.upsert(sum_days(eligible, late_rows=F.count_if(F.expr(IS_LATE))), batch)
@@ -72,7 +65,7 @@ class DailyActivity(MergingJob):
         return self.table.read().withColumn("volume", F.col("volume").cast("double"))
 
 
-class WindowActivity(MergingJob):
+class WindowActivity(TransactionJob):
     """Republishes every merchant's trailing windows after each batch."""
 
     def __init__(self, status: DataFrame, folder: str):
@@ -86,6 +79,11 @@ class WindowActivity(MergingJob):
         return with_window_features(self.store.windows.read()).select("lctn_id", *WINDOW_COLUMNS)
 
 
+def _add_lifetimes(totals: DataFrame) -> DataFrame:
+    sums = named(amount=F.sum("amount"), tx_count=F.sum("tx_count"))
+    return totals.groupBy("lctn_id").agg(*sums, *named(first_tx=F.min("first_tx"), last_tx=F.max("last_tx")))
+
+
 def _add_days(days: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("tx_count", "volume", "late_rows")]
     return days.groupBy("lctn_id", "tran_day").agg(*sums)

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from holdfast.session import HOT_KEY_ROWS, PENDING_BATCHES, SLICE_NODES, TASK_MERCHANTS, build_session
+from holdfast.session import HOT_KEY_ROWS, PENDING_BATCHES, SLICE_NODES, SUBTREE_ROWS, build_session
 from tests import samples
 
 
@@ -35,7 +35,7 @@ def at_scale(spark) -> SparkSession:
     session = spark.newSession()
     settings = {
         HOT_KEY_ROWS.key: "1",
-        TASK_MERCHANTS.key: "120",
+        SUBTREE_ROWS.key: "60",
         SLICE_NODES.key: "90",
         PENDING_BATCHES.key: "1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

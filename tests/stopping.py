@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest import mock
 
@@ -16,14 +16,20 @@ class Stop(Exception):
 @contextmanager
 def stop_at_commit(table: str, version: int = 1, publish: bool = False) -> Iterator[None]:
     """Raise `Stop` just before that version of the named table is published or, with `publish`, just after."""
-    create_text = Folder.create_text
+    create_text, move = Folder.create_text, Folder.move
 
-    def create_or_stop(folder: Folder, name: str, text: str) -> None:
-        is_due = folder.path.endswith(f"/{table}") and name.endswith(f"{version:010d}.json")
+    def commit_or_stop(commit: Callable[[], None], is_due: bool) -> None:
         if publish or not is_due:
-            create_text(folder, name, text)
+            commit()
         if is_due:
             raise Stop(f"stopped at {table}")
 
-    with mock.patch.object(Folder, "create_text", create_or_stop):
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        is_due = folder.path.endswith(f"/{table}") and name.endswith(f"{version:010d}.json")
+        commit_or_stop(lambda: create_text(folder, name, text), is_due)
+
+    def move_or_stop(folder: Folder, name: str, target: str) -> None:
+        commit_or_stop(lambda: move(folder, name, target), target == table)
+
+    with mock.patch.multiple(Folder, create_text=create_or_stop, move=move_or_stop):
         yield

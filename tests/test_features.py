@@ -13,7 +13,8 @@ from holdfast.operators.features import FEATURES, merchant_features
 from holdfast.operators.ledger import Ledger
 from holdfast.plans.features import feature_matrix, monthly_feature_snapshots
 from holdfast.plans.inputs import open_features
-from holdfast.sources.stored import StoredTable, read_published
+from holdfast.sources.published import read_published
+from holdfast.sources.stored import StoredTable
 from holdfast.sources.tables import STATUS, TRANSACTIONS, SchemaError, conform
 from tests import samples
 from tests.comparing import assert_same_rows, local, physical_plan

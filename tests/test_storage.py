@@ -7,6 +7,7 @@ from itertools import product
 from pathlib import Path
 from unittest import mock
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,8 +17,9 @@ from holdfast.plans.scoring_sql import risk_sql
 from holdfast.sources.delimited import DelimitedTable
 from holdfast.sources.dumps import DumpLoader
 from holdfast.sources.files import Folder
+from holdfast.sources.published import PublishedTable, publish, read_published
 from holdfast.sources.scratch import shared_folder
-from holdfast.sources.stored import MergedTable, StoredTable, read_published
+from holdfast.sources.stored import MergedTable, StoredTable
 from tests import samples
 from tests.comparing import assert_same_rows, local, run_sql
 from tests.stopping import Stop, stop_at_commit
@@ -74,15 +76,39 @@ def test_pending_batches_are_combined_on_reading_and_folded_in_later(at_scale, t
     assert dict(table.read(at_scale.range(1, 2)).collect()) == {1: 3}
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_parts(at_scale, tmp_path):
+    table = MergedTable(at_scale, str(tmp_path), lambda rows: rows.distinct(), F.col("id") % 3)
+    first = set(table.upsert(at_scale.range(9), 0).locations())
+    for batch in (1, 2, 3):
+        table.upsert(at_scale.range(9 * batch, 9 * batch + 1), batch)
+
+    assert {Path(place).name for place in first & set(table.locations())} == {"part=1", "part=2"}
+    assert {Path(file).parent.name for file in table.read(at_scale.range(4, 5)).inputFiles()} == {"part=1"}
+    assert _ids(table) == [*range(10), 18, 27]
+
+
+def test_a_later_run_leaves_one_plainly_readable_copy_and_deletes_nothing(spark, tmp_path):
+    for size in (5, 3):
+        # Each run starts as a new process would, without a record of what it may remove.
+        with mock.patch.object(Folder, "_reserved", set()):
+            DelimitedTable(spark, str(tmp_path), "export").replace(spark.range(size))
+            publish({"numbers": spark.range(size)}, str(tmp_path))
+
+    as_text = spark.read.options(header=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    assert spark.read.csv(f"{tmp_path}/export", header=True).count() == as_text.csv(str(tmp_path)).count() == 3
+    assert list(pd.read_parquet(tmp_path / "numbers").id) == [0, 1, 2]
+    assert [len(pd.read_parquet(kept)) for kept in tmp_path.glob("_superseded/numbers-*")] == [5]
+
+
 def test_delimited_text_reads_back_without_loss(spark, tmp_path):
     names = [*samples.ODD_NAMES, *map("".join, product(["", *'\0\r\n",\\# a'], repeat=3))]
     values = [(name, number, 1 / (number + 3), name) for number, name in enumerate(names)]
     rows = spark.createDataFrame(values, "first string, id bigint, share double, last string")
-    export = DelimitedTable(spark, str(tmp_path)).replace(rows).replace(rows)
+    export = DelimitedTable(spark, str(tmp_path), "export").replace(rows).replace(rows)
 
     assert_same_rows(export.read(), rows, tolerance=0)
     seen = []
-    for path in tmp_path.rglob("*.csv"):
+    for path in (tmp_path / "export").rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as lines:
             seen += [row["last"] for row in csv.DictReader(lines)]
     assert sorted(seen) == sorted(name or "" for name in names)
@@ -111,13 +137,13 @@ def test_merging_status_changes_again_changes_nothing(spark, odd_dir, tmp_path):
 
 
 def test_a_merged_risk_table_equals_the_new_one_and_stays_so(spark, odd_dir, tmp_path):
-    table = StoredTable(spark, f"{tmp_path}/risk_table")
+    table = PublishedTable(spark, str(tmp_path), "risk_table")
     scoring.risk_table_upsert(spark, odd_dir, str(tmp_path))
-    merged = table.locations()
+    merged = table.read().inputFiles()
 
     again = local(scoring.risk_table_upsert(spark, odd_dir, str(tmp_path)))
 
-    assert set(again.outcome) == {"kept"} and table.locations() == merged
+    assert set(again.outcome) == {"kept"} and table.read().inputFiles() == merged
     assert_same_rows(table.read(), run_sql(odd_dir, risk_sql(eligible_sql(status=f"({MERGED_STATUS})"))))
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from holdfast.operators.feature_store import FeatureStore, WindowStore
+from holdfast.operators.feature_store import FeatureStore
+from holdfast.operators.window_store import WindowStore
 from holdfast.plans import features, streams
 from holdfast.plans.inputs import open_ledger
 from holdfast.streaming.feed import Feed
@@ -101,7 +103,7 @@ def test_a_row_passes_through_every_window_as_time_advances(spark, tmp_path):
     batches = [(2, None, 1), (1, samples.NOW, 1), *[(2, samples.NOW + age, 1) for age in ages]]
     for batch, row in enumerate(batches):
         rows = samples.frame(spark, "consolidated_transactions", [row])
-        store.apply(rows.selectExpr("*", "'active' AS churn_status"), batch)
+        store.apply(rows, batch)
         counts += [tuple(windows[1:6]) for windows in store.windows.read().where("lctn_id = 1").collect()]
 
     assert counts == [(1, 1, 1, 1, 0), (1, 1, 1, 1, 0), (0, 1, 1, 1, 0), (0, 0, 1, 1, 1), (0, 0, 0, 0, 0)]
@@ -109,32 +111,74 @@ def test_a_row_passes_through_every_window_as_time_advances(spark, tmp_path):
 
 
 def test_features_stay_exact_over_many_batches_in_time_order_with_stragglers(at_scale, odd_dir, tmp_path):
-    eligible = open_ledger(at_scale, odd_dir).eligible()
+    ledger = open_ledger(at_scale, odd_dir)
     quarter = F.quarter("tran_dt") + 4 * (F.year("tran_dt") - 2024) + 1
     arrival = F.when((F.hash("tran_am") % 20 != 0) & (quarter >= 0), quarter).otherwise(4)
     for batch in range(5):
-        FeatureStore(at_scale, str(tmp_path)).apply(eligible.where(arrival == batch), batch)
+        store = FeatureStore(at_scale, str(tmp_path))
+        store.log(ledger.transactions.where(F.least(arrival, F.lit(4)) == batch), batch)
+        stored = store.refresh(ledger.merchants)
 
-    stored = FeatureStore(at_scale, str(tmp_path)).features.read()
     assert_same_rows(stored.select(*features.MATRIX_COLUMNS), run_sql(odd_dir, SQL[features.feature_matrix]))
 
 
-def test_a_nightly_refresh_completes_a_stopped_night_and_takes_only_new_loads(spark, odd_dir, tmp_path):
-    tables, store = samples.odd_tables(), f"{tmp_path}/store"
-    transactions = tables["consolidated_transactions"]
-    first_night = {"consolidated_transactions": [row for row in transactions if row[-1] != samples.NOW]}
-    with stop_at_commit("months"), pytest.raises(Stop):
-        features.nightly_feature_refresh(spark, samples.write_tables(tmp_path / "first", tables | first_night), store)
-
-    # Old loads and the statuses are altered in the source, which would show if either were read again.
-    altered = [row if row[-1] == samples.NOW else (*row[:2], 0, row[-1]) for row in transactions]
-    second = samples.write_tables(tmp_path / "second", {"consolidated_transactions": altered, "merchant_status": []})
-    for _ in range(2):
-        refreshed = features.nightly_feature_refresh(spark, second, store)
-        assert_same_rows(refreshed, run_sql(odd_dir, SQL[features.feature_matrix]))
-
-
-def test_a_table_with_enough_files_is_streamed_where_it_lies(spark, tmp_path):
-    spark.range(0, 70, 1, 7).write.parquet(f"{tmp_path}/table")
-    feed = Feed.replay(spark, f"{tmp_path}/table", f"{tmp_path}/landing")
-    assert (feed.folder, feed.files_per_batch) == (f"{tmp_path}/table", 2)
+def test_a_late_row_leaves_the_other_months_of_the_log_alone(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.log(samples.frame(spark, "consolidated_transactions", samples.EDGE_TRANSACTIONS), 0)
+    before = set(store.history.locations())
+    store.log(samples.frame(spark, "consolidated_transactions", [(1, "2024-02-02", 1)]), 1)
+
+    assert [Path(place).name for place in set(store.history.locations()) ^ before] == [f"part={12 * 2024 + 2}"]
+
+
+def test_a_nightly_refresh_equals_a_full_build_every_night(spark, tmp_path):
+    status = {row[0]: row for row in samples.EDGE_STATUS}
+    backlog = {"consolidated_transactions": [(*row, samples.NOW) for row in samples.EDGE_TRANSACTIONS]}
+    data_dir, output_dir = samples.write_tables(tmp_path / "data", backlog), f"{tmp_path}/output"
+    nights = [
+        ([], []),
+        # A load time far ahead, a merchant whose earlier rows had no status, and one that leaves within a month.
+        ([(1, "2024-07-02", 3, "2099-01-01")], [(99, "new", "active", None), (1, "leaves", "churn", "2024-06-10")]),
+        # No load time, a cut-off that lifts, and the latest trader losing its label, so that time moves back.
+        ([(3, "2024-01-05", 4, None), (9, None, 1, samples.NOW)], [(9, "back", "active", None), (99, "new", None)]),
+    ]
+    for night, (rows, changes) in enumerate(nights):
+        status |= {row[0]: row for row in changes}
+        pq.write_table(samples.arrow_table("merchant_status", [*status.values()]), f"{data_dir}/merchant_status.parquet")
+        _add_file(data_dir, f"night-{night}", rows)
+        if night == 1:
+            with stop_at_commit("months", version=2), pytest.raises(Stop):
+                features.nightly_feature_refresh(spark, data_dir, output_dir)
+        expected = run_sql(data_dir, SQL[features.feature_matrix])
+        assert_same_rows(features.nightly_feature_refresh(spark, data_dir, output_dir), expected)
+
+    # An old file is altered in the source, which would show if it were read again.
+    _add_file(data_dir, "part-0", [])
+    assert_same_rows(features.nightly_feature_refresh(spark, data_dir, output_dir), expected)
+
+
+@pytest.mark.parametrize("job", [streams.stream_lifetime_totals, streams.stream_daily_activity])
+def test_a_backfill_resumes_as_its_table_grows_from_one_file_to_four(spark, tmp_path, job):
+    data_dir = samples.write_tables(tmp_path / "data", {"merchant_status": samples.EDGE_STATUS})
+    for number in range(4):
+        _add_file(data_dir, f"part-{number}", samples.EDGE_TRANSACTIONS[number::4])
+        assert_same_rows(job(spark, data_dir, f"{tmp_path}/output"), run_sql(data_dir, SQL[job]))
+        assert len(list(tmp_path.glob("output/checkpoint/commits/[0-9]*"))) >= 3 + number
+
+
+def test_a_merchant_that_turns_hot_later_is_spread_over_tasks(at_scale, tmp_path):
+    data_dir = samples.write_tables(tmp_path, {"consolidated_transactions": []})
+    job = EligibleLog(samples.frame(at_scale, "merchant_status", samples.EDGE_STATUS), f"{tmp_path}/output")
+    feed = Feed.of_table(at_scale, f"{data_dir}/consolidated_transactions.parquet")
+    job.catch_up(feed)
+    for number in range(4):
+        _add_file(data_dir, f"rush-{number}", [(1, "2024-01-01", 5)] * 50)
+
+    per_task = job.catch_up(feed).groupBy(F.input_file_name()).count()
+    assert [row["count"] for row in per_task.collect()] == [50] * 4
+
+
+def _add_file(data_dir: str, name: str, rows: list[tuple]) -> None:
+    table = Path(data_dir, "consolidated_transactions.parquet")
+    table.mkdir(exist_ok=True)
+    pq.write_table(samples.arrow_table("consolidated_transactions", rows), table / f"{name}.parquet")

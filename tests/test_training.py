@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 from pyspark.sql import functions as F
 
-from holdfast.models import by_level
+from holdfast.models import binning, boosting, forest, training
+from holdfast.models.booster import Booster
 from holdfast.models.ensemble import load_models, score
-from holdfast.models.growth import BINS, Block, Fit, Grove, best_splits
+from holdfast.models.growth import BINS, Block, Fit, Grove, best_splits, chances
 from holdfast.models.settings import (
     BOOSTING_SPACE,
     FOREST_SPACE,
@@ -27,6 +31,7 @@ from tests.comparing import assert_same_rows, local, pairwise_auc
 
 DEEP_FOREST = ForestSetting(trees=6, max_depth=UNLIMITED, min_leaf_rows=2)
 FEW_ROUNDS = BoostingSetting(rounds=4, max_depth=3, learning_rate=0.5, l1_penalty=0.1, min_gain=0.1)
+OVERLAPPING = BoostingSetting(rounds=12, max_depth=3, learning_rate=0.1, l1_penalty=0.1, min_gain=0.1)
 
 # One family: the last two are the first one stopped early.
 FORESTS = {
@@ -61,12 +66,12 @@ def test_forest_splits_lower_gini_impurity_most():
     chance = np.random.default_rng(1)
     bins = chance.integers(0, BINS, (200, len(FEATURES)), np.uint8)
     label = (bins[:, 4] + chance.integers(0, 60, 200) > 75).astype(np.intp)
-    block = Block(bins, label, chance.integers(0, 2**62, 200), np.zeros(200, np.intp))
+    block = Block(bins, label, chance.integers(0, 2**62, 200))
     setting = ForestSetting(trees=3, min_leaf_rows=30, split_features=len(FEATURES))
     grove = Grove(Fit({"f": setting}, 1, np.array([0.5, 2.0]), np.zeros((len(FEATURES), 1)), 1, 42), range(3))
-    draws = grove.draw(block, np.zeros(200))
+    draws = grove.draw(block)
 
-    grove.split(best_splits(setting, grove.histogram(grove.open, block, draws)))
+    grove.split(best_splits(setting, grove.histogram(block, draws)))
 
     def weighted_gini(drawn: np.ndarray) -> float:
         weights = np.bincount(label[draws.merchant[drawn]], draws.sums.imag[drawn], 2)
@@ -82,17 +87,22 @@ def test_forest_splits_lower_gini_impurity_most():
         assert grove.gain[root] == pytest.approx(falls[grove.feature[root], grove.threshold[root]])
 
 
-@pytest.mark.parametrize("setting, share, times", [(ForestSetting(), 0.632, 1), (BoostingSetting(), 0.8, 0.8)])
-def test_each_tree_draws_its_own_share_of_rows(setting, share, times):
-    zeros = np.zeros(50_000, np.intp)
-    block = Block(np.zeros((len(zeros), len(FEATURES)), np.uint8), zeros, np.arange(len(zeros)), zeros)
-    fit = Fit({"model": setting}, 1, np.ones(2), np.zeros((len(FEATURES), 1)), 1, 42)
-    first, second = (Grove(fit, [number]).draw(block, zeros) for number in (0, 1))
-    row_weight = setting.target_and_weight(zeros, zeros)[1, 0]
+def test_each_tree_draws_its_own_share_of_rows():
+    size = 50_000
+    block = Block(np.zeros((size, len(FEATURES)), np.uint8), np.zeros(size, np.intp), np.arange(size))
+    bagged, boosted = (
+        Fit({"model": setting}, 1, np.ones(2), np.zeros((len(FEATURES), 1)), 1, 42)
+        for setting in (ForestSetting(), BoostingSetting())
+    )
+    first, second = (Grove(bagged, [number]).draw(block) for number in (0, 1))
+    assert len(first.merchant) / size == pytest.approx(0.632, abs=0.01)
+    assert first.sums.imag.sum() / size == pytest.approx(1, abs=0.02)
+    assert len(np.intersect1d(first.merchant, second.merchant)) / size == pytest.approx(0.632**2, abs=0.01)
 
-    assert len(first.merchant) / len(zeros) == pytest.approx(share, abs=0.01)
-    assert first.sums.imag.sum() / row_weight / len(zeros) == pytest.approx(times, abs=0.02)
-    assert len(np.intersect1d(first.merchant, second.merchant)) / len(zeros) == pytest.approx(share**2, abs=0.01)
+    request = Booster(boosted).request()
+    request.count(block, np.zeros(size), totals := request.empty_totals())
+    assert totals[0].imag / 0.25 / size == pytest.approx(0.8, abs=0.01)
+    assert (chances(np.array([[0], [1]]), 42, block.lot) < 0.8).all(axis=0).mean() == pytest.approx(0.64, abs=0.01)
 
 
 def test_boosting_equals_exact_greedy_boosting(spark):
@@ -127,29 +137,101 @@ def test_boosting_equals_exact_greedy_boosting(spark):
     np.testing.assert_allclose(found.raw_output, margin, atol=1e-5)
 
 
+def test_overlapping_trees_take_one_job_each_and_get_exact_newton_steps(spark):
+    features, setting = samples.random_features(spark, 300), BoostingSetting(20, 3, 0.1, row_share=1.0)
+    with mock.patch.object(boosting, "_add_up", wraps=boosting._add_up) as jobs:
+        nodes = local(train(features, setting), "node_id")
+    rows = local(features)
+    label, margin = rows.label.to_numpy(), np.zeros(len(rows))
+    weight = np.where(label == 1, sum(label == 0) / sum(label), 1.0)
+
+    def check(node: pd.Series, some: np.ndarray) -> None:
+        if node.feature is None:
+            assert node.leaf_value == pytest.approx(gradient[some].sum() / (curvature[some].sum() + 1), abs=1e-5)
+            margin[some] += node.tree_weight * node.leaf_value
+        else:
+            check(nodes.loc[int(node.left_id)], some & (rows[node.feature] <= node.threshold))
+            check(nodes.loc[int(node.right_id)], some & (rows[node.feature] > node.threshold))
+
+    for _, tree in nodes.groupby("tree_id"):
+        expected = 1 / (1 + np.exp(-margin))
+        gradient, curvature = weight * (label - expected), weight * expected * (1 - expected)
+        check(tree.iloc[0], np.ones(len(rows), bool))
+    assert assert_whole_trees(nodes.reset_index()).max() == setting.max_depth
+    assert jobs.call_count == setting.rounds + setting.max_depth
+
+
+def test_no_task_receives_a_whole_training_set(spark, monkeypatch):
+    features, dealt, bundled = samples.random_features(spark, 200), [], []
+    deal, finish = training.binned, forest.ForestTraining._finish
+
+    def merchants_of(bundle, grown, held_out):
+        yield pa.record_batch({"merchants": [len(held_out)]})
+
+    def recording_finish(self, bundles, report, schema):
+        bundled.extend(row.merchants for row in finish(self, bundles, merchants_of, "merchants bigint").collect())
+        return finish(self, bundles, report, schema)
+
+    monkeypatch.setattr(training, "binned", lambda *given: dealt.append(deal(*given)) or dealt[-1])
+    monkeypatch.setattr(forest.ForestTraining, "_finish", recording_finish)
+    out_of_fold_scores(_in_folds(features), {"deep": DEEP_FOREST, "brief": BoostingSetting(rounds=1)}, "fold")
+
+    per_task = local(dealt[0].groupBy(F.spark_partition_id()).count())["count"]
+    assert per_task.sum() == 3 * 200 and per_task.max() < 0.6 * 200
+    assert bundled and max(bundled) < 200 // 3
+
+
+def test_bin_edges_come_from_all_merchants(spark):
+    size = 120_000
+    rare = F.when(F.col("id") % 40_000 == 7, F.col("id")).otherwise(0)
+    vector = F.array(F.col("id"), rare, *[F.lit(0)] * (len(FEATURES) - 2)).cast("array<double>")
+    (edges,) = binning.bin_edges(spark.range(size).select(F.lit(0).alias("fold"), vector.alias("vector")), [1]).values()
+
+    np.testing.assert_allclose(edges[0], size * np.arange(1, BINS) / BINS, rtol=0.003)
+    assert list(edges[1, :4]) == [3.5, 20_007, 60_007, np.inf]
+
+
 def test_a_large_table_gives_the_same_trees_as_a_small_one(spark, at_scale, monkeypatch):
-    monkeypatch.setattr(by_level, "FAN_IN", 2)
-    monkeypatch.setattr(by_level, "REPLAYED_STEPS", 1)
-    in_tasks = train(samples.random_features(spark), DEEP_FOREST, FEW_ROUNDS)
-    in_jobs = train(samples.random_features(at_scale).repartition(5), DEEP_FOREST, FEW_ROUNDS)
+    small = train(samples.random_features(spark), DEEP_FOREST, OVERLAPPING)
+    for module, name, value in [
+        (binning, "MOST_PER_PARTITION", 150),
+        (forest, "FAN_IN", 2),
+        (boosting, "FAN_IN", 2),
+        (boosting, "REPLAYED_PASSES", 5),
+    ]:
+        monkeypatch.setattr(module, name, value)
+    large = train(samples.random_features(at_scale).repartition(5), DEEP_FOREST, OVERLAPPING)
+
+    assert_same_rows(large, small, tolerance=0)
+    assert assert_whole_trees(local(large)).max() > 10
+
+
+def test_boosting_survives_the_loss_of_its_cache(spark, monkeypatch):
+    features, store = samples.random_features(spark), boosting._stored
+    monkeypatch.setattr(boosting, "REPLAYED_PASSES", 5)
+    undisturbed = train(features, OVERLAPPING)
+
+    def store_and_lose(blocks: RDD) -> RDD:
+        assert store(blocks).isCheckpointed() and not blocks.isLocallyCheckpointed()
+        return blocks.unpersist(blocking=True)
 
-    assert_same_rows(in_jobs, in_tasks, tolerance=0)
-    assert assert_whole_trees(local(in_jobs)).max() > by_level.SHARED_LEVELS
+    monkeypatch.setattr(boosting, "_stored", store_and_lose)
+    assert_same_rows(train(features, OVERLAPPING), undisturbed, tolerance=0)
 
 
 def test_a_large_table_gives_the_same_out_of_fold_scores(spark, at_scale):
     settings = FORESTS | {"boosted": FEW_ROUNDS, "brief": BoostingSetting(rounds=1, max_depth=1)}
-    in_tasks, in_jobs = (
+    small, large = (
         out_of_fold_scores(_in_folds(samples.random_features(session)), settings, "fold")
         for session in (spark, at_scale)
     )
-    assert_same_rows(in_jobs, in_tasks, tolerance=0)
+    assert_same_rows(large, small, tolerance=0)
 
 
 def test_forests_may_be_grown_in_several_waves(spark, monkeypatch):
     features, setting = samples.random_features(spark), ForestSetting(trees=70, max_depth=2)
     at_once = train(features, setting)
-    monkeypatch.setattr(by_level, "WAVE_NODES", 60)
+    monkeypatch.setattr(forest, "WAVE_NODES", 60)
     assert_same_rows(train(features, setting), at_once, tolerance=0)
 
 
