@@ -19,8 +19,8 @@ from holdfast.llm.texts import as_strings, from_raw_bytes, per_text, raw_bytes,
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# Each distinct word of a block is encoded once, so large blocks pay.
-ENCODED_BYTES = 8 << 20
+# Each distinct word of a block is encoded once, so large blocks pay. A task needs about twenty times this.
+ENCODED_BYTES = 3 << 20
 
 # How byte-level BPE splits a text before it merges bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -68,8 +68,9 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         is_ordinary = pc.and_not(*(pc.match_substring_regex(words, form) for form in (_ORDINARY_WORD, self._added)))
-        halves = self._encode_any(words.filter(pc.invert(is_ordinary))), self._encode_ordinary(words.filter(is_ordinary))
-        return pa.concat_arrays(halves).take(pc.sort_indices(pc.sort_indices(is_ordinary)))
+        others = self._encode_any(words.filter(pc.invert(is_ordinary)))
+        ordinary = self._encode_ordinary(words.filter(is_ordinary))
+        return pa.concat_arrays([others, ordinary]).take(pc.sort_indices(pc.sort_indices(is_ordinary)))
 
     def _encode_ordinary(self, words: pa.Array) -> pa.ListArray:
         """All words in one call, each followed by a separator that is no part of the vocabulary."""
