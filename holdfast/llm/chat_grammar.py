@@ -35,7 +35,10 @@ class ChatTemplate:
     """Marks turns with two control strings, by default those of ChatML. Those in `reserved` never appear at all."""
 
     def __init__(
-        self, turn_start: str = "<|im_start|>", turn_end: str = "<|im_end|>", reserved: Sequence[str] = ("<|endoftext|>",)
+        self,
+        turn_start: str = "<|im_start|>",
+        turn_end: str = "<|im_end|>",
+        reserved: Sequence[str] = ("<|endoftext|>",),
     ):
         controls = [turn_start, turn_end, *reserved]
         if any(not control or control[0] in "&#;0123456789" or "\n" in control for control in controls):

@@ -19,7 +19,9 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody td tfoot th thead tr ul".split()
 )
-_FURNITURE = frozenset("aside audio button canvas dialog footer label menu nav object select svg template video".split())
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+)
 
 # The open elements that the start of another one ends without an end tag.
 _ENDED_BY = {

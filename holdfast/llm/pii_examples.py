@@ -15,7 +15,9 @@ from typing import NamedTuple
 from holdfast.llm.pii_patterns import Span, pattern_spans
 from holdfast.llm.pii_tokens import CUES, has_cue
 
-_PLAIN_LINE = "The report was sent in time. It lists the open points, and the board will take them up. The rest can wait."
+_PLAIN_LINE = (
+    "The report was sent in time. It lists the open points, and the board will take them up. The rest can wait."
+)
 
 
 class Example(NamedTuple):
@@ -128,7 +130,7 @@ def _look_alikes(lots: random.Random) -> list[_Phrase]:
     """Places, figures and codes that nothing marks as personal, and a cue that announces nothing."""
     masks = ["##", "####", "#.#", "####-##-##", "###-####", "###-###-####", "#######", "#" * 16, "#.#.#", "##,###"]
     place = " ".join(_proper_noun(lots) for _ in range(lots.randint(1, 3)))
-    values = [place, place, place.upper(), _fill(lots, lots.choice(masks)), _fill(lots, lots.choice(masks)), _code(lots)]
+    values = [place, place, place.upper(), *(_fill(lots, lots.choice(masks)) for _ in range(2)), _code(lots)]
     idle_cue = lots.choice(
         [
             f"{lots.choice(CUES['phone'] + CUES['secret'])}{lots.choice([' ', '. ', ' in '])}{_proper_noun(lots)}",

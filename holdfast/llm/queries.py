@@ -116,7 +116,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed(spans: Column) -> Column:
     """Spans as comma-separated text, by kind and then by start."""
-    ranked = F.transform(spans, lambda span: F.struct(F.array_position(F.lit([*LABELS]), span.kind), span.alias("span")))
+    kinds = F.lit(list(LABELS))
+    ranked = F.transform(spans, lambda span: F.struct(F.array_position(kinds, span.kind), span.alias("span")))
     in_order = F.array_sort(ranked)["span"]
     return F.array_join(F.transform(in_order, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 

@@ -30,7 +30,7 @@ class Graph(NamedTuple):
 
 @dataclass(frozen=True)
 class SkipChainField:
-    """Log-potentials: `emissions[label, feature]`, `transitions[earlier, later]`, and the `agreement` on a skip edge."""
+    """Log-potentials: `emissions[label, feature]`, `transitions[earlier, later]`, and `agreement` on skip edges."""
 
     emissions: np.ndarray
     transitions: np.ndarray

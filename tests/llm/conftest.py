@@ -10,7 +10,8 @@ from tests.llm import samples
 
 @pytest.fixture(scope="session")
 def odd_docs(spark) -> DataFrame:
-    return samples.with_clashing_columns(samples.table(spark, samples.odd_rows(), samples.DOCUMENT_COLUMNS)).checkpoint()
+    docs = samples.table(spark, samples.odd_rows(), samples.DOCUMENT_COLUMNS)
+    return samples.with_clashing_columns(docs).checkpoint()
 
 
 @pytest.fixture(scope="session")

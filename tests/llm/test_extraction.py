@@ -41,7 +41,8 @@ LAYOUTS = {
     "table": f"""<table><tr><td colspan=2>Site</td></tr><tr><td>{LINKS}<p>{BLURB}</p></td><td>{STORY}</td></tr>
         <tr><td>Copyright, all rights.</td></tr></table>""",
     "wrapped in a form": f"<form><div class=k1>{LINKS}</div><div class=k4>{STORY}</div></form><div>Copyright</div>",
-    "misleading wrapper": f"<div class='layout sidebar-right'><main>{STORY}</main><div class=sidebar>{ESSAY}</div></div>",
+    "misleading wrapper": f"""<div class='layout sidebar-right'><main>{STORY}</main>
+        <div class=sidebar>{ESSAY}</div></div>""",
 }
 
 

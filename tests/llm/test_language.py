@@ -55,7 +55,8 @@ def test_more_languages_than_one_byte_holds_with_a_tie_and_an_unknown_script(spa
     alphabets = {f"l{number:02}": string.ascii_lowercase[2 * number :][:2] + " " for number in range(12)}
     rows = [("".join(chance.choices(letters, k=900)), name) for name, letters in alphabets.items() for _ in range(30)]
     twins = [(text, "twin") for text, name in rows if name == "l00"]
-    filters = fit_language_filters(samples.table(spark, rows + twins, "text string, lang string"), texts_per_language=15)
+    labelled = samples.table(spark, rows + twins, "text string, lang string")
+    filters = fit_language_filters(labelled, texts_per_language=15)
     unseen = ["".join(chance.choices(letters, k=60)) for letters in alphabets.values()]
 
     kept = keep_identified(samples.documents(spark, [*unseen, samples.prose(chance, 50, "dd")]), filters)

@@ -75,7 +75,7 @@ def test_the_sequences_hold_every_token_of_the_mixture(stages):
         for row in stages["mixing"]
         for token in enumerate([*tokenizer.encode(row.text, add_special_tokens=False).ids, 1])
     )
-    found = Counter((piece.doc_id, *token) for piece in stages["packing"] for token in enumerate(piece.ids, piece.start))
+    found = Counter((row.doc_id, *token) for row in stages["packing"] for token in enumerate(row.ids, row.start))
     assert not (found - expected) and not (expected - found)
 
 

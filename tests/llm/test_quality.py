@@ -50,11 +50,11 @@ def test_accuracies_are_recovered_without_labels_and_beat_a_veto(spark):
 
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, medium_dir):
     judged = document_quality(spark, medium_dir)
-    everything, labelled = local(judged), local(judged.join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id"))
+    found, labelled = local(judged), local(judged.join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id"))
     open_cases = labelled[~labelled.base_failed]
 
-    assert everything.base_failed.equals((everything.n_words < 50) | (2 * everything.n_repeat_words > everything.n_words))
-    assert not everything.kept[everything.base_failed].any()
+    assert found.base_failed.equals((found.n_words < 50) | (2 * found.n_repeat_words > found.n_words))
+    assert not found.kept[found.base_failed].any()
     assert (open_cases.kept == (open_cases.quality == 1)).groupby(open_cases.quality).mean().min() > 0.97
 
 
@@ -66,6 +66,8 @@ def test_a_clean_corpus_is_kept_whole(spark):
 
 def test_odd_rows(odd_docs, no_docs):
     found = judge_quality(odd_docs).collect()
-    assert Counter(row[:6] for row in found) == Counter((key, *plain_measures(text)) for key, text, *_ in samples.odd_rows())
+    expected = [(key, *plain_measures(text)) for key, text, *_ in samples.odd_rows()]
+
+    assert Counter(row[:6] for row in found) == Counter(expected)
     assert Counter(row.doc_id for row in found if row.kept) == Counter([5, 5, 6, 7, 8, None])
     assert judge_quality(no_docs).collect() == []
