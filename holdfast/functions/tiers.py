@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Display names of the tiers, each with the highest churn probability that it includes.
 TIERS = {"🟢 Low": 0.15, "🟡 Medium": 0.35, "🔴 High": 1.0}
+HIGH_TIER = max(TIERS, key=TIERS.get)
 
 DECISION_THRESHOLD = 0.5
 

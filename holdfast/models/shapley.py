@@ -13,7 +13,8 @@ The integrand is a polynomial, so a few Gauss-Legendre points give the integral
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,10 @@ import numpy as np
 from holdfast.models.trees import Trees, add_rows
 from holdfast.operators.features import FEATURES
 
+PAIRS = list(combinations_with_replacement(sorted(FEATURES), 2))
+
+_PAIR_NO = np.array([[PAIRS.index(tuple(sorted([one, other]))) for other in FEATURES] for one in FEATURES])
+
 _LEAVES_TRACED = 16_384
 _TESTS_AT_ONCE = 256
 _MERCHANTS_AT_ONCE = 512
@@ -45,39 +50,74 @@ def contributions(trees: Trees, values: np.ndarray) -> np.ndarray:
     values = np.ascontiguousarray(values.T)
     total = np.zeros(values.shape)
     for paths in _leaf_paths(trees):
-        leaves, tests = paths.feature.shape
-        table = None
-        if 2**tests <= max(values.shape[1], _ALWAYS_TABULATED):
-            # A short path has fewer ways to pass and fail than there are merchants, so solve each way once.
-            bits = (1 << np.arange(tests, dtype=np.min_scalar_type(2**tests - 1)))[:, None]
-            table = _earnings(paths, (np.arange(2**tests) & bits > 0)[None])
-            table_rows = np.arange(leaves * tests).reshape(leaves, tests, 1) << tests
-        owners = {feature: np.flatnonzero(paths.feature == feature) for feature in np.unique(paths.feature)}
-        for start in range(0, values.shape[1], _MERCHANTS_AT_ONCE):
-            some = slice(start, start + _MERCHANTS_AT_ONCE)
-            tested = values[paths.feature, some]
-            passed = (tested > paths.lower[..., None]) & (tested <= paths.upper[..., None])
-            if table is None:
-                earned = _earnings(paths, passed)
-            else:
-                way = (passed.view(np.uint8) * bits).sum(axis=1, keepdims=True, dtype=bits.dtype)
-                earned = table.take(table_rows + way.astype(np.intp))
-            earned = earned.reshape(leaves * tests, -1)
-            for feature, rows in owners.items():
-                total[feature, some] += add_rows(earned[rows])
+        _credit(total, paths.feature, _earnings, paths, values)
     return total.T
 
 
-def _earnings(paths: _Paths, passed: np.ndarray) -> np.ndarray:
-    """The module's formula by leaf, tested feature and column of `passed`."""
+def interactions(trees: Trees, values: np.ndarray) -> np.ndarray:
+    """The Shapley interaction value of each of the `PAIRS` for every merchant.
+
+    A feature's interaction with itself is what its contribution leaves after those with all the others.
+    """
+    total, columns = np.zeros((len(PAIRS), len(values))), np.ascontiguousarray(values.T)
+    for paths in _leaf_paths(trees):
+        first, second = np.triu_indices(paths.feature.shape[1], 1)
+        if len(first):
+            _credit(total, _PAIR_NO[paths.feature[:, first], paths.feature[:, second]], _pair_earnings, paths, columns)
+    total[_PAIR_NO.diagonal()] = contributions(trees, values).T - [add_rows(total[pairs]) for pairs in _PAIR_NO]
+    return total.T
+
+
+def _credit(total: np.ndarray, owner: np.ndarray, earn: Callable, paths: _Paths, values: np.ndarray) -> None:
+    """Add what `earn` gives per leaf, place and merchant to the row of `total` that `owner` names for that place."""
+    tests, table = paths.feature.shape[1], None
+    if 2**tests <= max(values.shape[1], _ALWAYS_TABULATED):
+        # A short path has fewer ways to pass and fail than there are merchants, so solve each way once.
+        bits = (1 << np.arange(tests, dtype=np.min_scalar_type(2**tests - 1)))[:, None]
+        table = earn(paths, (np.arange(2**tests) & bits > 0)[None])
+        table_rows = np.arange(owner.size).reshape(*owner.shape, 1) << tests
+    places = {row: np.flatnonzero(owner == row) for row in np.unique(owner)}
+    for start in range(0, values.shape[1], _MERCHANTS_AT_ONCE):
+        some = slice(start, start + _MERCHANTS_AT_ONCE)
+        tested = values[paths.feature, some]
+        passed = (tested > paths.lower[..., None]) & (tested <= paths.upper[..., None])
+        if table is None:
+            earned = earn(paths, passed)
+        else:
+            way = (passed.view(np.uint8) * bits).sum(axis=1, keepdims=True, dtype=bits.dtype)
+            earned = table.take(table_rows + way.astype(np.intp))
+        earned = earned.reshape(owner.size, -1)
+        for row, own in places.items():
+            total[row, some] += add_rows(earned[own])
+
+
+def _integrand(paths: _Paths, passed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """At each quadrature point: the weighted product over all features of a path, by column of `passed`.
+
+    The other two turn one feature's factor in it into o - z, for a merchant that passes and for one that fails.
+    """
     points, weights = _QUADRATURE[paths.share.shape[1]]
-    points, weights = (points + 1) / 2, weights / 2 * paths.value[:, None, None]
+    points, weights = (points + 1) / 2, weights[:, None] / 2 * paths.value[:, None, None]
     share = paths.share[..., None]
     failing = share * (1 - points)
     passing = failing + points
     lift = np.log(passing / failing).transpose(0, 2, 1)
     product = np.exp(np.log(failing).sum(axis=1)[..., None] + lift @ passed.astype(float))
-    return np.where(passed, (weights * (1 - share) / passing) @ product, (weights / (points - 1)) @ product)
+    return weights * product, (1 - share) / passing, 1 / (points[None, None] - 1)
+
+
+def _earnings(paths: _Paths, passed: np.ndarray) -> np.ndarray:
+    """The module's formula by leaf, tested feature and column of `passed`."""
+    product, if_passed, if_failed = _integrand(paths, passed)
+    return np.where(passed, if_passed @ product, if_failed @ product)
+
+
+def _pair_earnings(paths: _Paths, passed: np.ndarray) -> np.ndarray:
+    """The same by pair of tested features: both are taken out of the product, and each of the two gets half."""
+    product, if_passed, if_failed = _integrand(paths, passed)
+    taken_out = np.where(passed[:, :, None], if_passed[..., None], if_failed[..., None])
+    first, second = np.triu_indices(paths.feature.shape[1], 1)
+    return np.einsum("lpqc,lpqc,lqc->lpc", taken_out[:, first], taken_out[:, second], product) / 2
 
 
 def _leaf_paths(trees: Trees) -> Iterator[_Paths]:

@@ -79,9 +79,9 @@ class Ledger:
         return self._separated().partitioned().join(self.merchants).where(within_cutoff())
 
     def trading_merchants(self) -> DataFrame:
-        """The merchants with an eligible transaction. If any of a merchant's rows is, its earliest one is."""
+        """The merchants with an eligible transaction, and their `first_tx`. If any row is eligible, that one is."""
         earliest = self.transactions.groupBy("lctn_id").agg(F.min("tran_dt").alias("first_tx"))
-        return self.merchants.join(earliest, "lctn_id").where(within_cutoff("first_tx")).drop("first_tx")
+        return self.merchants.join(earliest, "lctn_id").where(within_cutoff("first_tx"))
 
     def with_names(self, per_merchant: DataFrame) -> DataFrame:
         """Add `merchant_name` to one row per merchant. Spark drops the join if the name goes unused."""

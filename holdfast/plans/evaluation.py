@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named
+from holdfast.functions.tiers import risk_tier
+from holdfast.models.isotonic import apply_mapping, fit_mapping
 from holdfast.operators import comparison, metrics
 from holdfast.operators.comparison import EVAL_SET, IS_FOLD, IS_HOLDOUT, MODEL
 from holdfast.plans.inputs import output_folder
-from holdfast.sources.published import publish
+from holdfast.sources.published import PublishedTable, publish
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_predictions
 
@@ -81,6 +83,18 @@ def tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration(_out_of_fold(spark, data_dir), MODEL)
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Holdout scores corrected into the churn rates seen out of fold, so that the tiers mean what they say.
+
+    The corrections are published as `score_mapping`, with which `apply_mapping` corrects later scores too.
+    """
+    mapping = PublishedTable(spark, output_folder(spark, output_dir), "score_mapping")
+    mapping.replace(fit_mapping(_out_of_fold(spark, data_dir), MODEL))
+    scores = _holdout(spark, data_dir).select(*MODEL, "lctn_id", "score").distinct()
+    corrected = apply_mapping(scores, mapping.read(), MODEL)
+    return corrected.withColumn("risk_tier", risk_tier(corrected.calibrated_probability))
+
+
 def decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many churners a team reaches by working down the out-of-fold ranking a tenth at a time."""
     return metrics.lift_by_decile(_out_of_fold(spark, data_dir), MODEL)

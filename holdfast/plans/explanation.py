@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.ensemble import Model, explain, score
-from holdfast.models.inspection import base_values
+from holdfast.models.inspection import base_values, mean_interactions
 from holdfast.models.settings import BOOSTED
 from holdfast.operators import explanations
 from holdfast.operators.risk import AT_RISK_COLUMNS, CALL_LIST_SIZE, most_at_risk
@@ -51,6 +51,11 @@ def shapley_importance(spark: SparkSession, data_dir: str, model_dir: str | None
     return explanations.mean_impact(_under_all_models(spark, data_dir, model_dir)).drop("merchants")
 
 
+def shapley_interactions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every explanation split into single and pairwise effects, to find features that matter only together."""
+    return mean_interactions(*features_and_models(spark, data_dir, model_dir))
+
+
 def sampled_shapley_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Mean absolute contributions from 1,000 random merchants, for when explaining everyone costs too much."""
     features, models = features_and_models(spark, data_dir, model_dir)

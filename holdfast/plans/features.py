@@ -5,20 +5,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named
+from holdfast.functions.columns import named, or_zero
 from holdfast.functions.text import percent_text
 from holdfast.functions.times import days_before, latest_as_text, midnight, time_constant
 from holdfast.operators import activity, features, spans
 from holdfast.operators.feature_store import FeatureStore
 from holdfast.operators.features import FEATURES, merchant_features
-from holdfast.operators.ledger import Ledger
+from holdfast.operators.ledger import Ledger, cutoff
 from holdfast.operators.sampling import count_classes
 from holdfast.operators.snapshots import monthly_snapshots
 from holdfast.operators.status import labelled_merchants, rejected_status
+from holdfast.operators.status_store import StatusStore
 from holdfast.operators.windows import flag_windows, sum_windows
 from holdfast.plans.inputs import open_ledger, output_folder
 from holdfast.session import side_by_side
@@ -64,6 +66,15 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_features(ledger, status, output_folder(spark, output_dir)).select(*MATRIX_COLUMNS)
 
 
+def features_with_cutoff(ledger: Ledger) -> DataFrame:
+    """The feature matrix with each merchant's time of leaving, and the rows that a bare date would have cut off."""
+    is_on_churn_day = F.col("tran_dt") > midnight(cutoff().cast("date"))
+    saved = ledger.eligible().where(is_on_churn_day).groupBy("lctn_id").count()
+    leaving = ledger.merchants.select("lctn_id", cutoff().alias("churned_at")).join(saved, "lctn_id", "left")
+    columns = "lctn_id", "churned_at", or_zero("count").alias("churn_day_rows"), *FEATURES, "label"
+    return merchant_features(ledger).join(leaving, "lctn_id").select(*columns)
+
+
 def transaction_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible transaction with its age and the trailing windows it falls in."""
     ledger = open_ledger(spark, data_dir)
@@ -166,6 +177,23 @@ def feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _deliver(spark, output_folder(spark, output_dir), deliveries, lambda number: merchants)
 
 
+def feature_refresh_with_status_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep a feature store current through four deliveries that bring status changes as well as transactions.
+
+    The first three hold the transactions of `feature_refresh`. The last three each hold a third of the changes.
+    """
+    folder, updates = output_folder(spark, output_dir), tables.read_status_updates(spark, data_dir)
+    loads = tables.read_loaded_transactions(spark, data_dir)
+    statuses = StatusStore(spark, folder).start_from(tables.read_status(spark, data_dir))
+
+    def merchants_after(number: int) -> DataFrame:
+        if number > 1:
+            statuses.merge(updates.where(2 + F.pmod("update_id", 3) == number), number)
+        return labelled_merchants(statuses.current())
+
+    return _deliver(spark, folder, _deliveries(loads) | {4: loads.limit(0)}, merchants_after)
+
+
 def nightly_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the published `features` up to date with today's statuses and the transaction files that are new.
 

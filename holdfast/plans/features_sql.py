@@ -1,7 +1,7 @@
 """The results of `features`, stated in DuckDB SQL for the tests to compare with."""
 
 from holdfast.operators.features import FEATURES
-from holdfast.plans.preparation_sql import days_sql, eligible_sql
+from holdfast.plans.preparation_sql import days_sql, eligible_sql, merged_status_sql
 
 _FILLED = ", ".join(f"coalesce({name}, 0) AS {name}" for name in FEATURES)
 _LABEL = "(churn_status = 'churn')::INT AS label"
@@ -100,16 +100,25 @@ _ORDERS = """
 
 CUSTOMER_ORDER_FEATURES = f"SELECT lctn_id AS c_custkey, {_FILLED} FROM ({measures_sql(_ORDERS)})"
 
-_DELIVERED_SO_FAR = eligible_sql(
-    """(
+_DELIVERED_SO_FAR = """(
     SELECT *, unnest(CASE WHEN loaded_at = latest THEN [3]
                           WHEN loaded_at > latest - INTERVAL 30 DAY THEN [2, 3]
                           ELSE [1, 2, 3] END) AS delivery
     FROM (SELECT *, max(loaded_at) OVER () AS latest FROM consolidated_transactions))"""
-)
 
 FEATURES_BY_DELIVERY = f"""
-SELECT view AS delivery, lctn_id, {_FILLED}, {_LABEL} FROM ({measures_sql(_DELIVERED_SO_FAR, "delivery")})"""
+SELECT view AS delivery, lctn_id, {_FILLED}, {_LABEL}
+FROM ({measures_sql(eligible_sql(_DELIVERED_SO_FAR), "delivery")})"""
+
+
+def _eligible_after_sql(delivery: int) -> str:
+    transactions = f"(SELECT * FROM {_DELIVERED_SO_FAR} WHERE delivery = {min(delivery, 3)})"
+    return eligible_sql(transactions, f"({merged_status_sql(f'2 + (update_id % 3 + 3) % 3 <= {delivery}')})")
+
+
+FEATURES_UNDER_CHANGING_STATUSES = " UNION ALL ".join(
+    f"SELECT {delivery} AS delivery, * FROM ({matrix_sql(_eligible_after_sql(delivery))})" for delivery in range(1, 5)
+)
 
 _DATED_SO_FAR = f"""
     WITH monthly AS (SELECT *, date_trunc('month', tran_dt)::DATE AS month FROM ({eligible_sql()}))

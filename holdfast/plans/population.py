@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.times import days_before
 from holdfast.models.rule_tree import grow_rule_tree
 from holdfast.operators import activity, sketches
-from holdfast.operators.features import lifetime_features, with_window_features
+from holdfast.operators.drift import drift_by_feature
+from holdfast.operators.features import lifetime_features, merchant_features, with_window_features
 from holdfast.operators.ordering import top_rows
 from holdfast.operators.risk import CALL_LIST_SIZE
 from holdfast.operators.separation import separation_by_feature
 from holdfast.operators.status import IS_ACTIVE
+from holdfast.operators.survival import survival_curve
 from holdfast.operators.windows import WINDOW_COLUMNS
 from holdfast.plans.inputs import open_features, open_ledger
 
+DRIFT_DAYS = 90
+
 
 def quiet_active_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 active merchants that have been silent longest, measured in their own usual pauses."""
@@ -31,6 +36,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.retention_by_cohort(open_ledger(spark, data_dir).histories().shrink(activity.trading_months))
 
 
+def merchant_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of merchants that remain at each tenure, allowing for those that have not left yet."""
+    return survival_curve(open_ledger(spark, data_dir))
+
+
 def daily_trailing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's trailing counts, volumes and volume trend on every day it traded."""
     trailing = activity.trailing_by_day(open_ledger(spark, data_dir).histories().shrink(activity.sum_days))
@@ -43,6 +53,13 @@ def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return separation_by_feature(open_features(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution has moved in 90 days, which tells when a model needs retraining."""
+    ledger = open_ledger(spark, data_dir)
+    earlier = ledger.before(days_before(ledger.reference_time, DRIFT_DAYS))
+    return drift_by_feature(merchant_features(earlier), merchant_features(ledger))
+
+
 def churn_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A four-level decision tree that says in plain thresholds which merchants churn."""
     return grow_rule_tree(open_features(spark, data_dir))

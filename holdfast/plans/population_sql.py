@@ -1,7 +1,7 @@
 """The results of `population`, stated in DuckDB SQL for the tests to compare with."""
 
 from holdfast.operators.features import FEATURES
-from holdfast.plans.features_sql import FEATURE_MATRIX, measures_sql
+from holdfast.plans.features_sql import FEATURE_MATRIX, matrix_sql, measures_sql
 from holdfast.plans.preparation_sql import eligible_sql
 
 QUIET_ACTIVE_MERCHANTS = f"""
@@ -56,3 +56,44 @@ SELECT feature,
        (sum(mid_rank * label) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0) AS auc
 FROM unnest({list(FEATURES)}) names(feature) LEFT JOIN ranked USING (feature)
 GROUP BY feature"""
+
+_EARLIER = matrix_sql(f"SELECT * FROM ({eligible_sql()}) QUALIFY tran_dt < max(tran_dt) OVER () - INTERVAL 90 DAY")
+
+FEATURE_DRIFT = f"""
+WITH sides AS MATERIALIZED (
+    SELECT is_past, unnest({list(FEATURES)}) AS feature, round(unnest([{", ".join(FEATURES)}]), 9) AS value
+    FROM (SELECT true AS is_past, * FROM ({_EARLIER}) UNION ALL SELECT false, * FROM ({FEATURE_MATRIX}))),
+sizes AS (
+    SELECT feature, count(*) FILTER (is_past) AS n, count(*) FILTER (NOT is_past) AS m,
+           list(value ORDER BY value) FILTER (is_past) AS sorted
+    FROM unnest({list(FEATURES)}) names(feature) LEFT JOIN sides USING (feature) GROUP BY feature),
+edges AS (
+    SELECT DISTINCT feature, if(k = 10, 'inf'::DOUBLE, sorted[(k * n + 9) // 10]) AS edge
+    FROM (SELECT *, unnest(range(1, 11)) AS k FROM sizes WHERE n > 0 AND m > 0)),
+counted AS (
+    SELECT feature, edge, count(*) OVER (PARTITION BY feature) AS bins,
+           count(*) FILTER (is_past AND value <= edge) AS past,
+           count(*) FILTER (NOT is_past AND value <= edge) AS present
+    FROM edges JOIN sides USING (feature) GROUP BY feature, edge),
+shares AS (
+    SELECT feature, bins, (past - lag(past, 1, 0) OVER rising + 0.5) / (n + 0.5 * bins) AS e,
+           (present - lag(present, 1, 0) OVER rising + 0.5) / (m + 0.5 * bins) AS c
+    FROM counted JOIN sizes USING (feature) WINDOW rising AS (PARTITION BY feature ORDER BY edge)),
+distances AS (
+    SELECT feature, abs(sum(if(is_past, 1 / n, -1 / m)) OVER (PARTITION BY feature ORDER BY value)) AS distance
+    FROM sides JOIN sizes USING (feature) WHERE n > 0 AND m > 0)
+SELECT feature, n AS earlier_merchants, m AS current_merchants, bins::INT AS bins, stability_index, max_distance
+FROM sizes
+LEFT JOIN (SELECT feature, bins, sum((c - e) * ln(c / e)) AS stability_index FROM shares GROUP BY ALL) USING (feature)
+LEFT JOIN (SELECT feature, max(distance) AS max_distance FROM distances GROUP BY ALL) USING (feature)"""
+
+SURVIVAL_CURVE = f"""
+WITH lives AS (
+    SELECT max(max(tran_dt)) OVER ()::DATE AS today, churn_status = 'churn' AND churned_date <= today AS has_left,
+           if(has_left, churned_date, today) - min(tran_dt)::DATE AS lifetime_days
+    FROM ({eligible_sql()}) WHERE tran_dt IS NOT NULL GROUP BY lctn_id, churn_status, churned_date),
+days AS (
+    SELECT lifetime_days, sum(count(*)) OVER (ORDER BY lifetime_days DESC)::BIGINT AS at_risk,
+           count(*) FILTER (has_left) AS churned, count(*) FILTER (NOT has_left) AS censored
+    FROM lives WHERE has_left IS NOT NULL GROUP BY lifetime_days)
+SELECT *, product(1 - churned / at_risk) OVER (ORDER BY lifetime_days) AS survival FROM days"""

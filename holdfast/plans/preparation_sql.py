@@ -105,14 +105,20 @@ SELECT line_id, file_name, verdict,
        if(verdict = 'ok', try_cast(am AS DECIMAL(18, 2)), NULL) AS tran_am
 FROM judged"""
 
-MERGED_STATUS = """
-WITH winners AS (
-    SELECT * FROM status_updates
-    WHERE merchant_id IS NOT NULL AND change_kind IN ('upsert', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY merchant_id ORDER BY changed_at DESC, update_id DESC) = 1)
-SELECT merchant_id, merchant_name, churn_status, churned_date, update_id
-FROM winners WHERE change_kind = 'upsert'
-UNION ALL
-SELECT DISTINCT merchant_id, merchant_name, churn_status, churned_date, NULL
-FROM merchant_status ANTI JOIN winners USING (merchant_id)
-WHERE merchant_id IS NOT NULL"""
+
+def merged_status_sql(condition: str = "true") -> str:
+    """The status table after the updates that meet a condition."""
+    return f"""
+    WITH winners AS (
+        SELECT * FROM status_updates
+        WHERE merchant_id IS NOT NULL AND change_kind IN ('upsert', 'delete') AND {condition}
+        QUALIFY row_number() OVER (PARTITION BY merchant_id ORDER BY changed_at DESC, update_id DESC) = 1)
+    SELECT merchant_id, merchant_name, churn_status, churned_date, update_id
+    FROM winners WHERE change_kind = 'upsert'
+    UNION ALL
+    SELECT DISTINCT merchant_id, merchant_name, churn_status, churned_date, NULL
+    FROM merchant_status ANTI JOIN winners USING (merchant_id)
+    WHERE merchant_id IS NOT NULL"""
+
+
+MERGED_STATUS = merged_status_sql()

@@ -189,8 +189,8 @@ class MergedTable(StoredTable):
             rows = self.combine(self.read_parts(folded).unionByName(rows))
         if kept := {piece: place for piece, place in before.parts.items() if _part_of(piece) not in folded}:
             rows = rows.to(StructType.fromJson(before.schema))
-        number = before.version if batch is None else batch
-        written = {f"{part}@{number}": place for part, place in self._write_parts(self._divided(rows)).items()}
+        places = self._write_parts(self._divided(rows))
+        written = {f"{part}@{before.version}@{batch}": place for part, place in places.items()}
         self._commit(before, rows.schema, kept | written, batch)
         return self
 
@@ -209,7 +209,7 @@ class MergedTable(StoredTable):
 
     def read_written_after(self, batch: int | None) -> DataFrame:
         """The pieces that later batches have written, not combined. They may hold earlier rows too."""
-        return self._read(lambda piece: batch is None or int(piece.partition("@")[2]) > batch)
+        return self._read(lambda piece: batch is None or int(piece.rpartition("@")[2]) > batch)
 
     def _pieces(self) -> Counter[int]:
         return Counter(map(_part_of, self._latest().parts))

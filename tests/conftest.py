@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from holdfast.session import HOT_KEY_ROWS, PENDING_BATCHES, SLICE_NODES, SUBTREE_ROWS, build_session
 from tests import samples
 
+# Thousands of tiny queries never repay the JVM's optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -19,7 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')} {QUICK_COMPILER}",
         "spark.buffer.pageSize": "1m",
         # A zone with daylight saving time, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",

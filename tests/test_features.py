@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.features import FEATURES, merchant_features
 from holdfast.operators.ledger import Ledger
-from holdfast.plans.features import feature_matrix, monthly_feature_snapshots
+from holdfast.plans.features import feature_matrix, features_with_cutoff, monthly_feature_snapshots
 from holdfast.plans.inputs import open_features
 from holdfast.sources.published import read_published
 from holdfast.sources.stored import StoredTable
@@ -99,16 +99,24 @@ def test_text_keys_floating_amounts_and_upper_case_names(spark):
     assert_same_rows(found, merchant_features(Ledger.of(transactions, status)))
 
 
+def test_a_churn_time_keeps_the_payments_made_earlier_that_day(spark):
+    times = ["2024-03-01", "2024-03-01 09:00", "2024-03-01 18:00", "2024-03-01 18:00:00.000001", None]
+    transactions = samples.frame(spark, "consolidated_transactions", [(2, time, 1) for time in times])
+    status = _sources(spark)[1].withColumn("churned_date", F.expr("TIMESTAMP_NTZ '2024-03-01 18:00:00'"))
+    (found,) = features_with_cutoff(Ledger.of(transactions, conform(status, STATUS, "status"))).collect()
+    assert (found.churned_at.hour, found.churn_day_rows, found.tx_count) == (18, 2, 3)
+
+
 def test_unusable_columns_are_all_named(spark):
     rows = spark.createDataFrame([], "lctn_id bigint, tran_dt string")
     with pytest.raises(SchemaError, match="payments: tran_dt is string.*; tran_am is missing"):
         conform(rows, TRANSACTIONS, "payments")
 
 
-def test_features_take_one_shuffle_per_table_and_no_python(spark, small_dir, capsys):
+def test_features_take_one_scan_one_shuffle_and_no_python(spark, small_dir, capsys):
     plan = physical_plan(open_features(spark, small_dir), capsys)
 
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 1
     assert "SinglePartition" not in plan
     assert "Python" not in plan
     assert "loaded_at" not in plan

@@ -51,12 +51,15 @@ SQL = {
     features.calendar_day_features: features_sql.CALENDAR_DAY_FEATURES,
     features.customer_order_features: features_sql.CUSTOMER_ORDER_FEATURES,
     features.feature_refresh: features_sql.FEATURES_BY_DELIVERY,
+    features.feature_refresh_with_status_changes: features_sql.FEATURES_UNDER_CHANGING_STATUSES,
     features.nightly_feature_refresh: features_sql.FEATURE_MATRIX,
     features.monthly_feature_snapshots: features_sql.MONTHLY_FEATURE_SNAPSHOTS,
     population.quiet_active_merchants: population_sql.QUIET_ACTIVE_MERCHANTS,
     population.cohort_retention: population_sql.COHORT_RETENTION,
     population.daily_trailing_activity: population_sql.DAILY_TRAILING_ACTIVITY,
     population.feature_separation: population_sql.FEATURE_SEPARATION,
+    population.feature_drift: population_sql.FEATURE_DRIFT,
+    population.merchant_survival: population_sql.SURVIVAL_CURVE,
     training.class_balance: training_sql.CLASS_BALANCE,
     evaluation.evaluation_report_run: evaluation_sql.MODEL_COMPARISON,
     evaluation.resampled_auc_spread: evaluation_sql.AUC_ERRORS,
@@ -104,6 +107,8 @@ WITHOUT_TRANSACTIONS = [
     preparation.transaction_audit,
     training.class_balance,
     population.feature_separation,
+    population.feature_drift,
+    streams.stream_risk_scores,
     scoring.risk_tier_counts,
     scoring.node_population,
     scoring.boosting_stage_curve,

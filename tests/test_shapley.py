@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 from math import factorial
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.models import shapley
-from holdfast.models.ensemble import explain, load_model, load_models
+from holdfast.models import shapley, slicing
+from holdfast.models.ensemble import Model, explain, load_model, load_models
+from holdfast.models.inspection import mean_interactions
 from holdfast.models.trees import from_nodes, raw_outputs
-from holdfast.operators.explanations import with_drivers
+from holdfast.operators.explanations import by_contribution, with_drivers
 from holdfast.operators.features import FEATURES
 from holdfast.plans import explanation, scoring
 from holdfast.session import SLICE_NODES
@@ -84,6 +86,49 @@ def test_random_trees(seed):
     np.testing.assert_allclose(raw_outputs(from_nodes(table), values), outputs, atol=1e-12)
 
 
+def test_interactions_equal_their_definition(spark):
+    nodes = {node["node_id"]: node for node in samples.arrow_table("ensemble_nodes", _deep_forest()).to_pylist()}
+    players = sorted({node["feature"] for node in nodes.values()} - {None})
+    merchants = samples.random_features(spark, 3)
+    expected = {pair: np.zeros(3) for pair in combinations_with_replacement(sorted(FEATURES), 2)}
+    for row, merchant in enumerate(local(merchants).to_dict("records")):
+        for name, contribution in zip(FEATURES, _by_definition(nodes, merchant)):
+            expected[name, name][row] = contribution
+        for a, b in combinations(players, 2):
+            for size in range(len(players) - 1):
+                weight = factorial(size) * factorial(len(players) - 2 - size) / (2 * factorial(len(players) - 1))
+                for known in combinations(set(players) - {a, b}, size):
+                    worths = [_worth(nodes, merchant, {*known, *more}) for more in ([a, b], [a], [b], [])]
+                    for pair, sign in ((a, b), 1), ((a, a), -1), ((b, b), -1):
+                        expected[pair][row] += sign * weight * np.dot(worths, [1, -1, -1, 1])
+
+    model = load_model(samples.frame(spark, "ensemble_nodes", _deep_forest()), "forest")
+    found = local(mean_interactions(merchants, [model]), "feature_a", "feature_b")
+
+    assert list(found.index) == list(expected) and len(players) > 3
+    np.testing.assert_allclose(found.mean_interaction, np.mean([*expected.values()], axis=1), atol=1e-12)
+    np.testing.assert_allclose(found.mean_abs_interaction, np.abs([*expected.values()]).mean(axis=1), atol=1e-12)
+    assert not found.mean_abs_interaction[[not set(pair) <= set(players) for pair in expected]].any()
+
+
+def _deep_forest() -> list[tuple]:
+    return [node for node in samples.random_nodes(random.Random(1), trees=5, depth=4) if node[1] == "forest"]
+
+
+def test_a_model_of_many_slices_is_applied_without_fetching_any(at_scale, spark):
+    nodes = samples.random_nodes(random.Random(2), trees=30, depth=4)
+    whole, sliced = (load_model(samples.frame(one, "ensemble_nodes", nodes), "forest") for one in (spark, at_scale))
+    assert len(list(sliced.slices())) > 4
+
+    with mock.patch.object(slicing, "materialize", wraps=slicing.materialize) as checkpoints:
+        with mock.patch.object(Model, "slices", side_effect=AssertionError):
+            found = explain(samples.random_features(at_scale, 50), sliced)
+    expected = explain(samples.random_features(spark, 50), whole)
+
+    assert checkpoints.call_count == 1
+    assert_same_rows(*(by_contribution(rows, "lctn_id", "raw_output") for rows in (found, expected)), tolerance=1e-12)
+
+
 def test_a_path_through_all_features_adds_up_and_ignores_the_batch():
     depth, rows = 80, []
     for level in range(depth):
@@ -143,7 +188,8 @@ def test_unusable_models_are_refused(spark):
 
 def test_incomplete_nodes_are_reported(spark, caplog):
     nodes = samples.frame(spark, "ensemble_nodes", FOREST)
-    load_models(nodes.withColumn("threshold", F.nullif("threshold", F.lit(5.0))))
+    (model,) = load_models(nodes.withColumn("threshold", F.nullif("threshold", F.lit(5.0))))
+    assert model.check().collect() == [("forest", 2, len(FOREST), 1)]
     assert "has 1 incomplete nodes" in caplog.text
 
 

@@ -144,7 +144,8 @@ def test_a_nightly_refresh_equals_a_full_build_every_night(spark, tmp_path):
     ]
     for night, (rows, changes) in enumerate(nights):
         status |= {row[0]: row for row in changes}
-        pq.write_table(samples.arrow_table("merchant_status", [*status.values()]), f"{data_dir}/merchant_status.parquet")
+        today = samples.arrow_table("merchant_status", [*status.values()])
+        pq.write_table(today, f"{data_dir}/merchant_status.parquet")
         _add_file(data_dir, f"night-{night}", rows)
         if night == 1:
             with stop_at_commit("months", version=2), pytest.raises(Stop):

@@ -176,8 +176,8 @@ def test_no_task_receives_a_whole_training_set(spark, monkeypatch):
     monkeypatch.setattr(forest.ForestTraining, "_finish", recording_finish)
     out_of_fold_scores(_in_folds(features), {"deep": DEEP_FOREST, "brief": BoostingSetting(rounds=1)}, "fold")
 
-    per_task = local(dealt[0].groupBy(F.spark_partition_id()).count())["count"]
-    assert per_task.sum() == 3 * 200 and per_task.max() < 0.6 * 200
+    per_task = local(dealt[0].withColumn("task", F.spark_partition_id())).groupby("task").lctn_id
+    assert per_task.size().sum() == 3 * 200 and per_task.nunique().max() < 0.6 * 200
     assert bundled and max(bundled) < 200 // 3
 
 
