@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, job in jobs().items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:36} {inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
