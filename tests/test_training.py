@@ -12,7 +12,7 @@ from pyspark import RDD, TaskContext
 from pyspark.sql import functions as F
 
 from holdfast.models import binning, boosting, forest, training
-from holdfast.models.booster import Booster
+from holdfast.models.booster import Booster, best_dense_splits
 from holdfast.models.ensemble import load_models, score
 from holdfast.models.growth import BINS, Block, Fit, Grove, best_splits, chances
 from holdfast.models.settings import (
@@ -87,6 +87,18 @@ def test_forest_splits_lower_gini_impurity_most():
         assert grove.gain[root] == pytest.approx(falls[grove.feature[root], grove.threshold[root]])
 
 
+@pytest.mark.parametrize("rows", [0, 3, 40, 2000])
+def test_trying_all_bins_finds_the_same_splits_as_trying_the_filled_ones(rows):
+    chance, histogram = np.random.default_rng(rows), np.zeros((30, 5, BINS), complex)
+    for node in histogram:
+        sums = chance.integers(-4, 5, rows) / 4 + 1j * chance.integers(1, 4, rows) / 4
+        for candidate in node:
+            np.add.at(candidate, chance.integers(0, BINS, rows), sums)
+
+    expected = best_splits(FEW_ROUNDS, np.array([histogram.real, histogram.imag]))
+    np.testing.assert_equal(best_dense_splits(FEW_ROUNDS, histogram), expected)
+
+
 def test_each_tree_draws_its_own_share_of_rows():
     size = 50_000
     block = Block(np.zeros((size, len(FEATURES)), np.uint8), np.zeros(size, np.intp), np.arange(size))
@@ -181,6 +193,19 @@ def test_no_task_receives_a_whole_training_set(spark, monkeypatch):
     assert bundled and max(bundled) < 200 // 3
 
 
+def test_every_fold_of_boosting_is_shared_out(spark, monkeypatch):
+    store, per_fold = boosting._stored, []
+
+    def store_and_measure(blocks: RDD) -> RDD:
+        per_fold.append([sum(len(arrays[1]) for arrays, _ in task) for task in store(blocks).glom().collect()])
+        return blocks
+
+    monkeypatch.setattr(boosting, "_stored", store_and_measure)
+    out_of_fold_scores(_in_folds(samples.random_features(spark, 300)), {"brief": BoostingSetting(rounds=1)}, "fold")
+
+    assert [sum(tasks) for tasks in per_fold] == [200] * 3 and max(map(max, per_fold)) < 0.6 * 200
+
+
 def test_bin_edges_come_from_all_merchants(spark):
     size = 120_000
     rare = F.when(F.col("id") % 40_000 == 7, F.col("id")).otherwise(0)
