@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import as_rows, named
 from holdfast.models import shapley
 from holdfast.models.settings import BOOSTED, FOREST
-from holdfast.models.slicing import SLICE, Kernel, slice_model, sum_over_slices, unpack
+from holdfast.models.slicing import Kernel, Work, over_slices, slice_model, sum_over_slices
 from holdfast.models.trees import Trees, from_nodes, raw_outputs, to_matrix, to_vectors
 from holdfast.operators.features import FEATURES, feature_vector
 from holdfast.session import SLICE_NODES, side_by_side
-from holdfast.sources.scratch import small_table
+from holdfast.sources.scratch import materialize, small_table
 from holdfast.sources.tables import SchemaError
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,9 @@ PROBABILITY_DECIMALS = 9
 # An aggregate over one tree's nodes. Children share their parent's cover, so the greatest is the root's.
 TREE_EXPECTATION = "coalesce(sum(tree_weight * leaf_value * cover) / max(cover), 0D)"
 
+_BATCHES_PER_TALLY = 8
+_NO_MERCHANTS = pa.record_batch({"label": pa.array([], pa.int32()), "vector": pa.array([], pa.list_(pa.float64()))})
+
 _IS_INCOMPLETE = """leaf_value IS NULL
     AND (feature IS NULL OR threshold IS NULL OR left_id IS NULL OR right_id IS NULL)"""
 
@@ -65,11 +69,18 @@ class Model:
             return sum_over_slices(features, self._slices, kernel, name)
         return features.withColumn(name, _per_merchant(self._whole, kernel))
 
-    def slices(self) -> Iterator[Trees]:
-        """The model by rising tree id, for reports on single trees. A slice is fetched when its turn comes."""
-        if self._whole is None:
-            return (unpack(row.trees) for row in self._slices.orderBy(SLICE).toLocalIterator())
-        return iter([self._whole])
+    def tally(self, features: DataFrame, work: Work, schema: str) -> DataFrame:
+        """What `work` makes of the `label` and `vector` of each block of merchants. There is one block at least."""
+        merchants, whole = features.select("label", feature_vector().alias("vector")), self._whole
+        if whole is None:
+            return over_slices(materialize(merchants), self._slices, work, schema)
+
+        def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            while block := list(islice(batches, _BATCHES_PER_TALLY)):
+                yield from work(pa.concat_batches(block), [whole])
+
+        zeros = features.sparkSession.createDataFrame(pa.Table.from_batches(work(_NO_MERCHANTS, [whole])))
+        return merchants.mapInArrow(in_blocks, schema).union(zeros)
 
     def check(self) -> DataFrame:
         """One row to publish beside the model's scores, which are not to be trusted if it has `broken_nodes`."""
@@ -120,11 +131,6 @@ def explain(features: DataFrame, *models: Model) -> DataFrame:
     return _apply(features, models, explained=True)
 
 
-def output_of(trees: Trees) -> Column:
-    """The raw output of some trees, for a table with the feature columns."""
-    return _per_merchant(trees, _output)[0]
-
-
 def _output(trees: Trees, values: np.ndarray) -> np.ndarray:
     return raw_outputs(trees, values)[:, None]
 

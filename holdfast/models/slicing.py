@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
-from itertools import groupby
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,9 @@ SLICE = ["first_tree_id", "part"]
 # Gives a row of numbers for each merchant, which add up over slices.
 Kernel = Callable[[Trees, np.ndarray], np.ndarray]
 
+# Makes result rows of a block of merchants, which may be empty, and all slices of a model by rising tree id.
+Work = Callable[[pa.RecordBatch, Iterable[Trees]], Iterator[pa.RecordBatch]]
+
 
 def slice_model(nodes: DataFrame, tree_sizes: Mapping[int, int], limit: int) -> DataFrame:
     """A row of packed `trees` for each slice of at most `limit` nodes: a run of whole trees, or part of a huge one."""
@@ -53,32 +56,37 @@ def slice_model(nodes: DataFrame, tree_sizes: Mapping[int, int], limit: int) ->
     return materialize(sliced.groupBy(SLICE).applyInArrow(pack, f"{sliced.select(SLICE).schema.toDDL()}, trees binary"))
 
 
-def unpack(trees: bytes) -> Trees:
-    """One slice of `slice_model`."""
-    return Trees(*pickle.loads(trees))
-
-
-def sum_over_slices(features: DataFrame, slices: DataFrame, kernel: Kernel, name: str) -> DataFrame:
-    """Add the array `name`: the sum of a kernel over all slices, in one job however many there are."""
-    merchants = materialize(features.select(F.struct("*").alias("row"), feature_vector().alias("vector")))
-    blocks = max(core_count(features.sparkSession), math.ceil(merchants.count() / BLOCK_MERCHANTS))
+def over_slices(merchants: DataFrame, slices: DataFrame, work: Work, schema: str) -> DataFrame:
+    """Let all slices stream past each block of some materialized merchants, in one job however many there are."""
+    blocks = max(core_count(merchants.sparkSession), math.ceil(merchants.count() / BLOCK_MERCHANTS))
     dealt = merchants.withColumn("block", (F.monotonically_increasing_id() % blocks).cast("int"))
     repeated = slices.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     met = dealt.unionByName(repeated, allowMissingColumns=True).repartitionById(blocks, "block")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        halves = (batch.filter(side) for batch in batches for side in (batch["row"].is_valid(), batch["row"].is_null()))
-        block = None
-        for is_model, own in groupby(filter(len, halves), lambda half: half["trees"][0].is_valid):
-            if not is_model:
-                block = pa.concat_batches(list(own))
-            elif block is not None:
-                values = to_matrix(block["vector"])
-                total = sum(kernel(unpack(trees.as_buffer()), values) for half in own for trees in half["trees"])
-                yield pa.record_batch({"row": block["row"], name: to_vectors(total)})
-
-    schema = f"{met.select('row').schema.toDDL()}, {name} array<double>"
-    return met.sortWithinPartitions(*SLICE).mapInArrow(apply, schema).select("row.*", name)
+        block = []
+        for batch in batches:
+            block.append(batch.filter(batch["trees"].is_null()))
+            if len(block[-1]) < len(batch):
+                packed = (trees for later in chain([batch], batches) for trees in later["trees"].drop_null())
+                yield from work(pa.concat_batches(block), (Trees(*pickle.loads(one.as_buffer())) for one in packed))
+
+    # Merchants belong to no slice, so they sort first.
+    return met.sortWithinPartitions(*SLICE).mapInArrow(apply, schema)
+
+
+def sum_over_slices(features: DataFrame, slices: DataFrame, kernel: Kernel, name: str) -> DataFrame:
+    """Add the array `name`: the sum of a kernel over all slices."""
+
+    def add_up(block: pa.RecordBatch, model: Iterable[Trees]) -> Iterator[pa.RecordBatch]:
+        if len(block):
+            values = to_matrix(block["vector"])
+            total = sum(kernel(trees, values) for trees in model)
+            yield pa.record_batch({"row": block["row"], name: to_vectors(total)})
+
+    merchants = materialize(features.select(F.struct("*").alias("row"), feature_vector().alias("vector")))
+    schema = f"{merchants.select('row').schema.toNullable().toDDL()}, {name} array<double>"
+    return over_slices(merchants, slices, add_up, schema).select("row.*", name)
 
 
 def _cut_trees(nodes: DataFrame, limit: int, leaves_per_part: int) -> DataFrame:

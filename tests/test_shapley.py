@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.models import shapley, slicing
-from holdfast.models.ensemble import Model, explain, load_model, load_models
-from holdfast.models.inspection import mean_interactions
+from holdfast.models.ensemble import explain, load_model, load_models
+from holdfast.models.inspection import errors_by_round, mean_interactions, node_traffic
 from holdfast.models.trees import from_nodes, raw_outputs
 from holdfast.operators.explanations import by_contribution, with_drivers
 from holdfast.operators.features import FEATURES
@@ -115,20 +115,38 @@ def _deep_forest() -> list[tuple]:
     return [node for node in samples.random_nodes(random.Random(1), trees=5, depth=4) if node[1] == "forest"]
 
 
+def _no_fetching(session):
+    refusals = dict.fromkeys(["collect", "toArrow", "toLocalIterator"], mock.Mock(side_effect=AssertionError))
+    return mock.patch.multiple(type(session.range(0)), **refusals)
+
+
 def test_a_model_of_many_slices_is_applied_without_fetching_any(at_scale, spark):
     nodes = samples.random_nodes(random.Random(2), trees=30, depth=4)
     whole, sliced = (load_model(samples.frame(one, "ensemble_nodes", nodes), "forest") for one in (spark, at_scale))
-    assert len(list(sliced.slices())) > 4
+    assert sliced._whole is None and sliced._slices.count() > 4
 
-    with mock.patch.object(slicing, "materialize", wraps=slicing.materialize) as checkpoints:
-        with mock.patch.object(Model, "slices", side_effect=AssertionError):
-            found = explain(samples.random_features(at_scale, 50), sliced)
+    with mock.patch.object(slicing, "materialize", wraps=slicing.materialize) as checkpoints, _no_fetching(at_scale):
+        found = explain(samples.random_features(at_scale, 50), sliced)
     expected = explain(samples.random_features(spark, 50), whole)
 
     assert checkpoints.call_count == 1
     assert_same_rows(*(by_contribution(rows, "lctn_id", "raw_output") for rows in (found, expected)), tolerance=1e-12)
 
 
+@pytest.mark.parametrize("merchants", [0, 50])
+def test_reports_on_single_trees_fetch_no_slice(at_scale, spark, merchants):
+    nodes, reports = samples.random_nodes(random.Random(2), trees=30, depth=4), []
+    for session in (spark, at_scale):
+        model = load_model(samples.frame(session, "ensemble_nodes", nodes), "boosted")
+        features = samples.random_features(session, 50).limit(merchants)
+        with _no_fetching(session):
+            reports.append((node_traffic(features, [model]), errors_by_round(features, model)))
+
+    assert model._slices.count() > 1
+    for whole, sliced in zip(*reports):
+        assert_same_rows(sliced, whole, tolerance=1e-12)
+
+
 def test_a_path_through_all_features_adds_up_and_ignores_the_batch():
     depth, rows = 80, []
     for level in range(depth):
@@ -171,7 +189,7 @@ def test_trees_larger_than_a_slice_are_cut_without_changing_results(spark, tmp_p
     session = spark.newSession()
     session.conf.set(SLICE_NODES.key, "6")
 
-    assert [len(list(model.slices())) for model in load_models(read_nodes(session, data_dir))] == [2, 3]
+    assert [model._slices.count() for model in load_models(read_nodes(session, data_dir))] == [2, 3]
     for query in (explanation.shapley_values, scoring.node_population, scoring.boosting_stage_curve):
         assert_same_rows(query(session, data_dir), run_sql(data_dir, SQL[query]))
 
