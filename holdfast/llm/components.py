@@ -1,14 +1,17 @@
 """Connected components of a graph of any size, by the star operations of Kiveris and others (2014).
 
-Every step is an aggregate with a map-side part followed by a join that Spark splits where it is skewed, so no
+Every step is an aggregate with a map-side part followed by a join that is salted for the graph's hubs, so no
 task holds a component or all the neighbours of a node. The number of passes is logarithmic in practice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.skew import heavy_keys, salted_join
 from holdfast.sources.scratch import materialize
 
 
@@ -20,29 +23,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = (links[name] for name in links.columns)
     edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    while not _are_stars(degrees := _degrees(edges)):
+        # Spark does not split a skewed join by itself when its other side is an aggregate.
+        hubs = heavy_keys(degrees, "centre", "degree")
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
     return edges
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
+def _degrees(edges: DataFrame) -> DataFrame:
+    """For every `centre`, its number of neighbours and the `least` of them."""
+    both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
+    return materialize(both_ways.groupBy("centre").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least")))
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(degrees: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    degrees = _both_ways(edges).groupBy("centre").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
     return not degrees.where("least < centre AND degree > 1").count()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
     """Attach the larger neighbours of each node to the smallest of it and its neighbours."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    joined = salted_join(edges, least, "root", hubs, "left")
+    return joined.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return salted_join(edges, least, "node", hubs).select(moved.alias("node"), F.col("least").alias("root")).distinct()

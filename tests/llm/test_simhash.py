@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from holdfast.llm import components
 from holdfast.llm.components import connected_components
 from holdfast.llm.queries import near_duplicate_components
 from holdfast.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -79,6 +81,21 @@ def test_components_of_a_chain_and_a_hub(spark):
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+def test_the_links_of_a_hub_never_meet_in_one_task(at_scale, monkeypatch):
+    join, largest_shares = components.salted_join, []
+
+    def join_and_measure(*arguments):
+        sizes = [row["count"] for row in join(*arguments).groupBy(F.spark_partition_id()).count().collect()]
+        largest_shares.append(max(sizes) / sum(sizes))
+        return join(*arguments)
+
+    monkeypatch.setattr(components, "salted_join", join_and_measure)
+    found = connected_components(at_scale.range(2000, numPartitions=4).withColumn("hub", F.lit(1000))).collect()
+
+    assert sorted(found) == [(node, 0) for node in range(1, 2000)]
+    assert largest_shares and max(largest_shares) < 0.8
+
+
 def test_the_job_equals_brute_force(spark, small_dir):
     docs = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
     prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in docs}
