@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import GOLDEN, owners, structs
+from holdfast.llm.arrays import GOLDEN, bounds_of, owners, structs
 from holdfast.llm.frames import carry, draw, release
 from holdfast.llm.texts import as_strings, blocks, code_points, per_text, text_of, translate
 from holdfast.sources.scratch import materialize, small_table
@@ -27,6 +27,7 @@ MAX_LANGUAGES = 512
 # Two odd multipliers, which give an n-gram its two cells.
 _PROBES = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
+_GRAMS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -53,13 +54,15 @@ class LanguageFilters:
 
     def _popcounts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text: how many of its n-grams each filter holds, and how many it has."""
-        masks = np.zeros((len(self.cells), len(texts) * 256), np.int64)
+        hits, grams = np.zeros((len(self.cells), len(texts), 8)), np.zeros(len(texts), np.int64)
         for hashes, text_no in _grams(texts, self.orders):
             first, second = _cells_of(hashes, self.cells.shape[1])
-            for seen, plane in zip(masks, self.cells):
-                seen += np.bincount(text_no * 256 + (plane.take(first) & plane.take(second)), minlength=len(seen))
-        masks = masks.reshape(len(self.cells), len(texts), 256)
-        return np.hstack(masks @ _BITS_OF_BYTE)[:, : len(self.languages)], masks[0].sum(1)
+            for own, plane in zip(hits, self.cells):
+                masks = plane.take(first) & plane.take(second)
+                seen = np.bincount(text_no * 256 + masks, minlength=len(texts) * 256).reshape(-1, 256)
+                own += seen @ _BITS_OF_BYTE
+            grams += seen.sum(1)
+        return np.hstack(hits)[:, : len(self.languages)], grams
 
 
 def fit_language_filters(
@@ -75,10 +78,12 @@ def fit_language_filters(
     """Learn a filter for each non-null `label` from whole texts.
 
     `texts_per_language` bounds the sample: a language with more rows is thinned to that many, on average, by a hash
-    of the text. An n-gram of one of the `orders` enters a language's filter if it makes up `min_share` of that
-    language's n-grams, and is at least `min_ratio` times as frequent there as in the language that uses it most.
-    The first rule holds a filter to 1 / `min_share` entries, and the second keeps quoted foreign text out of it.
-    The model takes 2 ** `cell_bits` bits per language, for `MAX_LANGUAGES` at most.
+    of the text. Exact copies count once, so a crowd of them can neither swell the sample nor drown the other texts.
+
+    An n-gram of one of the `orders` enters a language's filter if it makes up `min_share` of that language's n-grams,
+    and is at least `min_ratio` times as frequent there as in the language that uses it most. The first rule holds a
+    filter to 1 / `min_share` entries, and the second keeps quoted foreign text out of it. The model takes
+    2 ** `cell_bits` bits per language, for `MAX_LANGUAGES` at most.
     """
     spark, size = labelled.sparkSession, 1 << cell_bits
     rows = labelled.where(F.isnotnull(label)).select(F.col(label).cast("string"), text_of(text)).toDF("label", "text")
@@ -87,8 +92,8 @@ def fit_language_filters(
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
     rates = [{"label": name, "language": no, "rate": texts_per_language / n} for no, (name, n) in enumerate(found)]
     sample = rows.join(F.broadcast(small_table(spark, rates, "label string, language int, rate double")), "label")
-    counts = _gram_counts(sample.where(draw("text") < F.col("rate")).select("language", "text"), tuple(orders))
-    members = _typical_grams(counts, min_share, min_ratio)
+    sample = sample.where(draw("text") < F.col("rate")).select("language", "text").distinct()
+    members = _typical_grams(_gram_counts(sample, tuple(orders)), min_share, min_ratio)
 
     def build(grams: pa.Table) -> pa.Table:
         bits = np.zeros(size, bool)
@@ -154,7 +159,7 @@ def _typical_grams(counts: DataFrame, min_share: float, min_ratio: float) -> Dat
 
 
 def _grams(texts: pa.Array, orders: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order: the hashes of all n-grams, and the text of each.
+    """The hashes of all n-grams and the text of each, one order and one stretch of bounded length at a time.
 
     Letters are lowered, and each run of anything else becomes one blank, as does either end of a text.
     """
@@ -163,15 +168,19 @@ def _grams(texts: pa.Array, orders: tuple[int, ...]) -> Iterator[tuple[np.ndarra
     kept = letters > 0
     kept[1:] |= letters[:-1] > 0
     kept[begins[:-1] - 1] = True
-    text_no = owners(np.add.reduceat(kept, begins[:-1] - 1, dtype=np.int64))
-    letters = letters[kept].astype(np.uint64)
-    hashes = np.ones(len(letters), np.uint64)
-    for order in range(1, max(orders) + 1):
-        count = max(0, len(letters) - order + 1)
-        hashes = hashes[:count] * GOLDEN + letters[order - 1 :]
-        if order in orders:
-            whole = text_no[:count] == text_no[order - 1 :] if order > 1 else letters > 0
-            yield hashes[whole], text_no[:count][whole]
+    bounds = bounds_of(np.add.reduceat(kept, begins[:-1] - 1, dtype=np.int64))
+    letters = letters[kept]
+    for first in range(0, len(letters), _GRAMS_AT_ONCE):
+        stretch = letters[first : first + _GRAMS_AT_ONCE + max(orders) - 1].astype(np.uint64)
+        text_no = owners(np.diff(bounds.clip(first, first + len(stretch))))
+        hashes = np.ones(len(stretch), np.uint64)
+        for order in range(1, max(orders) + 1):
+            last = slice(order - 1, order - 1 + _GRAMS_AT_ONCE)
+            count = len(stretch[last])
+            hashes = hashes[:count] * GOLDEN + stretch[last]
+            if order in orders:
+                whole = text_no[:count] == text_no[last] if order > 1 else stretch[last] > 0
+                yield hashes[whole], text_no[:count][whole]
 
 
 def _cells_of(hashes: np.ndarray, size: int) -> list[np.ndarray]:

@@ -5,12 +5,16 @@ from __future__ import annotations
 import random
 import re
 import string
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from holdfast.llm.language import fit_language_filters, identify_languages, keep_identified
+from holdfast.llm import language
+from holdfast.llm.language import LanguageFilters, fit_language_filters, identify_languages, keep_identified
 from holdfast.llm.queries import document_languages
 from tests.llm import samples
 
@@ -20,6 +24,11 @@ def _grams(text: str, order: int) -> list[str]:
     return [plain[at : at + order] for at in range(len(plain) - order + 1)]
 
 
+def _random_filters(languages: int, orders: tuple[int, ...] = (3, 5)) -> LanguageFilters:
+    cells = np.random.default_rng(0).integers(0, 256, (languages // 8, 1 << 12), np.uint8)
+    return LanguageFilters(tuple(map(str, range(languages))), orders, cells, np.full(languages, 0.25))
+
+
 def test_held_out_accuracy(spark, medium_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()}
     found = document_languages(spark, medium_dir).collect()
@@ -63,6 +72,38 @@ def test_more_languages_than_one_byte_holds_with_a_tie_and_an_unknown_script(spa
     assert sorted(kept.select("doc_id", "lang").collect()) == list(enumerate(alphabets))
 
 
+def test_a_crowd_of_copies_teaches_no_more_than_one_of_them(spark):
+    chance, columns = random.Random(4), "text string, lang string"
+    rows = [(samples.prose(chance, 60, lang), lang) for lang in ["aa", "bb"] * 30]
+    mislabelled = (samples.prose(chance, 60, "bb"), "aa")
+    once, crowded = (
+        fit_language_filters(samples.table(spark, rows + [mislabelled] * copies, columns)) for copies in (1, 10_000)
+    )
+    unseen = samples.documents(spark, [samples.prose(chance, 60, lang) for lang in ("aa", "bb")])
+
+    assert sorted(keep_identified(unseen, crowded).select("doc_id", "lang").collect()) == [(0, "aa"), (1, "bb")]
+    assert np.array_equal(crowded.cells, once.cells)
+
+
+@pytest.mark.parametrize("stretch", [1, 4, 50])
+def test_reading_texts_in_stretches_counts_every_gram_once(monkeypatch, stretch):
+    chance, filters = random.Random(5), _random_filters(16, orders=(1, 3, 5))
+    texts = pa.array([samples.prose(chance, words) for words in (30, 0, 1, 45, 0)])
+    whole = filters._popcounts(texts)
+    monkeypatch.setattr(language, "_GRAMS_AT_ONCE", stretch)
+    np.testing.assert_equal(filters._popcounts(texts), whole)
+
+
+@pytest.mark.parametrize("languages, texts, words", [(8, 1, 1_600_000), (language.MAX_LANGUAGES, 3000, 2)])
+def test_neither_a_long_text_nor_many_languages_take_much_memory(languages, texts, words):
+    filters, block = _random_filters(languages), pa.array(["kalo " * words] * texts)
+    tracemalloc.start()
+    filters._predict(block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 200 << 20
+
+
 def test_odd_rows(odd_docs, no_docs):
     identified = identify_languages(odd_docs, fit_language_filters(odd_docs))
     found = {row.doc_id: (row.lang_pred, round(row.score)) for row in identified.collect()}
