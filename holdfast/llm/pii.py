@@ -2,7 +2,8 @@
 
 Patterns find what has a fixed form. The field adds names, secrets and phone numbers without a prefix, which only
 their context reveals. Its skip edges carry that evidence to every other mention in the document: after
-"Dr. Okafor", a bare "Okafor" pages later is a name too.
+"Dr. Okafor", a bare "Okafor" pages later is a name too. It also recovers the cards and phone numbers whose pattern
+fails because it runs into the next number.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 import string
 from collections.abc import Sequence
-from itertools import cycle, islice
+from itertools import cycle, islice, repeat
 from typing import NamedTuple
 
 from holdfast.llm.pii_patterns import Span, pattern_spans
@@ -43,7 +43,7 @@ def invent_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[Exa
         lines = [*text.split("\n"), _PLAIN_LINE]
         words = "\n".join(line for line, is_cued in zip(lines, has_cue(lines)) if not is_cued).split(" ")
         phrases = [_Phrase(word) for word in words]
-        for invent in (_person, lots.choice([_phone, _secret]), _patterned, _look_alikes):
+        for invent in (_person, lots.choice([_phone, _secret]), _patterned, _run_together, _look_alikes):
             for phrase in invent(lots):
                 phrases.insert(lots.randint(0, len(phrases)), phrase)
         examples.append(_write(phrases))
@@ -112,20 +112,46 @@ def _secret(lots: random.Random) -> list[_Phrase]:
     return [_Phrase(lots.choice([cue, cue, cue.upper(), cue.capitalize()]) + link, value, "secret", after), *later]
 
 
+def _address(lots: random.Random) -> str:
+    return ".".join(str(lots.randint(0, 255)) for _ in range(4))
+
+
+def _card(lots: random.Random, is_valid: bool = True, gaps: Sequence[str] = ("", " ", "-")) -> str:
+    numbers = (_fill(lots, lots.choice(gaps).join(["####"] * 4)) for _ in repeat(None))
+    return next(number for number in numbers if bool(pattern_spans(number)) == is_valid)
+
+
 def _patterned(lots: random.Random) -> list[_Phrase]:
-    """Something that the patterns find. A phone number comes back without the prefix that they need."""
+    """Something that the patterns find.
+
+    A card comes with a number that only its checksum tells from one. A phone number comes back without its prefix.
+    """
     local = _fill(lots, lots.choice(["###-####", "#######", "###-###-####"]))
-    cards = (_fill(lots, lots.choice(["#" * 16, "#### #### #### ####", "####-####-####-####"])) for _ in range(99))
     return lots.choice(
         [
             [_Phrase(f"{_proper_noun(lots).lower()}{_fill(lots, lots.choice(['', '.##']))}@example.org")],
-            [_Phrase(".".join(str(lots.randint(0, 255)) for _ in range(4)))],
-            [_Phrase(next(filter(pattern_spans, cards), ""))],
+            [_Phrase(_address(lots))],
+            [_Phrase(_card(lots)), _Phrase(_card(lots, is_valid=False))],
             [_Phrase(_fill(lots, lots.choice(["+# (###) ", "+## ## "])) + local), _again(lots, local, "phone")],
         ]
     )
 
 
+def _run_together(lots: random.Random) -> list[_Phrase]:
+    """A card or phone number right beside another number, which must not share its label."""
+    figure = _fill(lots, lots.choice(["##/##", "###", "####-##-##"]))
+    other = lots.choice([figure, figure, _address(lots), _card(lots, is_valid=False, gaps=[""])])
+    phone = _fill(lots, lots.choice(["# (###) ###-####", "## ## #######"]))
+    phrases = [
+        _Phrase("so ", _card(lots), "card", f" {other} so"),
+        _Phrase(f"so {other} ", _card(lots), "card", " so"),
+        _Phrase("so +", phone, "phone", f" {other} so"),
+    ]
+    # Where both numbers together pass for one, the pattern's span stands and there is nothing to learn.
+    before, value, kind, after = phrase = lots.choice(phrases)
+    return [] if any(span.kind == kind for span in pattern_spans(before + value + after)) else [phrase]
+
+
 def _look_alikes(lots: random.Random) -> list[_Phrase]:
     """Places, figures and codes that nothing marks as personal, and a cue that announces nothing."""
     masks = ["##", "####", "#.#", "####-##-##", "###-####", "###-###-####", "#######", "#" * 16, "#.#.#", "##,###"]

@@ -13,6 +13,15 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 
+# Customary layouts. A card is one run of digits or exactly four groups of four, and no part of a decimal number.
+# A phone number is a country code, an area code and a subscriber number.
+_LAID_OUT_CARD = re.compile(
+    r"[0-9](?<!\w.)(?<![0-9][.,-].)"
+    r"(?:[0-9]{12,18}|(?<!\b[0-9]{4} .)[0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?! [0-9]{4}\b))"
+    r"(?!\w|[.,-][0-9])"
+)
+_LAID_OUT_PHONE = re.compile(r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])")
+
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -31,10 +40,23 @@ def pattern_spans(text: str) -> list[Span]:
     has a plus sign and 9 to 15 digits. No shorter match is sought in one that fails. Kinds may overlap each other.
     """
     spans = [Span("email", *match.span()) for match in _EMAIL.finditer(text) if match[1]] if "@" in text else []
-    if any(digit in text for digit in "0123456789"):
-        for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
-            spans += [Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])]
-    return spans
+    return spans + _numbers(text, ip=_IP, card=_CARD, phone=_PHONE)
+
+
+def laid_out_spans(text: str) -> list[Span]:
+    """The valid cards and phone numbers that are written in a customary layout, whatever stands beside them.
+
+    A neighbouring number, such as a card's expiry date, runs into the match of `pattern_spans` and makes it fail.
+    """
+    return _numbers(text, card=_LAID_OUT_CARD, phone=_LAID_OUT_PHONE)
+
+
+def _numbers(text: str, **patterns: re.Pattern) -> list[Span]:
+    if not any(digit in text for digit in "0123456789"):
+        return []
+    is_valid = {"ip": _is_ip, "card": _is_card, "phone": _is_phone}
+    found = ((kind, match) for kind, pattern in patterns.items() for match in pattern.finditer(text))
+    return [Span(kind, *match.span()) for kind, match in found if is_valid[kind](match[0])]
 
 
 def _is_ip(found: str) -> bool:

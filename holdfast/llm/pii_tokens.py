@@ -11,7 +11,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from holdfast.llm.arrays import GOLDEN, bounds_of, owners, ranges, run_starts
-from holdfast.llm.pii_patterns import PATTERN_KINDS, Span
+from holdfast.llm.pii_patterns import PATTERN_KINDS, Span, laid_out_spans
 from holdfast.llm.skip_chain import Graph
 from holdfast.llm.texts import code_points, translate
 
@@ -81,7 +81,8 @@ class TokenGraph:
         self._follows = np.append(False, follows)[: len(nodes)]
         chain = np.flatnonzero(follows) + np.array([[0], [1]])
         mentions = _Mentions(spelling + self._text_no.astype(np.uint64))
-        self.graph = Graph(self._features(digits, self.labels_of(patterns), mentions), chain, mentions.links)
+        forms = self.labels_of([[*own, *laid_out_spans(text)] for text, own in zip(texts, patterns)])
+        self.graph = Graph(self._features(digits, forms, mentions), chain, mentions.links)
 
     def labels_of(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """For each node, the kind of the first of its text's spans that touches it."""

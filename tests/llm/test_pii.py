@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from holdfast.llm.pii import Tagger, find_personal_data, redact_personal_data
 from holdfast.llm.pii_examples import invent_examples
-from holdfast.llm.pii_patterns import pattern_spans
+from holdfast.llm.pii_patterns import laid_out_spans, pattern_spans
 from holdfast.llm.queries import personal_data_spans
 from holdfast.llm.skip_chain import Graph, SkipChainField
 from tests.llm import samples
@@ -60,6 +60,7 @@ def test_the_fast_patterns_equal_the_plain_ones(parts):
 def test_long_runs_take_linear_time():
     text = "a" * 300_000 + " @ " + "1" * 300_000 + " " + "0" * 9000 + "1.2.3.4"
     assert pattern_spans(text) == [("ip", 600_004, len(text))]
+    assert laid_out_spans(text + " 4242" * 60_000 + "+1" * 100_000) == []
 
 
 @pytest.mark.parametrize("chain, tolerance", [([(0, 1), (2, 3)], 1e-5), ([(0, 1), (1, 2), (2, 3)], 0.02)])
@@ -89,6 +90,35 @@ def test_similar_numbers_and_secrets_are_followed(tagger):
     assert _added(tagger, text) == [("phone", "555-0134"), ("phone", "555.0134"), *[("secret", "f00dfeed42beef77")] * 2]
 
 
+@pytest.mark.parametrize(
+    "kind, number, sentence",
+    [
+        ("card", "4242424242424242", "It was paid with {} 12/27 in full."),
+        ("card", "4242 4242 4242 4242", "It was paid with {} 12/27 in full."),
+        ("card", "4242-4242-4242-4242", "See order 7 {} for it."),
+        ("phone", "1 (843) 555-0172", "It came from +{} 192.0.2.171 at noon."),
+        ("phone", "49 30 5550172", "It came from +{} 2024-12-18 at noon."),
+    ],
+)
+def test_a_number_that_runs_into_the_next_is_recovered(tagger, kind, number, sentence):
+    text = sentence.format(number)
+    assert kind not in [span.kind for span in pattern_spans(text)]
+    assert _added(tagger, text) == [(kind, number)]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "So it goes. Kalo 4242424242424241 mi nu.",
+        "It reads, 4242424242424241 in all.",
+        "The gauge shows 7 0.4242424242424242 5 today.",
+        "The rows hold 4242 4242 4242 4242 4242 parts.",
+    ],
+)
+def test_a_number_that_only_looks_like_a_card_is_left_alone(tagger, text):
+    assert _added(tagger, text) == []
+
+
 def test_held_out_accuracy(tagger):
     examples = invent_examples(_corpus(3, 150), 150, seed=9)
     patterns, added = tagger.tag([example.text for example in examples])
