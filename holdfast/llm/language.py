@@ -94,17 +94,8 @@ def fit_language_filters(
     sample = rows.join(F.broadcast(small_table(spark, rates, "label string, language int, rate double")), "label")
     sample = sample.where(draw("text") < F.col("rate")).select("language", "text").distinct()
     members = _typical_grams(_gram_counts(sample, tuple(orders)), min_share, min_ratio)
-
-    def build(grams: pa.Table) -> pa.Table:
-        bits = np.zeros(size, bool)
-        bits[np.concatenate(_cells_of(grams["gram"].to_numpy().view(np.uint64), size))] = True
-        return pa.table({"language": grams["language"][:1], "bits": [np.packbits(bits).tobytes()]})
-
-    cells, fill = np.zeros((max(1, -(-len(found) // 8)), size), np.uint8), np.zeros(len(found))
-    for language, packed in members.groupBy("language").applyInArrow(build, "language int, bits binary").collect():
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
-        cells[language // 8] |= bits << (language % 8)
-        fill[language] = bits.mean()
+    cells = _sliced_cells(members, max(1, -(-len(found) // 8)), size)
+    fill = np.concatenate([np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in cells])[: len(found)] / size
     return LanguageFilters(tuple(name for name, _ in found), tuple(orders), cells, fill ** len(_PROBES))
 
 
@@ -158,6 +149,23 @@ def _typical_grams(counts: DataFrame, min_share: float, min_ratio: float) -> Dat
     )
 
 
+def _sliced_cells(members: DataFrame, planes: int, size: int) -> np.ndarray:
+    """The `cells` of all filters. Spark ORs them together eight to a word, so no task gets a whole language."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            plane, bit = np.divmod(batch["language"].to_numpy().astype(np.int64), 8)
+            for cell in _cells_of(batch["gram"].to_numpy().view(np.uint64), size):
+                word, byte = np.divmod(plane * size + cell, 8)
+                yield pa.record_batch({"word": word, "bits": 1 << (8 * byte + bit)})
+
+    located = members.mapInArrow(locate, "word bigint, bits bigint")
+    filled = located.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(planes * size // 8, "<i8")
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return words.view(np.uint8).reshape(planes, size)
+
+
 def _grams(texts: pa.Array, orders: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes of all n-grams and the text of each, one order and one stretch of bounded length at a time.
 
