@@ -7,17 +7,20 @@ names, phone numbers and secrets are worked in, first with a cue and later witho
 from __future__ import annotations
 
 import random
+import re
 import string
 from collections.abc import Sequence
+from functools import partial
 from itertools import cycle, islice, repeat
 from typing import NamedTuple
 
 from holdfast.llm.pii_patterns import Span, pattern_spans
-from holdfast.llm.pii_tokens import CUES, has_cue
+from holdfast.llm.pii_tokens import CUES, EVERYDAY, LINKS, PARTICLES, has_cue
 
 _PLAIN_LINE = (
     "The report was sent in time. It lists the open points, and the board will take them up. The rest can wait."
 )
+_CASELESS_LETTERS = ("王李张刘陈杨伟芳娜敏静强", "ابتجحدرسعفلمنهوي", "אבגדהוזחילמנסרש", "कगचजतदनपबमरलस")
 
 
 class Example(NamedTuple):
@@ -43,7 +46,8 @@ def invent_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[Exa
         lines = [*text.split("\n"), _PLAIN_LINE]
         words = "\n".join(line for line, is_cued in zip(lines, has_cue(lines)) if not is_cued).split(" ")
         phrases = [_Phrase(word) for word in words]
-        for invent in (_person, lots.choice([_phone, _secret]), _patterned, _run_together, _look_alikes):
+        person = partial(_person, taken={*re.findall(r"\w+", " ".join(words).lower()), *PARTICLES, *LINKS, *EVERYDAY})
+        for invent in (person, person, _phone, _secret, _patterned, _run_together, _look_alikes, _cues_in_prose):
             for phrase in invent(lots):
                 phrases.insert(lots.randint(0, len(phrases)), phrase)
         examples.append(_write(phrases))
@@ -70,6 +74,19 @@ def _proper_noun(lots: random.Random) -> str:
     return "".join(lots.choice(next(letters)) for _ in range(lots.randint(2, 11))).capitalize()
 
 
+def _small_word(lots: random.Random) -> str:
+    return _proper_noun(lots).lower()
+
+
+def _caseless_word(lots: random.Random) -> str:
+    return "".join(lots.choices(lots.choice(_CASELESS_LETTERS), k=lots.randint(1, 9)))
+
+
+def _passphrase(lots: random.Random) -> str:
+    word = lots.choice([_small_word, _small_word, _small_word, _caseless_word])
+    return lots.choice(["", "", "", "-", "_"]).join(word(lots) for _ in range(lots.choice([2, 2, 2, 3, 4])))
+
+
 def _code(lots: random.Random) -> str:
     alphabet = lots.choice([string.hexdigits[:16], string.ascii_letters + string.digits, string.ascii_uppercase])
     length = lots.choice([5, 7, 9, 13, 18, 30, 38])
@@ -84,18 +101,25 @@ def _again(lots: random.Random, value: str, kind: str | None) -> _Phrase:
     return _Phrase(word + gap if value[0].isalpha() or gap[0] in ".," else "so" + gap, value, kind, after)
 
 
-def _person(lots: random.Random) -> list[_Phrase]:
-    names = [_proper_noun(lots) for _ in range(lots.choice([1, 2, 2]))]
+def _person(lots: random.Random, taken: set[str]) -> list[_Phrase]:
+    """A name with capitals, in small letters or in a script without case, spelled like none of the `taken` words."""
+    word = lots.choice([_proper_noun, _proper_noun, _proper_noun, _small_word, _caseless_word])
+    unused = (name for name in map(word, repeat(lots)) if name.lower() not in taken)
+    names = list(islice(unused, lots.choice([1, 1, 2, 2, 2, 3 if word is _proper_noun else 1])))
+    surname = lots.choice(["", "", "", "", "", "", "van der ", f"{lots.choice(PARTICLES)} "]) + names[-1]
+    full = " ".join([*names[:-1], surname])
     cue = lots.choice(
         [
             lots.choice(CUES["title"]) + lots.choice([". ", " "]),
             lots.choice(CUES["greeting"]) + lots.choice([" ", ", ", ",\n"]),
-            lots.choice(CUES["name"]) + lots.choice([": ", " is ", " by "]),
+            lots.choice(CUES["name"]) + lots.choice([": ", ": ", " is ", " by "]),
         ]
     )
-    forms = [*names, " ".join(names), " ".join(names), names[-1], names[-1].upper()]
+    forms = [*names, full, full, surname, names[-1].upper(), names[-1].capitalize(), names[-1].lower(), full.lower()]
     later = [_again(lots, form, "name") for form in lots.choices(forms, k=lots.randint(0, 4))]
-    return [_Phrase(cue, " ".join(names), "name", lots.choice([" so", " so", ",", ";", ".", "\n"])), *later]
+    next_word = _caseless_word(lots) if word is _small_word else _small_word(lots)
+    after = lots.choice([" so", f" {next_word}", f" {lots.choice(PARTICLES)} {next_word}", ",", ";", ".", "\n"])
+    return [_Phrase(lots.choice([cue, cue, cue.lower(), cue.capitalize()]), full, "name", after), *later]
 
 
 def _phone(lots: random.Random) -> list[_Phrase]:
@@ -106,7 +130,7 @@ def _phone(lots: random.Random) -> list[_Phrase]:
 
 
 def _secret(lots: random.Random) -> list[_Phrase]:
-    value, cue = _code(lots), lots.choice(CUES["secret"])
+    value, cue = lots.choice([_code, _passphrase])(lots), lots.choice(CUES["secret"])
     link, after = lots.choice([(' = "', '"'), ("='", "'"), (": ", ""), ("=", ""), (" is ", "."), ('": "', '",')])
     later = [_again(lots, value, "secret") for _ in range(lots.randint(0, 2))]
     return [_Phrase(lots.choice([cue, cue, cue.upper(), cue.capitalize()]) + link, value, "secret", after), *later]
@@ -163,4 +187,20 @@ def _look_alikes(lots: random.Random) -> list[_Phrase]:
             f"{lots.choice(sum(CUES.values(), ()))} {_fill(lots, lots.choice(['#', '##', 'in ####', 'of #.#']))}",
         ]
     )
-    return [_Phrase(idle_cue), *(_again(lots, value, None) for value in lots.choices(values, k=5))]
+    figures = _fill(lots, lots.choice(["#." + "#" * lots.randint(3, 18), " ".join(["####"] * lots.randint(2, 7))]))
+    return [_Phrase(idle_cue), _Phrase(figures), *(_again(lots, value, None) for value in lots.choices(values, k=5))]
+
+
+def _cues_in_prose(lots: random.Random) -> list[_Phrase]:
+    """Cues that are mere words of a sentence, and words without capitals that no cue announces."""
+    word = lots.choice([_small_word, _small_word, _caseless_word])(lots)
+    noun = lots.choice(CUES["name"] + CUES["phone"] + CUES["secret"])
+    link = lots.choice([" ", " ", " ", ", ", ". ", "\n", '" ', " of ", f" {lots.choice(PARTICLES)} "])
+    any_cue = lots.choice(sum(CUES.values(), ())) + lots.choice([" ", " ", ", ", ". ", ": ", " is ", " by "])
+    return [
+        _Phrase(lots.choice([noun, noun.capitalize()]) + link + word),
+        _Phrase(any_cue + lots.choice(EVERYDAY)),
+        _again(lots, word, None),
+        _again(lots, _passphrase(lots), None),
+        _again(lots, " ".join(_caseless_word(lots) for _ in range(lots.randint(1, 5))), None),
+    ]

@@ -1,16 +1,18 @@
 """The graph in which personal data is tagged: the tokens of a block of texts, their features and their edges.
 
-A token is a run of letters and digits, with single joining marks inside. One without a capital, a digit or an at
-sign is fixed as ordinary text, which cuts the chain there. Only the others become nodes, about one in eight.
+A token is a run of letters and digits, with single joining marks inside. Every token is a node, whatever its case or
+script. The word lists below only supply features, so the field can learn any label for any token.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 
-from holdfast.llm.arrays import GOLDEN, bounds_of, owners, ranges, run_starts
+from holdfast.llm.arrays import GOLDEN, bounds_of, owners, ranges, run_starts, scramble
 from holdfast.llm.pii_patterns import PATTERN_KINDS, Span, laid_out_spans
 from holdfast.llm.skip_chain import Graph
 from holdfast.llm.texts import code_points, translate
@@ -26,17 +28,42 @@ CUES = {
     "secret": ("password", "passwd", "token", "secret", "api_key", "access_key", "secret_key", "Passwort"),
 }
 
-_LOWER, _UPPER, _DIGIT, _AT, _JOINER = 1, 2, 4, 8, 16
-_ALPHANUMERIC = _LOWER | _UPPER | _DIGIT
+# Words that stand before a surname, words that lead from a cue to its value, and everyday words that follow cues.
+PARTICLES = tuple("van von der den ter ten zu de del della di da dos du la le al el bin ibn".split())
+LINKS = tuple("is was by ist lautet est par es por".split())
+EVERYDAY = tuple(
+    """a an the this that these those and or but so if as than then not no of in on at to for from with about into
+    i me my you your he him his she her it its we us our they them their who which what when where there here all
+    are were be been has have had do does did will would can could may must should also now again still only too s
+    said says wrote asked came left called world everyone team sir madam friend friends customer
+    required optional missing empty valid invalid expired wrong incorrect set used stored sent true false null none
+    die das dem des ein eine und oder nicht mit für auf im ich sie er wir hat war sind wird sagte
+    les un une et ou ne pas à au aux en dans pour avec sur je il elle nous vous qui que sont dit
+    los las una y o con para se su lo son ha dijo""".split()
+)
+
+# A token's number in the word lists. The cues come first, from 1, and 0 is any other word.
+_WORD_LISTS = (*CUES.values(), PARTICLES, LINKS, EVERYDAY)
+_TITLE, _GREETING, _PARTICLE, _LINK = 1, 2, len(CUES) + 1, len(CUES) + 2
+
+# Added to a cue's number if it stands two words back, comes by way of a like token, or may be a mere word of prose.
+_FARTHER, _INHERITED, _LOOSE = len(CUES), 2 * len(CUES), 4 * len(CUES)
+
+_LOWER, _UPPER, _DIGIT, _CASELESS, _AT, _JOINER = 1, 2, 4, 8, 16, 32
+_ALPHANUMERIC = _LOWER | _UPPER | _DIGIT | _CASELESS
+
+# A token's kind is its alphanumeric classes. Unquoted listed words in small letters have two kinds of their own.
+_LISTED_KIND, _PARTICLE_KIND, _KINDS = 0, _ALPHANUMERIC + 1, _ALPHANUMERIC + 2
 
 # Groups of the marks between two tokens, a bit for each. A space sets none, and any other character the next bit.
 _GAPS = (".", ":=", "\"'", "()+", ",", "\n")
 _BREAKS_CHAIN = ~(1 << _GAPS.index("()+"))
+_STOP, _ASSIGNS, _QUOTE = (1 << _GAPS.index(marks) for marks in (".", ":=", "\"'"))
 
 _LENGTHS = (2, 3, 4, 6, 8, 12, 20)
 _DIGITS = (1, 3, 4, 5, 7, 8, 13)
 
-_TEMPLATES, _TEMPLATE_SIZE = 11, 1536
+_TEMPLATES, _TEMPLATE_SIZE = 13, 4096
 N_FEATURES = _TEMPLATES * _TEMPLATE_SIZE
 
 
@@ -52,16 +79,16 @@ class Tokens:
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         merged = np.bitwise_or.reduceat(classes, np.append(0, edges))
         self.classes, self.gaps = merged[1::2] & 0xFF, merged[::2] >> 8
+        self.has_point = merged[1::2] >> 8 & _STOP > 0
+        self.is_quoted = (classes[edges[::2] - 1] & classes[edges[1::2]]) >> 8 & _QUOTE > 0
         self.text_no = owners(np.diff(np.searchsorted(edges[::2], begins)))
         self.starts, self.ends = edges[::2] - begins[self.text_no], edges[1::2] - begins[self.text_no]
         self._points, self._firsts = points, edges[::2]
 
-    def describe(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For the chosen tokens: a hash that ignores case and joining marks, and the number of digits."""
-        sizes = (self.ends - self.starts)[chosen]
-        points = self._points[ranges(self._firsts[chosen], sizes)]
-        folded = translate(points, lambda char: ord(char.lower()[0]) if char.isalnum() else 0, np.uint32)
-        sizes = np.diff(bounds_of(folded > 0)[bounds_of(sizes)])
+    def describe(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each token: a hash that ignores case and joining marks, and the number of digits."""
+        folded = translate(self._points, _folded, np.uint32)
+        sizes = np.add.reduceat(folded > 0, self._firsts, dtype=np.int64)
         folded, firsts = folded[folded > 0], bounds_of(sizes)[:-1]
         powers = np.cumprod(np.full(sizes.max(initial=0), GOLDEN))[ranges(np.zeros_like(sizes), sizes)]
         is_digit = (folded >= ord("0")) & (folded <= ord("9"))
@@ -74,19 +101,29 @@ class TokenGraph:
     def __init__(self, texts: Sequence[str], patterns: Sequence[Sequence[Span]]):
         self._size = len(texts)
         self._tokens = tokens = Tokens(texts)
-        self._nodes = nodes = np.flatnonzero(tokens.classes & (_UPPER | _DIGIT | _AT))
-        self._text_no, self._starts, self._ends = tokens.text_no[nodes], tokens.starts[nodes], tokens.ends[nodes]
-        spelling, digits = tokens.describe(nodes)
-        follows = (np.diff(nodes) == 1) & (tokens.gaps[nodes[1:]].astype(int) & _BREAKS_CHAIN == 0)
-        self._follows = np.append(False, follows)[: len(nodes)]
-        chain = np.flatnonzero(follows) + np.array([[0], [1]])
-        mentions = _Mentions(spelling + self._text_no.astype(np.uint64))
+        self._text_no, self._starts, self._ends = tokens.text_no, tokens.starts, tokens.ends
+        self._opens_text = np.diff(tokens.text_no, prepend=-1) > 0
+        self._follows = tokens.gaps[:-1].astype(int) & _BREAKS_CHAIN == 0
+        chain = np.flatnonzero(self._follows) - np.array([[1], [0]])
+        spelling, digits = tokens.describe()
+        place = np.searchsorted(_LISTED_SPELLINGS, spelling).clip(max=len(_LISTED_SPELLINGS) - 1)
+        word = _LIST_NUMBERS[place] * (_LISTED_SPELLINGS[place] == spelling)
+        kind = tokens.classes.astype(int) & _ALPHANUMERIC
+        kind[(word > 0) & (kind == _LOWER) & ~tokens.is_quoted] = _LISTED_KIND
+        is_particle = (word == _PARTICLE) & (kind == _LISTED_KIND) & np.roll(self._follows, -1)
+        kind[is_particle] = _PARTICLE_KIND
+        # A particle belongs to the word after it: "de Vries" is a mention of "de Vries", not of every "de".
+        heads, head_no = np.flatnonzero(~is_particle), bounds_of(~is_particle)[:-1]
+        identity = np.where(kind == _LISTED_KIND, ~spelling, spelling)
+        identity[is_particle] += scramble(spelling[heads[head_no[is_particle]]])
+        mentions = _Mentions(identity + self._text_no.astype(np.uint64))
+        lead = self._leads(heads, word[heads], kind[heads])[head_no]
         forms = self.labels_of([[*own, *laid_out_spans(text)] for text, own in zip(texts, patterns)])
-        self.graph = Graph(self._features(digits, forms, mentions), chain, mentions.links)
+        self.graph = Graph(self._features(word, kind, lead, digits, forms, mentions), chain, mentions.links)
 
     def labels_of(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """For each node, the kind of the first of its text's spans that touches it."""
-        labels = np.zeros(len(self._nodes), np.int64)
+        labels = np.zeros(len(self._starts), np.int64)
         bounds = np.searchsorted(self._text_no, np.arange(self._size + 1))
         for own, low, high in zip(spans, bounds, bounds[1:]):
             for kind, start, end in reversed(own):
@@ -104,49 +141,59 @@ class TokenGraph:
             spans[self._text_no[first]].append(span)
         return spans
 
-    def _features(self, digits: np.ndarray, pattern: np.ndarray, mentions: _Mentions) -> np.ndarray:
-        tokens, nodes = self._tokens, self._nodes
-        shape = tokens.classes[nodes].astype(int)
-        kind = shape & _ALPHANUMERIC
-        length = np.digitize(self._ends - self._starts, _LENGTHS)
-        gap = self._beside(-1, tokens.gaps[1:])
-        cue, farther_cue = self._cues(1), self._cues(2)
-        lead = np.where(cue > 0, cue, np.where(farther_cue > 0, farther_cue + len(CUES), 0))
-        # A cue reaches one node further along a chain of like tokens, as from a first name to the surname.
-        inherited = np.roll(lead, 1) * (self._follows & (kind == np.roll(kind, 1)))
-        lead = np.where((cue == 0) & (inherited > 0), inherited + 2 * len(CUES), lead)
+    def _features(
+        self,
+        word: np.ndarray,
+        kind: np.ndarray,
+        lead: np.ndarray,
+        digits: np.ndarray,
+        pattern: np.ndarray,
+        mentions: _Mentions,
+    ) -> np.ndarray:
+        shape, gaps = self._tokens.classes.astype(int), self._tokens.gaps.astype(int)
+        has_previous, has_next = ~self._opens_text, ~np.roll(self._opens_text, -1)
+        length, is_plain = _binned(self._ends - self._starts, _LENGTHS), _is_plain(kind)
+        figure = _binned(digits, _DIGITS) * 2 + self._tokens.has_point
+        gap = gaps[:-1] * has_previous
+        cue = np.roll(word * (word <= len(CUES)), 1) * has_previous
+        shared = mentions.lowest_positive((lead * 2 + is_plain) * (lead > 0))
         templates = [
             shape * 8 + length,
-            shape * 8 + np.digitize(digits, _DIGITS),
-            gap * 8 + kind,
-            self._beside(1, tokens.gaps) * 8 + kind,
-            self._beside(-1, tokens.classes) * 32 + shape,
-            self._beside(1, tokens.classes) * 32 + shape,
-            (lead * 8 + length) * 8 + kind,
-            lead * 8 + kind,
-            (cue * 128 + gap) * (cue > 0),
-            # Mentions of one token share these two potentials: the best evidence at any of them counts for all.
-            mentions.lowest_positive(lead) * 8 + kind,
+            shape * 16 + figure,
+            (kind * 16 + figure) * 8 + pattern,
+            gap * _KINDS + kind,
+            gaps[1:] * has_next * _KINDS + kind,
+            np.roll(shape, 1) * has_previous * 64 + shape,
+            np.roll(shape, -1) * has_next * 64 + shape,
+            (lead * 8 + length) * _KINDS + kind,
+            lead * _KINDS + kind,
+            ((cue * 128 + gap) * 2 + is_plain) * ((cue > 0) & (lead > 0)),
+            # Mentions of one token share these three potentials: the best evidence at any of them counts for all.
+            shared * _KINDS + kind,
+            shared // 2,
             mentions.lowest_positive(np.where(digits >= 7, pattern, 0)) * 8 + pattern,
         ]
         return np.array(templates) + _TEMPLATE_SIZE * np.arange(_TEMPLATES)[:, None]
 
-    def _neighbours(self, distance: int) -> tuple[np.ndarray, np.ndarray]:
-        """The token `distance` places from each node, and whether the node's text has one there."""
-        wanted = self._nodes + distance
-        found = wanted.clip(0, len(self._tokens.text_no) - 1)
-        return found, (found == wanted) & (self._tokens.text_no[found] == self._text_no)
-
-    def _beside(self, distance: int, per_token: np.ndarray) -> np.ndarray:
-        found, exists = self._neighbours(distance)
-        return per_token[found].astype(int) * exists
-
-    def _cues(self, distance: int) -> np.ndarray:
-        """The kind of cue, from 1, that stands `distance` tokens before each node, or 0."""
-        found, exists = self._neighbours(-distance)
-        spelling, _ = self._tokens.describe(found)
-        place = np.searchsorted(_CUE_SPELLINGS, spelling) % len(_CUE_SPELLINGS)
-        return _CUE_KINDS[place] * (exists & (_CUE_SPELLINGS[place] == spelling))
+    def _leads(self, heads: np.ndarray, word: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        """For the `heads`, the tokens other than particles: which cue leads to each and in what way, or 0."""
+        firsts = np.append(0, heads + 1)[:-1]
+        has_previous, gap, is_plain = ~self._opens_text[firsts], self._tokens.gaps[firsts], _is_plain(kind)
+        previous = np.roll(word, 1) * has_previous
+        cue = previous * (previous <= len(CUES))
+        farther = np.roll(cue, 1) * has_previous * (~is_plain | (previous == _LINK) & (gap & _STOP == 0))
+        # In "password reset" or "Name der Datei", neither a mark nor a capital sets a value off from the cue.
+        is_marked = (gap & _ASSIGNS > 0) | self._tokens.is_quoted[heads]
+        is_firm = (cue == _TITLE) | (gap & _STOP == 0) & ((cue == _GREETING) | is_marked)
+        is_loose = ~is_firm & (is_plain | (firsts < heads))
+        lead = np.where(cue > 0, cue + _LOOSE * is_loose, (farther + _FARTHER) * (farther > 0)) * (kind != _LISTED_KIND)
+        # A cue reaches along a chain of like tokens, as from a first name to the surname. Capitals show where such
+        # a chain ends. Without them it would run through the sentence, so there the cue is handed on once.
+        is_like = self._follows[firsts] & (kind == np.roll(kind, 1)) & (cue == 0)
+        places = np.arange(len(heads))
+        source = np.maximum.accumulate(places * ~is_like)
+        inherited = lead[source] * (is_like & ((kind == _UPPER | _LOWER) | (source == places - 1)))
+        return np.where((inherited > 0) & (inherited <= _INHERITED), inherited + _INHERITED, lead)
 
 
 class _Mentions:
@@ -169,22 +216,39 @@ class _Mentions:
 def has_cue(texts: Sequence[str]) -> np.ndarray:
     """Whether each text holds a word that announces personal data."""
     tokens = Tokens(texts)
-    spelling, _ = tokens.describe(np.arange(len(tokens.text_no)))
-    return np.bincount(tokens.text_no[np.isin(spelling, _CUE_SPELLINGS)], minlength=len(texts)) > 0
+    spelling, _ = tokens.describe()
+    is_cue = np.isin(spelling, _LISTED_SPELLINGS[_LIST_NUMBERS <= len(CUES)])
+    return np.bincount(tokens.text_no[is_cue], minlength=len(texts)) > 0
+
+
+def _is_plain(kind: np.ndarray) -> np.ndarray:
+    """Whether neither a capital nor a digit sets an unlisted word off from prose."""
+    return (kind == _LOWER) | (kind == _CASELESS)
+
+
+def _binned(values: np.ndarray, edges: tuple[int, ...]) -> np.ndarray:
+    return np.digitize(np.arange(edges[-1] + 1), edges).take(values, mode="clip")
+
+
+def _folded(char: str) -> int:
+    return ord(char.lower()[0]) if _class_of(char) & _ALPHANUMERIC else 0
 
 
+@cache
 def _class_of(char: str) -> int:
     """The low byte tells what a character adds to a token, and the high byte what it adds to a gap."""
     if char.isalnum():
-        return _UPPER if char.isupper() else _LOWER if char.isalpha() else _DIGIT
+        return _UPPER if char.isupper() else _LOWER if char.islower() else _CASELESS if char.isalpha() else _DIGIT
+    # Accents, and the vowel signs of scripts such as Devanagari and Thai, are part of their word.
+    if unicodedata.category(char) in ("Mn", "Mc") and "VARIATION" not in unicodedata.name(char):
+        return _LOWER if "\u0300" <= char <= "\u036f" else _CASELESS
     gap = 0 if char == " " else 1 << next((no for no, marks in enumerate(_GAPS) if char in marks), len(_GAPS))
     return gap << 8 | (_AT if char == "@" else _JOINER if char in "._-+%" else 0)
 
 
-def _cue_table() -> tuple[np.ndarray, np.ndarray]:
-    words = [word for group in CUES.values() for word in group]
-    spellings, _ = Tokens(words).describe(np.arange(len(words)))
-    return np.sort(spellings), 1 + owners([len(group) for group in CUES.values()])[spellings.argsort()]
+def _word_table() -> tuple[np.ndarray, np.ndarray]:
+    spellings, _ = Tokens([word for group in _WORD_LISTS for word in group]).describe()
+    return np.sort(spellings), 1 + owners([len(group) for group in _WORD_LISTS])[spellings.argsort(kind="stable")]
 
 
-_CUE_SPELLINGS, _CUE_KINDS = _cue_table()
+_LISTED_SPELLINGS, _LIST_NUMBERS = _word_table()

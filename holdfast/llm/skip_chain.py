@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from holdfast.llm.arrays import descend, softmax
+from holdfast.llm.arrays import GOLDEN, descend, softmax
 
 SWEEPS = 6
 
@@ -43,15 +44,17 @@ class SkipChainField:
         """Maximise the likelihood of the `labels`, less an L2 `penalty`, with expectations from message passing."""
         truth = np.eye(n_labels, dtype=np.float32)[:, labels]
         observed = [truth[:, earlier] @ truth[:, later].T for earlier, later in (graph.chain, graph.skips)]
+        distinct, column_of = _distinct_columns(graph.features)
 
         def field_of(weights: np.ndarray) -> SkipChainField:
             emissions, transitions = np.split(weights[:-1].astype(np.float32), [n_labels * n_features])
             return cls(emissions.reshape(n_labels, -1), transitions.reshape(n_labels, -1), float(weights[-1]))
 
         def gradient(weights: np.ndarray) -> np.ndarray:
-            beliefs = _Beliefs(field_of(weights), graph)
-            excess = beliefs.of_tokens() - truth
-            emissions = [sum(np.bincount(row, own, n_features) for row in graph.features) for own in excess]
+            field = field_of(weights)
+            beliefs = _Beliefs(field, graph, field._local(distinct).take(column_of, axis=1))
+            excess = [np.bincount(column_of, own) for own in beliefs.of_tokens() - truth]
+            emissions = [np.bincount(distinct.ravel(), np.tile(own, len(distinct)), n_features) for own in excess]
             chain, skips = (expected - seen for expected, seen in zip(beliefs.of_edges(), observed))
             return np.concatenate([*emissions, chain.ravel(), [np.trace(skips)]]) + penalty * weights
 
@@ -59,15 +62,18 @@ class SkipChainField:
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label, in rows, for each token."""
-        return _Beliefs(self, graph).of_tokens()
+        distinct, column_of = _distinct_columns(graph.features)
+        return _Beliefs(self, graph, self._local(distinct).take(column_of, axis=1)).of_tokens()
+
+    def _local(self, features: np.ndarray) -> np.ndarray:
+        return softmax(sum(self.emissions.take(row, axis=1) for row in features), axis=0) + np.float32(1e-12)
 
 
 class _Beliefs:
     """The state of sum-product message passing after a fixed number of sweeps, the same for every document."""
 
-    def __init__(self, field: SkipChainField, graph: Graph):
+    def __init__(self, field: SkipChainField, graph: Graph, local: np.ndarray):
         n_labels = len(field.transitions)
-        local = softmax(sum(field.emissions.take(row, axis=1) for row in graph.features), axis=0) + np.float32(1e-12)
         self._kinds = [
             _Edges(graph.chain, field.transitions, local.shape[1]),
             _Edges(graph.skips, field.agreement * np.eye(n_labels), local.shape[1]),
@@ -110,5 +116,16 @@ class _Edges:
         return [beliefs.take(ends, axis=1) / received[:, :-1] for ends, received in zip(self._ends, self._messages)]
 
 
+def _distinct_columns(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns, and which of them each token has. Most words of prose share theirs with many others."""
+    hashes = np.zeros(features.shape[1], np.uint64)
+    for row in features:
+        hashes = (hashes + row.astype(np.uint64)) * GOLDEN
+    encoded = pa.array(hashes).dictionary_encode()
+    column_of, holders = encoded.indices.to_numpy().astype(np.intp), np.empty(len(encoded.dictionary), np.intp)
+    holders[column_of] = np.arange(len(column_of))
+    return features.take(holders, axis=1), column_of
+
+
 def _normalised(columns: np.ndarray) -> np.ndarray:
     return columns / columns.sum(0)

@@ -14,8 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm.pii import Tagger, find_personal_data, redact_personal_data
-from holdfast.llm.pii_examples import invent_examples
-from holdfast.llm.pii_patterns import laid_out_spans, pattern_spans
+from holdfast.llm.pii_examples import Example, invent_examples
+from holdfast.llm.pii_patterns import Span, laid_out_spans, pattern_spans
 from holdfast.llm.queries import personal_data_spans
 from holdfast.llm.skip_chain import Graph, SkipChainField
 from tests.llm import samples
@@ -85,6 +85,46 @@ def test_one_cue_labels_every_mention_in_its_document_only(tagger):
     assert tagger.tag([cued, later])[1][1] == []
 
 
+# The names and passwords are made up for the test.
+@pytest.mark.parametrize(
+    "kind, sentence, values",
+    [
+        ("secret", 'Set password = "{}" and send {} to us.', ["correcthorsebattery"] * 2),
+        ("secret", 'Set password = "{}" for now.', ["secret"]),
+        ("secret", "The password is {}.", ["swordfish"]),
+        ("name", "We met Dr. {} in Lisbon, where {} lives.", ["Okafor", "okafor"]),
+        ("name", "We met Dr. {} today. Later {} drove a van home.", ["Anna van Dorel", "Dorel"]),
+        ("name", "Ask Mrs. {} about it.", ["de la Torvega"]),
+        ("name", "my name is {}, and {} is spelled as it sounds.", ["amara okafor", "okafor"]),
+        ("name", "We met Dr. {} in 北京, where {} lives.", ["周明", "周明"]),
+        ("name", "Name: {}, from دمشق.", ["سمير خالد"]),
+        ("name", "Dear {}, it has come.", ["सीमा वर्मा"]),
+    ],
+)
+def test_names_and_secrets_need_no_capital(tagger, kind, sentence, values):
+    assert _added(tagger, sentence.format(*values)) == [(kind, value) for value in values]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "The password reset failed, so reset the token cache and call support.",
+        "A password is required, and the name of the author appears below.",
+        'The "password" field stays hidden.',
+        "Hello everyone, it was signed by the board.",
+        "Le nombre de pages augmente.",
+    ],
+)
+def test_a_cue_in_ordinary_prose_announces_nothing(tagger, text):
+    assert _added(tagger, text) == []
+
+
+def test_annotations_teach_small_words_far_from_any_cue():
+    names = ["vane", "okafor", "dorel", "amara"]
+    examples = [Example(f"it came from ({name}) at noon", [Span("name", 14, 14 + len(name))]) for name in names]
+    assert _added(Tagger.from_examples(examples), "it went to (torvega) at dawn") == [("name", "torvega")]
+
+
 def test_similar_numbers_and_secrets_are_followed(tagger):
     text = 'Call 555-0134 about order 555-9999, or 555.0134. Set token = "f00dfeed42beef77" and send f00dfeed42beef77.'
     assert _added(tagger, text) == [("phone", "555-0134"), ("phone", "555.0134"), *[("secret", "f00dfeed42beef77")] * 2]
