@@ -28,29 +28,56 @@ MAX_LANGUAGES = 512
 _PROBES = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 _GRAMS_AT_ONCE = 1 << 19
+# Standard deviations by which a score must exceed that of a foreign text to pass a lowered bar.
+_BEYOND_CHANCE = 4
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit `i % 8` of `cells[i // 8]` is the Bloom filter of `languages[i]`."""
+    """Bit `i % 8` of `cells[i // 8]` is the Bloom filter of `languages[i]`.
+
+    `coverages` holds the score to be expected of an unseen text in each language. Without it, that is taken to be 1.
+    """
 
     languages: tuple[str, ...]
     orders: tuple[int, ...]
     cells: np.ndarray
     false_positive_rates: np.ndarray
+    coverages: np.ndarray | float = 1.0
 
     def predict(self, text: str = "text") -> Column:
         """A struct of `lang_pred` and `score` for a whole text; see `identify_languages`."""
         return per_text(self._predict, "lang_pred string, score double", text_of(text))
 
+    def accept(self, min_score: float, text: str = "text") -> Column:
+        """The language of a whole text, or `und` if its score is too low for that language; see `keep_identified`."""
+        return per_text(lambda texts: self._accept(texts, min_score), "string", text_of(text))
+
     def _predict(self, texts: pa.Array) -> pa.Array:
+        best, score, _ = self._best(texts)
+        return structs(lang_pred=self._names(best), score=score)
+
+    def _accept(self, texts: pa.Array, min_score: float) -> pa.Array:
+        best, score, grams = self._best(texts)
+        chance = np.append(self.false_positive_rates, 0)[best]
+        coverage = np.append(np.broadcast_to(self.coverages, len(self.languages)), 1)[best]
+        # The standard deviation of a foreign text's score, taken as one hit at least.
+        noise = np.sqrt(np.maximum(grams * chance * (1 - chance), 1)) / np.maximum(grams * (1 - chance), 1e-9)
+        bar = np.minimum(min_score, np.maximum(min_score * coverage, _BEYOND_CHANCE * noise))
+        return self._names(np.where(score >= bar, best, len(self.languages)))
+
+    def _names(self, numbers: np.ndarray) -> pa.Array:
+        return pa.array([*self.languages, UNDETERMINED]).take(numbers)
+
+    def _best(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: the number of its language, its score, and how many n-grams it has."""
         hits, grams = self._popcounts(texts)
         chance = self.false_positive_rates
         shares = (hits / np.maximum(grams, 1)[:, None] - chance) / np.maximum(1 - chance, 1e-9)
         shares = np.column_stack([shares, np.where(grams == 0, np.inf, -np.inf)])
         best = shares.argmax(1)
         score = np.where(best < len(self.languages), shares.max(1).clip(0, 1), 0.0)
-        return structs(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
+        return best, score, grams
 
     def _popcounts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text: how many of its n-grams each filter holds, and how many it has."""
@@ -93,10 +120,11 @@ def fit_language_filters(
     rates = [{"label": name, "language": no, "rate": texts_per_language / n} for no, (name, n) in enumerate(found)]
     sample = rows.join(F.broadcast(small_table(spark, rates, "label string, language int, rate double")), "label")
     sample = sample.where(draw("text") < F.col("rate")).select("language", "text").distinct()
-    members = _typical_grams(_gram_counts(sample, tuple(orders)), min_share, min_ratio)
+    members = materialize(_typical_grams(_gram_counts(sample, tuple(orders)), min_share, min_ratio))
     cells = _sliced_cells(members, max(1, -(-len(found) // 8)), size)
     fill = np.concatenate([np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in cells])[: len(found)] / size
-    return LanguageFilters(tuple(name for name, _ in found), tuple(orders), cells, fill ** len(_PROBES))
+    coverages = _coverages(members, len(found), min_share)
+    return LanguageFilters(tuple(name for name, _ in found), tuple(orders), cells, fill ** len(_PROBES), coverages)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
@@ -113,10 +141,13 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "t
 def keep_identified(
     docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2, text: str = "text", label: str = "lang"
 ) -> DataFrame:
-    """The rows whose language is determined with at least `min_score`, with `label` set to that language."""
-    guessed, language = carry(docs, guess=filters.predict(text)), F.col("guess.lang_pred")
-    accepted = guessed.where((language != UNDETERMINED) & (F.col("guess.score") >= min_score))
-    return release(accepted, **{label: language})
+    """The rows whose language is determined, with `label` set to that language.
+
+    A text must reach `min_score` times the score to be expected in its language: the frequent n-grams of a large
+    alphabet cover little even of a clean text. A score under `min_score` itself must also be clearly beyond chance.
+    """
+    guessed = carry(docs, guess=filters.accept(min_score, text))
+    return release(guessed.where(F.col("guess") != UNDETERMINED), **{label: F.col("guess")})
 
 
 def _gram_counts(sample: DataFrame, orders: tuple[int, ...]) -> DataFrame:
@@ -141,14 +172,21 @@ def _typical_grams(counts: DataFrame, min_share: float, min_ratio: float) -> Dat
     totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
     return (
         counts.join(F.broadcast(totals), "language")
-        .select("language", "gram", (F.col("n") / F.col("total")).alias("share"))
+        .select("language", "gram", "n", "total", (F.col("n") / F.col("total")).alias("share"))
         .where(F.col("share") >= min_share)
         .withColumn("top_share", F.max("share").over(Window.partitionBy("gram")))
         .where(F.col("share") >= min_ratio * F.col("top_share"))
-        .select("language", "gram")
+        .select("language", "gram", "n", "total")
     )
 
 
+def _coverages(members: DataFrame, languages: int, min_share: float) -> np.ndarray:
+    """The share of an unseen text's n-grams that each filter holds, estimated by leaving one occurrence out."""
+    stays = (F.col("n") > 1) & (F.col("n") - 1 >= min_share * F.col("total"))
+    covered = dict(members.where(stays).groupBy("language").agg(F.sum(F.col("n") / F.col("total"))).collect())
+    return np.array([covered.get(language, 0.0) for language in range(languages)])
+
+
 def _sliced_cells(members: DataFrame, planes: int, size: int) -> np.ndarray:
     """The `cells` of all filters. Spark ORs them together eight to a word, so no task gets a whole language."""
 

@@ -7,6 +7,7 @@ import re
 import string
 import tracemalloc
 import zlib
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,24 @@ def test_more_languages_than_one_byte_holds_with_a_tie_and_an_unknown_script(spa
     assert sorted(kept.select("doc_id", "lang").collect()) == list(enumerate(alphabets))
 
 
+def test_a_large_alphabet_keeps_its_clean_texts_although_they_score_low(spark):
+    # A language made up for the test: words of random Chinese characters, with Zipf frequencies and no spaces.
+    chance, letters = random.Random(6), [chr(0x4E00 + number) for number in range(3000)]
+    words = ["".join(chance.choices(letters, k=chance.randint(1, 2))) for _ in range(20_000)]
+    weights = list(accumulate(1 / rank for rank in range(1, len(words) + 1)))
+    texts = ["".join(chance.choices(words, cum_weights=weights, k=300)) for _ in range(1050)]
+    unseen, seen = texts[:50], texts[50:]
+    rows = [(text, "wide") for text in seen] + [(samples.prose(chance, 60), "aa") for _ in range(30)]
+    filters = fit_language_filters(samples.table(spark, rows, "text string, lang string"))
+    foreign = samples.prose(chance, 200, "dd")
+    junk = ["".join(chance.choices(letters, k=450)), foreign, f"{foreign} {samples.prose(chance, 20)}"]
+
+    assert sum(len(_grams(text, order)) for text in seen for order in filters.orders) > 250_000
+    assert all(row.score < 0.2 for row in identify_languages(samples.documents(spark, unseen), filters).collect())
+    kept = keep_identified(samples.documents(spark, unseen + junk), filters)
+    assert sorted(kept.select("doc_id", "lang").collect()) == [(key, "wide") for key in range(len(unseen))]
+
+
 def test_a_crowd_of_copies_teaches_no_more_than_one_of_them(spark):
     chance, columns = random.Random(4), "text string, lang string"
     rows = [(samples.prose(chance, 60, lang), lang) for lang in ["aa", "bb"] * 30]
