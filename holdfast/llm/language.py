@@ -104,8 +104,9 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Learn a filter for each non-null `label` from whole texts.
 
-    `texts_per_language` bounds the sample: a language with more rows is thinned to that many, on average, by a hash
-    of the text. Exact copies count once, so a crowd of them can neither swell the sample nor drown the other texts.
+    `texts_per_language` bounds the sample: a language with more distinct texts is thinned to that many, on average,
+    by a hash of the text. Exact copies count once, so a crowd of them can neither swell the sample nor thin out or
+    drown the other texts.
 
     An n-gram of one of the `orders` enters a language's filter if it makes up `min_share` of that language's n-grams,
     and is at least `min_ratio` times as frequent there as in the language that uses it most. The first rule holds a
@@ -114,7 +115,8 @@ def fit_language_filters(
     """
     spark, size = labelled.sparkSession, 1 << cell_bits
     rows = labelled.where(F.isnotnull(label)).select(F.col(label).cast("string"), text_of(text)).toDF("label", "text")
-    found = sorted(rows.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
+    distinct_texts = rows.groupBy("label").agg(F.count_distinct(F.xxhash64("text")))
+    found = sorted(distinct_texts.limit(MAX_LANGUAGES + 1).collect())
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
     rates = [{"label": name, "language": no, "rate": texts_per_language / n} for no, (name, n) in enumerate(found)]

@@ -104,6 +104,16 @@ def test_a_crowd_of_copies_teaches_no_more_than_one_of_them(spark):
     assert np.array_equal(crowded.cells, once.cells)
 
 
+def test_more_copies_than_the_sample_holds_do_not_thin_out_the_other_texts(spark):
+    chance = random.Random(7)
+    rows = [(samples.prose(chance, 10), "aa") for _ in range(30)]
+    once, crowded = (
+        fit_language_filters(samples.table(spark, rows + rows[:1] * copies, "text string, lang string"))
+        for copies in (0, 100_000)
+    )
+    assert np.count_nonzero(crowded.cells != once.cells) == 0
+
+
 @pytest.mark.parametrize("stretch", [1, 4, 50])
 def test_reading_texts_in_stretches_counts_every_gram_once(monkeypatch, stretch):
     chance, filters = random.Random(5), _random_filters(16, orders=(1, 3, 5))
