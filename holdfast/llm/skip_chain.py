@@ -7,6 +7,7 @@ reward equal labels and close loops, so marginals are approximated by passing me
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,10 @@ import pyarrow as pa
 
 from holdfast.llm.arrays import GOLDEN, descend, softmax
 
-SWEEPS = 6
+# A message has settled once no entry of it would change by more than this share.
+_TOLERANCE = 1e-5
+# Around a loop a message can swing for ever, so after this many changes each further one is damped more than the last.
+_UNDAMPED_CHANGES, _DAMPING = 10, np.float32(0.95)
 
 
 class Graph(NamedTuple):
@@ -70,7 +74,11 @@ class SkipChainField:
 
 
 class _Beliefs:
-    """The state of sum-product message passing after a fixed number of sweeps, the same for every document."""
+    """The state of sum-product message passing once all messages have settled.
+
+    Only tokens that received a changed message send again. Evidence thus travels any distance, and the result for
+    a document does not depend on the others in the graph.
+    """
 
     def __init__(self, field: SkipChainField, graph: Graph, local: np.ndarray):
         n_labels = len(field.transitions)
@@ -78,9 +86,15 @@ class _Beliefs:
             _Edges(graph.chain, field.transitions, local.shape[1]),
             _Edges(graph.skips, field.agreement * np.eye(n_labels), local.shape[1]),
         ]
-        self._beliefs = local
-        for _ in range(SWEEPS):
-            self._beliefs = local * self._kinds[0].exchange(self._beliefs) * self._kinds[1].exchange(self._beliefs)
+        self._beliefs = local * self._kinds[0].start(local) * self._kinds[1].start(local)
+        tokens = np.arange(local.shape[1])
+        while len(tokens):
+            has_news = np.zeros(local.shape[1], bool)
+            for kind, end in product(self._kinds, (0, 1)):
+                has_news[kind.send(self._beliefs, tokens, end)] = True
+            tokens = np.flatnonzero(has_news)
+            chain, skips = (kind.received(tokens) for kind in self._kinds)
+            self._beliefs[:, tokens] = local.take(tokens, axis=1) * chain * skips
 
     def of_tokens(self) -> np.ndarray:
         return _normalised(self._beliefs)
@@ -99,13 +113,35 @@ class _Edges:
         self._messages = np.ones((2, len(log_potential), ends.shape[1] + 1), np.float32)
         self._edge_of = np.full((2, n_tokens), ends.shape[1])
         np.put_along_axis(self._edge_of, ends, np.arange(ends.shape[1]), axis=1)
+        self._changes = np.zeros(ends.shape, np.int16)
 
-    def exchange(self, beliefs: np.ndarray) -> np.ndarray:
-        """Send new messages both ways, and return the product of those that each token receives."""
-        earlier, later = self._without_own_message(beliefs)
+    def start(self, local: np.ndarray) -> np.ndarray:
+        """Send the first messages both ways, and return the product of those that each token receives."""
+        earlier, later = (local.take(ends, axis=1) for ends in self._ends)
         self._messages[0, :, :-1] = _normalised(self._potential @ later)
         self._messages[1, :, :-1] = _normalised(self._potential.T @ earlier)
-        return self._messages[0].take(self._edge_of[0], axis=1) * self._messages[1].take(self._edge_of[1], axis=1)
+        return self.received(slice(None))
+
+    def send(self, beliefs: np.ndarray, tokens: np.ndarray, end: int) -> np.ndarray:
+        """Send from those `tokens` that are at this `end` of an edge, and return the tokens whose message changed."""
+        edges, other = self._edge_of[end][tokens], 1 - end
+        edges = edges[edges < self._ends.shape[1]]
+        own = beliefs.take(self._ends[end][edges], axis=1) / self._messages[end].take(edges, axis=1)
+        old = self._messages[other].take(edges, axis=1)
+        new = _normalised((self._potential if end else self._potential.T) @ own)
+        restless = np.flatnonzero(self._changes[other][edges] > _UNDAMPED_CHANGES)
+        step = _DAMPING ** (self._changes[other][edges[restless]] - _UNDAMPED_CHANGES)
+        new[:, restless] = step * new[:, restless] + (1 - step) * old[:, restless]
+        moved = np.flatnonzero((np.abs(new - old) > _TOLERANCE * old).any(0))
+        edges = edges[moved]
+        self._messages[other][:, edges] = new.take(moved, axis=1)
+        self._changes[other][edges] += 1
+        return self._ends[other][edges]
+
+    def received(self, tokens: np.ndarray | slice) -> np.ndarray:
+        """The product of the messages to each of the `tokens`."""
+        earlier, later = (own.take(edges[tokens], axis=1) for own, edges in zip(self._messages, self._edge_of))
+        return earlier * later
 
     def expected_pairs(self, beliefs: np.ndarray) -> np.ndarray:
         """How many edges are expected to have each pair of labels."""

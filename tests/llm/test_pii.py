@@ -76,6 +76,21 @@ def test_messages_give_exact_marginals_without_a_loop_and_close_ones_with_it(cha
     np.testing.assert_allclose(found, expected / expected.sum(axis=0), atol=tolerance)
 
 
+def test_evidence_reaches_the_last_of_many_mentions():
+    mentions, agreement = 200, 8.0
+    field = SkipChainField(np.array([[0.0, 0.0], [0.0, 30.0]]), np.zeros((2, 2)), agreement)
+    places = np.arange(mentions)
+    graph = Graph((places == 0).astype(int)[None], np.empty((2, 0), int), np.array([places[:-1], places[1:]]))
+    np.testing.assert_allclose(field.marginals(graph)[1], (1 + np.tanh(agreement / 2) ** places) / 2, atol=1e-3)
+
+
+def test_messages_settle_where_the_edges_of_loops_contradict_each_other():
+    chance, places = np.random.default_rng(1), np.arange(40)
+    field = SkipChainField(chance.normal(size=(2, 40)), -6 * np.eye(2), 6.0)
+    graph = Graph(places[None], np.array([places[:-1], places[1:]]), np.array([places[:-3], places[3:]]))
+    np.testing.assert_allclose(field.marginals(graph).sum(0), 1, atol=1e-5)
+
+
 def test_one_cue_labels_every_mention_in_its_document_only(tagger):
     later = f"{_corpus(2, 1)[0]}\nOkafor agreed, and Lisbon thanked OKAFOR."
     cued = f"We met Dr. Amara Okafor in Lisbon. {later}"
