@@ -47,15 +47,20 @@ class Ledger:
         """The ledger as if only the rows dated before the constant `time` existed."""
         earlier = Ledger(self.transactions.where(F.col("tran_dt") < time), self.merchants)
         earlier._hot_and_end = self.hot_merchants, time
+        earlier._size = self._size
         return earlier
 
     @cached_property
     def hot_merchants(self) -> list:
         return self._hot_and_end[0]
 
+    @cached_property
+    def _size(self) -> int:
+        return self.transactions.count()
+
     @cached_property
     def _hot_and_end(self) -> tuple[list, Column]:
-        hot_merchants, latest = hot_keys_and_latest(self.transactions, "lctn_id", "tran_dt")
+        hot_merchants, latest = hot_keys_and_latest(self.transactions, "lctn_id", "tran_dt", self._size)
         return hot_merchants, time_constant(latest)
 
     @cached_property
@@ -76,7 +81,7 @@ class Ledger:
 
     def histories(self) -> Separated:
         """The same rows, arranged for work that needs each merchant's transactions together."""
-        return self._separated().partitioned().join(self.merchants).where(within_cutoff())
+        return self._separated().partitioned(self._size).join(self.merchants).where(within_cutoff())
 
     def trading_merchants(self) -> DataFrame:
         """The merchants with an eligible transaction, and their `first_tx`. If any row is eligible, that one is."""

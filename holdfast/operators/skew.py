@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named
 from holdfast.functions.times import latest_as_text
-from holdfast.session import HOT_KEY_ROWS, shuffle_width
+from holdfast.session import HOT_KEY_ROWS, shuffle_width, task_count
+from holdfast.sources.scratch import by_keys
 
 # A key with this share of a table is hot even if it has fewer than HOT_KEY_ROWS rows.
 DOMINANT_SHARE = 0.2
@@ -25,14 +26,14 @@ def find_hot_keys(rows: DataFrame, key: str) -> list:
     spotted in a thin sample of the key column. The answer only routes rows, so a miss or a false alarm near
     the limit never changes a result.
     """
-    fraction, hits = _thinning(rows)
+    fraction, hits = _thinning(rows.sparkSession, rows.count())
     sampled = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
     return [row[key] for row in sampled.where(F.col("count") >= hits).collect()]
 
 
-def hot_keys_and_latest(rows: DataFrame, key: str, time: str) -> tuple[list, str | None]:
-    """What `find_hot_keys` finds and, from the same scan, the latest `time` of all rows as text."""
-    fraction, hits = _thinning(rows)
+def hot_keys_and_latest(rows: DataFrame, key: str, time: str, size: int) -> tuple[list, str | None]:
+    """What `find_hot_keys` finds and, from the same scan, the latest `time` of all `size` rows as text."""
+    fraction, hits = _thinning(rows.sparkSession, size)
     drawn = F.when(F.rand(0) < fraction, F.struct(key)).alias("drawn")
     sampled = rows.select(drawn, time).groupBy("drawn").agg(*named(count=F.count("*"), latest=F.max(time)))
     found = sampled.groupBy(F.when(F.col("count") >= hits, F.col("drawn"))).agg(latest_as_text("latest")).collect()
@@ -49,9 +50,9 @@ def _limit(spark: SparkSession, rows: int) -> float:
     return max(min(max(rows / (2 * shuffle_width(spark)), HOT_KEY_ROWS.of(spark)), rows * DOMINANT_SHARE), 1)
 
 
-def _thinning(rows: DataFrame) -> tuple[float, float]:
-    """The share of rows to sample, and how often a hot key turns up in that. Parquet's footers give the count."""
-    limit = _limit(rows.sparkSession, rows.count())
+def _thinning(spark: SparkSession, rows: int) -> tuple[float, float]:
+    """The share of rows to sample, and how often a hot key turns up in that."""
+    limit = _limit(spark, rows)
     return min(1.0, _HITS_AT_THE_LIMIT / limit), min(limit, _HITS_AT_THE_LIMIT)
 
 
@@ -87,6 +88,7 @@ class Separated:
     hot_keys: Sequence
     ordinary: DataFrame
     hot: DataFrame | None
+    tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, hot_keys: Sequence) -> Separated:
@@ -96,9 +98,14 @@ class Separated:
         hot = _is_hot(key, hot_keys)
         return cls(key, hot_keys, rows.where(~hot), rows.where(hot))
 
-    def partitioned(self) -> Separated:
-        """Shuffle the ordinary rows by key, once for all the joins, windows and aggregates that follow."""
-        return replace(self, ordinary=self.ordinary.repartition(self.key))
+    def partitioned(self, size: int, *more_keys: str) -> Separated:
+        """Shuffle the ordinary rows, about `size`, by key: once for all joins, windows and aggregates that follow."""
+        tasks = task_count(self.ordinary.sparkSession, size)
+        return replace(self, ordinary=by_keys(self.ordinary, tasks, self.key, *more_keys), tasks=tasks)
+
+    def alongside(self, shrunk: DataFrame) -> DataFrame:
+        """Partition what is left of the hot rows like the ordinary ones, so that their union stays partitioned."""
+        return by_keys(shrunk, self.tasks, self.key)
 
     def join(self, lookup: DataFrame, *more_keys: str) -> Separated:
         """An inner join with a `lookup` that has few rows per key.
@@ -122,4 +129,4 @@ class Separated:
         """Apply an `aggregate` that leaves few rows per key. If the input was partitioned, so is the result."""
         if self.hot is None:
             return aggregate(self.ordinary)
-        return aggregate(self.ordinary).unionByName(aggregate(self.hot).repartition(self.key))
+        return aggregate(self.ordinary).unionByName(self.alongside(aggregate(self.hot)))

@@ -47,7 +47,7 @@ def summarize(histories: Separated, merchant: Sequence[str] = MERCHANT, **period
     ordinary = _by_sorting(histories.ordinary.select(columns), keys)
     if histories.hot is None:
         return ordinary
-    return ordinary.unionByName(_without_sorting(histories.hot.select(columns), keys))
+    return ordinary.unionByName(merge(histories.alongside(_by_day(histories.hot.select(columns), keys)), keys))
 
 
 def _orderless() -> list[Column]:
@@ -70,7 +70,7 @@ def _by_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return gaps.groupBy(*keys).agg(*_orderless(), *ordered)
 
 
-def _without_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _by_day(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of one day are less than a whole day apart, so plain aggregates give a span per day.
 
     Spark combines equal times before the shuffle and spreads the distinct ones over the cluster.
@@ -78,8 +78,7 @@ def _without_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     within_day = named(
         active_days=F.count_distinct("tran_dt"), gap_days=F.lit(0), max_gap_days=F.when(F.count("tran_dt") > 1, 0)
     )
-    days = rows.groupBy(*keys, rows.tran_dt.cast("date").alias("day")).agg(*_orderless(), *within_day)
-    return merge(days.repartition("lctn_id"), keys)
+    return rows.groupBy(*keys, rows.tran_dt.cast("date").alias("day")).agg(*_orderless(), *within_day)
 
 
 def merge(spans: DataFrame, keys: Sequence[str] = MERCHANT, **more: Column) -> DataFrame:

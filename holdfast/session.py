@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
@@ -38,6 +39,9 @@ class Limit(NamedTuple):
 # A key with fewer rows than this is not worth spreading over several tasks, unless it dominates its table.
 HOT_KEY_ROWS = Limit("spark.holdfast.hotKeyRows", 100_000)
 
+# A task that sorts or groups rows by key gets about this many, however large the table is.
+TASK_ROWS = Limit("spark.holdfast.taskRows", 500_000)
+
 # The most sampled rows in a subtree of a deep forest that one task grows to the end.
 SUBTREE_ROWS = Limit("spark.holdfast.subtreeRows", 40_000)
 
@@ -72,6 +76,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
 
 
+def task_count(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks keep to TASK_ROWS each. None for a table so small that Spark's own choice does."""
+    needed = math.ceil(rows / TASK_ROWS.of(spark))
+    unasked = min(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+    return max(needed, shuffle_width(spark)) if needed > unasked else None
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions at the same time, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

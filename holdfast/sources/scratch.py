@@ -60,6 +60,11 @@ def small_table(spark: SparkSession, rows: Iterable[dict], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
+def by_keys(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Shuffle `rows` by key into a `task_count`. Left to itself, Spark never exceeds the session's partitions."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def spread(materialized: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a table before a step that is costly per row. Large tables already do."""
     cores = core_count(materialized.sparkSession)

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.session import PENDING_BATCHES
+from holdfast.session import PENDING_BATCHES, task_count
 from holdfast.sources.files import Folder
-from holdfast.sources.scratch import small_table
+from holdfast.sources.scratch import by_keys, small_table
 
 ROWS_PER_FILE = 10_000_000
 BUCKETS = 16
@@ -164,7 +164,8 @@ class MergedTable(StoredTable):
     It is divided by `part`, a whole number that follows from a row's key, such as its month or bucket. A batch adds
     a piece to each part that it has rows in and leaves the others alone. `combine` reduces the rows of a key, old and
     new, to its current ones. That happens on reading, and for good once a part has too many pieces. An `eager` table,
-    for rare and large batches, folds in every one. Files are sorted by `order`.
+    for rare and large batches, folds in every one. Files are sorted by `order`. Rows are shuffled to `gather` each part
+    into few files; without that, every task writes its own, which suits rows that come from a shuffle of their own.
     """
 
     def __init__(
@@ -175,9 +176,10 @@ class MergedTable(StoredTable):
         part: Column | None = None,
         eager: bool = False,
         order: Sequence[Column | str] = (),
+        gather: bool = True,
     ):
         super().__init__(spark, path)
-        self.combine, self._part, self._order = combine, part, order
+        self.combine, self._part, self._order, self._gather = combine, part, order, gather
         self._may_wait = 0 if eager else PENDING_BATCHES.of(spark)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> MergedTable:
@@ -200,7 +202,10 @@ class MergedTable(StoredTable):
         if keys is not None:
             if self._part is not None:
                 stored = self.read_parts({part for (part,) in keys.select(self._part).distinct().collect()})
-            stored = stored.join(keys, keys.columns, "left_semi")
+            tasks = task_count(self.spark, stored.count())
+            # Spark would move a semi join ahead of the shuffle, and so shuffle twice.
+            wanted = by_keys(keys, tasks, *keys.columns).distinct()
+            stored = by_keys(stored, tasks, *keys.columns).join(wanted, keys.columns)
         return self.combine(stored) if max(self._pieces().values(), default=0) > 1 else stored
 
     def read_parts(self, parts: Collection[int]) -> DataFrame:
@@ -217,7 +222,8 @@ class MergedTable(StoredTable):
     def _divided(self, rows: DataFrame) -> DataFrame:
         if self._part is None:
             return rows.withColumn("part", F.lit(0))
-        return rows.withColumn("part", self._part).hint("rebalance", "part").sortWithinPartitions("part", *self._order)
+        placed = rows.withColumn("part", self._part)
+        return (placed.hint("rebalance", "part") if self._gather else placed).sortWithinPartitions("part", *self._order)
 
 
 def bucket_of(key: str) -> Column:

@@ -58,7 +58,11 @@ class TransactionJob(StreamJob):
 
     @abstractmethod
     def merge(self, eligible: DataFrame, batch: int) -> None:
-        """Take in one batch."""
+        """Take in the `arrivals` of one batch."""
+
+    def arrivals(self, ledger: Ledger) -> DataFrame:
+        """A batch's eligible rows, or as much of them as the job needs."""
+        return ledger.eligible()
 
     def take(self, rows: DataFrame, batch: int) -> None:
-        self.merge(Ledger(rows, self.merchants).eligible(), batch)
+        self.merge(self.arrivals(Ledger(rows, self.merchants)), batch)

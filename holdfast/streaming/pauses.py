@@ -14,6 +14,7 @@ from holdfast.functions.columns import named, or_zero
 from holdfast.functions.times import latest_as_text, time_constant, whole_days
 from holdfast.operators.activity import day_stretches, merge_stretches, with_next_start
 from holdfast.operators.features import GAP_COLUMNS, with_rhythm
+from holdfast.operators.ledger import Ledger
 from holdfast.operators.ordering import latest_rows
 from holdfast.operators.status import IS_ACTIVE
 from holdfast.sources.scratch import materialize
@@ -29,11 +30,14 @@ class GapStats(TransactionJob):
     def __init__(self, status: DataFrame, folder: str):
         super().__init__(status, folder)
         unbroken, latest = partial(merge_stretches, longest_pause=0), partial(latest_rows, keys=["lctn_id"])
-        self.stretches = MergedTable(self.spark, f"{folder}/stretches", unbroken, bucket_of("lctn_id"))
+        self.stretches = MergedTable(self.spark, f"{folder}/stretches", unbroken, bucket_of("lctn_id"), gather=False)
         self.table = MergedTable(self.spark, f"{folder}/gap_stats", latest, bucket_of("lctn_id"))
 
-    def merge(self, eligible: DataFrame, batch: int) -> None:
-        arrived = materialize(self.stretches.combine(day_stretches(eligible)))
+    def arrivals(self, ledger: Ledger) -> DataFrame:
+        return ledger.histories().shrink(day_stretches)
+
+    def merge(self, days: DataFrame, batch: int) -> None:
+        arrived = materialize(self.stretches.combine(days))
         changed = self.stretches.upsert(arrived, batch).read(arrived.select("lctn_id").distinct())
         pause = or_zero(whole_days(F.col("last_tx"), F.col("next_tx")))
         totals = named(
