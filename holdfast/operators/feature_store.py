@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.membership import possibly_among
 from holdfast.functions.times import latest_as_text, month_number, time_constant
 from holdfast.operators import spans
 from holdfast.operators.features import labelled_features
@@ -15,7 +16,8 @@ from holdfast.operators.ledger import cutoff, within_cutoff
 from holdfast.operators.ordering import latest_rows
 from holdfast.operators.skew import Separated, find_hot_keys, heavy_keys, salted_join
 from holdfast.operators.windows import BANDS, WINDOW_COLUMNS, add_to_windows, age_band, band_moves, sum_bands
-from holdfast.sources.scratch import materialize
+from holdfast.session import task_count
+from holdfast.sources.scratch import by_keys, materialize
 from holdfast.sources.stored import MergedTable, StoredTable, bucket_of
 from holdfast.sources.tables import TRANSACTIONS
 
@@ -40,7 +42,7 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, folder: str):
         by_day = [F.col("tran_dt").cast("date"), "lctn_id"]
         self.history = MergedTable(spark, f"{folder}/history", lambda rows: rows, F.col("month"), order=by_day)
-        self.months = MergedTable(spark, f"{folder}/months", _latest_spans, bucket_of("lctn_id"))
+        self.months = MergedTable(spark, f"{folder}/months", _latest_spans, bucket_of("lctn_id"), gather=False)
         self.features = StoredTable(spark, f"{folder}/features")
 
     def log(self, transactions: DataFrame, batch: int) -> None:
@@ -86,22 +88,32 @@ class FeatureStore:
             if self.months.exists():
                 histories = self._histories(rows.select(_MERCHANT_MONTH).distinct(), hot)
             else:
-                histories = Separated.of(rows, "lctn_id", hot)
+                histories = Separated.of(rows, "lctn_id", hot).partitioned(rows.count())
             renewed = spans.summarize(histories, ["lctn_id"], month=F.col("month"))
             self.months.upsert(renewed.withColumn("batch", F.lit(batch)), batch)
 
     def _lifetimes(self, merchants: DataFrame, hot: Sequence) -> DataFrame:
         """One span per merchant: its months before its cut-off, and the eligible rows of a month that this divides."""
-        months = self.months.read(merchants.select("lctn_id")).join(merchants, "lctn_id")
-        divided = months.where(within_cutoff("first_tx") & ~within_cutoff("last_tx")).select(*_STATUS, "month")
-        beginnings = spans.summarize(self._histories(divided, hot).where(within_cutoff()))
-        return spans.merge(months.where(within_cutoff("last_tx")).select(beginnings.columns).union(beginnings))
+        months = self.months.read_parts_of(merchants)
+        leaving = merchants.where("churned_date IS NOT NULL").withColumn("month", month_number(cutoff()))
+        # A span only ever widens, so if an outdated one is divided, so is the current one.
+        last_months = possibly_among(months, leaving.select(_MERCHANT_MONTH)).join(leaving, _MERCHANT_MONTH)
+        divided = last_months.where(within_cutoff("first_tx") & ~within_cutoff("last_tx")).select(*_STATUS, "month")
+        eligible = self._histories(divided.distinct(), hot).where(within_cutoff())
+        beginnings = spans.summarize(eligible, ["lctn_id"], month=F.col("month"))
+
+        # A month's eligible beginning takes its place by counting as its latest span.
+        own = possibly_among(months, merchants.select("lctn_id"))
+        own = own.unionByName(beginnings.withColumn("batch", F.lit(self.months.last_batch() + 1)))
+        current = _latest_spans(by_keys(own, task_count(own.sparkSession, months.count()), "lctn_id"))
+        return spans.merge(current.join(merchants, "lctn_id").where(within_cutoff("last_tx")))
 
     def _histories(self, wanted: DataFrame, hot: Sequence) -> Separated:
         """The logged rows of the `wanted` merchants and months, joined to them."""
         wanted = materialize(wanted)
         months = {month for (month,) in wanted.select("month").distinct().collect()}
-        return Separated.of(_narrowed(self.history.read_parts(months), wanted), "lctn_id", hot).join(wanted, "month")
+        rows = _narrowed(self.history.read_parts(months), wanted.select(_MERCHANT_MONTH))
+        return Separated.of(rows, "lctn_id", hot).partitioned(rows.count(), "month").join(wanted, "month")
 
     def _windows(
         self, roster: DataFrame, before: str | None, now: str | None, arrived: DataFrame, hot: Sequence
@@ -112,7 +124,7 @@ class FeatureStore:
             return salted_join(rows, merchants.select("lctn_id", "churned_date"), "lctn_id", hot).where(within_cutoff())
 
         new, known = roster.where("is_new"), roster.where("NOT is_new")
-        in_reach = _narrowed(self.history.read_parts(_months_around([now], 0, BANDS[-1] + 1)), new)
+        in_reach = _narrowed(self.history.read_parts(_months_around([now], 0, BANDS[-1] + 1)), new.select("lctn_id"))
         changes = [sum_bands(eligible(in_reach, new), band=age_band(time_constant(now)))]
         if not before:
             return add_to_windows(None, changes)
@@ -139,7 +151,7 @@ def _roster(merchants: DataFrame, stored: DataFrame | None, arrived: DataFrame)
 
 def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     few = [key for (key,) in wanted.select("lctn_id").limit(NAMED_MERCHANTS + 1).collect()]
-    return rows.where(rows.lctn_id.isin(few)) if len(few) <= NAMED_MERCHANTS else rows
+    return rows.where(rows.lctn_id.isin(few)) if len(few) <= NAMED_MERCHANTS else possibly_among(rows, wanted)
 
 
 def _months_around(times: Sequence[str | None], fewest_days: int, most_days: int) -> range:
@@ -152,5 +164,4 @@ def _months_around(times: Sequence[str | None], fewest_days: int, most_days: int
 
 
 def _latest_spans(months: DataFrame) -> DataFrame:
-    # Partitioning by merchant alone also serves the join with the statuses that follows.
-    return latest_rows(months.repartition("lctn_id"), _MERCHANT_MONTH)
+    return latest_rows(months, _MERCHANT_MONTH)

@@ -200,8 +200,7 @@ class MergedTable(StoredTable):
         """The current rows: all of them, or those that match one of the distinct `keys`, from their parts alone."""
         stored = super().read()
         if keys is not None:
-            if self._part is not None:
-                stored = self.read_parts({part for (part,) in keys.select(self._part).distinct().collect()})
+            stored = self.read_parts_of(keys)
             tasks = task_count(self.spark, stored.count())
             # Spark would move a semi join ahead of the shuffle, and so shuffle twice.
             wanted = by_keys(keys, tasks, *keys.columns).distinct()
@@ -212,6 +211,12 @@ class MergedTable(StoredTable):
         """The stored rows of some parts, not combined."""
         return self._read(lambda piece: _part_of(piece) in parts)
 
+    def read_parts_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the parts that some `keys` lie in, not combined."""
+        if self._part is None:
+            return super().read()
+        return self.read_parts({part for (part,) in keys.select(self._part).distinct().collect()})
+
     def read_written_after(self, batch: int | None) -> DataFrame:
         """The pieces that later batches have written, not combined. They may hold earlier rows too."""
         return self._read(lambda piece: batch is None or int(piece.rpartition("@")[2]) > batch)
