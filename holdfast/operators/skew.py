@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named
 from holdfast.functions.times import latest_as_text
-from holdfast.session import HOT_KEY_ROWS, shuffle_width, task_count
+from holdfast.session import HOT_KEY_ROWS, TASK_ROWS, shuffle_width, task_count
 from holdfast.sources.scratch import by_keys
 
 # A key with this share of a table is hot even if it has fewer than HOT_KEY_ROWS rows.
@@ -20,9 +20,9 @@ _HITS_AT_THE_LIMIT = 1000
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys, null among them, that would each fill half a shuffle partition or more.
+    """The keys, null among them, that would each fill half a task or more.
 
-    There are at most about twice as many as shuffle partitions, whatever the size of the table. They are
+    There are at most about twice as many as the tasks that the table is shuffled into. They are
     spotted in a thin sample of the key column. The answer only routes rows, so a miss or a false alarm near
     the limit never changes a result.
     """
@@ -47,7 +47,8 @@ def heavy_keys(sizes: DataFrame, key: str, size: str) -> list:
 
 
 def _limit(spark: SparkSession, rows: int) -> float:
-    return max(min(max(rows / (2 * shuffle_width(spark)), HOT_KEY_ROWS.of(spark)), rows * DOMINANT_SHARE), 1)
+    share = min(rows / (2 * shuffle_width(spark)), TASK_ROWS.of(spark) / 2)
+    return max(min(max(share, HOT_KEY_ROWS.of(spark)), rows * DOMINANT_SHARE), 1)
 
 
 def _thinning(spark: SparkSession, rows: int) -> tuple[float, float]:

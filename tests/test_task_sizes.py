@@ -43,3 +43,8 @@ def test_stretches_arrive_and_are_read_back_in_bounded_tasks(cramped, tmp_path):
 
     assert _largest_task(days) < 2 * LIMIT and _largest_task(stored) < 2 * LIMIT
     assert stored.count() == 5000
+
+
+def test_a_merchant_that_would_fill_a_task_is_hot_however_small_its_share(cramped):
+    transactions = _transactions(cramped, 10_000, merchant="if(id < 600, 7, id DIV 10)")
+    assert Ledger.of(transactions, _status(cramped)).hot_merchants == [7]
