@@ -9,18 +9,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named, or_zero
+from holdfast.functions.columns import named
 from holdfast.functions.times import latest_as_text, month_start, time_constant, whole_days
 from holdfast.operators import spans
 from holdfast.operators.features import FEATURES, with_features
 from holdfast.operators.ledger import Ledger
 from holdfast.operators.skew import Separated
-from holdfast.operators.windows import BANDS, WINDOW_COLUMNS, sum_bands, window_totals
+from holdfast.operators.windows import BANDS, sum_bands, window_totals
 
 # A row can be inside a window at the end of its own month and of this many later ones.
 _MONTHS_IN_REACH = BANDS[-1] // 28 + 1
 
 _SNAPSHOT = ["lctn_id", "month_end"]
+_LIFETIME = {name: f"lifetime_{name}" for name in spans.MEASURES}
 
 # Times are held as intervals since this one, which Spark subtracts without consulting a calendar.
 _ORIGIN = "TIMESTAMP_NTZ '1970-01-01'"
@@ -31,8 +32,7 @@ class _MonthEnds:
 
     def __init__(self, ledger: Ledger):
         month = F.unix_date(month_start(F.col("tran_dt")))
-        dated = ledger.eligible().where("tran_dt IS NOT NULL")
-        found = sorted(dated.groupBy(month).agg(latest_as_text("tran_dt")).collect())
+        found = sorted(_latest_eligible_times(ledger, month).items())
         self.count = len(found)
         self.position = F.array_position(F.lit([day for day, _ in found]).cast("array<int>"), month)
         ends = [time_constant(end) - F.expr(_ORIGIN) for _, end in found]
@@ -43,17 +43,34 @@ class _MonthEnds:
         return F.explode(F.slice(self._ends, first, count))
 
 
+def _latest_eligible_times(ledger: Ledger, month: Column) -> dict[int, str]:
+    """By month. They nearly always lie on a month's last day with rows; the rest is joined only where they do not."""
+    day = F.unix_date(F.col("tran_dt").cast("date"))
+    last_days = dict(ledger.transactions.where("tran_dt IS NOT NULL").groupBy(month).agg(F.max(day)).collect())
+
+    def latest_among(wanted: Column) -> dict[int, str]:
+        return dict(ledger.eligible().where(wanted).groupBy(month).agg(latest_as_text("tran_dt")).collect())
+
+    found = latest_among(day.isin(list(last_days.values())))
+    missing = list(last_days.keys() - found.keys())
+    return found | latest_among(month.isin(missing)) if missing else found
+
+
 def monthly_snapshots(ledger: Ledger, months: Collection[date] | None = None) -> DataFrame:
     """`snapshot_month`, `lctn_id` and the features, for all trading months or those starting on `months`."""
     ends, dated = _MonthEnds(ledger), ledger.histories().where(F.isnotnull("tran_dt"))
     reference = F.expr(_ORIGIN) + F.col("month_end")
     is_wanted = F.lit(True) if months is None else month_start(reference).isin(list(months))
     bands = dated.shrink(partial(_sum_bands_in_reach, ends=ends)).where(is_wanted)
+    # Both sides are already partitioned by merchant. A union keeps that, whereas a join would shuffle them again.
+    standing = _lifetimes(dated, ends).where(is_wanted).withColumnsRenamed(_LIFETIME)
+    lifetime = {name: F.max(renamed) for name, renamed in _LIFETIME.items()}
     profiles = (
-        _lifetimes(dated, ends)
-        .where(is_wanted)
-        .join(bands.groupBy(_SNAPSHOT).agg(*named(**window_totals())), _SNAPSHOT, "left")
-        .withColumns({"reference_date": reference} | {name: or_zero(name) for name in WINDOW_COLUMNS})
+        standing.select(*_SNAPSHOT, *_LIFETIME.values())
+        .unionByName(bands, allowMissingColumns=True)
+        .groupBy(_SNAPSHOT)
+        .agg(*named(**lifetime, **window_totals()))
+        .withColumn("reference_date", reference)
     )
     return with_features(profiles).select(month_start(reference).alias("snapshot_month"), "lctn_id", *FEATURES)
 

@@ -104,10 +104,10 @@ class StoredTable:
     def replace_parts(self, rows: DataFrame, column: str, parts: Collection[str] | None = None) -> StoredTable:
         """For a table divided by a number or date `column`: replace the named `parts`, or all of them.
 
-        Large parts are written by many tasks.
+        Every task writes its own rows of each part, so nothing is shuffled.
         """
         before = self._latest()
-        written = self._write_parts(rows.withColumn("part", rows[column]).hint("rebalance", "part"))
+        written = self._write_parts(rows.withColumn("part", rows[column]))
         kept = {part: place for part, place in before.parts.items() if parts is not None and part not in parts}
         self._commit(before, rows.schema, kept | written, None)
         return self
