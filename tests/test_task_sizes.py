@@ -48,3 +48,8 @@ def test_stretches_arrive_and_are_read_back_in_bounded_tasks(cramped, tmp_path):
 def test_a_merchant_that_would_fill_a_task_is_hot_however_small_its_share(cramped):
     transactions = _transactions(cramped, 10_000, merchant="if(id < 600, 7, id DIV 10)")
     assert Ledger.of(transactions, _status(cramped)).hot_merchants == [7]
+
+
+@pytest.mark.parametrize("size", [2500, 10_000])
+def test_histories_are_sorted_in_bounded_tasks(cramped, size):
+    assert _largest_task(Ledger.of(_transactions(cramped, size), _status(cramped)).histories().ordinary) < 2 * LIMIT
