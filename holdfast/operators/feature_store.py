@@ -8,14 +8,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import as_rows
 from holdfast.functions.membership import possibly_among
 from holdfast.functions.times import latest_as_text, month_number, time_constant
 from holdfast.operators import spans
 from holdfast.operators.features import labelled_features
-from holdfast.operators.ledger import cutoff, within_cutoff
+from holdfast.operators.ledger import Ledger, cutoff, within_cutoff
 from holdfast.operators.ordering import latest_rows
 from holdfast.operators.skew import Separated, find_hot_keys, heavy_keys, salted_join
-from holdfast.operators.windows import BANDS, WINDOW_COLUMNS, add_to_windows, age_band, band_moves, sum_bands
+from holdfast.operators.windows import (
+    BANDS,
+    WINDOW_COLUMNS,
+    add_to_windows,
+    age_band,
+    band_moves,
+    sum_bands,
+    window_totals,
+)
 from holdfast.session import task_count
 from holdfast.sources.scratch import by_keys, materialize
 from holdfast.sources.stored import MergedTable, StoredTable, bucket_of
@@ -24,6 +33,10 @@ from holdfast.sources.tables import TRANSACTIONS
 # Up to this many merchants are named in a filter, with which Parquet skips the pages of all others.
 NAMED_MERCHANTS = 1000
 
+# Arrivals of this share of the log touch so much of it that one pass over all rows moves less than updating does.
+# The log must grow by a quarter between two such passes, so together they read it five times at most.
+BULK_SHARE = 0.2
+
 _STATUS = ["lctn_id", "churn_status", "churned_date"]
 _MERCHANT_MONTH = ["lctn_id", "month"]
 
@@ -31,18 +44,22 @@ _MERCHANT_MONTH = ["lctn_id", "month"]
 class FeatureStore:
     """The labelled `features` of every merchant, and what it takes to keep them current.
 
-    `history` logs all transactions, eligible or not, divided by month and sorted by day and merchant. `months` holds
+    `history` logs all transactions, eligible or not, divided by month and sorted by merchant and time. `months` has
     one span per merchant and month of that log. Neither depends on a status, so when a cut-off moves, at most the one
     month that it falls in and the months of the trailing windows are read again.
 
     A batch recomputes only the spans that it has rows in. Merchants without new rows or a new cut-off keep the
-    `profile` that is stored beside their features, and merely age.
+    `profile` that is stored beside their features, and merely age. A bulk load, such as the first, instead renews all
+    spans and profiles from a single shuffle of the log.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_day = [F.col("tran_dt").cast("date"), "lctn_id"]
-        self.history = MergedTable(spark, f"{folder}/history", lambda rows: rows, F.col("month"), order=by_day)
-        self.months = MergedTable(spark, f"{folder}/months", _latest_spans, bucket_of("lctn_id"), gather=False)
+        self.history = MergedTable(
+            spark, f"{folder}/history", lambda rows: rows, F.col("month"), order=["lctn_id", "tran_dt"], gather=False
+        )
+        self.months = MergedTable(
+            spark, f"{folder}/months", _latest_spans, bucket_of("lctn_id"), order=_MERCHANT_MONTH, gather=False
+        )
         self.features = StoredTable(spark, f"{folder}/features")
 
     def log(self, transactions: DataFrame, batch: int) -> None:
@@ -56,6 +73,33 @@ class FeatureStore:
         Repeating it changes nothing, and it completes whatever a stopped one has left undone.
         """
         batch, arrived = self.history.last_batch(), self._logged_since(self.features.last_batch())
+        is_bulk = arrived.count() >= BULK_SHARE * self.history.read().count()
+        profiles = self._rebuilt(merchants, batch) if is_bulk else self._updated(merchants, arrived, batch)
+        profiles = profiles.withColumn("profile", F.struct("churned_date", *spans.MEASURES, *WINDOW_COLUMNS))
+        return self.features.rewrite(labelled_features(profiles, "profile"), batch).read()
+
+    def _rebuilt(self, merchants: DataFrame, batch: int) -> DataFrame:
+        """All profiles, from the pass that renews all months.
+
+        Histories are cut at month ends, window edges and the cut-off. Each piece counts for its month and, if it is
+        eligible, for its merchant's lifetime, which has no month.
+        """
+        ledger = Ledger(self.history.read().select(*TRANSACTIONS), _statuses(merchants))
+        reference = ledger.reference_time
+        rows = Separated.of(ledger.transactions, "lctn_id", ledger.hot_merchants)
+        histories = rows.partitioned(ledger.transactions.count()).join(ledger.merchants, how="left")
+        is_eligible = (F.isnotnull("churn_status") & within_cutoff()).eqNullSafe(True)
+        cuts = {"own_month": month_number(F.col("tran_dt")), "own_band": age_band(reference), "eligible": is_eligible}
+        pieces = spans.summarize(histories, _STATUS, **cuts)
+
+        uses = {"month": pieces.own_month, "band": F.lit(None)}, {"month": F.lit(None), "band": pieces.own_band}
+        counted = pieces.select("*", as_rows(*uses)).where("month IS NOT NULL OR eligible")
+        merged = spans.merge(counted, [*_STATUS, "month"], **window_totals()).withColumn("batch", F.lit(batch))
+        columns = [*_MERCHANT_MONTH, *spans.MEASURES, "batch"]
+        return self.months.start_over(merged, columns, F.isnull("month"), batch).withColumn("reference_date", reference)
+
+    def _updated(self, merchants: DataFrame, arrived: DataFrame, batch: int) -> DataFrame:
+        """All profiles, from the stored ones and what has changed since."""
         stored = self.features.read() if self.features.exists() else None
         before = None if stored is None else stored.agg(latest_as_text("reference_date")).first()[0]
         hot = list({*find_hot_keys(arrived, "lctn_id"), *(heavy_keys(stored, "lctn_id", "tx_count") if before else [])})
@@ -69,14 +113,12 @@ class FeatureStore:
         lifetimes = materialize(lifetimes)
         now = lifetimes.agg(latest_as_text("last_tx")).first()[0]
 
-        profiles = (
+        return (
             lifetimes.join(roster.select("lctn_id", "churned_date"), "lctn_id")
             .join(self._windows(roster, before, now, arrived, hot), "lctn_id", "left")
             .fillna(0, WINDOW_COLUMNS)
-            .withColumn("profile", F.struct("churned_date", *spans.MEASURES, *WINDOW_COLUMNS))
             .withColumn("reference_date", time_constant(now))
         )
-        return self.features.rewrite(labelled_features(profiles, "profile"), batch).read()
 
     def _logged_since(self, batch: int | None) -> DataFrame:
         rows = self.history.read_written_after(batch)
@@ -85,10 +127,7 @@ class FeatureStore:
     def _renew_months(self, batch: int, hot: Sequence) -> None:
         if not self.months.has_applied(batch):
             rows = self._logged_since(self.months.last_batch())
-            if self.months.exists():
-                histories = self._histories(rows.select(_MERCHANT_MONTH).distinct(), hot)
-            else:
-                histories = Separated.of(rows, "lctn_id", hot).partitioned(rows.count())
+            histories = self._histories(rows.select(_MERCHANT_MONTH).distinct(), hot)
             renewed = spans.summarize(histories, ["lctn_id"], month=F.col("month"))
             self.months.upsert(renewed.withColumn("batch", F.lit(batch)), batch)
 
@@ -136,9 +175,13 @@ class FeatureStore:
         return add_to_windows(known.select("lctn_id", "profile.*"), changes)
 
 
+def _statuses(merchants: DataFrame) -> DataFrame:
+    return merchants.withColumn("churned_date", cutoff()).select(_STATUS)
+
+
 def _roster(merchants: DataFrame, stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
     """Each merchant with its stored `profile`. It `is_new` if there is none, or one made under another cut-off."""
-    roster = merchants.withColumn("churned_date", cutoff()).select(_STATUS)
+    roster = _statuses(merchants)
     if stored is None:
         return roster.withColumns({"is_new": F.lit(True), "has_arrivals": F.lit(True)})
     return (

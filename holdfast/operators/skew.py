@@ -108,16 +108,16 @@ class Separated:
         """Partition what is left of the hot rows like the ordinary ones, so that their union stays partitioned."""
         return by_keys(shrunk, self.tasks, self.key)
 
-    def join(self, lookup: DataFrame, *more_keys: str) -> Separated:
-        """An inner join with a `lookup` that has few rows per key.
+    def join(self, lookup: DataFrame, *more_keys: str, how: str = "inner") -> Separated:
+        """An inner or left join with a `lookup` that has few rows per key.
 
         Only its rows for the hot keys are broadcast, and `find_hot_keys` bounds how many those are.
         """
         on = [self.key, *more_keys]
-        joined = replace(self, ordinary=self.ordinary.join(lookup, on))
+        joined = replace(self, ordinary=self.ordinary.join(lookup, on, how))
         if self.hot is None:
             return joined
-        return replace(joined, hot=self.hot.join(F.broadcast(lookup.where(_is_hot(self.key, self.hot_keys))), on))
+        return replace(joined, hot=self.hot.join(F.broadcast(lookup.where(_is_hot(self.key, self.hot_keys))), on, how))
 
     def where(self, condition: Column) -> Separated:
         hot = None if self.hot is None else self.hot.where(condition)

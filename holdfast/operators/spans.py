@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import named, or_zero, total
+from holdfast.functions.columns import as_rows, named, or_zero, total
 from holdfast.functions.times import whole_days
 from holdfast.operators.skew import Separated
 
@@ -73,12 +73,17 @@ def _by_sorting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _by_day(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of one day are less than a whole day apart, so plain aggregates give a span per day.
 
-    Spark combines equal times before the shuffle and spreads the distinct ones over the cluster.
+    Spark combines equal times before the shuffle and spreads the distinct ones over the cluster. They are counted on
+    bare copies of the rows, since each would otherwise carry its own share of all the other aggregates.
     """
+    nothing = F.lit(None)
+    measured = {"instant": nothing, "tran_dt": rows.tran_dt, "tran_am": rows.tran_am}
+    bare = {"instant": rows.tran_dt, "tran_dt": nothing, "tran_am": nothing}
+    both = rows.select(*keys, rows.tran_dt.cast("date").alias("day"), as_rows(measured, bare))
     within_day = named(
-        active_days=F.count_distinct("tran_dt"), gap_days=F.lit(0), max_gap_days=F.when(F.count("tran_dt") > 1, 0)
+        active_days=F.count_distinct("instant"), gap_days=F.lit(0), max_gap_days=F.when(F.count("tran_dt") > 1, 0)
     )
-    return rows.groupBy(*keys, rows.tran_dt.cast("date").alias("day")).agg(*_orderless(), *within_day)
+    return both.groupBy(*keys, "day").agg(*_orderless(), *within_day)
 
 
 def merge(spans: DataFrame, keys: Sequence[str] = MERCHANT, **more: Column) -> DataFrame:

@@ -21,8 +21,11 @@ from holdfast.sources.files import Folder
 from holdfast.sources.scratch import by_keys, small_table
 
 ROWS_PER_FILE = 10_000_000
+COMPRESSION = "zstd"
 BUCKETS = 16
 
+_SET_ASIDE = -1
+
 
 @dataclass
 class _Manifest:
@@ -122,13 +125,17 @@ class StoredTable:
         manifest = self._latest()
         if not manifest.version:
             raise FileNotFoundError(f"Nothing has been published at {self.folder.path}")
-        schema = StructType.fromJson(manifest.schema)
-        paths = [f"{self.folder.path}/{place}" for part, place in manifest.parts.items() if is_wanted(part)]
+        places = [place for part, place in manifest.parts.items() if is_wanted(part)]
+        return self._read_places(places, StructType.fromJson(manifest.schema))
+
+    def _read_places(self, places: Sequence[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.folder.path}/{place}" for place in places]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
     def _write(self, writer: DataFrameWriter) -> str:
         location = self.folder.reserve("data")
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.folder.path}/{location}")
+        path = f"{self.folder.path}/{location}"
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, compression=COMPRESSION)
         return location
 
     def _manifest(self, version: int) -> _Manifest:
@@ -165,7 +172,7 @@ class MergedTable(StoredTable):
     a piece to each part that it has rows in and leaves the others alone. `combine` reduces the rows of a key, old and
     new, to its current ones. That happens on reading, and for good once a part has too many pieces. An `eager` table,
     for rare and large batches, folds in every one. Files are sorted by `order`. Rows are shuffled to `gather` each part
-    into few files; without that, every task writes its own, which suits rows that come from a shuffle of their own.
+    into few files; without that, every task writes its own, and only folding gathers them.
     """
 
     def __init__(
@@ -191,11 +198,22 @@ class MergedTable(StoredTable):
             rows = self.combine(self.read_parts(folded).unionByName(rows))
         if kept := {piece: place for piece, place in before.parts.items() if _part_of(piece) not in folded}:
             rows = rows.to(StructType.fromJson(before.schema))
-        places = self._write_parts(self._divided(rows))
-        written = {f"{part}@{before.version}@{batch}": place for part, place in places.items()}
-        self._commit(before, rows.schema, kept | written, batch)
+        places = self._write_parts(self._divided(rows, self._part, self._gather or bool(folded)))
+        self._commit(before, rows.schema, kept | _as_pieces(places, before.version, batch), batch)
         return self
 
+    def start_over(self, rows: DataFrame, columns: Sequence[str], aside: Column, batch: int | None) -> DataFrame:
+        """Make the `columns` of combined `rows` the whole table as of `batch`, even if it has seen that batch.
+
+        Rows that are set `aside` stay out of it and are returned in full, so that one pass gives two results. They
+        can be read until the table is next written.
+        """
+        before, part = self._latest(), F.when(aside, _SET_ASIDE).otherwise(0 if self._part is None else self._part)
+        places = self._write_parts(self._divided(rows, part, self._gather))
+        others = places.pop(str(_SET_ASIDE), None)
+        self._commit(before, rows.select(*columns).schema, _as_pieces(places, before.version, batch), batch)
+        return self._read_places([others] if others else [], rows.schema.toNullable())
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those that match one of the distinct `keys`, from their parts alone."""
         stored = super().read()
@@ -224,11 +242,11 @@ class MergedTable(StoredTable):
     def _pieces(self) -> Counter[int]:
         return Counter(map(_part_of, self._latest().parts))
 
-    def _divided(self, rows: DataFrame) -> DataFrame:
-        if self._part is None:
+    def _divided(self, rows: DataFrame, part: Column | None, gather: bool) -> DataFrame:
+        if part is None:
             return rows.withColumn("part", F.lit(0))
-        placed = rows.withColumn("part", self._part)
-        return (placed.hint("rebalance", "part") if self._gather else placed).sortWithinPartitions("part", *self._order)
+        placed = rows.withColumn("part", part)
+        return (placed.hint("rebalance", "part") if gather else placed).sortWithinPartitions("part", *self._order)
 
 
 def bucket_of(key: str) -> Column:
@@ -236,6 +254,10 @@ def bucket_of(key: str) -> Column:
     return F.pmod(F.xxhash64(key), BUCKETS)
 
 
+def _as_pieces(places: dict[str, str], version: int, batch: int | None) -> dict[str, str]:
+    return {f"{part}@{version}@{batch}": place for part, place in places.items()}
+
+
 def _part_of(piece: str) -> int:
     return int(piece.partition("@")[0])
 
