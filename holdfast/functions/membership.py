@@ -16,8 +16,19 @@ def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if rows.select(keys.columns).dtypes != keys.dtypes:
         return rows
+    return _join_bitmap(rows, keys, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that `possibly_among` leaves out."""
+    if rows.select(keys.columns).dtypes != keys.dtypes:
+        return rows.limit(0)
+    return _join_bitmap(rows, keys, "left_anti")
+
+
+def _join_bitmap(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     word = F.pmod(F.xxhash64(*keys.columns), WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*keys.columns), 64))
     bitmap = keys.groupBy(word.alias("marked_word")).agg(F.bit_or(bit).alias("marked_bits"))
     is_marked = (word == F.col("marked_word")) & (bit.bitwiseAND(F.col("marked_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_marked, how)

@@ -7,10 +7,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.membership import possibly_among, surely_not_among
 from holdfast.functions.times import days_before, latest_as_text, time_constant
 from holdfast.operators.skew import Separated, hot_keys_and_latest, salted_join
 from holdfast.operators.status import labelled_merchants
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize, settle
 
 RECENT_DAYS = 14
 
@@ -72,13 +73,20 @@ class Ledger:
         """
         hot_merchants, end = self._hot_and_end
         eligible = salted_join(self.transactions, self.merchants, "lctn_id", hot_merchants).where(within_cutoff())
-        recent = eligible.where(eligible.tran_dt >= days_before(end, RECENT_DAYS))
-        return time_constant(_latest_time(recent) or _latest_time(eligible))
+        last_day, recent = (eligible.where(eligible.tran_dt >= days_before(end, days)) for days in (1, RECENT_DAYS))
+        return time_constant(_latest_time(last_day) or _latest_time(recent) or _latest_time(eligible))
 
     def eligible(self) -> DataFrame:
         """The eligible transactions with their merchant's columns, repeats kept."""
         return self._separated().join(self.merchants).where(within_cutoff()).together()
 
+    def eligible_transactions(self) -> DataFrame:
+        """The same rows without those columns. A merchant with no cut-off keeps all its rows, so most need no join."""
+        staying = self.merchants.where("churned_date IS NULL")
+        others = settle(self.transactions.select("lctn_id").distinct().join(staying, "lctn_id", "left_anti"))
+        checked = Ledger(possibly_among(self.transactions, others), self.merchants).eligible()
+        return surely_not_among(self.transactions, others).union(checked.select(self.transactions.columns))
+
     def histories(self) -> Separated:
         """The same rows, arranged for work that needs each merchant's transactions together."""
         return self._separated().partitioned(self._size).join(self.merchants).where(within_cutoff())

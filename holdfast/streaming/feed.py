@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.sources.files import Folder
-from holdfast.sources.stored import ROWS_PER_FILE
+from holdfast.sources.stored import COMPRESSION, ROWS_PER_FILE
 from holdfast.sources.tables import conform
 
 REPLAY_BATCHES = 3
@@ -41,6 +41,7 @@ class Feed:
         reader = spark.read.schema(source.schema)
         options = {
             "maxRecordsPerFile": min(max(reader.parquet(table).count() // batches, 1), ROWS_PER_FILE),
+            "compression": COMPRESSION,
             "checkpointLocation": f"{landing}/checkpoint",
         }
         copying = source._rows().writeStream.trigger(availableNow=True).start(f"{landing}/files", "parquet", **options)

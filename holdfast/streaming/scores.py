@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.models.ensemble import Model, score
 from holdfast.operators.feature_store import FeatureStore
+from holdfast.operators.ledger import Ledger
 from holdfast.operators.risk import with_tier
 from holdfast.operators.status import IS_ACTIVE, labelled_merchants
 from holdfast.sources.stored import StoredTable
@@ -39,6 +40,9 @@ class RiskScores(TransactionJob):
         self.store = FeatureStore(self.spark, folder)
         self.table = StoredTable(self.spark, f"{folder}/risk_scores")
 
+    def arrivals(self, ledger: Ledger) -> DataFrame:
+        return ledger.eligible_transactions()
+
     def merge(self, eligible: DataFrame, batch: int) -> None:
         self.store.log(eligible, batch)
         scored = with_tier(score(self.store.refresh(self.merchants).where(IS_ACTIVE), self.model))
