@@ -102,9 +102,7 @@ def model_tier_agreement(spark: SparkSession, data_dir: str, model_dir: str | No
     features, models = features_and_models(spark, data_dir, model_dir)
     if len(models) < 2:
         raise SchemaError("Comparing tiers takes both a forest and a boosted model")
-    merchants = features.where(IS_ACTIVE)
-    for model in models:
-        merchants = score(merchants, model).withColumnRenamed("churn_probability", model.name)
+    merchants = score(features.where(IS_ACTIVE), **{model.name: model for model in models})
     return risk.tier_agreement(merchants, FOREST, BOOSTED)
 
 
